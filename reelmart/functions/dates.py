@@ -65,26 +65,30 @@ def year_of_iso_date(text: str) -> Column:
     )
 
 
-def period_label(grain: str, key: str) -> Column:
-    """The name of the month, quarter, year or decade that holds a month, or ``all``."""
-    year, month = f"(({key}) div 100)", f"(({key}) % 100)"
-    labels = {
-        "month": f"concat({year}, '-', lpad({month}, 2, '0'))",
-        "quarter": f"concat({year}, '-Q', ({month} + 2) div 3)",
-        "year": f"string({year})",
-        "decade": f"string({year} div 10 * 10)",
-        "all": "'all'",
+def periods_of(key: str, grains: tuple[str, ...]) -> Column:
+    """A generator of a ``grain`` and a ``first_month`` for each period that holds a month."""
+    first_months = {
+        "month": key,
+        "quarter": f"{key} - ({key} % 100 - 1) % 3",
+        "year": f"{key} div 100 * 100 + 1",
+        "decade": f"{key} div 1000 * 1000 + 1",
+        "all": "0L",
     }
-    return F.expr(labels[grain])
+    periods = [f"struct('{g}' AS grain, {first_months[g]} AS first_month)" for g in grains]
+    return F.expr(f"inline(array({', '.join(periods)}))")
 
 
-def periods_of(key: str, grains: tuple[str, ...]) -> Column:
-    """A generator of one ``(grain, period)`` row for each period that holds a month."""
-    periods = [
-        F.struct(F.lit(grain).alias("grain"), period_label(grain, key).alias("period"))
-        for grain in grains
-    ]
-    return F.inline(F.array(*periods))
+def period_label(grain: str, first_month: str) -> Column:
+    """A period's name, such as ``2004-03``, ``2004-Q1``, ``2004`` or ``all``."""
+    year, month = f"({first_month} div 100)", f"({first_month} % 100)"
+    return F.expr(
+        f"""CASE {grain}
+            WHEN 'month' THEN concat({year}, '-', lpad({month}, 2, '0'))
+            WHEN 'quarter' THEN concat({year}, '-Q', ({month} + 2) div 3)
+            WHEN 'all' THEN 'all'
+            ELSE string({year})
+        END"""
+    )
 
 
 def _utc_date(seconds: str) -> str:

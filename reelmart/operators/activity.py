@@ -53,7 +53,7 @@ def month_dimension(rows: DataFrame) -> DataFrame:
         # A timestamp without a zone is formatted as it stands, whatever the session's zone.
         F.expr("date_format(cast(month_start AS timestamp_ntz), 'MMMM') AS month_name"),
         F.expr("concat('Q', quarter(month_start)) AS quarter"),
-        dates.period_label("month", "month_key").alias("year_month"),
+        dates.period_label("'month'", "month_key").alias("year_month"),
         dates.decade_of("year").alias("decade"),
     )
 

@@ -7,6 +7,7 @@ from reelmart.functions.text import clean_tag, strip
 from reelmart.settings import MAX_RATING, MIN_RATING
 
 ON_SCALE = f"rating BETWEEN {MIN_RATING}d AND {MAX_RATING}d"
+KIND = "if(is_rating, 'rating', 'tag') AS kind"
 
 
 def stack_events(ratings: DataFrame, tags: DataFrame) -> DataFrame:
@@ -23,8 +24,9 @@ def rating_versions(ratings: DataFrame) -> DataFrame:
 
 def current_ratings(ratings: DataFrame) -> DataFrame:
     """Each user's latest on-scale rating of each movie; the highest if several share a second."""
+    # Stating that the keys are present lets all joins on the result share a single shuffle of it.
     return (
-        ratings.where(ON_SCALE)
+        ratings.where(f"{ON_SCALE} AND user_id IS NOT NULL AND movie_id IS NOT NULL")
         .groupBy("user_id", "movie_id")
         .agg(F.expr("max(struct(event_sec, rating)) AS latest"))
         .select("user_id", "movie_id", "latest.rating", "latest.event_sec")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.dates import epoch_seconds, month_key
 from reelmart.functions.documents import is_json_object
 from reelmart.operators import activity, audit, conform, details, pruning, titles
+from reelmart.operators.detail_history import change_history
 from reelmart.plans import detail_cache, incremental
 from reelmart.plans.build import Build
 from reelmart.plans.drill import stop_and_resume
@@ -23,7 +24,7 @@ from reelmart.scaling.joins import join_lookup
 from reelmart.schemas import FACT_KEY, FACT_MOVIE_MONTH, Star
 from reelmart.settings import DEFAULT_MIN_RELEASE_YEAR, BuildSettings, PruneRules
 from reelmart.sources.raw import RawInputs
-from reelmart.sources.scratch import materialize, new_folder
+from reelmart.sources.scratch import materialize, materialize_all, new_folder
 
 # The landing dates at which the second and the third load begin.
 LOAD_STARTS = (date(2023, 1, 1), date(2023, 7, 1))
@@ -172,20 +173,16 @@ def pruning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit counters of the star as first built and as finally exported."""
     views = Views(spark, data_dir)
-    stored = run_together(
-        spark,
-        fact=partial(materialize, views.flagged_fact),
-        movies=partial(materialize, views.base_movies),
-    )
-    kept_fact = stored["fact"].where("kept")
-    kept = stored["movies"].join(kept_fact.select("movie_key").distinct(), "movie_key", "semi")
+    built_movies, built_fact = materialize_all(views.base_movies, views.flagged_fact)
+    kept_fact = built_fact.where("kept")
+    kept = built_movies.join(kept_fact.select("movie_key").distinct(), "movie_key", "semi")
 
     def audited(stage: str, movies: DataFrame, fact: DataFrame) -> DataFrame:
         counters = audit.audit_star(Star(movies, activity.month_dimension(fact), fact))
         return counters.select(F.lit(stage).alias("stage"), "*")
 
     final = audited("final", conform.conform_movies(kept), conform.conform_facts(kept_fact))
-    return audited("built", stored["movies"], stored["fact"]).union(final)
+    return audited("built", built_movies, built_fact).union(final)
 
 
 def orphan_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,6 +272,15 @@ def force_refresh_details(
     return detail_cache.with_actions(before, cache.read())
 
 
+def detail_change_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store and return each id's status, budget and revenue with their periods of validity."""
+    history = _warehouse(spark, output_dir).staging("detail_history")
+    history.replace(change_history(RawInputs(spark, data_dir)["detail_responses"]))
+    return history.read()
+
+
 def derive_first_list_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved document's first company and country, read leniently."""
     files = RawInputs(spark, data_dir)["detail_documents"]

@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from reelmart.scaling.concurrent import run_together
 from reelmart.sources.folders import Place
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -54,3 +56,9 @@ class ScratchTable(Place):
 def materialize(rows: DataFrame) -> DataFrame:
     """``rows``, computed once for several readers."""
     return ScratchTable(rows).rows
+
+
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """Several independent tables, materialized side by side."""
+    writes = {f"table_{number}": partial(materialize, rows) for number, rows in enumerate(tables)}
+    return list(run_together(tables[0].sparkSession, **writes).values())

@@ -164,3 +164,10 @@ class StoredTable:
         last = stacked.groupBy(self.key).agg(F.max("_change").alias("_change"))
         keys = [*self.key, "_change"]
         return join_lookup(stacked, last, keys, "semi", null_safe=True).drop("_change")
+
+
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Make ``rows`` the whole table at ``path``, and read it back."""
+    table = StoredTable(rows.sparkSession, path)
+    table.replace(rows)
+    return table.read()
