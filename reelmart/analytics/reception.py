@@ -53,7 +53,7 @@ def best_by_genre(
         current.groupBy("movie_id").agg(
             F.expr("count(*) AS raters"), (F.sum(in_micros("rating")) / 1e6).alias("stars")
         ),
-        overall_mean=F.expr("sum(stars) / sum(raters)"),
+        overall_mean="sum(stars) / sum(raters)",
     )
     candidates = (
         totals.rows.where(f"raters >= {min_raters:d}")

@@ -16,6 +16,13 @@ def epoch_seconds(day: date) -> int:
     return (day - date(1970, 1, 1)).days * SECONDS_PER_DAY
 
 
+def month_span(key: int) -> tuple[int, int]:
+    """The first epoch second of a month, and that of the next."""
+    year, month = divmod(key, 100)
+    following = date(year + month // 12, month % 12 + 1, 1)
+    return epoch_seconds(date(year, month, 1)), epoch_seconds(following)
+
+
 def utc_date(seconds: str) -> Column:
     """The UTC date that holds an epoch second."""
     return F.expr(_utc_date(seconds))

@@ -4,6 +4,8 @@ Spark's casts are both too strict and too lenient for this: ``862.0`` is no inte
 ``1d`` is a double. A cast that fails is also slow, so patterns decide first.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,3 +49,9 @@ def typed(text: str, data_type: str) -> Column:
     if data_type == "double":
         return real_number(text)
     return F.expr(f"try_cast({text} AS {data_type})")
+
+
+def one_of(value: str, integers: Iterable[int]) -> Column:
+    """Like ``Column.isin``, which takes seconds to build for a few thousand values."""
+    listed = ", ".join(f"{integer:d}" for integer in sorted(integers))
+    return F.expr(f"{value} IN ({listed})" if listed else "false")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.functions.dates import month_key, month_span
 from reelmart.functions.text import clean_tag, strip
 from reelmart.settings import MAX_RATING, MIN_RATING
 
@@ -17,6 +18,23 @@ def stack_events(ratings: DataFrame, tags: DataFrame) -> DataFrame:
     )
 
 
+def touched_months(events: DataFrame) -> list[int]:
+    """The keys of the months that hold any of the events. The calendar bounds their number."""
+    return sorted(row[0] for row in events.select(month_key("event_sec")).distinct().collect())
+
+
+def in_months(events: DataFrame, months: list[int], margin: int = 0) -> DataFrame:
+    """The events within ``margin`` seconds of those months, as ranges that Parquet can skip by."""
+    spans: list[list[int]] = []
+    for start, end in map(month_span, sorted(months)):
+        if spans and spans[-1][1] == start:
+            spans[-1][1] = end
+        else:
+            spans.append([start, end])
+    ranges = [f"(event_sec >= {a - margin} AND event_sec < {b + margin})" for a, b in spans]
+    return events.where(" OR ".join(ranges) or "false")
+
+
 def rating_versions(ratings: DataFrame) -> DataFrame:
     """The ratings that lie on the scale, each once however often it was delivered."""
     return ratings.where(ON_SCALE).select("user_id", "movie_id", "event_sec", "rating").distinct()

@@ -1,33 +1,16 @@
 """Two ways to keep the stored fact current without rebuilding it."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.functions.dates import epoch_seconds, month_key
+from reelmart.functions.dates import month_key
+from reelmart.functions.numeric import one_of
 from reelmart.operators import activity
+from reelmart.operators.events import in_months, touched_months
 from reelmart.schemas import FACT_KEY, FACT_MOVIE_MONTH
 from reelmart.sources.stored import StoredTable
 
 
-def touched_months(events: DataFrame) -> list[int]:
-    """The keys of the months that hold any of the events. The calendar bounds their number."""
-    return sorted(row[0] for row in events.select(month_key("event_sec")).distinct().collect())
-
-
-def in_months(events: DataFrame, months: list[int]) -> DataFrame:
-    """The events of those months. The plain range lets Parquet skip all older and newer data."""
-    if not months:
-        return events.limit(0)
-    first_year, first_month = divmod(min(months), 100)
-    last_year, last_month = divmod(max(months), 100)
-    start = epoch_seconds(date(first_year, first_month, 1))
-    end = epoch_seconds(date(last_year + last_month // 12, last_month % 12 + 1, 1))
-    in_range = events.where(f"event_sec >= {start} AND event_sec < {end}")
-    return in_range.where(month_key("event_sec").isin(months))
-
-
 class MergedFact:
     """A fact that absorbs each load from the load's own events.
 
@@ -46,7 +29,7 @@ class MergedFact:
             {"first_load": F.lit(load), "last_load": F.lit(load)}
         )
         if self.table.exists():
-            stored = self.table.read().where(F.col("month_key").isin(touched_months(events)))
+            stored = self.table.read().where(one_of("month_key", touched_months(events)))
             both = tallies.alias("new").join(stored.alias("old"), FACT_KEY, "left")
             tallies = both.selectExpr(
                 *FACT_KEY,
@@ -98,4 +81,4 @@ def restatements(before: DataFrame, after: DataFrame, rebuilt: list[int]) -> Dat
         for name, value in measures.items()
         for side in ("before", "after")
     ]
-    return both.groupBy("month_key").agg(F.col("month_key").isin(rebuilt).alias("rewritten"), *sums)
+    return both.groupBy("month_key").agg(one_of("month_key", rebuilt).alias("rewritten"), *sums)

@@ -14,6 +14,7 @@ from reelmart.functions.dates import epoch_seconds, month_key
 from reelmart.functions.documents import is_json_object
 from reelmart.operators import activity, audit, conform, details, pruning, titles
 from reelmart.operators.detail_history import change_history
+from reelmart.operators.events import touched_months
 from reelmart.plans import detail_cache, incremental
 from reelmart.plans.build import Build
 from reelmart.plans.drill import stop_and_resume
@@ -21,7 +22,7 @@ from reelmart.plans.views import Views
 from reelmart.plans.warehouse import Warehouse
 from reelmart.scaling.concurrent import run_together
 from reelmart.scaling.joins import join_lookup
-from reelmart.schemas import FACT_KEY, FACT_MOVIE_MONTH, Star
+from reelmart.schemas import FACT_KEY, Star
 from reelmart.settings import DEFAULT_MIN_RELEASE_YEAR, BuildSettings, PruneRules
 from reelmart.sources.raw import RawInputs
 from reelmart.sources.scratch import materialize, materialize_all, new_folder
@@ -321,7 +322,7 @@ def rebuild_touched_months(
     fact = incremental.PartitionedFact(spark, output_dir or new_folder(spark, "months"))
     fact.rebuild(events.where(f"NOT {is_new}"))
     before = fact.read()
-    months = incremental.touched_months(events.where(is_new))
+    months = touched_months(events.where(is_new))
     fact.rebuild(events, months)
     return incremental.restatements(before, fact.read(), months)
 

@@ -6,6 +6,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A table of a few numbers per row stays under about 100 MB in memory up to this many rows.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(numbers: DataFrame, row_count: int) -> DataFrame:
+    """Mark a narrow numeric table for broadcast if its counted size and the session allow it."""
+    threshold = numbers.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    allowed = row_count <= MAX_BROADCAST_ROWS and not threshold.startswith("-")
+    return F.broadcast(numbers) if allowed else numbers
+
 
 def join_lookup(
     rows: DataFrame,

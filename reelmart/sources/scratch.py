@@ -4,7 +4,8 @@ import tempfile
 import uuid
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from reelmart.scaling.concurrent import run_together
 from reelmart.sources.folders import Place
@@ -32,18 +33,21 @@ class ScratchTable(Place):
     """An intermediate result, written once to a new folder of its own.
 
     Reading it back cuts the lineage, survives the loss of any executor, and gives Spark a true
-    size on which to choose joins. ``figures`` holds the named aggregates, measured while writing.
+    size on which to choose joins. The row count, ``size``, and the named SQL aggregates,
+    ``figures``, are measured while writing.
+
     The folder is removed by :meth:`discard`, or else when the application ends.
     """
 
-    def __init__(self, rows: DataFrame, **figures: Column):
+    def __init__(self, rows: DataFrame, **figures: str):
         super().__init__(rows.sparkSession, new_folder(rows.sparkSession, "scratch"))
         observation = Observation()
-        named = [figure.alias(name) for name, figure in figures.items()]
-        (rows.observe(observation, *named) if named else rows).write.parquet(self.path)
+        named = [F.expr(f"{figure} AS {name}") for name, figure in figures.items()]
+        rows.observe(observation, F.expr("count(*) AS size"), *named).write.parquet(self.path)
         file_system, path = self._resolve()
         file_system.deleteOnExit(path)
-        self.figures = observation.get if named else {}
+        self.figures = observation.get
+        self.size = self.figures["size"]
         self.rows = self.spark.read.schema(rows.schema).parquet(self.path)
 
     def discard(self) -> None:

@@ -108,7 +108,7 @@ class StoredTable:
         live = self.versions.live(before)
         if not live:
             raise FileNotFoundError(f"no finished table in {self.versions.place.path}")
-        schema = Place(self.spark, f"{live[0].folder}/_schema").read_text()
+        schema = self._schema(live[0])
         kinds = [version.kind for version in live]
         first_upsert = kinds.index(UPSERT) if UPSERT in kinds else len(live)
         settled = self._scan(schema, live[:first_upsert])
@@ -119,6 +119,11 @@ class StoredTable:
         untouched = join_lookup(settled, newest.select(self.key), self.key, "anti", null_safe=True)
         return untouched.unionByName(newest)
 
+    def written(self, label: str) -> DataFrame:
+        """Just the rows that the write with this label brought."""
+        (version,) = [version for version in self.versions.finished() if version.label == label]
+        return self._scan(self._schema(version), [version])
+
     def replace(self, rows: DataFrame, *figures: Column) -> dict:
         """Make ``rows`` the whole table. Returns ``rows`` (the count) and the named ``figures``."""
         observation = Observation()
@@ -148,6 +153,9 @@ class StoredTable:
 
         self.versions.add(kind, write, label)
 
+    def _schema(self, version: Version) -> str:
+        return Place(self.spark, f"{version.folder}/_schema").read_text()
+
     def _scan(self, schema: str, versions: list[Version]) -> DataFrame:
         reader = self.spark.read.schema(schema)
         folders = [version.folder for version in versions]
