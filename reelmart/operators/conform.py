@@ -50,13 +50,16 @@ def conform_facts(fact: DataFrame) -> DataFrame:
     return conformed.fillna(0, [name for name in conformed.columns if name.endswith("_count")])
 
 
+CONFORMERS = {
+    "dim_movie": conform_movies,
+    "dim_date": conform_months,
+    "fact_movie_month": conform_facts,
+}
+
+
 def conform_star(star: Star) -> Star:
     """All three tables in their published form."""
-    return Star(
-        conform_movies(star.dim_movie),
-        conform_months(star.dim_date),
-        conform_facts(star.fact_movie_month),
-    )
+    return Star(*[CONFORMERS[table](rows) for table, rows in star._asdict().items()])
 
 
 def _convert(name: str, found: str, wanted: str) -> Column:

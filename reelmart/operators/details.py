@@ -91,10 +91,15 @@ def merge_documents(cached: DataFrame, responses: DataFrame, refresh: bool = Fal
     return winners.unionByName(others.join(winners, "tmdb_id", "anti"))
 
 
+def linked_movies(dim_movie: DataFrame) -> DataFrame:
+    """The dimension rows that have an id at the detail service."""
+    return dim_movie.where("tmdbId IS NOT NULL")
+
+
 def wanted_ids(dim_movie: DataFrame) -> DataFrame:
     """Each ``tmdb_id`` that the dimension links to, with the number of ``movies`` that do."""
     return (
-        dim_movie.where("tmdbId IS NOT NULL")
+        linked_movies(dim_movie)
         .groupBy(F.expr("tmdbId AS tmdb_id"))
         .agg(F.expr("count(DISTINCT movie_key) AS movies"))
     )

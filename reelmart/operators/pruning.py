@@ -27,7 +27,7 @@ def with_activity(dim_movie: DataFrame, stats: DataFrame) -> DataFrame:
     return join_lookup(dim_movie, stats, "movie_key", "left").fillna(0, ACTIVITY_COUNTS)
 
 
-def is_active(rules: PruneRules) -> str:
+def is_active(rules: PruneRules = PruneRules()) -> str:
     """The condition on ``total_ratings`` and ``active_months`` that kept movies meet."""
     return (
         f"total_ratings >= {rules.min_total_ratings:d}"

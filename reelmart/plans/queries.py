@@ -133,6 +133,13 @@ def monthly_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.wide_monthly_table(views.fact, views.base_movies)
 
 
+def write_stage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replace only the wide monthly table of the staging layer, and return it as stored."""
+    table = _warehouse(spark, output_dir).staging("monthly_activity")
+    table.replace(monthly_staging(spark, data_dir))
+    return table.read()
+
+
 def movie_activity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lifetime figures of each movie, on which pruning is decided."""
     return Views(spark, data_dir).stats

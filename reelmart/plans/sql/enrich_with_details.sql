@@ -1,11 +1,5 @@
 -- The kept movies with their documents' fields.
-SELECT * REPLACE (
-    coalesce(
-        release_year,
-        CASE WHEN regexp_full_match(tmdb_release_date, '\d{4}-\d\d-\d\d')
-            THEN nullif(year(TRY_CAST(tmdb_release_date AS DATE)), 0) END
-    ) AS release_year
-)
+SELECT * EXCLUDE (detail_year) REPLACE (coalesce(release_year, detail_year) AS release_year)
 FROM enrich_with_imdb
 SEMI JOIN kept_movie_keys USING (movie_key)
-LEFT JOIN flatten_details ON tmdb_id = tmdbId
+LEFT JOIN flat_documents ON tmdb_id = tmdbId

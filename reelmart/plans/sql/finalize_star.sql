@@ -1,15 +1,2 @@
--- The published movie dimension: one row per kept movie, with empty text as null.
-SELECT
-    movie_key, movie_id, title, primary_genre, genres, release_year, imdbId, imdb_tconst, tmdbId,
-    title_type, is_adult, runtime_minutes, imdb_start_year, imdb_genres, imdb_avg_rating,
-    imdb_num_votes, director_name, effective_genres,
-    nullif(tmdb_title, '') AS tmdb_title,
-    nullif(tmdb_release_date, '') AS tmdb_release_date,
-    nullif(tmdb_original_language, '') AS tmdb_original_language,
-    tmdb_popularity, tmdb_budget, tmdb_revenue,
-    nullif(tmdb_status, '') AS tmdb_status,
-    tmdb_vote_average, tmdb_vote_count,
-    nullif(tmdb_primary_company, '') AS tmdb_primary_company,
-    nullif(tmdb_primary_country, '') AS tmdb_primary_country
-FROM enrich_with_details
-QUALIFY row_number() OVER (PARTITION BY movie_key ORDER BY imdbId NULLS LAST, tmdbId NULLS LAST) = 1
+-- The published movie dimension.
+SELECT * FROM conform_dim_movie SEMI JOIN kept_movie_keys USING (movie_key)

@@ -1,18 +1,2 @@
 -- The typed fields of the documents that kept movies link to.
-SELECT
-    tmdb_id,
-    fetch_status AS tmdb_fetch_status,
-    title AS tmdb_title,
-    release_date AS tmdb_release_date,
-    original_language AS tmdb_original_language,
-    popularity AS tmdb_popularity,
-    budget AS tmdb_budget,
-    revenue AS tmdb_revenue,
-    status AS tmdb_status,
-    vote_average AS tmdb_vote_average,
-    vote_count AS tmdb_vote_count,
-    primary_company AS tmdb_primary_company,
-    primary_country AS tmdb_primary_country
-FROM upsert_detail_documents
-LEFT JOIN typed_payloads USING (payload)
-WHERE tmdb_id IN (SELECT tmdbId FROM dim_movie_base JOIN kept_movie_keys USING (movie_key))
+SELECT * EXCLUDE (detail_year) FROM flat_documents SEMI JOIN distinct_detail_ids USING (tmdb_id)

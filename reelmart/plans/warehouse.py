@@ -1,10 +1,11 @@
 """The folders of a stored warehouse."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from reelmart.operators import audit, conform
 from reelmart.plans.detail_cache import DetailCache
 from reelmart.schemas import Star
-from reelmart.sources.exports import CsvExport
+from reelmart.sources.exports import CsvExport, read_loose_export
 from reelmart.sources.reports import Reports
 from reelmart.sources.stored import StoredTable
 
@@ -49,3 +50,16 @@ class Warehouse:
     def published_star(self) -> Star:
         """The exports, read back."""
         return Star(*[self.export(table).read() for table in Star._fields])
+
+    def adopt_export(self, table: str, path: str) -> DataFrame:
+        """Conform a loosely typed CSV export of a star table, keep it in staging and return it.
+
+        Repeated and null keys of a fact are reported and left as they are.
+        """
+        reloaded = self.staging(f"reloaded_{table}")
+        loose = read_loose_export(self.spark, path, table)
+        report = reloaded.replace(conform.CONFORMERS[table](loose))
+        if table == "fact_movie_month":
+            report |= audit.grain_faults(reloaded.read()).first().asDict()
+        self.reports.add(f"reloaded_{table}", report)
+        return reloaded.read()

@@ -13,6 +13,11 @@ class Place:
     def __truediv__(self, name: str) -> "Place":
         return Place(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The full address, for tools that do not know the cluster's default file system."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toUri().toString()
+
     def exists(self) -> bool:
         """Whether anything is there."""
         file_system, path = self._resolve()
