@@ -7,8 +7,8 @@ from reelmart.functions.measures import in_micros
 from reelmart.operators.events import ON_SCALE, rating_versions
 from reelmart.scaling.joins import join_lookup
 from reelmart.scaling.ranking import top_per_group
-from reelmart.scaling.running import in_blocks, interpolated_quantile, with_running
-from reelmart.sources.scratch import ScratchTable, materialize
+from reelmart.scaling.running import in_blocks, in_even_blocks, interpolated_quantile, with_running
+from reelmart.sources.scratch import ScratchTable, materialize_all
 
 # Timelines have one row per second at most, so a block of this many seconds fits one task.
 TIME_BLOCK_SECONDS = 2**23
@@ -75,11 +75,11 @@ def rating_spread(current: DataFrame) -> DataFrame:
     Everything is derived from the number of votes per movie and value, so the work after that one
     aggregation does not grow with a movie's audience.
     """
-    votes = materialize(current.groupBy("movie_id", "rating").agg(F.expr("count(*) AS votes")))
-    totals = votes.groupBy("movie_id").agg(
+    votes = current.groupBy("movie_id", "rating").agg(F.expr("count(*) AS votes"))
+    blocks = in_even_blocks(votes, ["movie_id"], ["rating"])
+    totals = blocks.groupBy("movie_id").agg(
         F.expr("sum(votes) AS raters"), F.expr("sum(rating * votes) / sum(votes) AS mean_rating")
     )
-    blocks = in_blocks(votes, F.expr("floor(rating * 1000)"))
     ranked = with_running(blocks, ["movie_id"], ["rating"], totals={"rank": F.col("votes")})
     quartiles = {"p25": 0.25, "median_rating": 0.5, "p75": 0.75}
     bins = [f"sum(if(ceil(rating * 2) = {half_stars}, votes, 0))" for half_stars in range(1, 11)]
@@ -104,15 +104,17 @@ def opinions_at_tag_time(ratings: DataFrame, tags: DataFrame) -> DataFrame:
     """Each tag with its user's rating of the movie, and everyone's, as they stood at that time."""
     pair, order = ["user_id", "movie_id"], ["event_sec"]
     tag_events = tags.select(*pair, "tag", "event_sec").distinct()
-
     of_tagged = join_lookup(ratings.where(ON_SCALE), tags.select(pair).distinct(), pair, "semi")
+    by_pair, by_movie = materialize_all(
+        _timeline(of_tagged, tags, pair), _timeline(rating_versions(ratings), tags, ["movie_id"])
+    )
+
     opinion = F.expr("if(highest IS NULL, NULL, struct(highest, event_sec))")
-    own = with_running(_timeline(of_tagged, tags, pair), pair, order, previous={"held": opinion})
+    own = with_running(by_pair, pair, order, previous={"held": opinion})
     own = own.where("tagged").select(*pair, *order, F.coalesce(opinion, "held").alias("own"))
 
     sums = {"crowd_ratings": F.col("votes"), "crowd_stars": F.col("stars")}
-    everyone = _timeline(rating_versions(ratings), tags, ["movie_id"])
-    crowd = with_running(everyone, ["movie_id"], order, totals=sums)
+    crowd = with_running(by_movie, ["movie_id"], order, totals=sums)
     crowd = crowd.where("tagged").select("movie_id", *order, *sums)
 
     with_own = join_lookup(tag_events, own, pair + order)

@@ -30,19 +30,26 @@ def headline_figures() -> list[Column | str]:
 
 
 def by_period(fact: DataFrame) -> DataFrame:
-    """The headline figures of every month, quarter, year and decade, and of all time."""
+    """The headline figures of every month, quarter, year and decade, and of all time.
+
+    A movie is counted in its first active month of each period. That makes distinct movies add up
+    like the other figures, so all grains follow from one small table of months.
+    """
+    previous = F.lag("month_key").over(Window.partitionBy("movie_key").orderBy("month_key"))
+    openings = [
+        F.count_if(~dates.same_period(grain, "month_key", "previous")).alias(f"opens_{grain}")
+        for grain in GRAINS
+    ]
+    opened = " ".join(f"WHEN '{grain}' THEN opens_{grain}" for grain in GRAINS)
     return (
-        fact.select("*", dates.periods_of("month_key", GRAINS))
-        .groupBy("movie_key", "grain", "first_month")
-        .agg(*fact_sums())
-        .groupBy("grain", "first_month")
-        .agg(*group_sums())
-        .select(
-            "grain",
-            dates.period_label("grain", "first_month").alias("period"),
-            *headline_figures(),
-            share("tags", "ratings").alias("tags_per_rating"),
-        )
+        fact.withColumn("previous", previous)
+        .groupBy("month_key")
+        .agg(*openings, *fact_sums())
+        .select("*", dates.periods_of("month_key", GRAINS))
+        .groupBy("grain", dates.period_label("grain", "first_month").alias("period"))
+        .agg(F.expr(f"sum(CASE grain {opened} END) AS movies"), *merged_fact_sums())
+        .withColumn("tags_per_rating", share("tags", "ratings"))
+        .select("grain", "period", *headline_figures(), "tags_per_rating")
     )
 
 

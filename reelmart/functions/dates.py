@@ -74,17 +74,15 @@ def year_of_iso_date(text: str) -> Column:
 
 def periods_of(key: str, grains: tuple[str, ...]) -> Column:
     """A generator of a ``grain`` and a ``first_month`` for each period that holds a month."""
-    first_months = {
-        "month": key,
-        "quarter": f"{key} - ({key} % 100 - 1) % 3",
-        "year": f"{key} div 100 * 100 + 1",
-        "decade": f"{key} div 1000 * 1000 + 1",
-        "all": "0L",
-    }
-    periods = [f"struct('{g}' AS grain, {first_months[g]} AS first_month)" for g in grains]
+    periods = [f"struct('{g}' AS grain, {_first_month(g, key)} AS first_month)" for g in grains]
     return F.expr(f"inline(array({', '.join(periods)}))")
 
 
+def same_period(grain: str, key: str, other_key: str) -> Column:
+    """Whether two months lie in one period of a grain; false if one of them is null."""
+    return F.expr(f"{_first_month(grain, key)} <=> {_first_month(grain, other_key)}")
+
+
 def period_label(grain: str, first_month: str) -> Column:
     """A period's name, such as ``2004-03``, ``2004-Q1``, ``2004`` or ``all``."""
     year, month = f"({first_month} div 100)", f"({first_month} % 100)"
@@ -100,3 +98,13 @@ def period_label(grain: str, first_month: str) -> Column:
 
 def _utc_date(seconds: str) -> str:
     return f"date_from_unix_date(int(floor(({seconds}) / {SECONDS_PER_DAY})))"
+
+
+def _first_month(grain: str, key: str) -> str:
+    return {
+        "month": key,
+        "quarter": f"({key} - ({key} % 100 - 1) % 3)",
+        "year": f"({key} div 100 * 100 + 1)",
+        "decade": f"({key} div 1000 * 1000 + 1)",
+        "all": f"nvl2({key}, 0L, NULL)",
+    }[grain]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.models.holdout import Split
-from reelmart.scaling.joins import broadcast_if_small, join_lookup
+from reelmart.scaling.joins import join_counted, join_lookup
 from reelmart.settings import MAX_RATING, MIN_RATING
 from reelmart.sources.scratch import ScratchTable
 
@@ -27,7 +27,8 @@ def fit_offsets(ratings: DataFrame, penalty: float, tolerance: float) -> Offsets
     is at most the largest ratio of a movie's remaining gradient to its ``anchor``, the force with
     which the penalty holds it directly and through its raters.
     """
-    table = ScratchTable(ratings.select("user_id", "movie_id", "rating"), mean="nvl(avg(rating), 0)")
+    rated = ratings.select("user_id", "movie_id", "rating")
+    table = ScratchTable(rated, mean="nvl(avg(rating), 0)")
     mean = table.figures["mean"]
     deviations = table.rows.selectExpr("user_id", "movie_id", f"rating - {mean}d AS deviation")
     movies = ScratchTable(
@@ -39,7 +40,7 @@ def fit_offsets(ratings: DataFrame, penalty: float, tolerance: float) -> Offsets
     while True:
         guess = movies.rows.selectExpr("movie_id", f"movie_offset + {shift}d AS guess")
         users = ScratchTable(
-            join_lookup(deviations, broadcast_if_small(guess, movies.size), "movie_id")
+            join_counted(deviations, guess, movies.size, "movie_id")
             .groupBy("user_id")
             .agg(
                 F.expr(f"sum(deviation - guess) / (count(*) + {penalty}d) AS user_offset"),
@@ -47,7 +48,7 @@ def fit_offsets(ratings: DataFrame, penalty: float, tolerance: float) -> Offsets
             )
         )
         refitted = ScratchTable(
-            join_lookup(deviations, broadcast_if_small(users.rows, users.size), "user_id")
+            join_counted(deviations, users.rows, users.size, "user_id")
             .groupBy("movie_id")
             .agg(
                 F.expr("count(*) AS raters"),

@@ -66,7 +66,7 @@ def _cluster(profiles: DataFrame, segments: int) -> DataFrame:
         .select("user_id", array_to_vector(F.expr(f"array_append({on_axes}, rare)")).alias("point"))
     )
     points = materialize(points)
-    kmeans = KMeans(
-        featuresCol="point", predictionCol="segment", k=segments, maxIter=50, tol=2e-3, seed=0
-    )
+    # The block solver fails when there are fewer different profiles than segments.
+    kmeans = KMeans(k=segments, maxIter=50, tol=2e-3, seed=0, solver="row")
+    kmeans.setFeaturesCol("point").setPredictionCol("segment")
     return kmeans.fit(points).transform(points).select("user_id", "segment")

@@ -10,10 +10,10 @@ from reelmart.scaling.joins import join_lookup
 from reelmart.sources.scratch import ScratchTable, materialize
 
 # The model holds a weight per theme for this many of the most widespread tags.
-VOCABULARY_TAGS = 20_000
+VOCABULARY_TAGS = 10_000
 TRAINING_STEPS = 20
 # Each training step learns from about this many movies, however many there are.
-MOVIES_PER_STEP = 20_000
+MOVIES_PER_STEP = 2_000
 LABEL_TAGS = 3
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmart.functions.dates import month_key
 from reelmart.operators.titles import FILM_TYPE
 from reelmart.scaling.joins import join_lookup
 from reelmart.schemas import Star
@@ -22,6 +23,23 @@ def activity_stats(fact: DataFrame) -> DataFrame:
     )
 
 
+def threshold_stats(events: DataFrame, rules: PruneRules) -> DataFrame:
+    """Just enough of :func:`activity_stats` to apply ``rules``, straight from stacked events.
+
+    Whether a movie has two active months shows in its first and last event. Unless the rules ask
+    for more, months are counted only that far, and the shuffle shrinks to one row per movie.
+    """
+    if rules.min_active_months <= 2:
+        months = F.when(month_key("min(event_sec)") == month_key("max(event_sec)"), 1).otherwise(2)
+    else:
+        months = F.count_distinct(month_key("event_sec"))
+    return events.groupBy(F.expr("movie_id AS movie_key")).agg(
+        F.expr("count_if(is_rating) AS total_ratings"),
+        F.expr("count_if(NOT is_rating) AS total_tags"),
+        months.alias("active_months"),
+    )
+
+
 def with_activity(dim_movie: DataFrame, stats: DataFrame) -> DataFrame:
     """Add the lifetime figures; a movie without events has counts of zero."""
     return join_lookup(dim_movie, stats, "movie_key", "left").fillna(0, ACTIVITY_COUNTS)

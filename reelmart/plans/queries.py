@@ -4,7 +4,6 @@ A job that stores tables does so under ``output_dir``, by default a new folder i
 """
 
 from datetime import date
-from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,7 +57,8 @@ def prune_star(
 ) -> DataFrame:
     """Store the star without its low-activity movies, and return what is left of the fact."""
     views, warehouse = Views(spark, data_dir), _warehouse(spark, output_dir)
-    _store_and_prune(views, views.titled_movies, warehouse, rules)
+    _store_star(warehouse, "titled", views.titled_movies, views.fact)
+    Build(views.raw, warehouse, BuildSettings(rules)).run_stage("prune_star")
     return warehouse.working("pruned", "fact_movie_month").read()
 
 
@@ -73,9 +73,11 @@ def enrich_with_details(
 
 
 def finalize_star(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export and audit the star, first running any stage that is due; return the movie export."""
-    warehouse = _warehouse(spark, output_dir)
-    Build(RawInputs(spark, data_dir), warehouse).run(resume=True)
+    """Conform, export and audit the pruned star, and return the movie export as read back."""
+    views, warehouse = Views(spark, data_dir), _warehouse(spark, output_dir)
+    movies = views.detailed(views.kept(views.titled_movies))
+    _store_star(warehouse, "detailed", movies, views.kept_fact)
+    Build(views.raw, warehouse).run_stage("finalize_star")
     return warehouse.export("dim_movie").read()
 
 
@@ -220,7 +222,9 @@ def filter_by_release_year(
     """Store the star pruned to active movies from a year onward, and return those movies."""
     views, warehouse = Views(spark, data_dir), _warehouse(spark, output_dir)
     dated = titles.with_basics(views.base_movies, views.raw["title_basics"])
-    _store_and_prune(views, dated, warehouse, PruneRules(min_release_year=min_release_year))
+    _store_star(warehouse, "titled", dated, views.fact)
+    settings = BuildSettings(PruneRules(min_release_year=min_release_year))
+    Build(views.raw, warehouse, settings).run_stage("prune_star")
     kept = warehouse.working("pruned", "dim_movie").read()
     return pruning.with_activity(kept, warehouse.staging("movie_activity_stats").read()).select(
         "movie_key", "imdbId", "tmdbId", "release_year", "total_ratings", "active_months"
@@ -338,15 +342,14 @@ def _warehouse(spark: SparkSession, output_dir: str | None) -> Warehouse:
     return Warehouse(spark, output_dir or new_folder(spark, "warehouse"))
 
 
-def _store_and_prune(
-    views: Views, dim_movie: DataFrame, warehouse: Warehouse, rules: PruneRules
-) -> None:
-    """Store just the three tables that the pruning stage reads, and run it."""
-    fact = warehouse.working("base", "fact_movie_month")
+def _store_star(warehouse: Warehouse, state: str, dim_movie: DataFrame, fact: DataFrame) -> None:
+    """Store the three tables that a stage reads, without the side tables of earlier stages."""
+    movies, months, facts = warehouse.working_tables(state)
+
+    def store_fact_and_months() -> None:
+        facts.replace(fact)
+        months.replace(activity.month_dimension(facts.read()))
+
     run_together(
-        warehouse.spark,
-        fact=partial(fact.replace, views.fact),
-        movies=partial(warehouse.working("titled", "dim_movie").replace, dim_movie),
+        warehouse.spark, fact=store_fact_and_months, movies=lambda: movies.replace(dim_movie)
     )
-    warehouse.working("base", "dim_date").replace(activity.month_dimension(fact.read()))
-    Build(views.raw, warehouse, BuildSettings(rules)).run_stage("prune_star")

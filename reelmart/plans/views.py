@@ -81,7 +81,8 @@ class Views:
 
     def kept(self, dim_movie: DataFrame) -> DataFrame:
         """Those rows of a movie dimension that survive pruning."""
-        return pruning.kept_movies(dim_movie, self.stats, self.rules)
+        stats = pruning.threshold_stats(self.events, self.rules)
+        return pruning.kept_movies(dim_movie, stats, self.rules)
 
     def detailed(self, dim_movie: DataFrame) -> DataFrame:
         """A movie dimension enriched from the documents."""

@@ -42,10 +42,13 @@ class Warehouse:
         """A published star table."""
         return CsvExport(self.spark, f"{self.root}/final", table)
 
+    def working_tables(self, state: str) -> list[StoredTable]:
+        """The three tables that make up one of the states of :data:`WORKING_STARS`."""
+        return [self.working(*place) for place in zip(WORKING_STARS[state], Star._fields)]
+
     def working_star(self, state: str) -> Star:
-        """The stored star in one of the states of :data:`WORKING_STARS`."""
-        sources = zip(WORKING_STARS[state], Star._fields)
-        return Star(*[self.working(source, table).read() for source, table in sources])
+        """The stored star in that state."""
+        return Star(*[table.read() for table in self.working_tables(state)])
 
     def published_star(self) -> Star:
         """The exports, read back."""

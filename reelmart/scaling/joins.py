@@ -10,13 +10,6 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(numbers: DataFrame, row_count: int) -> DataFrame:
-    """Mark a narrow numeric table for broadcast if its counted size and the session allow it."""
-    threshold = numbers.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    allowed = row_count <= MAX_BROADCAST_ROWS and not threshold.startswith("-")
-    return F.broadcast(numbers) if allowed else numbers
-
-
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -39,3 +32,17 @@ def join_lookup(
     conditions.append(" = ".join(f"hash({seed}, {', '.join(s)})" for s in (keys, twins.values())))
     renamed = lookup.toDF(*[twins.get(name, name) for name in lookup.columns])
     return rows.join(renamed, F.expr(" AND ".join(conditions)), how).drop(*twins.values())
+
+
+def join_counted(
+    rows: DataFrame, numbers: DataFrame, row_count: int, on: str, how: str = "inner"
+) -> DataFrame:
+    """Like :func:`join_lookup`, for a narrow numeric lookup whose size the caller has counted.
+
+    If that size and the session allow it, the lookup is broadcast from the start. That spares
+    iterative jobs a shuffle of ``rows`` which Spark would begin before it has measured the lookup.
+    """
+    threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    if row_count <= MAX_BROADCAST_ROWS and not threshold.startswith("-"):
+        return rows.join(F.broadcast(numbers), on, how)
+    return join_lookup(rows, numbers, on, how)

@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.scaling.joins import join_lookup
-from reelmart.sources.scratch import materialize
+from reelmart.sources.scratch import ScratchTable, materialize
 
 BLOCK = "_block"
+# A group up to this size is not worth cutting.
+WHOLE_GROUP_ROWS = 50_000
 
 
 def in_blocks(rows: DataFrame, block: Column) -> DataFrame:
@@ -21,12 +23,20 @@ def in_blocks(rows: DataFrame, block: Column) -> DataFrame:
 
 
 def in_even_blocks(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Cut groups at sampled points, for orders whose spread is unknown.
+    """Cut the oversized groups, if there are any, at points sampled from their order.
 
     The cut is written down, because sampling again could cut elsewhere.
     """
-    ranged = rows.repartitionByRange(*group, *order)
-    return materialize(in_blocks(ranged, F.spark_partition_id()))
+    rows = materialize(rows)
+    oversized = rows.groupBy(*group).count().where(f"count > {WHOLE_GROUP_ROWS}").drop("count")
+    oversized = ScratchTable(oversized)
+    if not oversized.size:
+        return rows
+    large, small = (
+        join_lookup(rows, oversized.rows, group, how, null_safe=True) for how in ("semi", "anti")
+    )
+    cut = materialize(in_blocks(large.repartitionByRange(*group, *order), F.spark_partition_id()))
+    return cut.unionByName(small, allowMissingColumns=True)
 
 
 def with_running(
@@ -36,44 +46,46 @@ def with_running(
     totals: Mapping[str, Column] | None = None,
     previous: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add running columns to rows that were cut into blocks.
+    """Add running columns to the result of :func:`in_blocks` or :func:`in_even_blocks`.
 
     Each of ``totals`` is summed up to and including the row. Each of ``previous`` gives its last
     non-null value before the row. ``order`` is ascending and must be unique within a group.
     """
     totals, previous = totals or {}, previous or {}
-    block = [*group, BLOCK]
-    position = F.struct(*order)
-    summaries = blocks.groupBy(block).agg(
-        *[F.sum(value).alias(name) for name, value in totals.items()],
-        *[
-            F.max_by(value, F.when(value.isNotNull(), position)).alias(name)
-            for name, value in previous.items()
-        ],
-    )
-    earlier_blocks = (
-        Window.partitionBy(*group).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried = summaries.select(
-        *block,
-        F.count("*").over(earlier_blocks).alias("_earlier_blocks"),
-        *[F.sum(name).over(earlier_blocks).alias(name) for name in totals],
-        *[F.last(name, ignorenulls=True).over(earlier_blocks).alias(name) for name in previous],
-    )
-    carried = carried.where("_earlier_blocks > 0").select(
-        *block, F.struct(*totals, *previous).alias("_carried")
-    )
-
+    is_cut = BLOCK in blocks.columns
+    block = [*group, BLOCK] if is_cut else list(group)
     in_block = Window.partitionBy(*block).orderBy(*order)
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = in_block.rowsBetween(Window.unboundedPreceding, -1)
     local = blocks.withColumns(
-        {name: F.sum(value).over(so_far) for name, value in totals.items()}
+        {name: F.zeroifnull(F.sum(value).over(so_far)) for name, value in totals.items()}
         | {name: F.last(value, ignorenulls=True).over(before) for name, value in previous.items()}
     )
-    completed = {
-        name: F.expr(f"coalesce({name}, 0) + coalesce(_carried.{name}, 0)") for name in totals
-    } | {name: F.coalesce(name, f"_carried.{name}") for name in previous}
+    if not is_cut:
+        return local
+
+    position = F.struct(*order)
+    summaries = (
+        blocks.where(f"{BLOCK} IS NOT NULL")
+        .groupBy(block)
+        .agg(
+            *[F.sum(value).alias(name) for name, value in totals.items()],
+            *[
+                F.max_by(value, F.when(value.isNotNull(), position)).alias(name)
+                for name, value in previous.items()
+            ],
+        )
+    )
+    earlier = Window.partitionBy(*group).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    carried = summaries.select(
+        *block,
+        F.lag(BLOCK).over(Window.partitionBy(*group).orderBy(BLOCK)).alias("_follows"),
+        *[F.sum(name).over(earlier).alias(name) for name in totals],
+        *[F.last(name, ignorenulls=True).over(earlier).alias(name) for name in previous],
+    ).where("_follows IS NOT NULL")
+    carried = carried.select(*block, F.struct(*totals, *previous).alias("_carried"))
+    completed = {name: F.expr(f"{name} + nvl(_carried.{name}, 0)") for name in totals}
+    completed |= {name: F.coalesce(name, f"_carried.{name}") for name in previous}
     joined = join_lookup(local, carried, block, "left", null_safe=True)
     return joined.withColumns(completed).drop("_carried")
 

@@ -18,8 +18,9 @@ Dialect = Mapping[str, str | bool]
 
 # Records are lines, so a large file is split among tasks.
 NUMERIC_CSV: Dialect = {"sep": ",", "escape": '"'}
-# A quoted field may span lines, so each file is read by one task.
-FREE_TEXT_CSV: Dialect = {**NUMERIC_CSV, "multiLine": True}
+# A quoted field may span lines, so each file is read by one task. Without the last option the
+# parser takes NUL characters for escapes and drops them.
+FREE_TEXT_CSV: Dialect = {**NUMERIC_CSV, "multiLine": True, "charToEscapeQuoteEscaping": '"'}
 # Quote marks are ordinary text, so an unclosed one cannot swallow what follows.
 UNQUOTED_TSV: Dialect = {"sep": "\t", "quote": ""}
 

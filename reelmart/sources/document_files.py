@@ -6,15 +6,20 @@ from pyspark.sql import functions as F
 from reelmart.functions.documents import is_json_object, json_fields
 from reelmart.sources.stored import StoredTable
 
+# Spark would start a task for every few dozen files, which costs more than reading them.
+FILES_PER_TASK = 2_000
+
 _FILE_ID = r"try_cast(regexp_extract(path, r'/(-?\d+)\.json\z') AS bigint) AS file_id"
 
 
 def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_id`` and the whole text, ``payload``, of each such file. Other files are ignored."""
     scan = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(folder)
-    files = scan.selectExpr(_FILE_ID, "string(content) AS payload")
+    listed_files = len(scan._jdf.inputFiles())
+    tasks = max(spark.sparkContext.defaultParallelism, listed_files // FILES_PER_TASK)
+    files = scan.coalesce(tasks).selectExpr(_FILE_ID, "string(content) AS payload")
     # Spark lists empty files but does not scan them.
-    if scan.count() < len(scan._jdf.inputFiles()):
+    if files.count() < listed_files:
         listed = spark.createDataFrame(zip(scan.inputFiles()), "path string").selectExpr(_FILE_ID)
         empty = listed.join(files, "file_id", "anti").withColumn("payload", F.lit(""))
         files = files.unionByName(empty)

@@ -5,13 +5,16 @@ import os
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import cache
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmart.plain_sql import plain_sql
 from reelmart.schemas import RAW_SCHEMAS
 from reelmart.session import open_session
 
@@ -30,6 +33,10 @@ def local_session() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Tiny jobs end before the optimizing compiler pays off.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.ui.showConsoleProgress": "false",
@@ -84,6 +91,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+@cache
+def stated(name: str, data_dir: str) -> pd.DataFrame:
+    """The result of one of the library's plain SQL statements."""
+    return run_sql(plain_sql(name), data_dir).to_pandas()
+
+
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal column names, types and rows, in any row order and up to floating-point noise."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
