@@ -54,7 +54,7 @@ def retention_by_cohort(events: DataFrame) -> DataFrame:
 
 
 def user_dimension(events: DataFrame, current: DataFrame, genres: DataFrame) -> DataFrame:
-    """Each user's activity, favourite genre, and mean rating beside the crowd's for those movies."""
+    """Each user's activity, favourite genre, and mean rating beside the crowd's."""
     activity = (
         user_months(events)
         .groupBy("user_id")
@@ -71,7 +71,7 @@ def user_dimension(events: DataFrame, current: DataFrame, genres: DataFrame) ->
         .agg(F.expr("avg(rating) AS crowd"))
         .join(genres, "movie_id", "left")
     )
-    preference = "if(primary_genre IS NULL, NULL, struct(-movies, primary_genre))"
+    liking = "if(primary_genre IS NULL, NULL, struct(-movies, primary_genre))"
     tastes = (
         join_lookup(current, movies, "movie_id")
         .groupBy("user_id", "primary_genre")
@@ -85,7 +85,7 @@ def user_dimension(events: DataFrame, current: DataFrame, genres: DataFrame) ->
             F.expr("sum(movies) AS movies_rated"),
             F.expr("sum(own_stars) / sum(movies) AS mean_rating"),
             F.expr("sum(crowd_stars) / sum(movies) AS crowd_rating"),
-            F.expr(f"min({preference}).primary_genre AS favourite_genre"),
+            F.expr(f"min({liking}).primary_genre AS favourite_genre"),
         )
     )
     return activity.join(tastes, "user_id", "left").fillna(0, ["movies_rated"])

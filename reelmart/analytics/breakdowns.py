@@ -26,16 +26,14 @@ def subtotals(fact: DataFrame, dim_movie: DataFrame) -> DataFrame:
         decade_of("release_year").alias("release_decade"),
     )
     facets = attributes.columns[1:]
-    groupings = [
-        [*chosen, "year"] for size in range(len(facets) + 1) for chosen in combinations(facets, size)
-    ]
+    subsets = [chosen for size in range(len(facets) + 1) for chosen in combinations(facets, size)]
     return (
         movie_years(fact)
         .withColumn("year", F.expr("explode(array(year, NULL))"))
         .groupBy("movie_key", "year")
         .agg(*merged_fact_sums())
         .join(attributes, "movie_key")
-        .groupingSets(groupings, *facets, "year")
+        .groupingSets([[*chosen, "year"] for chosen in subsets], *facets, "year")
         .agg(F.expr("grouping_id() AS facets_rolled_up"), *group_sums())
         .select(
             F.expr("int(facets_rolled_up) + int(year IS NULL) AS rolled_up"),

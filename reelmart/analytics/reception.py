@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.measures import in_micros
-from reelmart.operators.events import ON_SCALE, rating_versions
+from reelmart.operators.events import rating_versions
 from reelmart.scaling.joins import join_lookup
 from reelmart.scaling.ranking import top_per_group
 from reelmart.scaling.running import in_blocks, in_even_blocks, interpolated_quantile, with_running
@@ -15,34 +15,20 @@ TIME_BLOCK_SECONDS = 2**23
 
 
 def rating_changes(ratings: DataFrame) -> DataFrame:
-    """Each user's current rating of each movie, with the one it replaced.
-
-    Most ratings are never changed. One aggregation settles those, and only the rest are read again.
-    """
-    pair = ["user_id", "movie_id"]
-    spans = (
-        ratings.where(f"{ON_SCALE} AND user_id IS NOT NULL AND movie_id IS NOT NULL")
+    """Each user's current rating of each movie, with the one it replaced."""
+    pair, order = ["user_id", "movie_id"], ["event_sec", "rating"]
+    blocks = in_even_blocks(rating_versions(ratings), pair, order)
+    return (
+        with_running(blocks, pair, order, {"version": F.lit(1)}, {"replaced": F.col("rating")})
         .groupBy(pair)
         .agg(
-            F.expr("min(struct(event_sec, rating)) AS earliest"),
-            F.expr("max(struct(event_sec, rating)) AS latest"),
+            F.expr("max_by(rating, version) AS rating"),
+            F.expr("max(event_sec) AS event_sec"),
+            F.expr("max_by(replaced, version) AS previous_rating"),
+            F.expr("min(event_sec) AS first_sec"),
+            F.expr("count(*) AS versions"),
         )
     )
-    changed = spans.where("earliest != latest").drop("earliest")
-    superseded = join_lookup(ratings, changed, pair).where("struct(event_sec, rating) < latest")
-    history = (
-        rating_versions(superseded)
-        .groupBy(pair)
-        .agg(F.expr("max(struct(event_sec, rating)) AS previous"), F.expr("count(*) AS replaced"))
-    )
-    return spans.join(history, pair, "left").selectExpr(
-        *pair,
-        "latest.rating",
-        "latest.event_sec",
-        "previous.rating AS previous_rating",
-        "earliest.event_sec AS first_sec",
-        "nvl(replaced, 0) + 1 AS versions",
-    )
 
 
 def best_by_genre(
@@ -104,9 +90,10 @@ def opinions_at_tag_time(ratings: DataFrame, tags: DataFrame) -> DataFrame:
     """Each tag with its user's rating of the movie, and everyone's, as they stood at that time."""
     pair, order = ["user_id", "movie_id"], ["event_sec"]
     tag_events = tags.select(*pair, "tag", "event_sec").distinct()
-    of_tagged = join_lookup(ratings.where(ON_SCALE), tags.select(pair).distinct(), pair, "semi")
+    versions, tagged_pairs = materialize_all(rating_versions(ratings), tags.select(pair).distinct())
+    of_tagged = join_lookup(versions, tagged_pairs, pair, "semi")
     by_pair, by_movie = materialize_all(
-        _timeline(of_tagged, tags, pair), _timeline(rating_versions(ratings), tags, ["movie_id"])
+        _timeline(of_tagged, tags, pair), _timeline(versions, tags, ["movie_id"])
     )
 
     opinion = F.expr("if(highest IS NULL, NULL, struct(highest, event_sec))")

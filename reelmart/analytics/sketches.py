@@ -31,7 +31,8 @@ def audiences_by_period(sketches: DataFrame) -> DataFrame:
     """Each genre's estimated audience per month, per year and overall, from the sketches alone."""
     return (
         sketches.select("*", dates.periods_of("month_key", ("month", "year", "all")))
-        .groupBy("primary_genre", "grain", dates.period_label("grain", "first_month").alias("period"))
+        .withColumn("period", dates.period_label("grain", "first_month"))
+        .groupBy("primary_genre", "grain", "period")
         .agg(
             F.expr("sum(events) AS events"),
             F.expr("greatest(hll_sketch_estimate(hll_union_agg(sketch)), 1) AS users"),

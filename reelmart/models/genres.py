@@ -11,7 +11,7 @@ from reelmart.functions.text import UNKNOWN_GENRE
 from reelmart.scaling.joins import join_lookup
 from reelmart.sources.scratch import ScratchTable, materialize
 
-# A tag's rate in a genre is blended with its overall rate, which gets one part in this many.
+# A tag's rate in a genre is blended with its overall rate, this many parts to one.
 GENRE_WEIGHT = 3
 
 
@@ -21,7 +21,8 @@ def infer_genres(tags: DataFrame, genres: DataFrame) -> tuple[DataFrame, dict]:
     Also returns the accuracy on labelled movies, and that of always naming the commonest label.
     """
     labelled = genres.selectExpr("*", f"nullif(primary_genre, '{UNKNOWN_GENRE}') AS label")
-    tagged = materialize(join_lookup(tags.select("movie_id", "tag").distinct(), labelled, "movie_id"))
+    uses = tags.select("movie_id", "tag").distinct()
+    tagged = materialize(join_lookup(uses, labelled, "movie_id"))
     movies = tagged.drop("tag").distinct()
     sizes = ScratchTable(
         movies.groupBy(F.expr("label AS genre")).agg(F.expr("count(*) AS genre_movies")),

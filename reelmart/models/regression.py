@@ -20,7 +20,8 @@ def moments_by_fold(
     """For each fold, the sums of all products of a constant, the features and the label."""
     terms = ["1", *features, label]
     upper = np.triu_indices(len(terms))
-    named = rows.selectExpr(f"{fold} AS fold", *[f"double({t}) AS x{i}" for i, t in enumerate(terms)])
+    columns = [f"double({term}) AS x{i}" for i, term in enumerate(terms)]
+    named = rows.selectExpr(f"{fold} AS fold", *columns)
     sums = named.groupBy("fold").agg(*[F.expr(f"sum(x{i} * x{j})") for i, j in zip(*upper)])
     moments = {}
     for number, *values in sums.collect():

@@ -24,7 +24,9 @@ def movie_themes(tags: DataFrame, themes: int = 24, min_weight: float = 0.05) ->
     and are folded into the others. A movie whose tags no other movie shares has no theme: it gets
     one row with a null theme.
     """
-    uses = materialize(tags.groupBy("movie_id", "tag").agg(F.expr("count(DISTINCT user_id) AS users")))
+    uses = materialize(
+        tags.groupBy("movie_id", "tag").agg(F.expr("count(DISTINCT user_id) AS users"))
+    )
     widespread = uses.groupBy("tag").count().where("count > 1").orderBy(F.desc("count"), "tag")
     known = materialize(widespread.limit(VOCABULARY_TAGS).select("tag"))
     vocabulary = sorted(row.tag for row in known.collect())

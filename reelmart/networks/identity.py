@@ -58,10 +58,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(leaders)
         half = join_lookup(remaining.rows, leaders, "node")
         both = join_lookup(half, leaders.toDF("other", "other_leader"), "other")
-        contracted = both.where("leader != other_leader").selectExpr(
+        merged = both.where("leader != other_leader").selectExpr(
             "least(leader, other_leader) AS node", "greatest(leader, other_leader) AS other"
         )
-        used, remaining = remaining, ScratchTable(contracted.distinct())
+        used, remaining = remaining, ScratchTable(merged.distinct())
         used.discard()
 
     labels = remaining.rows.toDF("node", "leader")

@@ -108,7 +108,7 @@ def wanted_ids(dim_movie: DataFrame) -> DataFrame:
 def pending_ids(wanted: DataFrame, files: DataFrame, refresh: bool = False) -> DataFrame:
     """The wanted ids that must be fetched, and why. A ``refresh`` lists them all."""
     held = files.select("tmdb_id", is_json_object("payload").alias("readable"))
-    reason = "CASE readable WHEN true THEN 'refresh' WHEN false THEN 'unreadable' ELSE 'missing' END"
+    reason = "if(readable IS NULL, 'missing', if(readable, 'refresh', 'unreadable'))"
     listed = wanted.join(held, "tmdb_id", "left").selectExpr(
         "tmdb_id", f"{reason} AS reason", "movies"
     )

@@ -33,7 +33,7 @@ class MergedFact:
             both = tallies.alias("new").join(stored.alias("old"), FACT_KEY, "left")
             tallies = both.selectExpr(
                 *FACT_KEY,
-                *[f"nvl(new.{name}, 0) + nvl(old.{name}, 0) AS {name}" for name in activity.TALLIES],
+                *[f"nvl(new.{n}, 0) + nvl(old.{n}, 0) AS {n}" for n in activity.TALLIES],
                 "least(new.first_load, old.first_load) AS first_load",
                 "greatest(new.last_load, old.last_load) AS last_load",
             )

@@ -15,6 +15,8 @@ from reelmart.sources.scratch import ScratchTable, materialize
 BLOCK = "_block"
 # A group up to this size is not worth cutting.
 WHOLE_GROUP_ROWS = 50_000
+# Sizes are estimated from a sample in which a group of that size has about this many rows.
+SAMPLED_GROUP_ROWS = 500
 
 
 def in_blocks(rows: DataFrame, block: Column) -> DataFrame:
@@ -25,11 +27,13 @@ def in_blocks(rows: DataFrame, block: Column) -> DataFrame:
 def in_even_blocks(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Cut the oversized groups, if there are any, at points sampled from their order.
 
-    The cut is written down, because sampling again could cut elsewhere.
+    Sampling only decides where the cuts fall; every row is kept. The cuts are written down, because
+    sampling again could place them elsewhere.
     """
     rows = materialize(rows)
-    oversized = rows.groupBy(*group).count().where(f"count > {WHOLE_GROUP_ROWS}").drop("count")
-    oversized = ScratchTable(oversized)
+    fraction = min(1.0, SAMPLED_GROUP_ROWS / WHOLE_GROUP_ROWS)
+    sizes = rows.select(*group).sample(fraction, seed=0).groupBy(*group).count()
+    oversized = ScratchTable(sizes.where(f"count > {WHOLE_GROUP_ROWS * fraction}").drop("count"))
     if not oversized.size:
         return rows
     large, small = (

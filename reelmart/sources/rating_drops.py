@@ -18,7 +18,7 @@ COLUMNS = {
 }
 
 
-def judge_lines(drops: DataFrame) -> DataFrame:
+def check_lines(drops: DataFrame) -> DataFrame:
     """One row per non-empty line after a header, with a verdict and, if ``ok``, typed values.
 
     The verdict is the first of ``bad_header``, ``bad_width`` and ``bad_value`` that applies.
@@ -41,7 +41,8 @@ def judge_lines(drops: DataFrame) -> DataFrame:
         .withColumns({name: F.expr(_unquoted(f"get(fields, {name}_at)")) for name in COLUMNS})
     )
     valid = " AND ".join(rf"{name} RLIKE r'\A{form}\z'" for name, (_, _, form) in COLUMNS.items())
-    verdict = f"""CASE WHEN least({", ".join(f"{name}_at" for name in COLUMNS)}) < 0 THEN 'bad_header'
+    positions_found = " AND ".join(f"{name}_at >= 0" for name in COLUMNS)
+    verdict = f"""CASE WHEN NOT ({positions_found}) THEN 'bad_header'
                        WHEN size(fields) != width THEN 'bad_width'
                        WHEN {valid} THEN 'ok' ELSE 'bad_value' END"""
     values = [
@@ -58,15 +59,15 @@ def ingest_drops(drops: DataFrame, output_dir: str) -> DataFrame:
     spark = drops.sparkSession
     accepted = StoredTable(spark, f"{output_dir}/accepted_ratings")
     quarantine = StoredTable(spark, f"{output_dir}/rejected_lines")
-    judged = judge_lines(drops).persist()
+    lines = check_lines(drops).persist()
     try:
         run_together(
             spark,
-            accept=lambda: accepted.replace(judged.where("verdict = 'ok'").drop("verdict", "line")),
-            reject=lambda: quarantine.replace(judged.where("verdict != 'ok'").drop(*COLUMNS)),
+            accept=lambda: accepted.replace(lines.where("verdict = 'ok'").drop("verdict", "line")),
+            reject=lambda: quarantine.replace(lines.where("verdict != 'ok'").drop(*COLUMNS)),
         )
     finally:
-        judged.unpersist()
+        lines.unpersist()
     good = accepted.read().selectExpr("file_name", "line_no", "'ok' AS verdict", *COLUMNS)
     return good.unionByName(quarantine.read().drop("line"), allowMissingColumns=True)
 

@@ -1,4 +1,4 @@
--- Every non-empty line after a header, judged against that header.
+-- Every non-empty line after a header, checked against that header.
 WITH lines AS (
     SELECT
         file_name,
@@ -14,7 +14,7 @@ WITH lines AS (
             FROM rating_drops
         )
     )
-), judged AS (
+), checked AS (
     SELECT
         file_name,
         body.line_no,
@@ -44,4 +44,4 @@ SELECT
     CASE WHEN verdict = 'ok' THEN TRY_CAST(movie_text AS BIGINT) END AS movie_id,
     CASE WHEN verdict = 'ok' THEN TRY_CAST(rating_text AS DOUBLE) END AS rating,
     CASE WHEN verdict = 'ok' THEN TRY_CAST(time_text AS BIGINT) END AS event_sec
-FROM judged
+FROM checked

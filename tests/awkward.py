@@ -59,7 +59,7 @@ TAGS = [
     None,
 ]
 RATINGS = [0.5, 1.0, 2.0, 2.5, 3.0, 3.7, 4.0, 4.0, 4.25, 4.5, 5.0, 5.0, 0.0, -1.0, 8.0, None]
-NUMBERS = ["1995", "2000", "2001.0", " 2004 ", "1.999e3", "-5", "12.5", "7,5", "NaN", "\\N", "", None]
+NUMBERS = ["1995", "2000", "2001.0", " 2004 ", "2e3", "-5", "12.5", "7,5", "NaN", "\\N", "", None]
 DUMP_TITLES = ["Alpha", "ALPHAS", "Alpa", "Beta The", "Bета the", "сады", "Y", '"Open', "\\N", None]
 MOMENTS = [
     0,
@@ -100,7 +100,8 @@ def _events(draw: random.Random, values: list, count: int) -> list[tuple]:
         user = 1 if draw.random() < 0.3 else draw.choice(USER_IDS)
         movie = 1 if draw.random() < 0.3 else draw.choice(MOVIE_IDS + UNKNOWN_MOVIE_IDS)
         second = draw.choice(MOMENTS) + draw.choice(PAUSES)
-        rows.append((user, movie, draw.choice(values), second, max(second + draw.choice(DELAYS), 0)))
+        landed = max(second + draw.choice(DELAYS), 0)
+        rows.append((user, movie, draw.choice(values), second, landed))
     again = [(*row[:4], at("2100-12-31")) for row in rows[:40]]
     alone_in_month = (2, UNKNOWN_MOVIE_IDS[0], values[0], at("1985-05-05"), at("2023-12-01"))
     return [*rows, *again, *[rows[0]] * 100, alone_in_month]

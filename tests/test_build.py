@@ -40,12 +40,15 @@ FILES = {
 """,
     "tags.csv": "userId,movieId,tag,timestamp\n1,1,fun,946684800\n1,2,,951868800\n",
     "title.basics.tsv.gz": (
-        "tconst\ttitleType\tprimaryTitle\toriginalTitle\tisAdult\tstartYear\truntimeMinutes\tgenres\n"
+        "tconst\ttitleType\tprimaryTitle\toriginalTitle\t"
+        "isAdult\tstartYear\truntimeMinutes\tgenres\n"
         "tt0000042\tmovie\tA\tA\t0\t1994\t90\tComedy\n"
         "tt12345678\ttvSeries\tB\tB\t0\t2005\t45\tDrama\n"
         "tt0000007\tmovie\tC\tC\t0\t2002\t\\N\tCrime,Drama\n"
     ),
-    "title.ratings.tsv.gz": "tconst\taverageRating\tnumVotes\ntt0000042\t7.5\t9\ntt12345678\t8\t5\n",
+    "title.ratings.tsv.gz": (
+        "tconst\taverageRating\tnumVotes\ntt0000042\t7.5\t100\ntt12345678\t8.0\t50\n"
+    ),
     "title.crew.tsv.gz": "tconst\tdirectors\ntt0000042\tnm1,nm2\ntt12345678\tnm2\ntt0000008\tnm9\n",
     "name.basics.tsv.gz": "nconst\tprimaryName\nnm1\tDirector One\nnm2\tDirector Two\n",
     "details/10.json": """{"title": "Alpha", "release_date": "", "original_language": "en",

@@ -67,8 +67,8 @@ def test_the_extract_holds_whole_histories_of_a_tenth_of_the_users(spark, inputs
     chosen, everyone = set(extract.user_id), events.user_id.nunique()
     assert abs(len(chosen) - everyone / 10) <= 1.5 * math.sqrt(everyone)
     assert (extract.pop("weight") == 10).all()
-    histories = events[events.user_id.isin(chosen)][extract.columns]
-    assert sorted(map(repr, extract.values.tolist())) == sorted(map(repr, histories.values.tolist()))
+    whole = events[events.user_id.isin(chosen)][extract.columns]
+    assert sorted(map(repr, extract.values.tolist())) == sorted(map(repr, whole.values.tolist()))
 
     from_tags = sample_users(Views(spark, inputs).events.where("NOT is_rating").repartition(5))
     assert set(from_tags.toPandas().user_id) == chosen & set(events.query("kind == 'tag'").user_id)

@@ -58,8 +58,8 @@ def test_only_touched_months_are_written_again(spark, events, tmp_path):
     ],
 )
 def test_the_cache_survives_a_stop_and_a_repeat(spark, tmp_path, change, expected):
-    calls = [(10, 1, 5, 404, None), (11, 2, 5, 200, "{}"), (12, 2, 5, 200, "{}"), (13, 2, 6, 500, "")]
-    responses = frame(spark, "detail_responses", calls * 2)
+    calls = [(10, 1, 5, 404, None), (11, 2, 5, 200, "{}"), (12, 2, 5, 200, "{}")]
+    responses = frame(spark, "detail_responses", [*calls, *calls, (13, 2, 6, 500, "")])
     cache = DetailCache(spark, str(tmp_path))
     cache.adopt(frame(spark, "detail_documents", [(1, "{}"), (2, "{")]))
     with stop_at_write(), pytest.raises(Stopped):

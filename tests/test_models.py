@@ -152,7 +152,8 @@ def test_a_label_does_not_inform_its_own_prediction(spark, awkward_inputs):
 
 def test_revenue_estimates_beat_a_fixed_return(spark, sample_inputs):
     result = queries.predict_revenue(spark, sample_inputs).toPandas()
-    films = stated("readable_documents", sample_inputs).merge(stated("typed_payloads", sample_inputs))
+    documents = stated("readable_documents", sample_inputs)
+    films = documents.merge(stated("typed_payloads", sample_inputs))
     assert sorted(result.tmdb_id) == sorted(films.query("budget > 0").tmdb_id)
     assert np.isfinite(np.log(result.predicted_revenue)).all()
     known = result.dropna()

@@ -38,7 +38,7 @@ def ratings_with_robots(robots: int) -> list[tuple]:
         ("approx_shared_audiences", 6),
     ],
 )
-def test_overlaps_stay_exact_with_pieces_lanes_and_masks(spark, tmp_path, monkeypatch, name, robots):
+def test_pieces_lanes_and_masks_keep_overlaps_exact(spark, tmp_path, monkeypatch, name, robots):
     monkeypatch.setattr(overlap, "PIECE_MOVIES", 8)
     monkeypatch.setattr(overlap, "LANE_USERS", 10)
     inputs = write_inputs(tmp_path, movie_ratings=ratings_with_robots(robots))
@@ -74,13 +74,14 @@ def solved_ranks(ratings: pd.DataFrame) -> pd.DataFrame:
 
 
 @pytest.mark.parametrize("shape", ["odd rows", "chain into a cycle"])
-def test_influence_matches_the_solved_equations(spark, awkward_inputs, tmp_path, monkeypatch, shape):
+def test_influence_solves_the_rank_equations(spark, awkward_inputs, tmp_path, monkeypatch, shape):
     monkeypatch.setattr(running, "WHOLE_GROUP_ROWS", 10)
     paths = [[1, 2, 3, 4, 5], [5, 6], [6, 5, 7], [6, 8], [9]]
     steps = [(user, m, None, time, 0) for user, p in enumerate(paths) for time, m in enumerate(p)]
     inputs = awkward_inputs if shape == "odd rows" else write_inputs(tmp_path, movie_ratings=steps)
     expected = solved_ranks(RawInputs(spark, inputs)["movie_ratings"].toPandas())
-    ranks = queries.movie_influence_rank(spark, inputs).toPandas().set_index("movie_id").sort_index()
+    ranks = queries.movie_influence_rank(spark, inputs).toPandas()
+    ranks = ranks.set_index("movie_id").sort_index()
     assert list(ranks.index) == list(expected.index)
     assert ranks.score.sum() == pytest.approx(1)
     np.testing.assert_allclose(ranks, expected, rtol=1e-3)

@@ -5,14 +5,14 @@ import pytest
 from reelmart.operators import audit, conform, details, pruning, titles
 from reelmart.plans.views import Views
 from reelmart.quality.events import FAULTS, screen_events
-from reelmart.schemas import DIM_MOVIE, Star
+from reelmart.schemas import DIM_MOVIE, FACT_MOVIE_MONTH, Star
 from reelmart.settings import PruneRules
 from reelmart.sources.reports import Reports
 from reelmart.sources.stored import StoredTable
 from reelmart.sources.title_dumps import DUMPS, type_dump
 from tests.support import assert_same_table, frame, rows_of
 
-FACT = "movie_key bigint, month_key bigint, rating_count bigint, avg_rating double, tag_count bigint"
+FACT = ", ".join(map(" ".join, FACT_MOVIE_MONTH.items()))
 
 
 @pytest.fixture(scope="module")

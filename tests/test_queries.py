@@ -13,7 +13,8 @@ STATED = sql_files()
 CASES = [
     (name, inputs)
     for name in QUERIES
-    for inputs in (["awkward"] if name in TOPICS["single steps"] else ["sample", "awkward", "empty"])
+    for inputs in ("sample", "awkward", "empty")
+    if name not in TOPICS["single steps"] or inputs == "awkward"
     if name in STATED or inputs == "empty"
 ]
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")

@@ -41,11 +41,11 @@ def test_null_keys_match_only_on_request(spark):
     assert len(rows_of(joins.join_lookup(rows, lookup, "key", null_safe=True))) == 2
 
 
-@pytest.mark.parametrize(("size", "broadcast"), [(997, True), (joins.MAX_BROADCAST_ROWS + 1, False)])
-def test_a_counted_lookup_is_broadcast_only_when_small(spark, skewed, size, broadcast):
+@pytest.mark.parametrize("size", [997, joins.MAX_BROADCAST_ROWS + 1])
+def test_a_counted_lookup_is_broadcast_only_when_small(spark, skewed, size):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
         joined = joins.join_counted(skewed, skewed.groupBy("key").count(), size, "key")
-        assert ("BroadcastHashJoin" in plan_of(joined)) == broadcast
+        assert ("BroadcastHashJoin" in plan_of(joined)) == (size == 997)
 
 
 def test_leaders_are_chosen_before_the_shuffle(skewed):

@@ -35,9 +35,10 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
         for n, tag in enumerate([*ODD_TEXTS, "userId", ""])
     ]
     folder = tmp_path / "tag files"
-    write_csv(folder / "a.csv", ["userId", "movieId", "tag", "timestamp"], rows, encoding="utf-8-sig")
-    write_csv(folder / "b c.csv", ["", "timestamp", "tag", "movieId", "userId"], rows)
-    write_csv(folder / "d.csv", ["movieId", "userId", "tag", "timestamp"], [], quoting=csv.QUOTE_ALL)
+    header = ["userId", "movieId", "tag", "timestamp"]
+    write_csv(folder / "a.csv", header, rows, encoding="utf-8-sig")
+    write_csv(folder / "b c.csv", ["", *reversed(header)], rows)
+    write_csv(folder / "d.csv", sorted(header), [], quoting=csv.QUOTE_ALL)
     expected = [(row["userId"], 2**60, row["tag"] or None, 7) for row in rows for _ in range(2)]
     assert rows_of(delimited.read_tags_csv(spark, str(folder))) == expected
 

@@ -43,7 +43,7 @@ def deliver(inputs: str, inbox: Path, names: tuple[str, ...], load: int, in_orde
         table = pq.read_table(f"{inputs}/{name}.parquet")
         draw = random.Random(name)
         if in_order:
-            loads = [(second > 1e9) + (second > 1.69e9) for second in table["landed_sec"].to_pylist()]
+            loads = [(time > 1e9) + (time > 1.69e9) for time in table["landed_sec"].to_pylist()]
         else:
             loads = [draw.randrange(3) for _ in range(table.num_rows)]
         (inbox / name).mkdir(parents=True, exist_ok=True)
