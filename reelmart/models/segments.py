@@ -1,17 +1,22 @@
 """Taste segments: users grouped by the mix of genres that they rate."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.text import UNKNOWN_GENRE
+from reelmart.scaling.concurrent import run_together
 from reelmart.scaling.joins import join_lookup
 from reelmart.sources.scratch import materialize
 
 # Clustering gives this many genres an axis each, and any rarer ones one axis together.
 # Centres and distances are always computed over all genres.
 GENRE_AXES = 256
+# K-means can settle in a poor arrangement, so the best of several random starts is kept.
+STARTS = 3
 
 
 def genre_profiles(ratings: DataFrame, genres: DataFrame, min_movies: int = 10) -> DataFrame:
@@ -54,7 +59,7 @@ def _cluster(profiles: DataFrame, segments: int) -> DataFrame:
     axes = [row.primary_genre for row in by_reach.take(GENRE_AXES)]
     if not axes:
         return profiles.selectExpr("user_id", "0 AS segment")
-    on_axes = "transform(sequence(1L, size(axes)), axis -> nvl(by_axis[axis], 0d))"
+    on_axes = f"transform(sequence(1L, {len(axes)}), axis -> nvl(by_axis[axis], 0d))"
     points = (
         profiles.withColumn("axis", F.array_position(F.lit(axes), F.col("primary_genre")))
         .groupBy("user_id")
@@ -62,11 +67,13 @@ def _cluster(profiles: DataFrame, segments: int) -> DataFrame:
             F.expr("map_from_entries(collect_list(if(axis > 0, (axis, share), NULL))) AS by_axis"),
             F.expr("sum(if(axis = 0, share, 0)) AS rare"),
         )
-        .withColumn("axes", F.lit(axes))
         .select("user_id", array_to_vector(F.expr(f"array_append({on_axes}, rare)")).alias("point"))
     )
     points = materialize(points)
     # The block solver fails when there are fewer different profiles than segments.
-    kmeans = KMeans(k=segments, maxIter=50, tol=2e-3, seed=0, solver="row")
+    kmeans = KMeans(k=segments, maxIter=50, tol=2e-3, solver="row")
     kmeans.setFeaturesCol("point").setPredictionCol("segment")
-    return kmeans.fit(points).transform(points).select("user_id", "segment")
+    starts = {f"start_{n}": partial(kmeans.copy().setSeed(n).fit, points) for n in range(STARTS)}
+    models = run_together(points.sparkSession, **starts).values()
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(points).select("user_id", "segment")

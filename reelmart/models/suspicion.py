@@ -7,8 +7,8 @@ from reelmart.operators.events import clean_tags, current_ratings, stack_events
 from reelmart.scaling.joins import join_lookup
 from reelmart.settings import MAX_RATING, MIN_RATING
 
-# People rarely get through this many different movies in one minute.
-RUSHED_MOVIES_PER_MINUTE = 7
+# People rarely get through two different movies within this many seconds.
+MOMENT_SECONDS = 5
 # A rating at an end of the scale pushes a movie if it is this many stars from the other raters.
 PUSH_STARS = 0.75
 # Each signal is diluted by this many blameless movies, so a short history proves little.
@@ -52,14 +52,13 @@ def trusted_reception(current: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def _pace(events: DataFrame) -> DataFrame:
-    rushed = f"sum(if(movies >= {RUSHED_MOVIES_PER_MINUTE}, movies, 0))"
+    rushed = "sum(if(movies > 1, movies, 0))"
     return (
-        events.groupBy("user_id", F.expr("event_sec div 60 AS minute"))
+        events.groupBy("user_id", F.expr(f"event_sec div {MOMENT_SECONDS} AS moment"))
         .agg(F.expr("count(DISTINCT movie_id) AS movies"), F.expr("count(*) AS events"))
         .groupBy("user_id")
         .agg(
             F.expr("sum(events) AS events"),
-            F.expr("max(movies) AS peak_movies_per_minute"),
             F.expr(f"{rushed} / (sum(movies) + {BENEFIT_OF_DOUBT}) AS rushed_share"),
         )
     )

@@ -14,6 +14,8 @@ VOCABULARY_TAGS = 10_000
 TRAINING_STEPS = 20
 # Each training step learns from about this many movies, however many there are.
 MOVIES_PER_STEP = 2_000
+# Every movie starts with this much of each theme. With less, a few themes swallow the others.
+THEME_PRIOR = 0.2
 LABEL_TAGS = 3
 
 
@@ -62,6 +64,7 @@ def _mixes(uses: DataFrame, vocabulary: list[str], themes: int, min_weight: floa
         maxIter=TRAINING_STEPS,
         subsamplingRate=min(1.0, MOVIES_PER_STEP / corpus.size),
         learningOffset=1.0,
+        docConcentration=[THEME_PRIOR],
         optimizeDocConcentration=False,
         seed=0,
     ).fit(corpus.rows)

@@ -48,7 +48,7 @@ def frequent_sets(current: DataFrame, min_fans: int = 5, one_user_in: int = 10_0
             )
         )
 
-    liked = join_lookup(ordinary, movies.select("movie_id"), "movie_id", "semi")
+    liked = materialize(join_lookup(ordinary, movies.select("movie_id"), "movie_id", "semi"))
     pairs = materialize(measured(count_overlaps(liked, needed - outsized), "a", "b"))
 
     partners = stripes(liked).selectExpr(

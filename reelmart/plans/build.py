@@ -1,5 +1,7 @@
 """Running the stages in order, one at a time, or onward from where an earlier run stopped."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from reelmart.plans.stages import STAGES, Stage
@@ -54,7 +56,7 @@ class Build:
             if self.records[earlier].get("finished") is False:
                 raise StageFailed(name, f"{earlier} broke off and must run first")
         stage = STAGES[position]
-        started = {"attempt": self.attempt, "finished": False}
+        started = {"attempt": self.attempt, "run_id": uuid.uuid4().hex, "finished": False}
         self._record(name, started)
         try:
             basis = self._basis(stage)
@@ -86,5 +88,5 @@ class Build:
         return {
             "inputs": [place.fingerprint() for place in places if place.exists()],
             "settings": [repr(getattr(self.settings, name)) for name in stage.settings],
-            "after_attempts": [self.records[name].get("attempt") for name in earlier],
+            "earlier_runs": [self.records[name].get("run_id") for name in earlier],
         }

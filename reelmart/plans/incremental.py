@@ -8,7 +8,7 @@ from reelmart.functions.numeric import one_of
 from reelmart.operators import activity
 from reelmart.operators.events import in_months, touched_months
 from reelmart.schemas import FACT_KEY, FACT_MOVIE_MONTH
-from reelmart.sources.stored import StoredTable
+from reelmart.sources.stored import PartitionedTable, StoredTable
 
 
 class MergedFact:
@@ -50,22 +50,21 @@ class PartitionedFact:
     """A fact stored month by month, with its month dimension. Months are rebuilt whole."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        by_month = ["month_key"]
-        self.table = StoredTable(spark, f"{output_dir}/fact_movie_month", by_month, by_month)
-        self.dim_date = StoredTable(spark, f"{output_dir}/dim_date", by_month)
+        self.table = PartitionedTable(spark, f"{output_dir}/fact_movie_month", "month_key")
+        self.dim_date = StoredTable(spark, f"{output_dir}/dim_date", key=["month_key"])
 
     def rebuild(self, events: DataFrame, months: list[int] | None = None) -> None:
         """Recompute ``months``, or else every month, from ``events``. Others are left alone.
 
         The dimension goes first, so that a stop in between leaves no fact row without its month.
         """
-        if months is not None:
+        partly = months is not None
+        if partly:
             events = in_months(events, months)
-        store = StoredTable.replace if months is None else StoredTable.upsert
         dated = events.select(month_key("event_sec").alias("month_key"))
-        store(self.dim_date, activity.month_dimension(dated))
-        # Rebalancing gives a quiet month one file and splits a busy one among many tasks.
-        store(self.table, activity.monthly_fact(events).hint("rebalance", "month_key"))
+        store_months = self.dim_date.upsert if partly else self.dim_date.replace
+        store_months(activity.month_dimension(dated))
+        self.table.write(activity.monthly_fact(events), keep_others=partly)
 
     def read(self) -> DataFrame:
         """The fact."""

@@ -48,9 +48,10 @@ def screen_events(events: DataFrame, movies: DataFrame, output_dir: str) -> Data
     """
     spark, flagged = events.sparkSession, flag_faults(events, movies)
     status = F.expr(f"if({' OR '.join(FAULTS)}, 'quarantined', 'clean')")
-    table = StoredTable(spark, f"{output_dir}/screened_events", partition_by=["status", "kind"])
+    table = StoredTable(spark, f"{output_dir}/screened_events")
     counts = [F.expr(f"count(if({fault}, 1, NULL)) AS {fault}") for fault in FAULTS]
-    figures = table.replace(flagged.withColumn("status", status), *counts)
+    sorted_out = flagged.withColumn("status", status)
+    figures = table.replace(sorted_out, *counts, partition_by=["status", "kind"])
     Reports(spark, output_dir).add("event_faults", figures)
     return table.read().where("status = 'quarantined'").select(flagged.columns)
 

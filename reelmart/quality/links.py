@@ -53,7 +53,7 @@ def propose_links(movies: DataFrame, links: DataFrame, title_basics: DataFrame)
         .select(
             "movie_id",
             "release_year",
-            letters_and_digits(f"nullif(rtrim({bare_title}), r'{MISSING_MARKER}')").alias("name"),
+            letters_and_digits(f"nullif({bare_title}, r'{MISSING_MARKER}')").alias("name"),
         )
     )
     films = (

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from reelmart.schemas import STAR_SCHEMAS
 from reelmart.sources.delimited import FREE_TEXT_CSV, NUMERIC_CSV, Dialect, read_by_header
-from reelmart.sources.folders import Place
 from reelmart.sources.stored import SNAPSHOT, Versions
 
 EXPORT_ORDER = {
@@ -50,13 +49,8 @@ class CsvExport:
     def replace(self, rows: DataFrame, single_file: bool = False) -> str:
         """Write files that, read in name order, hold the rows in order. Returns their folder."""
         ordered = in_export_order(rows, self.table)
-
-        def write(folder: str) -> None:
-            files = ordered.coalesce(1) if single_file else ordered
-            files.write.options(**VERBATIM_CSV).csv(folder)
-            Place(self.spark, f"{folder}/_schema").create(rows.schema.toNullable().toDDL())
-
-        return self.versions.add(SNAPSHOT, write)
+        files = ordered.coalesce(1) if single_file else ordered
+        return self.versions.add(SNAPSHOT, files, format="csv", **VERBATIM_CSV)
 
     def folder(self) -> str:
         """Where the current files are."""
@@ -67,9 +61,8 @@ class CsvExport:
 
     def read(self) -> DataFrame:
         """The exported rows, with the types they were written from."""
-        folder = self.folder()
-        reader = self.spark.read.schema(Place(self.spark, f"{folder}/_schema").read_text())
-        return reader.options(header=True, mode="FAILFAST", **_dialect(self.table)).csv(folder)
+        options = {"header": True, "mode": "FAILFAST", **_dialect(self.table)}
+        return self.versions.reader().options(**options).csv(self.folder())
 
     def read_ranked(self) -> DataFrame:
         """The rows with ``line_rank``, their place in the files taken in name order.

@@ -30,10 +30,11 @@ class Place:
 
     def names(self) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
-        file_system, path = self._resolve()
-        if not file_system.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+        return sorted(status.getPath().getName() for status in self._listing())
+
+    def entry_count(self) -> int:
+        """The number of :meth:`names`, without a call to the JVM for each of them."""
+        return len(self._listing())
 
     def fingerprint(self) -> str:
         """Text that changes when files are added, removed or resized here."""
@@ -60,6 +61,10 @@ class Place:
         finally:
             stream.close()
 
+    def _listing(self):
+        file_system, path = self._resolve()
+        return file_system.listStatus(path) if file_system.exists(path) else []
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

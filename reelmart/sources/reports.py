@@ -19,7 +19,7 @@ class Reports:
     def add(self, name: str, content: dict) -> None:
         """Store and log a report."""
         text = json.dumps(content, indent=2)
-        (self.place / f"{len(self.place.names()) + 1:08d}-{name}.json").create(text)
+        (self.place / f"{self.place.entry_count() + 1:08d}-{name}.json").create(text)
         logger.info("%s: %s", name, text)
 
     def latest(self, name: str) -> dict | None:

@@ -7,15 +7,17 @@ no longer need are listed by :meth:`Versions.superseded`. A table has one writer
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
+from itertools import takewhile
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.scaling.joins import join_lookup
+from reelmart.session import defaults_applied
 from reelmart.sources.folders import Place
 
 SNAPSHOT, APPEND, UPSERT = "snapshot", "append", "upsert"
@@ -23,6 +25,8 @@ SNAPSHOT, APPEND, UPSERT = "snapshot", "append", "upsert"
 # Readers merge this many upserts at most before the table is written out whole again.
 MAX_OPEN_UPSERTS = 12
 
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class Version(NamedTuple):
     """One finished write: what it did, the caller's name for it, and where its files are."""
@@ -37,15 +41,14 @@ class Versions:
 
     def __init__(self, spark: SparkSession, path: str):
         self.place = Place(spark, path)
+        self._markers = self.place / "_finished"
+        self._known: list[Version] = []
 
     def finished(self) -> list[Version]:
         """All finished writes, oldest first."""
-        versions = []
-        for marker in (self.place / "_finished").names():
-            folder, _, label = marker.partition("@")
-            kind = folder.split("-")[1]
-            versions.append(Version(kind, unquote(label), (self.place / folder).path))
-        return versions
+        if self._markers.entry_count() != len(self._known):
+            self._known = [self._version(marker) for marker in self._markers.names()]
+        return self._known
 
     def live(self, before: str | None = None) -> list[Version]:
         """The last snapshot and all later writes, up to the one labelled ``before``."""
@@ -64,35 +67,41 @@ class Versions:
         folders = [(self.place / name).path for name in self.place.names() if name[0].isdigit()]
         return [folder for folder in folders if folder not in live]
 
-    def add(self, kind: str, write: Callable[[str], None], label: str = "") -> str:
-        """Let ``write`` fill a new folder, then mark it finished. Returns the folder."""
-        markers = self.place / "_finished"
-        name = f"{len(markers.names()) + 1:08d}-{kind}-{uuid.uuid4().hex[:8]}"
-        write((self.place / name).path)
-        (markers / f"{name}@{quote(label, safe='')}").create()
-        return (self.place / name).path
+    def add(self, kind: str, rows: DataFrame, label: str = "", **options: object) -> str:
+        """Save ``rows`` to a new folder, by default as Parquet, and then mark it finished."""
+        earlier = self.finished()
+        name = f"{len(earlier) + 1:08d}-{kind}-{uuid.uuid4().hex[:8]}"
+        folder, marker = self.place / name, f"{name}@{quote(label, safe='')}"
+        rows.write.format("parquet").save(folder.path, **options)
+        (folder / "_schema").create(rows.schema.toNullable().toDDL())
+        (self._markers / marker).create()
+        self._known = [*earlier, self._version(marker)]
+        return folder.path
+
+    def reader(self) -> DataFrameReader:
+        """A reader with the table's current schema, so that no file is opened to infer it."""
+        live = self.live()
+        if not live:
+            raise FileNotFoundError(f"no finished table in {self.place.path}")
+        spark = self.place.spark
+        return spark.read.schema(Place(spark, f"{live[0].folder}/_schema").read_text())
+
+    def _version(self, marker: str) -> Version:
+        name, _, label = marker.partition("@")
+        return Version(name.split("-")[1], unquote(label), (self.place / name).path)
 
 
 class StoredTable:
     """A table that can be replaced, appended to and upserted into, each atomically.
 
-    An upsert replaces all stored rows that share a ``key`` with one of its rows. With a unique key
-    that is a row-level merge; with the month as key it replaces whole months. It writes only its
+    An upsert replaces all stored rows that share a ``key`` with one of its rows. It writes only its
     own rows, and readers do the merging until the next snapshot.
 
     A write with a ``label`` happens at most once, which makes retried loads and batches harmless.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-    ):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
         self.key = list(key)
-        self.partition_by = list(partition_by)
         self.versions = Versions(spark, path)
 
     def exists(self, before: str | None = None) -> bool:
@@ -105,14 +114,10 @@ class StoredTable:
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the write labelled ``before``."""
-        live = self.versions.live(before)
-        if not live:
-            raise FileNotFoundError(f"no finished table in {self.versions.place.path}")
-        schema = self._schema(live[0])
-        kinds = [version.kind for version in live]
-        first_upsert = kinds.index(UPSERT) if UPSERT in kinds else len(live)
-        settled = self._scan(schema, live[:first_upsert])
-        changes = [self._scan(schema, [version]) for version in live[first_upsert:]]
+        reader, live = self.versions.reader(), self.versions.live(before)
+        plain = list(takewhile(lambda version: version.kind != UPSERT, live))
+        settled = reader.parquet(*[version.folder for version in plain])
+        changes = [reader.parquet(version.folder) for version in live[len(plain) :]]
         if not changes:
             return settled
         newest = self._newest(changes)
@@ -122,18 +127,19 @@ class StoredTable:
     def written(self, label: str) -> DataFrame:
         """Just the rows that the write with this label brought."""
         (version,) = [version for version in self.versions.finished() if version.label == label]
-        return self._scan(self._schema(version), [version])
+        return self.versions.reader().parquet(version.folder)
 
-    def replace(self, rows: DataFrame, *figures: Column) -> dict:
+    def replace(self, rows: DataFrame, *figures: Column, partition_by: Sequence[str] = ()) -> dict:
         """Make ``rows`` the whole table. Returns ``rows`` (the count) and the named ``figures``."""
         observation = Observation()
-        self._write(SNAPSHOT, rows.observe(observation, F.expr("count(*) AS rows"), *figures))
+        measured = rows.observe(observation, F.expr("count(*) AS rows"), *figures)
+        self.versions.add(SNAPSHOT, measured, partitionBy=list(partition_by) or None)
         return observation.get
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows. If the table has a key, theirs must be new."""
         if not self.holds(label):
-            self._write(APPEND, rows, label)
+            self.versions.add(APPEND, rows, label)
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Add rows in place of the stored rows with the same keys."""
@@ -142,26 +148,9 @@ class StoredTable:
         if self.holds(label):
             return
         live = self.versions.live()
-        self._write(UPSERT if live else SNAPSHOT, rows, label)
+        self.versions.add(UPSERT if live else SNAPSHOT, rows, label)
         if sum(version.kind == UPSERT for version in live) >= MAX_OPEN_UPSERTS:
-            self._write(SNAPSHOT, self.read())
-
-    def _write(self, kind: str, rows: DataFrame, label: str = "") -> None:
-        def write(folder: str) -> None:
-            rows.write.parquet(folder, partitionBy=self.partition_by or None)
-            Place(self.spark, f"{folder}/_schema").create(rows.schema.toNullable().toDDL())
-
-        self.versions.add(kind, write, label)
-
-    def _schema(self, version: Version) -> str:
-        return Place(self.spark, f"{version.folder}/_schema").read_text()
-
-    def _scan(self, schema: str, versions: list[Version]) -> DataFrame:
-        reader = self.spark.read.schema(schema)
-        folders = [version.folder for version in versions]
-        if self.partition_by:
-            return reduce(DataFrame.unionByName, map(reader.parquet, folders))
-        return reader.parquet(*folders)
+            self.versions.add(SNAPSHOT, self.read())
 
     def _newest(self, changes: list[DataFrame]) -> DataFrame:
         """For each key, the rows of the last change that holds it."""
@@ -169,9 +158,40 @@ class StoredTable:
             return changes[0]
         numbered = [rows.withColumn("_change", F.lit(n)) for n, rows in enumerate(changes)]
         stacked = reduce(DataFrame.unionByName, numbered)
-        last = stacked.groupBy(self.key).agg(F.max("_change").alias("_change"))
-        keys = [*self.key, "_change"]
-        return join_lookup(stacked, last, keys, "semi", null_safe=True).drop("_change")
+        last = F.max("_change").over(Window.partitionBy(self.key))
+        return stacked.withColumn("_last", last).where("_change = _last").drop("_change", "_last")
+
+
+class PartitionedTable:
+    """A table with one folder per value of a column, in which partitions are replaced whole.
+
+    Each partition is read from the last write that has it, so the others are never touched.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, column: str):
+        self.spark = spark
+        self.column = column
+        self.versions = Versions(spark, path)
+
+    def write(self, rows: DataFrame, keep_others: bool) -> None:
+        """Replace the partitions that ``rows`` has, and either keep all others or drop them."""
+        # Rebalancing gives a small partition one file and splits a large one among many tasks.
+        spread = rows.hint("rebalance", self.column)
+        self.versions.add(UPSERT if keep_others else SNAPSHOT, spread, partitionBy=self.column)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        reader, parts, replaced = self.versions.reader(), [], set()
+        # By default Spark starts a task for every folder that it lists.
+        listing_tasks = str(self.spark.sparkContext.defaultParallelism)
+        with defaults_applied(self.spark, {LISTING_TASKS_SETTING: listing_tasks}):
+            for _, _, folder in reversed(self.versions.live()):
+                own = {name for name in Place(self.spark, folder).names() if "=" in name} - replaced
+                if own or not parts:
+                    paths = [f"{folder}/{name}" for name in sorted(own)]
+                    parts.append(reader.option("basePath", folder).parquet(*paths))
+                replaced |= own
+        return reduce(DataFrame.unionByName, parts)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

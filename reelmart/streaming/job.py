@@ -66,7 +66,9 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.output_dir}/progress")
             .trigger(**trigger)
         )
-        with defaults_applied(self.spark, STATE_STORE_DEFAULTS):
+        # A stream keeps its first number of state stores for good, so it should fit the cluster.
+        stores = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        with defaults_applied(self.spark, STATE_STORE_DEFAULTS | stores):
             return writer.start()
 
     def catch_up(self, inbox: str) -> None:

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
-from reelmart.sources.stored import Versions
+from reelmart.sources.folders import Place
 
 
 class Stopped(Exception):
@@ -14,15 +14,13 @@ class Stopped(Exception):
 @contextmanager
 def stop_at_write(should_stop: Callable[[str], bool] = lambda table: True) -> Iterator[None]:
     """Break off each write to a table whose path ``should_stop`` accepts."""
-    add = Versions.add
+    create = Place.create
 
-    def add_or_stop(versions, kind, write, label=""):
-        def write_and_stop(folder):
-            write(folder)
-            if should_stop(versions.place.path):
-                raise Stopped(folder)
+    def create_or_stop(place, text=""):
+        table, is_marker, _ = place.path.partition("/_finished/")
+        if is_marker and should_stop(table):
+            raise Stopped(table)
+        create(place, text)
 
-        return add(versions, kind, write_and_stop, label)
-
-    with patch.object(Versions, "add", add_or_stop):
+    with patch.object(Place, "create", create_or_stop):
         yield

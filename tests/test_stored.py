@@ -8,6 +8,7 @@ import pytest
 from reelmart.sources import scratch, stored
 from reelmart.sources.reports import Reports
 from reelmart.sources.stored import StoredTable
+from tests.stops import Stopped, stop_at_write
 from tests.support import frame, rows_of
 
 
@@ -61,13 +62,8 @@ def test_many_upserts_are_folded_into_a_snapshot(table, pairs, monkeypatch):
 
 def test_a_write_that_breaks_off_is_not_seen(table, pairs):
     table.replace(pairs((1, "a")))
-
-    def write_then_stop(folder):
-        pairs((1, "half")).write.parquet(folder)
-        raise InterruptedError
-
-    with pytest.raises(InterruptedError):
-        table.versions.add(stored.SNAPSHOT, write_then_stop)
+    with stop_at_write(), pytest.raises(Stopped):
+        table.replace(pairs((1, "half")))
     assert rows_of(table.read()) == [(1, "a")]
     assert len(table.versions.superseded()) == 1
 
