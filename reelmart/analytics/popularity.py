@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.dates import month_index, month_key_at, utc_year
 from reelmart.functions.measures import rating_points, rating_weight, weighted_mean_rating
+from reelmart.scaling.joins import join_counted
 from reelmart.scaling.ranking import top_per_group
-from reelmart.sources.scratch import materialize
+from reelmart.sources.scratch import ScratchTable, materialize
 
 
 def monthly_chart(fact: DataFrame, dim_movie: DataFrame, places: int = 10) -> DataFrame:
@@ -22,21 +23,19 @@ def monthly_chart(fact: DataFrame, dim_movie: DataFrame, places: int = 10) -> Da
         fact.where("rating_count > 0").withColumn("month", month_index("month_key"))
     ).withColumn("standing", F.expr("struct(rating_count, tag_count, ~movie_key AS key)"))
     order = [F.desc("rating_count"), F.desc("tag_count"), "movie_key"]
-    chart = top_per_group(standings, ["month"], order, places)
+    chart = ScratchTable(top_per_group(standings.drop("standing"), ["month"], order, places))
 
-    asked = chart.selectExpr("movie_key", "month - 1 AS month")
-    marks = standings.join(asked, ["movie_key", "month"]).selectExpr(
-        "movie_key", "month", "standing AS mark"
-    )
+    entry = ["movie_key", "month"]
+    asked = chart.rows.selectExpr("movie_key", "month - 1 AS month")
+    marks = join_counted(standings, asked, chart.size, entry).selectExpr(*entry, "standing AS mark")
     previous = (
-        standings.select("month", "standing")
-        .join(marks, "month")
+        join_counted(standings.select("month", "standing"), marks, chart.size, "month")
         .where("standing >= mark")
         .groupBy("movie_key", F.expr("month + 1 AS month"))
         .agg(F.expr("count(*) AS previous_place"))
     )
     return (
-        chart.join(previous, ["movie_key", "month"], "left")
+        chart.rows.join(previous, entry, "left")
         .join(dim_movie.select("movie_key", "title"), "movie_key")
         .selectExpr(
             "month_key",

@@ -5,9 +5,14 @@ import inspect
 import json
 import sys
 from collections.abc import Sequence
+from datetime import date
 
 from reelmart.directory import QUERIES, TOPICS
+from reelmart.functions.dates import epoch_seconds
+from reelmart.operators.events import landed_between, touched_months
 from reelmart.plans.build import STAGE_NAMES, Build, StageFailed
+from reelmart.plans.incremental import MergedFact, PartitionedFact
+from reelmart.plans.views import Views
 from reelmart.plans.warehouse import Warehouse
 from reelmart.schemas import RAW_SCHEMAS, Star
 from reelmart.session import open_session
@@ -73,6 +78,21 @@ def _stream(options: argparse.Namespace) -> None:
     job(spark, options.output, **static).start(options.inbox, options.every).awaitTermination()
 
 
+def _merge(options: argparse.Namespace) -> dict:
+    spark = open_session()
+    fact, events = MergedFact(spark, options.output), Views(spark, options.input).events
+    return {"load": options.load, "merged": fact.merge(options.load, events)}
+
+
+def _restate(options: argparse.Namespace) -> dict:
+    spark = open_session()
+    events, months = Views(spark, options.input).events, None
+    if options.landed_since:
+        months = touched_months(landed_between(events, epoch_seconds(options.landed_since), None))
+    PartitionedFact(spark, options.output).rebuild(events, months)
+    return {"rebuilt_months": "all" if months is None else months}
+
+
 def _reload(options: argparse.Namespace) -> dict | None:
     warehouse = Warehouse(open_session(), options.output)
     warehouse.adopt_export(options.table, options.csv)
@@ -148,6 +168,23 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--catalog", help="folder that holds the movies (default: the inbox)")
     stream.add_argument("--every", help="interval such as '1 hour' (default: catch up and stop)")
 
+    merge = commands.add_parser("merge", help="add one load of events to a stored fact")
+    merge.set_defaults(command=_merge)
+    merge.add_argument("load", type=int, help="the load's number; a number counts only once")
+    merge.add_argument("--input", required=True, help="folder of this load's ratings and tags")
+    merge.add_argument("--output", required=True, help="folder of the fact")
+
+    restate = commands.add_parser("restate", help="rebuild months of a fact stored by month")
+    restate.set_defaults(command=_restate)
+    restate.add_argument("--input", required=True, help="folder of all ratings and tags")
+    restate.add_argument("--output", required=True, help="folder of the fact and its months")
+    restate.add_argument(
+        "--landed-since",
+        type=date.fromisoformat,
+        metavar="DATE",
+        help="rebuild only the months of events that landed from this UTC date on",
+    )
+
     reload = commands.add_parser("reload", help="conform and check an earlier CSV export")
     reload.set_defaults(command=_reload)
     reload.add_argument("table", choices=Star._fields)

@@ -1,19 +1,20 @@
 """Themes learned from tags by latent Dirichlet allocation, with each movie as one document."""
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.scaling.joins import join_lookup
+from reelmart.scaling.ranking import top_per_group
 from reelmart.sources.scratch import ScratchTable, materialize
 
-# The model holds a weight per theme for this many of the most widespread tags.
-VOCABULARY_TAGS = 10_000
+# Tags are hashed to this many words, which bounds the model without leaving any tag out.
+WORDS = 2**14
 TRAINING_STEPS = 20
-# Each training step learns from about this many movies, however many there are.
-MOVIES_PER_STEP = 2_000
+# The steps together read about the whole catalog, but each reads at least this many movies.
+MIN_MOVIES_PER_STEP = 2_000
 # Every movie starts with this much of each theme. With less, a few themes swallow the others.
 THEME_PRIOR = 0.2
 LABEL_TAGS = 3
@@ -22,60 +23,66 @@ LABEL_TAGS = 3
 def movie_themes(tags: DataFrame, themes: int = 24, min_weight: float = 0.05) -> DataFrame:
     """Each tagged movie's themes, strongest first, with weights that sum to 1.
 
-    A theme is labelled by its leading tags. Themes below ``min_weight`` are noise of the method
-    and are folded into the others. A movie whose tags no other movie shares has no theme: it gets
-    one row with a null theme.
+    A theme is labelled by its most typical tags. A movie's themes below ``min_weight`` are noise of
+    the method, and are folded into its others.
     """
     uses = materialize(
         tags.groupBy("movie_id", "tag").agg(F.expr("count(DISTINCT user_id) AS users"))
     )
-    widespread = uses.groupBy("tag").count().where("count > 1").orderBy(F.desc("count"), "tag")
-    known = materialize(widespread.limit(VOCABULARY_TAGS).select("tag"))
-    vocabulary = sorted(row.tag for row in known.collect())
-    if vocabulary:
-        in_vocabulary = join_lookup(uses, known, "tag", "semi")
-        mixes = _mixes(in_vocabulary, vocabulary, themes, min_weight)
-    else:
-        mixes = uses.limit(0).selectExpr("movie_id", "0 AS theme", "'' AS label", "0d AS weight")
     movie = "PARTITION BY movie_id"
-    return (
-        uses.select("movie_id")
-        .distinct()
-        .join(mixes, "movie_id", "left")
+    weights = materialize(
+        _mixes(uses, themes)
+        .selectExpr("movie_id", "array_max(mix) AS strongest", "posexplode(mix) AS (theme, part)")
+        .where(f"part >= least({min_weight}d, strongest)")
         .selectExpr(
             "movie_id",
-            f"row_number() OVER ({movie} ORDER BY weight DESC, theme) AS place",
+            f"row_number() OVER ({movie} ORDER BY part DESC, theme) AS place",
             "theme",
-            "label AS theme_label",
-            f"nvl(weight / sum(weight) OVER ({movie}), 1d) AS weight",
+            f"part / sum(part) OVER ({movie}) AS weight",
         )
     )
+    return join_lookup(weights, materialize(_labels(uses, weights)), "theme")
 
 
-def _mixes(uses: DataFrame, vocabulary: list[str], themes: int, min_weight: float) -> DataFrame:
-    # A tag counts once more each time its users double, so a hit does not drown all other movies.
-    documents = uses.groupBy("movie_id").agg(
-        F.expr("flatten(collect_list(array_repeat(tag, 1 + int(log2(users))))) AS words")
+def _mixes(uses: DataFrame, themes: int) -> DataFrame:
+    # A word counts once more each time its users double, so a hit does not drown all other movies.
+    # Hashing here as well bounds the document of a movie with any number of different tags.
+    documents = (
+        uses.groupBy("movie_id", F.expr(f"pmod(hash(tag), {8 * WORDS}) AS word"))
+        .agg(F.expr("1 + int(log2(sum(users))) AS repeats"))
+        .groupBy("movie_id")
+        .agg(F.expr("flatten(collect_list(array_repeat(word, repeats))) AS words"))
     )
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    corpus = ScratchTable(counter.transform(documents).select("movie_id", "features"))
+    counter = HashingTF(numFeatures=WORDS, inputCol="words", outputCol="features")
+    # Documents are small but slow to fit, so they are spread over all cores whatever their size.
+    cores = uses.sparkSession.sparkContext.defaultParallelism
+    corpus = ScratchTable(counter.transform(documents).drop("words").repartition(cores, "movie_id"))
+    if not corpus.size:
+        return corpus.rows.selectExpr("movie_id", "array(1d) AS mix")
     model = LDA(
         k=themes,
         maxIter=TRAINING_STEPS,
-        subsamplingRate=min(1.0, MOVIES_PER_STEP / corpus.size),
+        subsamplingRate=min(1.0, max(1 / TRAINING_STEPS, MIN_MOVIES_PER_STEP / corpus.size)),
         learningOffset=1.0,
         docConcentration=[THEME_PRIOR],
         optimizeDocConcentration=False,
         seed=0,
     ).fit(corpus.rows)
-    labels = [
-        " / ".join(vocabulary[index] for index in topic.termIndices)
-        for topic in sorted(model.describeTopics(LABEL_TAGS).collect())
-    ]
+    mix = vector_to_array("topicDistribution").alias("mix")
+    return model.transform(corpus.rows).select("movie_id", mix)
+
+
+def _labels(uses: DataFrame, weights: DataFrame) -> DataFrame:
+    """A tag is typical of a theme if it weighs much there, and little in the others."""
+    scored = (
+        join_lookup(uses, weights, "movie_id")
+        .groupBy("theme", "tag")
+        .agg(F.expr("sum(weight) AS mass"))
+        .selectExpr("*", "mass * mass / sum(mass) OVER (PARTITION BY tag) AS typicality")
+    )
+    joined = "array_join(sort_array(collect_list(struct(place, tag))).tag, ' / ')"
     return (
-        model.transform(corpus.rows)
-        .select("movie_id", vector_to_array("topicDistribution").alias("mix"))
-        .selectExpr("movie_id", "array_max(mix) AS strongest", "posexplode(mix) AS (theme, weight)")
-        .where(f"weight >= least({min_weight}d, strongest)")
-        .select("movie_id", "theme", F.get(F.lit(labels), "theme").alias("label"), "weight")
+        top_per_group(scored, ["theme"], [F.desc("typicality"), "tag"], LABEL_TAGS)
+        .groupBy("theme")
+        .agg(F.expr(f"{joined} AS theme_label"))
     )

@@ -18,6 +18,15 @@ def stack_events(ratings: DataFrame, tags: DataFrame) -> DataFrame:
     )
 
 
+def landed_between(
+    rows: DataFrame, start: int | None, end: int | None, column: str = "landed_sec"
+) -> DataFrame:
+    """The rows that landed from second ``start`` until before ``end``. Either may be open."""
+    if start is not None:
+        rows = rows.where(f"{column} >= {start:d}")
+    return rows if end is None else rows.where(f"{column} < {end:d}")
+
+
 def touched_months(events: DataFrame) -> list[int]:
     """The keys of the months that hold any of the events. The calendar bounds their number."""
     return sorted(row[0] for row in events.select(month_key("event_sec")).distinct().collect())

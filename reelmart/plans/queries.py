@@ -13,7 +13,7 @@ from reelmart.functions.dates import epoch_seconds, month_key
 from reelmart.functions.documents import is_json_object
 from reelmart.operators import activity, audit, conform, details, pruning, titles
 from reelmart.operators.detail_history import change_history
-from reelmart.operators.events import touched_months
+from reelmart.operators.events import landed_between, touched_months
 from reelmart.plans import detail_cache, incremental
 from reelmart.plans.build import Build
 from reelmart.plans.drill import stop_and_resume
@@ -312,11 +312,8 @@ def merge_late_events(
     """
     events = Views(spark, data_dir).events
     fact = incremental.MergedFact(spark, f"{output_dir or new_folder(spark, 'loads')}/merged_fact")
-    bounds = [-(2**63), *sorted(map(epoch_seconds, load_starts)), 2**63 - 1]
-    loads = [
-        (number, events.where(f"landed_sec >= {start} AND landed_sec < {end}"))
-        for number, (start, end) in enumerate(pairwise(bounds), start=1)
-    ]
+    bounds = pairwise([None, *sorted(map(epoch_seconds, load_starts)), None])
+    loads = list(enumerate((landed_between(events, *span) for span in bounds), start=1))
     for number, load in [*loads, loads[-1]]:
         fact.merge(number, load)
     return fact.read()
@@ -329,11 +326,11 @@ def rebuild_touched_months(
     new_load_start: date = NEW_LOAD_START,
 ) -> DataFrame:
     """Store the fact by month, rebuild only the months that a new load touches, and compare."""
-    events, is_new = Views(spark, data_dir).events, f"landed_sec >= {epoch_seconds(new_load_start)}"
+    events, cutoff = Views(spark, data_dir).events, epoch_seconds(new_load_start)
     fact = incremental.PartitionedFact(spark, output_dir or new_folder(spark, "months"))
-    fact.rebuild(events.where(f"NOT {is_new}"))
+    fact.rebuild(landed_between(events, None, cutoff))
     before = fact.read()
-    months = touched_months(events.where(is_new))
+    months = touched_months(landed_between(events, cutoff, None))
     fact.rebuild(events, months)
     return incremental.restatements(before, fact.read(), months)
 

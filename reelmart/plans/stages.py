@@ -50,9 +50,11 @@ def remove_inactive(raw: RawInputs, warehouse: Warehouse, settings: BuildSetting
     """Drop low-activity movies, then their fact rows, then the months no longer used."""
     star, table = warehouse.working_star("titled"), partial(warehouse.working, "pruned")
     stats = warehouse.staging("movie_activity_stats")
+    # A movie has one row per month, so this is balanced, and distinct months need no other shuffle.
+    by_movie = star.fact_movie_month.repartition("movie_key")
     before = run_together(
         raw.spark,
-        stats=lambda: stats.replace(pruning.activity_stats(star.fact_movie_month)),
+        stats=lambda: stats.replace(pruning.activity_stats(by_movie)),
         **{name: rows.count for name, rows in star._asdict().items()},
     )
     after: dict[str, int] = {}

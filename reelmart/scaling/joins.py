@@ -35,12 +35,12 @@ def join_lookup(
 
 
 def join_counted(
-    rows: DataFrame, numbers: DataFrame, row_count: int, on: str, how: str = "inner"
+    rows: DataFrame, numbers: DataFrame, row_count: int, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
     """Like :func:`join_lookup`, for a narrow numeric lookup whose size the caller has counted.
 
-    If that size and the session allow it, the lookup is broadcast from the start. That spares
-    iterative jobs a shuffle of ``rows`` which Spark would begin before it has measured the lookup.
+    If that size and the session allow it, the lookup is broadcast from the start. That saves the
+    shuffle of ``rows`` which Spark would begin before it has measured the lookup.
     """
     threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     if row_count <= MAX_BROADCAST_ROWS and not threshold.startswith("-"):

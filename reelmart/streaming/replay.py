@@ -5,6 +5,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
+from reelmart.operators.events import landed_between
 from reelmart.scaling.concurrent import run_together
 from reelmart.sources.folders import Place
 from reelmart.sources.raw import RawInputs
@@ -24,12 +25,12 @@ def replay(job: StreamJob, raw: RawInputs, loads: int = 3) -> DataFrame:
     leading = tables[job.inputs[0]]
     arrival = "landed_sec" if "landed_sec" in leading.columns else "fetched_sec"
     cuts = leading.approxQuantile(arrival, [n / loads for n in range(1, loads)], 0.02)
-    for start, end in pairwise([-(2**63), *sorted(set(map(int, cuts))), 2**63 - 1]):
-        landed = f"{arrival} >= {start} AND {arrival} < {end}"
-        deliveries = {
-            name: partial(rows.where(landed).write.parquet, (inbox / name).path, mode="append")
-            for name, rows in tables.items()
-        }
-        run_together(job.spark, **deliveries)
+
+    def deliver(name: str, start: int | None, end: int | None) -> None:
+        landed = landed_between(tables[name], start, end, arrival)
+        landed.write.parquet((inbox / name).path, mode="append")
+
+    for span in pairwise([None, *sorted(set(map(int, cuts))), None]):
+        run_together(job.spark, **{name: partial(deliver, name, *span) for name in tables})
         job.catch_up(inbox.path)
     return job.result()

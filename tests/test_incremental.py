@@ -1,9 +1,11 @@
 """Changes to stored tables lose and double nothing, wherever they are stopped."""
 
+import json
 from pathlib import Path
 
 import pytest
 
+from reelmart import cli
 from reelmart.operators.activity import month_dimension, monthly_fact
 from reelmart.plans import queries
 from reelmart.plans.detail_cache import DetailCache
@@ -11,7 +13,7 @@ from reelmart.plans.incremental import MergedFact, PartitionedFact
 from reelmart.plans.views import Views
 from reelmart.plans.warehouse import Warehouse
 from tests.stops import Stopped, stop_at_write
-from tests.support import assert_same_table, frame, rows_of, write_inputs
+from tests.support import assert_same_table, at, frame, rows_of, write_inputs
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +52,18 @@ def test_only_touched_months_are_written_again(spark, events, tmp_path):
     assert_same_table(fact.dim_date.read(), month_dimension(monthly_fact(events)))
 
 
+def test_loads_are_applied_from_the_command_line(spark, tmp_path, capsys):
+    def run(command, *options):
+        cli.main([command, *options, "--input", inputs, "--output", f"{inputs}/{command}"])
+        return json.loads(capsys.readouterr().out)
+
+    ratings = [(1, 7, 4.0, 0, 0), (1, 7, 3.0, at("2000-02-01"), at("2024-03-01"))]
+    inputs = write_inputs(tmp_path, movie_ratings=ratings)
+    assert [run("merge", "1")["merged"] for _ in range(2)] == [True, False]
+    assert run("restate", "--landed-since", "2024-03-01") == {"rebuilt_months": [200002]}
+    assert rows_of(PartitionedFact(spark, f"{inputs}/restate").read()) == [(7, 200002, 1, 3.0, 0)]
+
+
 @pytest.mark.parametrize(
     ("change", "expected"),
     [
