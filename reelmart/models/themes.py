@@ -1,75 +1,128 @@
-"""Themes learned from tags by latent Dirichlet allocation, with each movie as one document."""
+"""Themes learned from tags, by non-negative factorization of the movie-by-tag matrix.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+Most movies have only a few tags. On such short texts this gives better separated and more even
+themes than latent Dirichlet allocation, and in fewer passes. The model, a weight for each theme and
+hashed tag, has a fixed size. Each pass reads all movies and adds up what they say about it.
+"""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.scaling.joins import join_lookup
 from reelmart.scaling.ranking import top_per_group
-from reelmart.sources.scratch import ScratchTable, materialize
+from reelmart.sources.scratch import materialize
 
 # Tags are hashed to this many words, which bounds the model without leaving any tag out.
-WORDS = 2**14
-TRAINING_STEPS = 20
-# The steps together read about the whole catalog, but each reads at least this many movies.
-MIN_MOVIES_PER_STEP = 2_000
-# Every movie starts with this much of each theme. With less, a few themes swallow the others.
-THEME_PRIOR = 0.2
+WORDS = 2**15
+PASSES = 10
+# Keeps the equations solvable when themes coincide or are empty.
+RIDGE = 0.01
 LABEL_TAGS = 3
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def movie_themes(tags: DataFrame, themes: int = 24, min_weight: float = 0.05) -> DataFrame:
     """Each tagged movie's themes, strongest first, with weights that sum to 1.
 
-    A theme is labelled by its most typical tags. A movie's themes below ``min_weight`` are noise of
-    the method, and are folded into its others.
+    A theme is labelled by its most typical tags. A movie's themes below ``min_weight`` are folded
+    into its others. A movie that resembles no theme is spread evenly over all of them.
     """
     uses = materialize(
         tags.groupBy("movie_id", "tag").agg(F.expr("count(DISTINCT user_id) AS users"))
     )
-    movie = "PARTITION BY movie_id"
+    documents = materialize(_documents(uses))
+    profiles = _learn_profiles(documents, themes)
+    mixes = documents.mapInArrow(_mixer(profiles, summed=False), _schema("movie_id", themes))
+    movie, total = "PARTITION BY movie_id", " + ".join(mixes.columns[1:])
     weights = materialize(
-        _mixes(uses, themes)
-        .selectExpr("movie_id", "array_max(mix) AS strongest", "posexplode(mix) AS (theme, part)")
-        .where(f"part >= least({min_weight}d, strongest)")
+        mixes.selectExpr("movie_id", "array(* EXCEPT (movie_id)) AS mix", f"{total} AS total")
+        .selectExpr("*", "array_max(mix) AS strongest", "posexplode(mix) AS (theme, part)")
+        .where(f"part >= least({min_weight}d * total, strongest)")
         .selectExpr(
             "movie_id",
             f"row_number() OVER ({movie} ORDER BY part DESC, theme) AS place",
             "theme",
-            f"part / sum(part) OVER ({movie}) AS weight",
+            f"nvl(try_divide(part, sum(part) OVER ({movie})), 1 / {themes}) AS weight",
         )
     )
     return join_lookup(weights, materialize(_labels(uses, weights)), "theme")
 
 
-def _mixes(uses: DataFrame, themes: int) -> DataFrame:
-    # A word counts once more each time its users double, so a hit does not drown all other movies.
-    # Hashing here as well bounds the document of a movie with any number of different tags.
-    documents = (
-        uses.groupBy("movie_id", F.expr(f"pmod(hash(tag), {8 * WORDS}) AS word"))
-        .agg(F.expr("1 + int(log2(sum(users))) AS repeats"))
+def _documents(uses: DataFrame) -> DataFrame:
+    """Each movie's ``words`` with their TF-IDF ``values``, scaled to length 1."""
+    counts = uses.groupBy("movie_id", F.expr(f"pmod(hash(tag), {WORDS}) AS word")).agg(
+        F.expr("sum(users) AS users")
+    )
+    movies = uses.select("movie_id").distinct().count()
+    rarities = counts.groupBy("word").agg(F.expr(f"log1p({movies} / count(*)) AS rarity"))
+    return (
+        join_lookup(counts, rarities, "word")
+        .withColumn("value", F.expr("(1 + ln(users)) * rarity"))
         .groupBy("movie_id")
-        .agg(F.expr("flatten(collect_list(array_repeat(word, repeats))) AS words"))
+        .agg(
+            F.expr("collect_list(struct(word, value)) AS terms"),
+            F.expr("sqrt(sum(value * value)) AS norm"),
+        )
+        .selectExpr("movie_id", "terms.word", "transform(terms.value, value -> value / norm)")
+        .toDF("movie_id", "words", "values")
     )
-    counter = HashingTF(numFeatures=WORDS, inputCol="words", outputCol="features")
-    # Documents are small but slow to fit, so they are spread over all cores whatever their size.
-    cores = uses.sparkSession.sparkContext.defaultParallelism
-    corpus = ScratchTable(counter.transform(documents).drop("words").repartition(cores, "movie_id"))
-    if not corpus.size:
-        return corpus.rows.selectExpr("movie_id", "array(1d) AS mix")
-    model = LDA(
-        k=themes,
-        maxIter=TRAINING_STEPS,
-        subsamplingRate=min(1.0, max(1 / TRAINING_STEPS, MIN_MOVIES_PER_STEP / corpus.size)),
-        learningOffset=1.0,
-        docConcentration=[THEME_PRIOR],
-        optimizeDocConcentration=False,
-        seed=0,
-    ).fit(corpus.rows)
-    mix = vector_to_array("topicDistribution").alias("mix")
-    return model.transform(corpus.rows).select("movie_id", mix)
+
+
+def _learn_profiles(documents: DataFrame, themes: int) -> np.ndarray:
+    """Alternate least squares for the movies' mixes and the themes' profiles, clipped at zero."""
+    profiles = np.random.default_rng(0).random((WORDS, themes))
+    for _ in range(PASSES):
+        partial_sums = documents.mapInArrow(_mixer(profiles, summed=True), _schema("row", themes))
+        rows, *columns = partial_sums.groupBy("row").sum(*partial_sums.columns[1:]).toArrow()
+        sums = np.zeros((WORDS + themes, themes))
+        sums[rows.to_numpy()] = np.column_stack(columns)
+        profiles = np.maximum(sums[:WORDS] @ _damped_inverse(sums[WORDS:]), 0)
+        profiles /= np.maximum(np.linalg.norm(profiles, axis=0), np.finfo(float).tiny)
+    return profiles
+
+
+def _mixer(profiles: np.ndarray, summed: bool) -> Callable[[Batches], Batches]:
+    """A task that gives each movie's mix or, ``summed``, the mixes' products with words and mixes.
+
+    It is a closure over plain arrays, so executors do not need this package.
+    """
+    projection = (profiles @ _damped_inverse(profiles.T @ profiles)).astype(np.float32)
+    themes = profiles.shape[1]
+
+    def as_batch(keys: np.ndarray, matrix: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([keys, *matrix.T], names=["key", *map(str, range(themes))])
+
+    def mix(batches: Batches) -> Batches:
+        sums = np.zeros((WORDS + themes, themes))
+        for batch in batches:
+            owners = batch["words"].value_parent_indices().to_numpy()
+            words, values = (batch[name].flatten().to_numpy() for name in ("words", "values"))
+            mixes = np.zeros((batch.num_rows, themes))
+            for theme in range(themes):
+                part = np.maximum(np.bincount(owners, values * projection[words, theme]), 0)
+                mixes[:, theme] = part
+                sums[:WORDS, theme] += np.bincount(words, values * part[owners], WORDS)
+            sums[WORDS:] += mixes.T @ mixes
+            if not summed:
+                yield as_batch(batch["movie_id"].to_numpy(), mixes)
+        if summed:
+            used = np.flatnonzero(sums.any(axis=1))
+            yield as_batch(used, sums[used])
+
+    return mix
+
+
+def _damped_inverse(gram: np.ndarray) -> np.ndarray:
+    return np.linalg.pinv(gram + RIDGE * np.mean(np.diag(gram)) * np.eye(len(gram)))
+
+
+def _schema(key: str, themes: int) -> str:
+    return ", ".join([f"{key} bigint", *(f"theme_{theme} double" for theme in range(themes))])
 
 
 def _labels(uses: DataFrame, weights: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def frequent_sets(current: DataFrame, min_fans: int = 5, one_user_in: int = 10_0
     liked = materialize(join_lookup(ordinary, movies.select("movie_id"), "movie_id", "semi"))
     pairs = materialize(measured(count_overlaps(liked, needed - outsized), "a", "b"))
 
-    partners = stripes(liked).selectExpr(
+    partners = stripes(liked).rows.selectExpr(
         "movie_id AS first_movie", "user_id", "rating", "explode(later) AS movie_id"
     )
     frequent = pairs.selectExpr("movie_a AS first_movie", "movie_b AS movie_id")

@@ -235,6 +235,14 @@ def test_themes_recover_separate_vocabularies(spark):
     assert np.mean([label[0] == "abc"[movie % 3] for movie, label in leading.items()]) >= 0.95
 
 
+def test_themes_follow_the_genres_that_they_never_saw(spark, sample_inputs):
+    leading = queries.tag_themes(spark, sample_inputs).where("place = 1").toPandas()
+    known = stated("described_movies", sample_inputs).query("primary_genre != 'Unknown'")
+    both = leading.merge(known)
+    counts = pd.crosstab(both.theme, both.primary_genre).values
+    assert counts.max(axis=1).sum() >= 0.5 * counts.sum()
+
+
 def test_planted_robots_are_caught_and_few_others(spark, sample_inputs):
     # Made-up accounts: one floods top ratings, one rates at random but far too fast, and one
     # slowly runs movies down while pasting the same tag on each.
