@@ -7,11 +7,8 @@ from reelmart.functions.measures import in_micros
 from reelmart.operators.events import rating_versions
 from reelmart.scaling.joins import join_lookup
 from reelmart.scaling.ranking import top_per_group
-from reelmart.scaling.running import in_blocks, in_even_blocks, interpolated_quantile, with_running
-from reelmart.sources.scratch import ScratchTable, materialize_all
-
-# Timelines have one row per second at most, so a block of this many seconds fits one task.
-TIME_BLOCK_SECONDS = 2**23
+from reelmart.scaling.running import BLOCK, in_even_blocks, interpolated_quantile, with_running
+from reelmart.sources.scratch import ScratchTable
 
 
 def rating_changes(ratings: DataFrame) -> DataFrame:
@@ -87,42 +84,37 @@ def rating_spread(current: DataFrame) -> DataFrame:
 
 
 def opinions_at_tag_time(ratings: DataFrame, tags: DataFrame) -> DataFrame:
-    """Each tag with its user's rating of the movie, and everyone's, as they stood at that time."""
-    pair, order = ["user_id", "movie_id"], ["event_sec"]
-    tag_events = tags.select(*pair, "tag", "event_sec").distinct()
-    versions, tagged_pairs = materialize_all(rating_versions(ratings), tags.select(pair).distinct())
-    of_tagged = join_lookup(versions, tagged_pairs, pair, "semi")
-    by_pair, by_movie = materialize_all(
-        _timeline(of_tagged, tags, pair), _timeline(versions, tags, ["movie_id"])
-    )
-
-    opinion = F.expr("if(highest IS NULL, NULL, struct(highest, event_sec))")
-    own = with_running(by_pair, pair, order, previous={"held": opinion})
-    own = own.where("tagged").select(*pair, *order, F.coalesce(opinion, "held").alias("own"))
-
-    sums = {"crowd_ratings": F.col("votes"), "crowd_stars": F.col("stars")}
-    crowd = with_running(by_movie, ["movie_id"], order, totals=sums)
-    crowd = crowd.where("tagged").select("movie_id", *order, *sums)
-
-    with_own = join_lookup(tag_events, own, pair + order)
-    return join_lookup(with_own, crowd, ["movie_id", *order]).selectExpr(
-        *tag_events.columns,
-        "own.highest AS own_rating",
-        "own.event_sec AS own_rating_sec",
-        "crowd_ratings",
-        "try_divide(crowd_stars, crowd_ratings) AS crowd_mean",
-    )
+    """Each tag with its user's rating of the movie, and everyone's, as they stood at that time.
 
-
-def _timeline(ratings: DataFrame, tags: DataFrame, group: list[str]) -> DataFrame:
-    """One row per group and second in which it was rated or tagged, cut into blocks of time."""
-    moments = ratings.select(*group, "event_sec", "rating").union(
-        tags.selectExpr(*group, "event_sec", "NULL")
-    )
-    seconds = moments.groupBy(*group, "event_sec").agg(
-        F.expr("bool_or(rating IS NULL) AS tagged"),
-        F.expr("count(rating) AS votes"),
-        F.expr("sum(rating) AS stars"),
-        F.expr("max(rating) AS highest"),
+    Tags are sorted in among the ratings, after those of their own second, and read off what has
+    accumulated by then. No tag is ever joined to the ratings before it.
+    """
+    pair, movie = ["user_id", "movie_id"], ["movie_id"]
+    order = ["event_sec", "is_tag", "rating", "user_id", "tag"]
+    tag_events = tags.selectExpr(*pair, "tag", "event_sec", "true AS is_tag").distinct()
+    versions = rating_versions(ratings).selectExpr("*", "false AS is_tag")
+
+    everything = versions.unionByName(tag_events, allowMissingColumns=True)
+    by_movie = in_even_blocks(everything, movie, order)
+    sums = {"crowd_ratings": F.expr("int(NOT is_tag)"), "crowd_stars": F.col("rating")}
+    with_crowd = with_running(by_movie, movie, order, totals=sums).where("is_tag").drop(BLOCK)
+
+    tagged_pairs = by_movie.where("is_tag").select(pair).distinct()
+    rated = by_movie.where("NOT is_tag").select(versions.columns)
+    own_ratings = join_lookup(rated, tagged_pairs, pair, "semi")
+    of_taggers = with_crowd.unionByName(own_ratings, allowMissingColumns=True)
+    by_pair = in_even_blocks(of_taggers, pair, order)
+    opinion = F.expr("if(is_tag, NULL, struct(rating, event_sec))")
+    return (
+        with_running(by_pair, pair, order, previous={"own": opinion})
+        .where("is_tag")
+        .selectExpr(
+            *pair,
+            "tag",
+            "event_sec",
+            "own.rating AS own_rating",
+            "own.event_sec AS own_rating_sec",
+            "crowd_ratings",
+            "try_divide(crowd_stars, crowd_ratings) AS crowd_mean",
+        )
     )
-    return in_blocks(seconds, F.expr(f"floor(event_sec / {TIME_BLOCK_SECONDS})"))

@@ -68,6 +68,5 @@ def _evidence(tagged: DataFrame, commonest: list[str]) -> DataFrame:
     per_tag = tagged.groupBy("tag").agg(F.expr("count(*) AS tag_movies"))
     counts = both.dropna().join(per_tag, "tag")
     fallback = F.explode(F.lit(commonest).cast("array<string>")).alias("genre")
-    return join_lookup(tagged, counts, "tag").unionByName(
-        tagged.select("movie_id", "label").distinct().select("*", fallback), True
-    )
+    defaults = tagged.select("movie_id", "label").distinct().select("*", fallback)
+    return join_lookup(tagged, counts, "tag").unionByName(defaults, allowMissingColumns=True)

@@ -112,7 +112,8 @@ def sweep_thresholds(
         .agg(*[F.expr(f"sum({value}) AS {name}") for name, value in measures.items()])
     )
     # One empty tier keeps every pair in the result even when there is no movie at all.
-    padded = tiers.unionByName(stats.sparkSession.sql("SELECT false AS listed"), True)
+    empty_tier = stats.sparkSession.sql("SELECT false AS listed")
+    padded = tiers.unionByName(empty_tier, allowMissingColumns=True)
     survives = "listed AND rating_tier >= min_ratings AND month_tier >= min_months"
     return (
         padded.withColumn("min_ratings", F.explode(F.lit(list(min_ratings))))

@@ -19,11 +19,6 @@ WHOLE_GROUP_ROWS = 50_000
 SAMPLED_GROUP_ROWS = 500
 
 
-def in_blocks(rows: DataFrame, block: Column) -> DataFrame:
-    """Cut groups by a value that never falls along their order, such as the day of a time."""
-    return rows.withColumn(BLOCK, block)
-
-
 def in_even_blocks(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Cut the oversized groups, if there are any, at points sampled from their order.
 
@@ -39,7 +34,8 @@ def in_even_blocks(rows: DataFrame, group: Sequence[str], order: Sequence[str])
     large, small = (
         join_lookup(rows, oversized.rows, group, how, null_safe=True) for how in ("semi", "anti")
     )
-    cut = materialize(in_blocks(large.repartitionByRange(*group, *order), F.spark_partition_id()))
+    ranges = large.repartitionByRange(*group, *order)
+    cut = materialize(ranges.withColumn(BLOCK, F.spark_partition_id()))
     return cut.unionByName(small, allowMissingColumns=True)
 
 
@@ -50,7 +46,7 @@ def with_running(
     totals: Mapping[str, Column] | None = None,
     previous: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add running columns to the result of :func:`in_blocks` or :func:`in_even_blocks`.
+    """Add running columns to the result of :func:`in_even_blocks`.
 
     Each of ``totals`` is summed up to and including the row. Each of ``previous`` gives its last
     non-null value before the row. ``order`` is ascending and must be unique within a group.

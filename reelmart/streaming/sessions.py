@@ -47,8 +47,8 @@ class UserSessions(StreamJob):
         absorbed = changed.rows.where("NOT is_new AND start_sec != session").selectExpr(
             "user_id", "start_sec", "true AS absorbed"
         )
-        changes = sessions.selectExpr("*", "false AS absorbed").unionByName(absorbed, True)
-        self.sessions.upsert(changes, label)
+        current = sessions.selectExpr("*", "false AS absorbed")
+        self.sessions.upsert(current.unionByName(absorbed, allowMissingColumns=True), label)
         changed.discard()
 
     def result(self) -> DataFrame:

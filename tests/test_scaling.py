@@ -19,6 +19,7 @@ LARGE_DATA = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
 }
+UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @pytest.fixture
@@ -53,18 +54,16 @@ def test_leaders_are_chosen_before_the_shuffle(skewed):
     assert "WindowGroupLimit" in plan.partition("Exchange")[2]
 
 
-@pytest.mark.parametrize("cut", ["by value", "evenly", "not at all"])
-def test_running_columns_equal_a_plain_window(spark, monkeypatch, cut):
+@pytest.mark.parametrize("blocks_wanted", [1, 8, 60])
+def test_running_columns_equal_a_plain_window(spark, monkeypatch, blocks_wanted):
     draw = random.Random(2)
     values = [(draw.choice([1, 1, None, n]), n, draw.choice([None] * 9 + [n])) for n in range(600)]
     rows = frame(spark, "key bigint, time bigint, value bigint", values)
-    if cut == "evenly":
+    if blocks_wanted > 1:
         monkeypatch.setattr(running, "WHOLE_GROUP_ROWS", 10)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, {**UNMERGED, "spark.sql.shuffle.partitions": str(blocks_wanted)}):
         blocks = running.in_even_blocks(rows, ["key"], ["time"])
-    if cut == "by value":
-        blocks = running.in_blocks(rows, F.expr("time div 7"))
-    if cut != "not at all":
+    if blocks_wanted > 1:
         assert blocks.groupBy("key", running.BLOCK).count().where("count > 100").isEmpty()
 
     value, timeline = F.col("value"), Window.partitionBy("key").orderBy("time")
@@ -78,11 +77,18 @@ def test_running_columns_equal_a_plain_window(spark, monkeypatch, cut):
 
 
 @pytest.mark.parametrize(
-    "name", ["detail_change_history", "box_office_returns", "rating_distribution"]
+    "name",
+    [
+        "box_office_returns",
+        "detail_change_history",
+        "latest_ratings",
+        "rating_at_tag_time",
+        "rating_distribution",
+    ],
 )
 def test_queries_are_unchanged_when_their_groups_are_cut(spark, monkeypatch, awkward_inputs, name):
     monkeypatch.setattr(running, "WHOLE_GROUP_ROWS", 1)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, UNMERGED):
         result = QUERIES[name](spark, awkward_inputs)
         assert_same_table(result, run_sql(plain_sql(name), awkward_inputs))
 
