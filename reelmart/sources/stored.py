@@ -62,10 +62,17 @@ class Versions:
         return live
 
     def superseded(self) -> list[str]:
-        """Folders that no new reader needs: replaced versions, and writes that never finished."""
-        live = {version.folder for version in self.live()}
-        folders = [(self.place / name).path for name in self.place.names() if name[0].isdigit()]
-        return [folder for folder in folders if folder not in live]
+        """Folders that no new reader needs: replaced versions, and writes that were given up.
+
+        A write that may still be running is not among them, and neither is anything that a retry
+        of the last labelled write would read.
+        """
+        finished = self.finished()
+        last_label = next((version.label for version in reversed(finished) if version.label), None)
+        needed = {version.folder for version in self.live() + self.live(before=last_label)}
+        numbered = [name for name in self.place.names() if name[:8].isdigit()]
+        folders = [(self.place / name).path for name in numbered if int(name[:8]) <= len(finished)]
+        return [folder for folder in folders if folder not in needed]
 
     def add(self, kind: str, rows: DataFrame, label: str = "", **options: object) -> str:
         """Save ``rows`` to a new folder, by default as Parquet, and then mark it finished."""

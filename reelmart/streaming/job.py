@@ -10,6 +10,7 @@ from reelmart.operators.events import stack_events
 from reelmart.scaling.joins import join_lookup
 from reelmart.schemas import RAW_SCHEMAS, ddl
 from reelmart.session import defaults_applied
+from reelmart.sources.folders import Place
 from reelmart.sources.stored import StoredTable
 
 RATINGS = ("movie_ratings",)
@@ -38,6 +39,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
         self.output_dir = output_dir
+        self._tables: list[StoredTable] = []
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs as a streaming plan."""
@@ -53,6 +55,10 @@ class StreamJob(ABC):
 
     def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
         """Run a batch at each interval such as ``1 hour``, or else until all files are done."""
+        progress = Place(self.spark, self.output_dir) / "progress"
+        if not progress.exists() and any(table.exists() for table in self._tables):
+            # Batches would be numbered from zero again, and be skipped as already applied.
+            raise FileNotFoundError(f"the tables have outlived their progress in {progress.path}")
         streams = [
             self.spark.readStream.schema(ddl(RAW_SCHEMAS[name])).parquet(f"{inbox}/{name}")
             for name in self.inputs
@@ -63,7 +69,7 @@ class StreamJob(ABC):
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(lambda batch, number: self.apply(batch, f"batch-{number}"))
-            .option("checkpointLocation", f"{self.output_dir}/progress")
+            .option("checkpointLocation", progress.path)
             .trigger(**trigger)
         )
         # A stream keeps its first number of state stores for good, so it should fit the cluster.
@@ -77,7 +83,8 @@ class StreamJob(ABC):
 
     def table(self, name: str, key: Sequence[str] = ()) -> StoredTable:
         """One of this job's tables."""
-        return StoredTable(self.spark, f"{self.output_dir}/{name}", key)
+        self._tables.append(StoredTable(self.spark, f"{self.output_dir}/{name}", key))
+        return self._tables[-1]
 
 
 def add_to_totals(table: StoredTable, sums: DataFrame, label: str) -> None:

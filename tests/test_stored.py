@@ -56,6 +56,8 @@ def test_many_upserts_are_folded_into_a_snapshot(table, pairs, monkeypatch):
     for number in range(3):
         table.upsert(pairs((0, str(number)), (number + 1, "new")), f"load-{number}")
     assert [version.kind for version in table.versions.live()] == [stored.SNAPSHOT]
+    for_a_retry = {version.folder for version in table.versions.live(before="load-2")}
+    assert len(for_a_retry) == 2 and for_a_retry.isdisjoint(table.versions.superseded())
     table.upsert(pairs((0, "offered again")), "load-1")
     assert rows_of(table.read()) == [(0, "2"), (1, "new"), (2, "new"), (3, "new")]
 
@@ -65,6 +67,8 @@ def test_a_write_that_breaks_off_is_not_seen(table, pairs):
     with stop_at_write(), pytest.raises(Stopped):
         table.replace(pairs((1, "half")))
     assert rows_of(table.read()) == [(1, "a")]
+    assert table.versions.superseded() == []
+    table.append(pairs((2, "b")))
     assert len(table.versions.superseded()) == 1
 
 

@@ -99,3 +99,10 @@ def test_history_is_not_replayed_twice(spark, empty_inputs, tmp_path):
     (tmp_path / "inbox").mkdir()
     with pytest.raises(FileExistsError):
         replay(MonthlyFact(spark, str(tmp_path)), RawInputs(spark, empty_inputs))
+
+
+def test_a_stream_does_not_start_on_tables_whose_progress_is_gone(spark, tmp_path):
+    job = MonthlyFact(spark, str(tmp_path))
+    job.fact.upsert(spark.range(1), "batch-0")
+    with pytest.raises(FileNotFoundError, match="progress"):
+        job.start(str(tmp_path))
