@@ -7,6 +7,8 @@ from reelmart.scaling.joins import join_counted
 from reelmart.sources.scratch import ScratchTable
 
 IDENTITY = ["id_order", "text_hash"]
+# The start of a lower-case URL; its group is the host without ``www``.
+URL_HOST = r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\d*\.)?([^/?#:]*)"
 
 
 def identity(*more: Column) -> list[Column]:

@@ -5,6 +5,7 @@ rows. They send fixed-width records in bulk instead: one row per chunk and recei
 """
 
 import os
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager
 from pathlib import Path
@@ -61,6 +62,27 @@ def map_partitions(
     return rows.mapInArrow(lambda batches: (_batch(out, fields) for out in work(batches)), schema)
 
 
+def map_rows(
+    rows: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """The rows that ``work`` yields from the rows of each partition, all as tuples."""
+    names = StructType.fromDDL(schema).names
+
+    def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        given = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        held, size = [], 0
+        for row in work(given):
+            held.append(row)
+            size += sum(map(sys.getsizeof, row))
+            if size >= CHUNK_BYTES:
+                yield dict(zip(names, zip(*held)))
+                held, size = [], 0
+        if held:
+            yield dict(zip(names, zip(*held)))
+
+    return map_partitions(rows, on_partition, schema)
+
+
 def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     """The batches, cut so that each holds about ``chunk_bytes`` in its column ``text``."""
     return (batch[chunk] for batch in batches for chunk in _chunks(batch["text"], chunk_bytes))

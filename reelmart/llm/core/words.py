@@ -53,8 +53,9 @@ class Spans:
     def to_arrow(self, texts: int) -> pa.Array:
         """Merged spans as a column of :data:`SPANS_TYPE`."""
         fields = [self.starts.astype(np.int32), self.ends.astype(np.int32)]
+        spans = pa.StructArray.from_arrays(fields, ["start", "end"])
         offsets = offsets_of(np.bincount(self.owners, minlength=texts)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["start", "end"]))
+        return pa.ListArray.from_arrays(offsets, spans)
 
     def __add__(self, other: "Spans") -> "Spans":
         return Spans(*map(np.concatenate, zip(vars(self).values(), vars(other).values())))
@@ -144,7 +145,8 @@ class Words:
             if end < self.counts[owner]:
                 cut = [self.starts[first + start] - origin, self.starts[first + end] - origin]
             else:
-                cut = [self.ends[first + start - 1] - origin if start else 0, len(self.texts[owner])]
+                last_kept = self.ends[first + start - 1] - origin if start else 0
+                cut = [last_kept, len(self.texts[owner])]
             cuts.setdefault(owner, [0]).extend(cut)
         remains: list[bytes | None] = [None] * len(self.texts)
         for owner, edges in cuts.items():

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.core.documents import IDENTITY, identity, without_listed
+from reelmart.llm.core.documents import IDENTITY, URL_HOST, identity, without_listed
 from reelmart.llm.quality.statistics import text_counts
 from reelmart.scaling.joins import join_lookup
 from reelmart.sources.scratch import materialize
@@ -18,8 +18,6 @@ from reelmart.sources.scratch import materialize
 # The prior weighs as much as this many documents, at the least and at the most.
 PRIOR_STRENGTHS = (2.0, 1000.0)
 
-_HOST = r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\d*\.)?([^/?#:]*)"
-
 
 @dataclass(frozen=True)
 class Rules:
@@ -83,7 +81,7 @@ class BetaPrior:
 
 def domain_of(origin: str) -> Column:
     """The lower-case host of a URL or source name, without ``www``; null if there is none."""
-    return F.nullif(F.regexp_extract(F.lower(F.trim(origin)), _HOST, 1), F.lit(""))
+    return F.nullif(F.regexp_extract(F.lower(F.trim(origin)), URL_HOST, 1), F.lit(""))
 
 
 def host_verdicts(checked: DataFrame, rules: Rules = Rules()) -> DataFrame:

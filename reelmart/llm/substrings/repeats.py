@@ -50,7 +50,8 @@ def maximal_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
             send = partial(_send_leaves, tree, shared, wave)
             build = partial(_later_occurrences, tree, groups.count)
             sent = tasks.map_chunks(texts, send, tasks.PARCELS, tasks.LARGE_CHUNK_BYTES)
-            found.append(ScratchTable(tasks.map_groups(sent, len(wave), LEAF, build, tasks.PARCELS)))
+            later = tasks.map_groups(sent, len(wave), LEAF, build, tasks.PARCELS)
+            found.append(ScratchTable(later))
         shared.destroy()
         positions = reduce(DataFrame.union, [table.rows for table in found])
         schema = f"id_order bigint, text_hash bigint, spans {SPANS_TYPE}"

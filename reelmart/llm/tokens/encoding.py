@@ -29,7 +29,7 @@ _PRE_TOKENS_PER_CALL = 256
 
 
 def shared_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """The definition of a byte-level BPE tokenizer, by default from the folder ``TOKENIZER_DIR``."""
+    """The definition of a byte-level BPE tokenizer, by default from ``$TOKENIZER_DIR``."""
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     definition = file.read_text(encoding="utf-8")
     parts = json.loads(definition)

@@ -128,13 +128,17 @@ def pack_documents(
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
-    """One row per piece, with its own ``ids``.
+    """One row per piece, with its own ``ids`` and their checksum.
 
     ``start`` counts the ids of its document before it, and ``offset`` those of its sequence.
     """
     own_ids = f"substring(ids, int(offset) * {ID_BYTES} + 1, int(length) * {ID_BYTES})"
     pieces = sequences.select("sequence_id", "size_class", "ids", F.inline("pieces"))
-    return pieces.withColumn("ids", F.expr(own_ids))
+    return pieces.withColumn("ids", F.expr(own_ids)).select(
+        *("doc_id", "start", "length"),
+        F.crc32("ids").alias("ids_crc32"),
+        *("doc_tokens", "sequence_id", "offset", "size_class", "ids"),
+    )
 
 
 def _pack(
