@@ -6,11 +6,16 @@ Results are digests: sizes and checksums stand for the texts and ids that the op
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.llm.archives.archive import WebArchive
 from reelmart.llm.contamination.search import find_contamination
+from reelmart.llm.extraction.main_text import extract_main_text
+from reelmart.llm.jaccard.join import similarity_groups
 from reelmart.llm.quality.host_rules import judge_documents
 from reelmart.llm.quality.rule_ensemble import fit_rule_ensemble
+from reelmart.llm.sharding.shards import plan_shards
 from reelmart.llm.substrings.repeats import mark_repeats
 from reelmart.llm.tokens.packing import pack_documents, pieces_of
+from reelmart.sources.scratch import new_folder
 
 GOOD_FROM_SCORE = 0.3
 
@@ -40,20 +45,34 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return piece_digests(pack_documents(corpus_table(spark, folder, "documents")))
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each page, and its length in code points."""
+    extracted = extract_main_text(corpus_table(spark, folder, "pages"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of shingles, and the group of near copies that it belongs to."""
+    return similarity_groups(corpus_table(spark, folder, "documents"))
 
-def piece_digests(sequences: DataFrame) -> DataFrame:
-    """The pieces of packed sequences, each with a checksum of its ids."""
-    return pieces_of(sequences).select(
-        *("doc_id", "start", "length"),
-        F.crc32("ids").alias("ids_crc32"),
-        *("doc_tokens", "sequence_id", "offset", "size_class"),
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in eight shards of near equal bytes.
+
+    Its shard depends on the whole corpus, so ``grown_shard`` promises none for a ninth.
+    """
+    docs = corpus_table(spark, folder, "documents")
+    checked = docs.selectExpr("doc_id", "text", "crc32(binary(nvl(text, ''))) AS text_crc32")
+    return plan_shards(checked).selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) grown_shard"
     )
 
 
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    return pieces_of(pack_documents(corpus_table(spark, folder, "documents"))).drop("ids")
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses as repeats, and a digest of the words that it keeps."""
     single_spaced = F.trim(F.regexp_replace("kept_text", r"\s{2,}|[\x09-\x0D]", " "))
@@ -65,6 +84,15 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Archive the pages, look all their URLs up in the index, and describe the records read."""
+    pages = corpus_table(spark, folder, "pages")
+    archive = WebArchive(spark, output or new_folder(spark, "archive"))
+    archive.write(pages)
+    records = archive.read(archive.index.of_urls(pages))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in benchmark phrases, and of which items."""
     docs, benchmark = (corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
