@@ -78,8 +78,8 @@ class WebArchive:
         offered = self.index.of_urls(revisits.selectExpr("refers_to_url AS url"))
         needed = revisits.selectExpr("payload_digest AS digest").distinct()
         responses = join_lookup(offered.where("record_type = 'response'"), needed, "digest", "semi")
-        payloads = self.read(first_per_group(responses, ["digest"], ["file", "offset"]))
-        filled = join_lookup(revisits, payloads.select("payload_digest", "payload"), "payload_digest")
+        stored = self.read(first_per_group(responses, ["digest"], ["file", "offset"]))
+        filled = join_lookup(revisits, stored.select("payload_digest", "payload"), "payload_digest")
         return self.read(captures.where("record_type = 'response'")).unionByName(filled)
 
 

@@ -49,7 +49,8 @@ _NOTICE = re.compile(
 _ATTRIBUTION = re.compile(r"\b(?:says|said|wrote|ago|repl(?:y|ies)|comments?|posted)\b")
 _STOCK_PHRASE_CHARS = 200
 
-CUES = (*{**_BLOCKS, **_NAMES}, "control", "sentence", "notice", "attribution", "in_title")
+_TEXT_CUES = ("sentence", "notice", "attribution", "in_title")
+CUES = (*{**_BLOCKS, **_NAMES}, "title_like", "has_class", "control", *_TEXT_CUES)
 BIT = {name: 1 << number for number, name in enumerate(CUES)}
 
 _BLOCK_CUE = {tag: BIT[cue] for cue, tags in _BLOCKS.items() for tag in tags.split()}
@@ -232,7 +233,8 @@ def _read_tag(tag: str, attributes: str) -> tuple[int, str, bool]:
 def _read_attributes(tag: str, attributes: str) -> tuple[int, str, bool]:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    cues = _BLOCK_CUE.get(tag, 0)
+    cues = _BLOCK_CUE.get(tag, 0) | BIT["title_like"] * (tag == "h2")
+    cues |= BIT["has_class"] * ("class" in values)
     for word in _WORD.findall(_QUALIFIER.sub("", names)):
         cues |= _NAME_CUE.get(word.lower(), 0)
     hides = tag in _UNSEEN or "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", ""))

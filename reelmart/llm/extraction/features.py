@@ -63,25 +63,38 @@ def node_features(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
     share = prose / np.maximum(prose[forest.root], 1)
 
     # A form or a "with-sidebar" box around the whole article is mere layout.
-    is_layout = (forest.below(cue["headline"]) > 0) | (cue["form"] & (prose > 1000))
-    is_layout &= (share > 0.6) & (prose > 300)
+    has_top_heading = forest.below(cue["headline"]) > 0
+    is_marked = cue["article"] | cue["main"] | cue["named_content"]
+    is_whole_form = cue["form"] & (has_top_heading | (forest.below(is_marked) > 0) | (prose > 1000))
+    is_layout = (share > 0.6) & (is_whole_form | has_top_heading & (prose > 300))
     for name in (*_SHUNNED, "header"):
         cue[name] &= ~is_layout
-    in_marked = forest.above(cue["article"] | cue["main"] | cue["named_content"]) > 0
+    in_marked = forest.above(is_marked) > 0
     shunned = np.any([cue[name] for name in _SHUNNED], axis=0) | (cue["header"] & ~in_marked)
     warnings = np.minimum(forest.above(shunned), 2)
     weight = own_prose << _DISCOUNT_BITS * (2 - warnings)
     clean_prose = forest.below(own_prose * (warnings == 0))
 
-    rank = 2 * cue["headline"] + 3 * (cue["in_title"] & (cue["headline"] | cue["heading"]))
-    headline = forest.best_of_page(rank * weight)
-    has_headline = ((rank * weight)[headline] > 0) & (warnings[headline] == 0)
-    core = _core(forest, weight, cue, in_marked, np.where(has_headline, headline, -1))
+    # A run of short entries, each in a box of its own or under a name, looks like a discussion.
+    children = np.bincount(parent, minlength=len(parent))
+    is_entry = (blocks == 2) & (forest.chars[forest.first] < 60) & ~cue["heading"][forest.first]
+    is_entry |= cue["article"] | cue["attribution"] | (is_leaf & (own_prose == 0))
+    entries = totals(parent, is_entry.astype(int), len(parent))
+    is_thread = (entries >= 2) & (5 * entries >= 2 * children) & ~has_top_heading
+    in_thread = forest.above(is_thread) > 0
+
+    rank = 200 * cue["headline"] + 300 * (cue["in_title"] & (cue["headline"] | cue["heading"]))
+    rank = (rank + cue["title_like"]) * np.minimum(own_prose, 1 + 40 * rank) * (warnings == 0)
+    headline = forest.best_of_page(rank)
+    has_headline = rank[headline] > 0
+    landmark = np.where(has_headline, headline, -1)
+    core = _core(forest, weight >> 3 * in_thread, cue, in_marked, landmark)
     holds_core, holds_headline = forest.holds(core), forest.holds(headline) & has_headline
     in_core = (forest.first[core] <= forest.number) & (forest.number < core)
     spans_both = holds_core & holds_headline
     in_story = forest.above(spans_both & (forest.below(spans_both) == 1)) > 0
     in_article = forest.above(cue["article"] & holds_core) > 0
+    is_twin = (parent == parent[core]) & (forest.shape == forest.shape[core])
     is_beside = ~holds_core & ~in_core & holds_core[parent]
 
     link_density = 1 - prose / chars
@@ -95,14 +108,19 @@ def node_features(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
         np.log1p(prose / blocks) / 6,
         *(forest.below(cue[name]) / blocks for name in ("sentence", "notice", "attribution")),
         *(holds_core, holds_headline, in_core, in_story, in_article, is_beside, is_plain),
+        *(is_thread, in_thread, is_thread & ~holds_core),
+        holds_headline & cue["headline"][headline],
         holds_core & (clean_prose > 0),
+        holds_core & in_marked[core] & (warnings[core] == 0),
+        is_plain & holds_headline[parent] & (forest.first == headline + 1),
         holds_core & ~has_headline & ~in_marked & (clean_prose < 200),
         is_beside & (forest.number > core),
         is_beside & has_headline & (forest.number < headline),
         is_plain & in_core,
         is_plain & in_story,
         is_plain & in_article,
-        is_plain & in_story & (parent == parent[core]) & (forest.shape == forest.shape[core]),
+        is_plain & is_twin & (in_story | in_marked),
+        is_plain & is_twin & cue["has_class"] & ~holds_core,
         is_prose_tag & ~is_odd & ~cue["box"] & (in_core | in_story | in_article),
         ~holds_core & ~is_leaf & (forest.below(cue["attribution"]) * 5 >= blocks),
     ]
@@ -123,5 +141,6 @@ def _core(
     credit = totals(box, 2 * weight, len(box)) + totals(parent[box], weight, len(box))
     before = offsets_of(weight >> 2 * _DISCOUNT_BITS)
     follows = (0 <= headline) & (headline <= forest.number)
-    closely = follows & (before[forest.first] - before[headline + 1] < 250)
-    return forest.best_of_page(credit * (1 + in_marked) * (1 + follows + closely))
+    distance = before[forest.first] - before[headline + 1]
+    closeness = follows * (1 + (distance < 250) + 5 * (distance < 50))
+    return forest.best_of_page(credit * (1 + in_marked) * (1 + closeness))

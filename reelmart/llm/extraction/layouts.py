@@ -27,18 +27,18 @@ class _Page:
     def html(self) -> str:
         before = self.some(0.5, self.header, self.menu, self.notice, self.advert, self.form)
         after = self.some(0.4, self.comments, self.related, self.form, self.advert)
-        middle = self.article() + after if self.chance(0.93) else ""
+        middle = self.article() + after if "none" in self.markings or self.chance(0.9) else ""
         if self.chance(0.5):
             middle = self.part(middle, "main", "content")
         columns = [middle, self.sidebar() if middle and self.chance(0.6) else ""]
         self.draw.shuffle(columns)
         row = self.draw.choice(["{}{}", "{}{}", "<div>{}{}</div>", "<table><td>{}<td>{}</table>"])
         body = before + row.format(*columns) + self.some(0.6, self.footer, self.notice)
-        frame = self.draw.choice(["{}"] * 6 + ["<div id=page>{}</div>"])
+        frame = self.draw.choice(["{}"] * 6 + ["<div id=page>{}</div>", "<form>{}</form>"])
         return f"<title>{self.title if self.chance(0.7) else ''} - Site</title>{frame.format(body)}"
 
     def article(self) -> str:
-        level = self.draw.choice(["h1"] * 8 + ["h2", ""])
+        level = self.draw.choice(["h1"] * 7 + ["h2", "", ""])
         head = self.main(level, self.title) if level else ""
         if head and self.chance(0.3):
             head += self.some(0.5, self.byline)
@@ -48,6 +48,8 @@ class _Page:
             box = self.draw.choice(["section", "div"])
             sections = range(self.draw.randint(2, 5))
             body = "".join(f"<{box}>{self.subheading()}{self.body(tag)}</{box}>" for _ in sections)
+        elif self.chance(0.15):
+            body = self.inset().join(f"<div class=x>{self.body(tag)}</div>" for _ in range(2))
         else:
             body = self.body(tag)
         if self.chance(0.35):
