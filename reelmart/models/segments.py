@@ -3,18 +3,17 @@
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelmart.functions.text import UNKNOWN_GENRE
 from reelmart.scaling.concurrent import run_together
 from reelmart.scaling.joins import join_lookup
-from reelmart.sources.scratch import materialize
+from reelmart.scaling.running import in_even_blocks, with_running
+from reelmart.sources.scratch import ScratchTable, materialize
 
-# Clustering gives this many genres an axis each, and any rarer ones one axis together.
-# Centres and distances are always computed over all genres.
-GENRE_AXES = 256
 # K-means can settle in a poor arrangement, so the best of several random starts is kept.
 STARTS = 3
 
@@ -55,21 +54,9 @@ def segment_users(profiles: DataFrame, segments: int = 8) -> tuple[DataFrame, Da
 
 
 def _cluster(profiles: DataFrame, segments: int) -> DataFrame:
-    by_reach = profiles.groupBy("primary_genre").count().orderBy(F.desc("count"), "primary_genre")
-    axes = [row.primary_genre for row in by_reach.take(GENRE_AXES)]
-    if not axes:
+    if profiles.isEmpty():
         return profiles.selectExpr("user_id", "0 AS segment")
-    on_axes = f"transform(sequence(1L, {len(axes)}), axis -> nvl(by_axis[axis], 0d))"
-    points = (
-        profiles.withColumn("axis", F.array_position(F.lit(axes), F.col("primary_genre")))
-        .groupBy("user_id")
-        .agg(
-            F.expr("map_from_entries(collect_list(if(axis > 0, (axis, share), NULL))) AS by_axis"),
-            F.expr("sum(if(axis = 0, share, 0)) AS rare"),
-        )
-        .select("user_id", array_to_vector(F.expr(f"array_append({on_axes}, rare)")).alias("point"))
-    )
-    points = materialize(points)
+    points = _as_points(profiles)
     # The block solver fails when there are fewer different profiles than segments.
     kmeans = KMeans(k=segments, maxIter=50, tol=2e-3, solver="row")
     kmeans.setFeaturesCol("point").setPredictionCol("segment")
@@ -77,3 +64,20 @@ def _cluster(profiles: DataFrame, segments: int) -> DataFrame:
     models = run_together(points.sparkSession, **starts).values()
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).select("user_id", "segment")
+
+
+def _as_points(profiles: DataFrame) -> DataFrame:
+    """Each user's profile as a sparse vector with an axis for every genre."""
+    group, order = ["space"], ["primary_genre"]
+    genres = in_even_blocks(profiles.selectExpr("0 AS space", *order).distinct(), group, order)
+    axes = ScratchTable(with_running(genres, group, order, {"axis": F.lit(1)}))
+    # SQL cannot make a sparse vector, but it can store the fields from which one is read.
+    fields = f"0Y AS type, {axes.size} AS size, entries.axis AS indices, entries.share AS values"
+    stored = ScratchTable(
+        join_lookup(profiles, axes.rows, "primary_genre")
+        .groupBy("user_id")
+        .agg(F.expr("sort_array(collect_list(struct(int(axis - 1) AS axis, share))) AS entries"))
+        .selectExpr("user_id", f"struct({fields}) AS point")
+    )
+    schema = StructType().add("user_id", "long").add("point", VectorUDT())
+    return profiles.sparkSession.read.schema(schema).parquet(stored.path)

@@ -1,11 +1,11 @@
 """Themes learned from tags, by non-negative factorization of the movie-by-tag matrix.
 
 Most movies have only a few tags. On such short texts this gives better separated and more even
-themes than latent Dirichlet allocation, and in fewer passes. The model, a weight for each theme and
-hashed tag, has a fixed size. Each pass reads all movies and adds up what they say about it.
+themes than latent Dirichlet allocation, and in fewer passes. The factors of movies and of tags are
+both tables; only a matrix of themes by themes reaches the driver.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +14,8 @@ from pyspark.sql import functions as F
 
 from reelmart.scaling.joins import join_lookup
 from reelmart.scaling.ranking import top_per_group
-from reelmart.sources.scratch import materialize
+from reelmart.sources.scratch import ScratchTable, materialize
 
-# Tags are hashed to this many words, which bounds the model without leaving any tag out.
-WORDS = 2**15
-PASSES = 10
 # Keeps the equations solvable when themes coincide or are empty.
 RIDGE = 0.01
 LABEL_TAGS = 3
@@ -26,23 +23,21 @@ LABEL_TAGS = 3
 Batches = Iterator[pa.RecordBatch]
 
 
-def movie_themes(tags: DataFrame, themes: int = 24, min_weight: float = 0.05) -> DataFrame:
-    """Each tagged movie's themes, strongest first, with weights that sum to 1.
+def movie_themes(tags: DataFrame, themes: int = 24, tolerance: float = 0.01) -> DataFrame:
+    """Each tagged movie's whole mix of themes, strongest first, with weights that sum to 1.
 
-    A theme is labelled by its most typical tags. A movie's themes below ``min_weight`` are folded
-    into its others. A movie that resembles no theme is spread evenly over all of them.
+    Learning stops when a pass adds less than the share ``tolerance`` to what the themes explain.
+    A theme is labelled by its most typical tags. A movie that resembles no theme is spread evenly
+    over all of them.
     """
     uses = materialize(
         tags.groupBy("movie_id", "tag").agg(F.expr("count(DISTINCT user_id) AS users"))
     )
-    documents = materialize(_documents(uses))
-    profiles = _learn_profiles(documents, themes)
-    mixes = documents.mapInArrow(_mixer(profiles, summed=False), _schema("movie_id", themes))
-    movie, total = "PARTITION BY movie_id", " + ".join(mixes.columns[1:])
+    mixes = _learn_mixes(materialize(_weighted_terms(uses)), themes, tolerance)
+    movie = "PARTITION BY movie_id"
     weights = materialize(
-        mixes.selectExpr("movie_id", "array(* EXCEPT (movie_id)) AS mix", f"{total} AS total")
-        .selectExpr("*", "array_max(mix) AS strongest", "posexplode(mix) AS (theme, part)")
-        .where(f"part >= least({min_weight}d * total, strongest)")
+        mixes.selectExpr("*", "posexplode(factors) AS (theme, part)")
+        .where("part > 0 OR array_max(factors) = 0")
         .selectExpr(
             "movie_id",
             f"row_number() OVER ({movie} ORDER BY part DESC, theme) AS place",
@@ -53,76 +48,91 @@ def movie_themes(tags: DataFrame, themes: int = 24, min_weight: float = 0.05) ->
     return join_lookup(weights, materialize(_labels(uses, weights)), "theme")
 
 
-def _documents(uses: DataFrame) -> DataFrame:
-    """Each movie's ``words`` with their TF-IDF ``values``, scaled to length 1."""
-    counts = uses.groupBy("movie_id", F.expr(f"pmod(hash(tag), {WORDS}) AS word")).agg(
-        F.expr("sum(users) AS users")
-    )
+def _weighted_terms(uses: DataFrame) -> DataFrame:
+    """The matrix: each movie's tags, by 64-bit key, with TF-IDF values scaled to length 1."""
+    terms = uses.selectExpr("movie_id", "xxhash64(tag) AS tag_key", "users")
     movies = uses.select("movie_id").distinct().count()
-    rarities = counts.groupBy("word").agg(F.expr(f"log1p({movies} / count(*)) AS rarity"))
-    return (
-        join_lookup(counts, rarities, "word")
-        .withColumn("value", F.expr("(1 + ln(users)) * rarity"))
-        .groupBy("movie_id")
-        .agg(
-            F.expr("collect_list(struct(word, value)) AS terms"),
-            F.expr("sqrt(sum(value * value)) AS norm"),
-        )
-        .selectExpr("movie_id", "terms.word", "transform(terms.value, value -> value / norm)")
-        .toDF("movie_id", "words", "values")
-    )
+    rarities = terms.groupBy("tag_key").agg(F.expr(f"log1p({movies} / count(*)) AS rarity"))
+    values = join_lookup(terms, rarities, "tag_key").selectExpr("*", "(1 + ln(users)) * rarity raw")
+    norms = values.groupBy("movie_id").agg(F.expr("sqrt(sum(raw * raw)) AS norm"))
+    scaled = join_lookup(values, norms, "movie_id")
+    return scaled.selectExpr("movie_id", "tag_key", "raw / norm AS value")
 
 
-def _learn_profiles(documents: DataFrame, themes: int) -> np.ndarray:
-    """Alternate least squares for the movies' mixes and the themes' profiles, clipped at zero."""
-    profiles = np.random.default_rng(0).random((WORDS, themes))
-    for _ in range(PASSES):
-        partial_sums = documents.mapInArrow(_mixer(profiles, summed=True), _schema("row", themes))
-        rows, *columns = partial_sums.groupBy("row").sum(*partial_sums.columns[1:]).toArrow()
-        sums = np.zeros((WORDS + themes, themes))
-        sums[rows.to_numpy()] = np.column_stack(columns)
-        profiles = np.maximum(sums[:WORDS] @ _damped_inverse(sums[WORDS:]), 0)
-        profiles /= np.maximum(np.linalg.norm(profiles, axis=0), np.finfo(float).tiny)
-    return profiles
+class _Factors:
+    """A stored row of ``factors`` per key: the best non-negative fit to its row of the matrix.
 
-
-def _mixer(profiles: np.ndarray, summed: bool) -> Callable[[Batches], Batches]:
-    """A task that gives each movie's mix or, ``summed``, the mixes' products with words and mixes.
-
-    It is a closure over plain arrays, so executors do not need this package.
+    The other side is given by its ``products`` with those rows and by ``other_gram``. ``gram`` sums
+    the factors' outer products, and ``agreement`` their dot products with ``products``. Each task
+    stores its part of both in a row without a key.
     """
-    projection = (profiles @ _damped_inverse(profiles.T @ profiles)).astype(np.float32)
-    themes = profiles.shape[1]
-
-    def as_batch(keys: np.ndarray, matrix: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch([keys, *matrix.T], names=["key", *map(str, range(themes))])
-
-    def mix(batches: Batches) -> Batches:
-        sums = np.zeros((WORDS + themes, themes))
-        for batch in batches:
-            owners = batch["words"].value_parent_indices().to_numpy()
-            words, values = (batch[name].flatten().to_numpy() for name in ("words", "values"))
-            mixes = np.zeros((batch.num_rows, themes))
-            for theme in range(themes):
-                part = np.maximum(np.bincount(owners, values * projection[words, theme]), 0)
-                mixes[:, theme] = part
-                sums[:WORDS, theme] += np.bincount(words, values * part[owners], WORDS)
-            sums[WORDS:] += mixes.T @ mixes
-            if not summed:
-                yield as_batch(batch["movie_id"].to_numpy(), mixes)
-        if summed:
-            used = np.flatnonzero(sums.any(axis=1))
-            yield as_batch(used, sums[used])
-
-    return mix
-
-
-def _damped_inverse(gram: np.ndarray) -> np.ndarray:
-    return np.linalg.pinv(gram + RIDGE * np.mean(np.diag(gram)) * np.eye(len(gram)))
-
-
-def _schema(key: str, themes: int) -> str:
-    return ", ".join([f"{key} bigint", *(f"theme_{theme} double" for theme in range(themes))])
+
+    def __init__(self, products: DataFrame, key: str, other_gram: np.ndarray):
+        themes = len(other_gram)
+        damped = other_gram + RIDGE * np.eye(themes)
+
+        # Closures over plain arrays, so executors do not need this package.
+        def best_fit(given: np.ndarray) -> np.ndarray:
+            """Clip the free solution, then descend theme by theme until it barely moves."""
+            fit, before = np.maximum(given @ np.linalg.inv(damped), 0), np.inf
+            while abs(fit - before).sum() > 0.01 * fit.sum():
+                before = fit.copy()
+                for theme, row in enumerate(damped):
+                    step = (given[:, theme] - fit @ row) / row[theme]
+                    fit[:, theme] = np.maximum(fit[:, theme] + step, 0)
+            return fit
+
+        def solve(batches: Batches) -> Batches:
+            def as_batch(keys: pa.Array, matrix: np.ndarray) -> pa.RecordBatch:
+                offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+                rows = pa.ListArray.from_arrays(offsets, matrix.ravel())
+                return pa.record_batch([keys, rows], names=[key, "factors"])
+
+            sums = np.zeros(themes * themes + 1)
+            for batch in batches:
+                given = batch["products"].flatten().to_numpy().reshape(-1, themes)
+                solved = best_fit(given)
+                sums += np.append(solved.T @ solved, (given * solved).sum())
+                yield as_batch(batch[key], solved)
+            yield as_batch(pa.nulls(1, pa.int64()), sums[None])
+
+        self.key = key
+        self.table = ScratchTable(products.mapInArrow(solve, f"{key} long, factors array<double>"))
+        self.rows = self.table.rows.where(f"{key} IS NOT NULL")
+        parts = self.table.rows.where(f"{key} IS NULL").selectExpr("posexplode(factors)")
+        totals = np.zeros(themes * themes + 1)
+        for position, total in parts.groupBy("pos").sum("col").collect():
+            totals[position] = total
+        self.gram, self.agreement = totals[:-1].reshape(themes, themes), totals[-1]
+
+    def opposite(self, terms: DataFrame, key: str) -> tuple["_Factors", float]:
+        """The other side's least-squares factors, and the squared length that the two explain.
+
+        Each theme of this side is first scaled to length 1.
+        """
+        lengths = np.sqrt(np.diag(self.gram))
+        scale = np.divide(1, lengths, out=np.zeros_like(lengths), where=lengths > 0)
+        gram = self.gram * np.outer(scale, scale)
+        sums = ", ".join(f"sum(value * factors[{n}])" for n in range(len(gram)))
+        met = join_lookup(terms, self.rows, self.key)
+        summed = met.groupBy(key).agg(F.expr(f"array({sums}) AS sums"))
+        products = F.zip_with("sums", F.lit(scale), lambda total, factor: total * factor)
+        other = _Factors(summed.select(key, products.alias("products")), key, gram)
+        return other, 2 * other.agreement - (gram * other.gram).sum()
+
+
+def _learn_mixes(terms: DataFrame, themes: int, tolerance: float) -> DataFrame:
+    """Alternate between the movies' mixes and the tags' profiles, from random profiles."""
+    random = f"transform(sequence(1, {themes}), n -> xxhash64(tag_key, n) / pow(2, 64) + 0.5)"
+    start = terms.select("tag_key").distinct().withColumn("products", F.expr(random))
+    profiles, earlier = _Factors(start, "tag_key", np.eye(themes)), -np.inf
+    while True:
+        mixes, explained = profiles.opposite(terms, "movie_id")
+        profiles.table.discard()
+        if explained - earlier <= tolerance * abs(explained):
+            return mixes.rows
+        profiles, earlier = mixes.opposite(terms, "tag_key")[0], explained
+        mixes.table.discard()
 
 
 def _labels(uses: DataFrame, weights: DataFrame) -> DataFrame:

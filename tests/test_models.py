@@ -10,8 +10,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.models import forecast, genres, offsets, queries, revenue, suspicion, themes
+from reelmart.models import forecast, genres, offsets, queries, revenue, segments, suspicion, themes
 from reelmart.models.holdout import hold_out_latest
+from reelmart.models.recommender import PRIOR_MOVES, Recommender
 from reelmart.operators.catalog import movie_genres
 from reelmart.operators.events import clean_tags, current_ratings
 from reelmart.plans.views import Views
@@ -120,6 +121,34 @@ def test_recommendations_are_complete_unseen_and_useful(spark, trained, request,
     assert hits >= 1.5 * baseline_hits or source == "awkward_inputs"
 
 
+def test_recommendations_equal_those_from_all_ratings_and_companions(trained, sample_inputs):
+    training, held_out = split_ratings(sample_inputs)
+    steps = training.assign(source=training.groupby("user_id").movie_id.shift(fill_value=-1))
+    steps = steps.loc[training.duplicated("user_id"), ["source", "movie_id"]]
+    links = pd.concat([steps, steps.set_axis(["movie_id", "source"], axis=1)])
+    links = links[links.movie_id.isin(stated("described_movies", sample_inputs).movie_id)]
+    links = links.value_counts().rename("weight").reset_index()
+    links["chance"] = links.weight / (links.groupby("source").weight.transform("sum") + PRIOR_MOVES)
+    lists = trained(queries.recommend_movies, sample_inputs)[0].query("score > 0")
+
+    busiest = training.user_id.value_counts().index[:20]
+    for user in [*busiest, *held_out.user_id[::40]]:
+        rated = training.movie_id[training.user_id == user].values[::-1]
+        offers = pd.DataFrame({"source": rated, "pull": 1 / np.arange(1, len(rated) + 1)})
+        offers = offers.merge(links[~links.movie_id.isin(rated)])
+        scores = (offers.pull * offers.chance).groupby(offers.movie_id).max()
+        best = scores.sort_values(ascending=False, kind="stable").index[:10]
+        assert list(lists[lists.user_id == user].sort_values("place").movie_id) == list(best)
+
+
+def test_an_old_rating_changes_a_list(spark):
+    paths = [[1, *range(10, 30)], [2, *range(10, 30)], *[[1, 101]] * 30, *[[2, 102]] * 30]
+    rows = [(user, m, 4.0, time, 0) for user, p in enumerate(paths) for time, m in enumerate(p)]
+    split = hold_out_latest(current_ratings(frame(spark, "movie_ratings", rows)))
+    lists = Recommender(split, frame(spark, "movie_id bigint", [(101,), (102,)])).recommend(1)
+    assert rows_of(lists, *PAIR) == [(0, 101), (1, 102)]
+
+
 def test_forecasts_beat_repeating_the_last_quarter(trained, sample_inputs):
     fact = stated("fact_movie_month", sample_inputs)
     fact = fact[fact.movie_key.isin(stated("described_movies", sample_inputs).movie_key)]
@@ -219,6 +248,25 @@ def test_segments_are_compact(spark, trained, request, source):
         assert (own**2).sum() <= 0.6 * ((profiles - profiles.mean()) ** 2).values.sum()
 
 
+def test_segments_tell_the_rarest_of_many_genres_apart(spark):
+    everyone = [(user, 10, f"common{n}", 0.001) for user in range(20) for n in range(300)]
+    own = [(user, 10, f"rare{user % 2}", 0.7) for user in range(20)]
+    columns = "user_id bigint, movies bigint, primary_genre string, share double"
+    users, _ = segments.segment_users(frame(spark, columns, everyone + own), segments=2)
+    found = rows_of(users, "user_id", "segment", "distance")
+    assert len({(user % 2, segment) for user, segment, _ in found}) == 2
+    assert max(distance for *_, distance in found) < 1e-6
+
+
+def test_themes_keep_a_large_vocabulary_apart(spark):
+    # Each of 40,000 tags is on two neighbouring movies, both odd or both even.
+    rows = [(1, (n + step) % 8, f"tag{n}", 1, 1) for n in range(40_000) for step in (0, 2)]
+    result = themes.movie_themes(frame(spark, "movie_tags", rows), themes=2, tolerance=1e-3)
+    leading = rows_of(result.where("place = 1"), "movie_id", "theme", "weight")
+    assert len({(movie % 2, theme) for movie, theme, _ in leading}) == 2
+    assert leading[0][1] != leading[1][1] and min(weight for *_, weight in leading) > 0.99
+
+
 def test_themes_recover_separate_vocabularies(spark):
     draw = random.Random(4)
     rows = [
