@@ -5,9 +5,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.networks.overlap import count_overlaps, split_audiences, stripes, with_movie
+from reelmart.networks.overlap import Tiles, with_movie
 from reelmart.scaling.joins import join_lookup
-from reelmart.sources.scratch import ScratchTable, materialize
+from reelmart.sources.scratch import materialize
 
 LIKED_FROM = 4.0
 
@@ -18,45 +18,32 @@ def frequent_sets(current: DataFrame, min_fans: int = 5, one_user_in: int = 10_0
     The search goes level by level: pairs are counted only among frequent movies, and triples only
     where both other movies form a frequent pair with the first.
     """
-    likes = ScratchTable(
+    likes = materialize(
         current.where(f"rating >= {LIKED_FROM}").selectExpr("user_id", "movie_id", "0Y AS rating")
     )
-    users = likes.rows.select("user_id").distinct().count()
+    users = likes.select("user_id").distinct().count()
     needed = max(min_fans, math.ceil(users / one_user_in))
-    # With fewer accounts set aside than a set needs, every frequent set has an ordinary fan.
-    ordinary, masks, outsized = split_audiences(likes, at_most=needed - 1)
     movies = materialize(
-        likes.rows.groupBy("movie_id")
+        likes.groupBy("movie_id")
         .agg(F.expr("count(*) AS fans"))
         .where(f"fans >= {needed}")
-        .join(masks, "movie_id", "left")
-        .selectExpr("movie_id", f"fans / {users} AS support", "nvl(mask, 0) AS mask")
+        .selectExpr("movie_id", f"fans / {users} AS support")
     )
 
     def measured(counts: DataFrame, *sides: str) -> DataFrame:
-        masked = " & ".join(f"{side}.mask" for side in sides)
         by_chance = " * ".join(f"{side}.support" for side in sides)
-        return (
-            with_movie(counts, movies, *sides)
-            .withColumn("fans", F.expr(f"shared + bit_count({masked})"))
-            .where(f"fans >= {needed}")
-            .selectExpr(
-                *[f"movie_{side}" for side in sides],
-                "fans",
-                f"fans / {users} AS support",
-                f"fans / {users} / ({by_chance}) AS lift",
-            )
+        return with_movie(counts, movies, *sides).selectExpr(
+            *[f"movie_{side}" for side in sides],
+            "shared AS fans",
+            f"shared / {users} AS support",
+            f"shared / {users} / ({by_chance}) AS lift",
         )
 
-    liked = materialize(join_lookup(ordinary, movies.select("movie_id"), "movie_id", "semi"))
-    pairs = materialize(measured(count_overlaps(liked, needed - outsized), "a", "b"))
-
-    partners = stripes(liked).rows.selectExpr(
-        "movie_id AS first_movie", "user_id", "rating", "explode(later) AS movie_id"
-    )
-    frequent = pairs.selectExpr("movie_a AS first_movie", "movie_b AS movie_id")
-    extensions = materialize(join_lookup(partners, frequent, frequent.columns, "semi"))
-    triples = count_overlaps(extensions, needed - outsized, scope=["first_movie"]).selectExpr(
-        "first_movie AS movie_a", "movie_a AS movie_b", "movie_b AS movie_c", "shared"
+    tiles = Tiles(join_lookup(likes, movies.select("movie_id"), "movie_id", "semi"))
+    pairs = materialize(measured(tiles.overlaps(needed), "a", "b"))
+    extensions = tiles.holders(pairs).selectExpr(
+        "movie_a AS first_movie", "user_id", "movie_b AS movie_id", "0Y AS rating"
     )
+    triples = Tiles(extensions, scope=["first_movie"]).overlaps(needed)
+    triples = triples.toDF("movie_a", "movie_b", "movie_c", "shared", "gap")
     return measured(triples, "a", "b", "c").unionByName(pairs, allowMissingColumns=True)

@@ -1,18 +1,17 @@
 """Network analyses against brute force, on shapes that defeat the simple methods."""
 
 import random
+import re
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from reelmart.networks import identity, overlap, queries
-from reelmart.operators.events import current_ratings
 from reelmart.plain_sql import plain_sql
 from reelmart.scaling import running
 from reelmart.sources.raw import RawInputs
-from reelmart.sources.scratch import ScratchTable
-from tests.support import assert_same_table, frame, rows_of, run_sql, write_inputs
+from tests.support import assert_same_table, rows_of, run_sql, write_inputs, written_plans
 
 
 def ratings_with_robots(robots: int) -> list[tuple]:
@@ -38,20 +37,41 @@ def ratings_with_robots(robots: int) -> list[tuple]:
         ("approx_shared_audiences", 6),
     ],
 )
-def test_pieces_lanes_and_masks_keep_overlaps_exact(spark, tmp_path, monkeypatch, name, robots):
-    monkeypatch.setattr(overlap, "PIECE_MOVIES", 8)
-    monkeypatch.setattr(overlap, "LANE_USERS", 10)
+def test_tiles_and_lanes_keep_overlaps_exact(spark, tmp_path, monkeypatch, name, robots):
+    monkeypatch.setattr(overlap, "PAIRS_PER_TASK", 7_000)
+    monkeypatch.setattr(overlap, "TILES_PER_TASK", 1)
     inputs = write_inputs(tmp_path, movie_ratings=ratings_with_robots(robots))
     expected = run_sql(plain_sql(name), inputs)
     assert expected.num_rows
     assert_same_table(getattr(queries, name)(spark, inputs), expected)
 
 
-def test_accounts_that_rate_most_movies_are_not_expanded(spark):
-    current = current_ratings(frame(spark, "movie_ratings", ratings_with_robots(6)))
-    audiences = overlap.split_audiences(ScratchTable(current))
-    assert audiences.outsized == 6
-    assert audiences.ordinary.groupBy("user_id").count().where("count > 40").isEmpty()
+def pairs_by_task(tiles: overlap.Tiles) -> list[int]:
+    by_task = tiles.pairs().selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    return [pairs for (pairs,) in rows_of(by_task, "count")]
+
+
+def test_accounts_on_random_halves_of_the_catalog_are_spread_evenly(spark):
+    rated = np.random.default_rng(0).random((40, 4_000)) < 0.5
+    users, movies = np.nonzero(rated)
+    ratings = pd.DataFrame({"user_id": users, "movie_id": movies, "rating": 1.0})
+    tiles = overlap.Tiles(spark.createDataFrame(ratings))
+    shared = np.triu(rated.T.astype(np.float32) @ rated, 1)
+    loads = pairs_by_task(tiles)
+    assert sum(loads) == shared.sum(dtype=int) and max(loads) <= 2.5 * overlap.PAIRS_PER_TASK
+    expected = [(a, b, shared[a, b]) for a, b in np.argwhere(shared >= 20)]
+    assert rows_of(tiles.overlaps(20).drop("gap")) == expected
+
+
+def test_two_movies_that_everyone_rates_are_counted_in_lanes(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "PAIRS_PER_TASK", 500)
+    ratings = spark.range(12_000).selectExpr("id div 2 user_id", "id % 2 movie_id", "1 rating")
+    tiles = overlap.Tiles(ratings)
+    assert max(pairs_by_task(tiles)) <= 2_200
+    assert rows_of(pairs := tiles.overlaps(3_000)) == [(0, 1, 6_000, 0)]
+    with written_plans() as plans:
+        assert tiles.holders(pairs).count() == 6_000
+    assert not re.search(r"Exchange hashpartitioning\(block_a.*movie_a", plans[0])
 
 
 def test_a_long_chain_is_one_component(spark):
