@@ -32,15 +32,15 @@ def touched_months(events: DataFrame) -> list[int]:
     return sorted(row[0] for row in events.select(month_key("event_sec")).distinct().collect())
 
 
-def in_months(events: DataFrame, months: list[int], margin: int = 0) -> DataFrame:
-    """The events within ``margin`` seconds of those months, as ranges that Parquet can skip by."""
+def in_months(events: DataFrame, months: list[int]) -> DataFrame:
+    """The events of those months, as ranges that Parquet can skip by."""
     spans: list[list[int]] = []
     for start, end in map(month_span, sorted(months)):
         if spans and spans[-1][1] == start:
             spans[-1][1] = end
         else:
             spans.append([start, end])
-    ranges = [f"(event_sec >= {a - margin} AND event_sec < {b + margin})" for a, b in spans]
+    ranges = [f"(event_sec >= {a} AND event_sec < {b})" for a, b in spans]
     return events.where(" OR ".join(ranges) or "false")
 
 

@@ -61,6 +61,14 @@ class Place:
         finally:
             stream.close()
 
+    def move_to(self, target: "Place") -> None:
+        """Give this a new path, at which nothing may exist yet."""
+        file_system, path = self._resolve()
+        destination = target._resolve()[1]
+        file_system.mkdirs(destination.getParent())
+        if target.exists() or not file_system.rename(path, destination):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
     def _listing(self):
         file_system, path = self._resolve()
         return file_system.listStatus(path) if file_system.exists(path) else []

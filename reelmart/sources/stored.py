@@ -22,18 +22,25 @@ from reelmart.sources.folders import Place
 
 SNAPSHOT, APPEND, UPSERT = "snapshot", "append", "upsert"
 
-# Readers merge this many upserts at most before the table is written out whole again.
-MAX_OPEN_UPSERTS = 12
+# This many folders of equally many writes are merged into one. So the folders that a reader needs,
+# and the times that a row is written again, both grow with the logarithm of the writes.
+MERGED_AT_ONCE = 4
+# In an upsert, a row in which this column is true removes its key.
+REMOVED = "is_removed"
 
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class Version(NamedTuple):
-    """One finished write: what it did, the caller's name for it, and where its files are."""
+    """One finished write: what it did, the caller's name for it, and where its files are.
+
+    One that merges earlier ones takes their place, and stands for all their ``writes``.
+    """
 
     kind: str
     label: str
     folder: str
+    writes: int
 
 
 class Versions:
@@ -58,6 +65,9 @@ class Versions:
                 break
             if version.kind == SNAPSHOT:
                 live.clear()
+            merged = version.writes if version.writes > 1 else 0
+            while live and merged:
+                merged -= live.pop().writes
             live.append(version)
         return live
 
@@ -70,14 +80,17 @@ class Versions:
         finished = self.finished()
         last_label = next((version.label for version in reversed(finished) if version.label), None)
         needed = {version.folder for version in self.live() + self.live(before=last_label)}
+        needed |= {version.folder for version in finished if version.label == last_label}
         numbered = [name for name in self.place.names() if name[:8].isdigit()]
         folders = [(self.place / name).path for name in numbered if int(name[:8]) <= len(finished)]
         return [folder for folder in folders if folder not in needed]
 
-    def add(self, kind: str, rows: DataFrame, label: str = "", **options: object) -> str:
+    def add(
+        self, kind: str, rows: DataFrame, label: str = "", writes: int = 1, **options: object
+    ) -> str:
         """Save ``rows`` to a new folder, by default as Parquet, and then mark it finished."""
         earlier = self.finished()
-        name = f"{len(earlier) + 1:08d}-{kind}-{uuid.uuid4().hex[:8]}"
+        name = f"{len(earlier) + 1:08d}-{kind}-{uuid.uuid4().hex[:8]}-{writes}"
         folder, marker = self.place / name, f"{name}@{quote(label, safe='')}"
         rows.write.format("parquet").save(folder.path, **options)
         (folder / "_schema").create(rows.schema.toNullable().toDDL())
@@ -95,14 +108,15 @@ class Versions:
 
     def _version(self, marker: str) -> Version:
         name, _, label = marker.partition("@")
-        return Version(name.split("-")[1], unquote(label), (self.place / name).path)
+        _, kind, _, writes, *_ = *name.split("-"), 1
+        return Version(kind, unquote(label), (self.place / name).path, int(writes))
 
 
 class StoredTable:
     """A table that can be replaced, appended to and upserted into, each atomically.
 
     An upsert replaces all stored rows that share a ``key`` with one of its rows. It writes only its
-    own rows, and readers do the merging until the next snapshot.
+    own rows, and readers do the rest until the folders are merged.
 
     A write with a ``label`` happens at most once, which makes retried loads and batches harmless.
     """
@@ -121,15 +135,7 @@ class StoredTable:
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the write labelled ``before``."""
-        reader, live = self.versions.reader(), self.versions.live(before)
-        plain = list(takewhile(lambda version: version.kind != UPSERT, live))
-        settled = reader.parquet(*[version.folder for version in plain])
-        changes = [reader.parquet(version.folder) for version in live[len(plain) :]]
-        if not changes:
-            return settled
-        newest = self._newest(changes)
-        untouched = join_lookup(settled, newest.select(self.key), self.key, "anti", null_safe=True)
-        return untouched.unionByName(newest)
+        return _without_removed(self._combined(self.versions.live(before))).drop(REMOVED)
 
     def written(self, label: str) -> DataFrame:
         """Just the rows that the write with this label brought."""
@@ -139,25 +145,55 @@ class StoredTable:
     def replace(self, rows: DataFrame, *figures: Column, partition_by: Sequence[str] = ()) -> dict:
         """Make ``rows`` the whole table. Returns ``rows`` (the count) and the named ``figures``."""
         observation = Observation()
-        measured = rows.observe(observation, F.expr("count(*) AS rows"), *figures)
+        measured = self._arranged(rows).observe(
+            observation, F.expr("count(*) AS rows"), *figures
+        )
         self.versions.add(SNAPSHOT, measured, partitionBy=list(partition_by) or None)
         return observation.get
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows. If the table has a key, theirs must be new."""
-        if not self.holds(label):
-            self.versions.add(APPEND, rows, label)
+        self._change(APPEND, rows, label)
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Add rows in place of the stored rows with the same keys."""
         if not self.key:
             raise ValueError("only a table with a key can take an upsert")
-        if self.holds(label):
-            return
-        live = self.versions.live()
-        self.versions.add(UPSERT if live else SNAPSHOT, rows, label)
-        if sum(version.kind == UPSERT for version in live) >= MAX_OPEN_UPSERTS:
-            self.versions.add(SNAPSHOT, self.read())
+        self._change(UPSERT if self.exists() else SNAPSHOT, rows, label)
+
+    def _change(self, kind: str, rows: DataFrame, label: str) -> None:
+        if not self.holds(label):
+            self.versions.add(kind, self._arranged(rows), label)
+        while True:
+            live = self.versions.live()
+            last = live[-MERGED_AT_ONCE:]
+            if len(last) < MERGED_AT_ONCE or last[0].writes > last[-1].writes:
+                return
+            rows = self._combined(last)
+            kind = UPSERT if any(version.kind == UPSERT for version in last) else APPEND
+            if last == live:
+                kind, rows = SNAPSHOT, _without_removed(rows)
+            writes = sum(version.writes for version in last)
+            self.versions.add(kind, self._arranged_for_long(rows), writes=writes)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """New rows as they are to be written."""
+        return rows
+
+    def _arranged_for_long(self, rows: DataFrame) -> DataFrame:
+        """The rows of merged folders as they are to be written: in files of a good size."""
+        return rows.hint("rebalance")
+
+    def _combined(self, versions: list[Version]) -> DataFrame:
+        reader = self.versions.reader()
+        plain = versions[:1] + list(takewhile(lambda later: later.kind != UPSERT, versions[1:]))
+        settled = reader.parquet(*[version.folder for version in plain])
+        changes = [reader.parquet(version.folder) for version in versions[len(plain) :]]
+        if not changes:
+            return settled
+        newest = self._newest(changes)
+        untouched = join_lookup(settled, newest.select(self.key), self.key, "anti", null_safe=True)
+        return untouched.unionByName(newest)
 
     def _newest(self, changes: list[DataFrame]) -> DataFrame:
         """For each key, the rows of the last change that holds it."""
@@ -192,7 +228,7 @@ class PartitionedTable:
         # By default Spark starts a task for every folder that it lists.
         listing_tasks = str(self.spark.sparkContext.defaultParallelism)
         with defaults_applied(self.spark, {LISTING_TASKS_SETTING: listing_tasks}):
-            for _, _, folder in reversed(self.versions.live()):
+            for folder in (version.folder for version in reversed(self.versions.live())):
                 own = {name for name in Place(self.spark, folder).names() if "=" in name} - replaced
                 if own or not parts:
                     paths = [f"{folder}/{name}" for name in sorted(own)]
@@ -201,8 +237,18 @@ class PartitionedTable:
         return reduce(DataFrame.unionByName, parts)
 
 
+def with_removals(rows: DataFrame, removed_keys: DataFrame) -> DataFrame:
+    """Rows for an upsert that also removes some keys. All writes of its table must be like this."""
+    removals = removed_keys.withColumn(REMOVED, F.lit(True))
+    return rows.unionByName(removals, allowMissingColumns=True)
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the whole table at ``path``, and read it back."""
     table = StoredTable(rows.sparkSession, path)
     table.replace(rows)
     return table.read()
+
+
+def _without_removed(rows: DataFrame) -> DataFrame:
+    return rows.where(f"{REMOVED} IS NOT TRUE") if REMOVED in rows.columns else rows

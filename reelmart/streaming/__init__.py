@@ -2,5 +2,5 @@
 
 No event is too late for these jobs, so none has a watermark. State that is one small row per key
 is kept in Spark's state store or in the result itself. State as large as the event log is kept in
-Parquet, where a batch reads only the months that it touches.
+Parquet, where a batch reads only the days or key buckets that it touches.
 """

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.operators import details
 from reelmart.scaling.concurrent import run_together
+from reelmart.sources.bucketed import day_of, hash_of
 from reelmart.streaming.job import StreamJob
 
 LIVE_FIELDS = ("title", "popularity", "revenue", "vote_average", "vote_count")
@@ -16,17 +17,17 @@ class FreshestDetails(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.films = self.table("freshest_details", ["tmdb_id"])
-        self.failures = self.table("failed_responses")
+        self.films = self.state("freshest_details", hash_of("tmdb_id"), ["tmdb_id"])
+        self.failures = self.state("failed_responses", day_of("fetched_sec"))
 
     def apply(self, batch: DataFrame, label: str) -> None:
         latest = details.one_response_per_id(details.usable_responses(batch), latest=True)
         failed = details.failed_responses(batch)
         if self.films.exists(before=label):
             moment = "struct(fetched_sec, response_id)"
-            held = self.films.read(before=label).selectExpr("tmdb_id", f"{moment} AS held")
+            held = self.films.read_near(batch, label).selectExpr("tmdb_id", f"{moment} AS held")
             latest = latest.join(held, "tmdb_id", "left").where(f"held IS NULL OR {moment} > held")
-            failed = failed.join(self.failures.read(before=label), "response_id", "anti")
+            failed = failed.join(self.failures.read_near(batch, label), "response_id", "anti")
         newer = latest.select("tmdb_id", "response_id", "fetched_sec", "fetch_status", "payload")
         run_together(
             self.spark,

@@ -10,7 +10,9 @@ from reelmart.operators.events import stack_events
 from reelmart.scaling.joins import join_lookup
 from reelmart.schemas import RAW_SCHEMAS, ddl
 from reelmart.session import defaults_applied
+from reelmart.sources.bucketed import BucketedTable
 from reelmart.sources.folders import Place
+from reelmart.sources.scratch import ScratchTable
 from reelmart.sources.stored import StoredTable
 
 RATINGS = ("movie_ratings",)
@@ -35,6 +37,8 @@ class StreamJob(ABC):
 
     inputs: tuple[str, ...] = EVENTS
     output_mode = "append"
+    # A backlog is worked off in batches of about this much of each input; without it, in one.
+    batch_bytes: int | None = 64 << 30
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
@@ -59,10 +63,9 @@ class StreamJob(ABC):
         if not progress.exists() and any(table.exists() for table in self._tables):
             # Batches would be numbered from zero again, and be skipped as already applied.
             raise FileNotFoundError(f"the tables have outlived their progress in {progress.path}")
-        streams = [
-            self.spark.readStream.schema(ddl(RAW_SCHEMAS[name])).parquet(f"{inbox}/{name}")
-            for name in self.inputs
-        ]
+        limit = {"maxBytesPerTrigger": self.batch_bytes} if self.batch_bytes else {}
+        reader = self.spark.readStream.options(recursiveFileLookup=True, **limit)
+        streams = [reader.schema(ddl(RAW_SCHEMAS[n])).parquet(f"{inbox}/{n}") for n in self.inputs]
         stream = stack_events(*streams) if self.inputs == EVENTS else streams[0]
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
@@ -86,13 +89,21 @@ class StreamJob(ABC):
         self._tables.append(StoredTable(self.spark, f"{self.output_dir}/{name}", key))
         return self._tables[-1]
 
+    def state(self, name: str, bucket: str, key: Sequence[str] = ()) -> BucketedTable:
+        """One of this job's tables, of which batches read some buckets."""
+        self._tables.append(BucketedTable(self.spark, f"{self.output_dir}/{name}", bucket, key))
+        return self._tables[-1]
+
 
-def add_to_totals(table: StoredTable, sums: DataFrame, label: str) -> None:
+def add_to_totals(table: BucketedTable, sums: DataFrame, label: str) -> None:
     """Add a batch's sums, one row per key, to the stored ones. Only those keys are written."""
-    if table.exists(before=label):
-        measures = [name for name in sums.columns if name not in table.key]
-        stored = table.read(before=label).selectExpr(*table.key, "struct(*) AS stored")
-        sums = join_lookup(sums, stored, table.key, "left", null_safe=True).selectExpr(
-            *table.key, *[f"nvl({name}, 0) + nvl(stored.{name}, 0) AS {name}" for name in measures]
-        )
-    table.upsert(sums, label)
+    if not table.exists(before=label):
+        table.upsert(sums, label)
+        return
+    new, measures = ScratchTable(sums), [name for name in sums.columns if name not in table.key]
+    stored = table.read_near(new.rows, label).selectExpr(*table.key, "struct(*) AS stored")
+    totals = join_lookup(new.rows, stored, table.key, "left", null_safe=True).selectExpr(
+        *table.key, *[f"nvl({name}, 0) + nvl(stored.{name}, 0) AS {name}" for name in measures]
+    )
+    table.upsert(totals, label)
+    new.discard()

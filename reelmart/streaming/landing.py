@@ -4,25 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import month_key
-from reelmart.operators.events import in_months, touched_months
 from reelmart.scaling.joins import join_lookup
-from reelmart.sources.stored import StoredTable
+from reelmart.sources.bucketed import BucketedTable, buckets_of, day_of, days_between
 from reelmart.streaming.job import RATINGS, StreamJob
 
 
-def land_new_events(log: StoredTable, batch: DataFrame, label: str) -> None:
+def land_new_events(log: BucketedTable, batch: DataFrame, label: str) -> None:
     """Append those events of a batch that the log does not hold yet.
 
     Copies collapse inside each task before the shuffle, which the streaming ``dropDuplicates``
-    does not do. A copy shares its original's second, so of the log only the batch's months are
+    does not do. A copy shares its original's second, so of the log only the batch's days are
     read, and only the batch's seconds are shuffled.
     """
     events = batch.drop("landed_sec").distinct()
     if log.exists(before=label):
-        recent = in_months(log.read(before=label), touched_months(batch))
+        recent = log.read_near(batch, before=label)
         rivals = join_lookup(recent, batch.select("event_sec").distinct(), "event_sec", "semi")
         events = join_lookup(events, rivals, events.columns, "anti", null_safe=True)
-    log.append(events.sortWithinPartitions("event_sec"), label)
+    log.append(events, label)
 
 
 class DistinctRatings(StreamJob):
@@ -32,7 +31,7 @@ class DistinctRatings(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.ratings = self.table("distinct_ratings")
+        self.ratings = self.state("distinct_ratings", day_of("event_sec"))
 
     def apply(self, batch: DataFrame, label: str) -> None:
         land_new_events(self.ratings, batch, label)
@@ -52,7 +51,7 @@ class TaggedRatings(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, reach: int = 3_600):
         super().__init__(spark, output_dir)
         self.reach = reach
-        self.events = self.table("distinct_events")
+        self.events = self.state("distinct_events", day_of("event_sec"))
         self.pairs = self.table("tagged_ratings")
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -62,7 +61,8 @@ class TaggedRatings(StreamJob):
         land_new_events(self.events, batch, label)
         new = self.events.written(label)
         if self.events.exists(before=label):
-            old = in_months(self.events.read(before=label), touched_months(new), self.reach)
+            reached = days_between(f"event_sec - {self.reach}", f"event_sec + {self.reach}")
+            old = self.events.read_buckets(buckets_of(new, reached), before=label)
             pairs = self._pair(new, new.unionByName(old)).union(self._pair(old, new))
         else:
             pairs = self._pair(new, new)

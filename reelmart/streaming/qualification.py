@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import month_key
-from reelmart.scaling.concurrent import run_together
 from reelmart.scaling.joins import join_lookup
 from reelmart.scaling.ranking import top_per_group
 from reelmart.schemas import FACT_KEY
 from reelmart.settings import PruneRules
+from reelmart.sources.bucketed import buckets_of, hash_of
 from reelmart.sources.scratch import ScratchTable
+from reelmart.sources.stored import with_removals
 from reelmart.streaming.job import StreamJob
 
 
@@ -20,6 +21,8 @@ class MovieQualification(StreamJob):
     per active month from batch to batch; one that has been announced is no longer tracked.
     """
 
+    batch_bytes = None
+
     def __init__(
         self,
         spark: SparkSession,
@@ -30,30 +33,30 @@ class MovieQualification(StreamJob):
         super().__init__(spark, output_dir)
         self.catalog = movies.selectExpr("movie_id AS movie_key").distinct()
         self.rules = rules
-        self.waiting = self.table("waiting_movies", FACT_KEY)
-        self.feed = self.table("qualified_movies")
+        self.waiting = self.state("waiting_movies", hash_of("movie_key"), ["movie_key"])
+        self.feed = self.state("qualified_movies", hash_of("movie_key"))
 
     def apply(self, batch: DataFrame, label: str) -> None:
         open_movies = self.catalog
-        if self.feed.exists(before=label):
-            open_movies = open_movies.join(self.feed.read(before=label), "movie_key", "anti")
         landed = batch.groupBy(
             F.expr("movie_id AS movie_key"), month_key("event_sec").alias("month_key"), "landed_sec"
         ).agg(F.expr("count_if(is_rating) AS ratings"))
         if self.waiting.exists(before=label):
             active = landed.select("movie_key").distinct()
-            carried = self.waiting.read(before=label).join(active, "movie_key", "semi")
+            buckets = buckets_of(batch, hash_of("movie_id"))
+            carried = self.waiting.read_buckets(buckets, label).join(active, "movie_key", "semi")
             landed = landed.unionByName(carried)
+            known = self.catalog.join(active, "movie_key", "semi")
+            open_movies = known.join(self.feed.read_buckets(buckets, label), "movie_key", "anti")
 
         arrivals = ScratchTable(join_lookup(landed, open_movies, "movie_key", "semi"))
         months = arrivals.rows.groupBy(FACT_KEY).agg(
             F.expr("min(landed_sec) AS landed_sec"), F.expr("sum(ratings) AS ratings")
         )
-        run_together(
-            self.spark,
-            announce=lambda: self.feed.append(self._qualified(arrivals.rows, months), label),
-            carry=lambda: self.waiting.upsert(months, label),
-        )
+        self.feed.append(self._qualified(arrivals.rows, months), label)
+        announced = self.feed.written(label).select("movie_key")
+        still_waiting = months.join(announced, "movie_key", "anti")
+        self.waiting.upsert(with_removals(still_waiting, announced), label)
         arrivals.discard()
 
     def result(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """Feeding history that is already stored through a streaming job, as a backfill."""
 
+import uuid
 from functools import partial
 from itertools import pairwise
 
@@ -9,6 +10,7 @@ from reelmart.operators.events import landed_between
 from reelmart.scaling.concurrent import run_together
 from reelmart.sources.folders import Place
 from reelmart.sources.raw import RawInputs
+from reelmart.sources.reports import Reports
 from reelmart.streaming.job import StreamJob
 
 
@@ -17,20 +19,27 @@ def replay(job: StreamJob, raw: RawInputs, loads: int = 3) -> DataFrame:
 
     The loads are about equally large and never divide a second. The job stops after each one and
     restarts from its saved progress. Live files can follow into the same ``inbox`` folder.
+
+    The cuts between loads are recorded, and a load enters the inbox whole or not at all. So a
+    backfill that stopped is resumed by calling this again.
     """
-    inbox = Place(job.spark, job.output_dir) / "inbox"
-    if inbox.exists():
-        raise FileExistsError(f"{inbox.path} has been filled before; a replay would double it")
-    tables = {name: raw[name] for name in job.inputs}
+    home, reports = Place(job.spark, job.output_dir), Reports(job.spark, job.output_dir)
+    inbox, tables = home / "inbox", {name: raw[name] for name in job.inputs}
     leading = tables[job.inputs[0]]
     arrival = "landed_sec" if "landed_sec" in leading.columns else "fetched_sec"
-    cuts = leading.approxQuantile(arrival, [n / loads for n in range(1, loads)], 0.02)
-
-    def deliver(name: str, start: int | None, end: int | None) -> None:
-        landed = landed_between(tables[name], start, end, arrival)
-        landed.write.parquet((inbox / name).path, mode="append")
-
-    for span in pairwise([None, *sorted(set(map(int, cuts))), None]):
-        run_together(job.spark, **{name: partial(deliver, name, *span) for name in tables})
+    if not (plan := reports.latest("backfill")):
+        if inbox.exists():
+            raise FileExistsError(f"{inbox.path} has been filled before; a replay would double it")
+        cuts = leading.approxQuantile(arrival, [n / loads for n in range(1, loads)], 0.02)
+        reports.add("backfill", plan := {"cuts": sorted(set(map(int, cuts)))})
+
+    def deliver(name: str, number: int, start: int | None, end: int | None) -> None:
+        if not (load := inbox / f"{name}/backfill-{number}").exists():
+            draft = home / f"drafts/{uuid.uuid4().hex}"
+            landed_between(tables[name], start, end, arrival).write.parquet(draft.path)
+            draft.move_to(load)
+
+    for number, span in enumerate(pairwise([None, *plan["cuts"], None])):
+        run_together(job.spark, **{name: partial(deliver, name, number, *span) for name in tables})
         job.catch_up(inbox.path)
     return job.result()

@@ -8,9 +8,9 @@ from reelmart.functions.numeric import one_of
 from reelmart.functions.text import UNKNOWN_GENRE
 from reelmart.operators import activity
 from reelmart.operators.catalog import movie_genres
-from reelmart.operators.events import in_months, touched_months
 from reelmart.scaling.ranking import top_per_group
 from reelmart.schemas import FACT_KEY
+from reelmart.sources.bucketed import buckets_of, hash_of
 from reelmart.streaming.job import RATINGS, StreamJob, add_to_totals
 
 SECONDS_PER_WEEK = 7 * SECONDS_PER_DAY
@@ -53,7 +53,8 @@ class GenreActivity(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, movies: DataFrame):
         super().__init__(spark, output_dir)
         self.genres = movie_genres(movies).selectExpr("*", "true AS listed")
-        self.days = self.table("genre_days", ["event_date", "in_catalog", "primary_genre"])
+        key = ["event_date", "in_catalog", "primary_genre"]
+        self.days = self.state("genre_days", "unix_date(event_date)", key)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         sums = (
@@ -83,8 +84,9 @@ class MonthClose(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, grace_days: int = 3):
         super().__init__(spark, output_dir)
         self.grace_seconds = grace_days * SECONDS_PER_DAY
-        self.months = self.table("month_figures", ["month_key"])
+        self.months = self.state("month_figures", "month_key", ["month_key"])
         self.late_feed = self.table("late_ratings")
+        self.restated = self.state("restated_movies", hash_of("month_key", "movie_id"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         open_month = month_key(f"landed_sec - {self.grace_seconds}")
@@ -95,9 +97,9 @@ class MonthClose(StreamJob):
         self.late_feed.append(batch.where("late").drop("late"), label)
         late = self.late_feed.written(label)
         restated = late.select("month_key", "movie_id").distinct()
-        if self.late_feed.exists(before=label):
-            earlier = in_months(self.late_feed.read(before=label), touched_months(late))
-            restated = restated.subtract(earlier.select(restated.columns).distinct())
+        if self.restated.exists(before=label):
+            restated = restated.join(self.restated.read_near(late, label), restated.columns, "anti")
+        self.restated.append(restated, label)
         sums = batch.groupBy("month_key").agg(
             F.expr("count_if(NOT late) AS on_time_rows"),
             F.expr("count_if(late) AS late_rows"),
@@ -106,7 +108,8 @@ class MonthClose(StreamJob):
             F.expr("sum(rating) AS stars"),
             F.expr("count(rating) AS scored"),
         )
-        newly = restated.groupBy("month_key").agg(F.expr("count(*) AS restated_movies"))
+        by_month = self.restated.written(label).groupBy("month_key")
+        newly = by_month.agg(F.expr("count(*) AS restated_movies"))
         add_to_totals(self.months, sums.join(newly, "month_key", "left").fillna(0), label)
 
     def result(self) -> DataFrame:
@@ -133,19 +136,17 @@ class TrendingMovies(StreamJob):
         super().__init__(spark, output_dir)
         self.weeks = weeks
         self.places = places
-        self.weekly = self.table("weekly_ratings")
+        self.weekly = self.state("weekly_ratings", "week")
         self.charts = self.table("trending_movies", ["window_start_sec"])
 
     def apply(self, batch: DataFrame, label: str) -> None:
         dated = batch.withColumn("week", F.expr(f"floor(event_sec / {SECONDS_PER_WEEK})"))
-        self.weekly.append(_tally(dated, "week", "movie_id").sortWithinPartitions("week"), label)
-        # The calendar bounds the number of weeks.
-        touched = self.weekly.written(label).select("week").distinct().collect()
-        windows = {row.week - back for row in touched for back in range(self.weeks)}
+        self.weekly.append(_tally(dated, "week", "movie_id"), label)
+        touched = buckets_of(self.weekly.written(label), "week")
+        windows = {week - back for week in touched for back in range(self.weeks)}
         needed = {first + ahead for first in windows for ahead in range(self.weeks)}
         figures = (
-            self.weekly.read()
-            .where(one_of("week", needed))
+            self.weekly.read_buckets(needed)
             .withColumn("first_week", F.expr(f"explode(sequence(week - {self.weeks - 1}, week))"))
             .where(one_of("first_week", windows))
             .groupBy(F.expr(f"first_week * {SECONDS_PER_WEEK} AS window_start_sec"), "movie_id")

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmart.functions.dates import month_span
-from reelmart.operators.events import touched_months
 from reelmart.scaling.joins import join_lookup
+from reelmart.sources.bucketed import buckets_of, day_of, days_between
 from reelmart.sources.scratch import ScratchTable
+from reelmart.sources.stored import with_removals
 from reelmart.streaming.job import StreamJob
 
 
@@ -16,13 +16,14 @@ class UserSessions(StreamJob):
     Spark's session windows need a watermark, and send all events of a user to one task. Here time
     is cut into slots as long as the longest pause, so a user's events in one slot always share a
     session. Events are summed by slot first, and only slots and stored sessions are put in order.
+    A session is stored under every day that it touches, so a batch finds it by its own days.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, longest_pause: int = 1_800):
         super().__init__(spark, output_dir)
         self.pause = longest_pause
-        self.slots = self.table("movies_by_slot")
-        self.sessions = self.table("sessions", ["user_id", "start_sec"])
+        self.slots = self.state("movies_by_slot", day_of("start_sec"))
+        self.sessions = self.state("sessions", "day", ["user_id", "start_sec", "day"])
 
     def apply(self, batch: DataFrame, label: str) -> None:
         slot = F.expr(f"floor(event_sec / {self.pause}) AS slot")
@@ -35,24 +36,25 @@ class UserSessions(StreamJob):
         self.slots.append(by_movie, label)
         new = _combine(self.slots.written(label), "slot").selectExpr("*", "true AS is_new")
         spans = new
-        if self.sessions.exists(before=label) and (months := touched_months(batch)):
-            reachable = f"NOT absorbed AND end_sec >= {month_span(months[0])[0] - self.pause}"
-            stored = self.sessions.read(before=label).where(reachable).drop("movies", "absorbed")
-            own = stored.join(new.select("user_id").distinct(), "user_id", "semi")
+        if self.sessions.exists(before=label):
+            reached = days_between(f"start_sec - {self.pause}", f"end_sec + {self.pause}")
+            near = new.selectExpr("user_id", f"{reached} AS day").distinct()
+            stored = self.sessions.read_buckets(buckets_of(near, "day"), before=label)
+            own = stored.join(near, near.columns, "semi").drop("movies", "day").distinct()
             spans = new.unionByName(own.selectExpr("*", "false AS is_new"))
 
-        changed = ScratchTable(self._in_changed_sessions(spans), earliest="nvl(min(start_sec), 0)")
-        sessions = self._with_movies(_combine(changed.rows, "session"), changed.figures["earliest"])
-        # A stored session that now starts earlier leaves a marker under its old key.
-        absorbed = changed.rows.where("NOT is_new AND start_sec != session").selectExpr(
-            "user_id", "start_sec", "true AS absorbed"
-        )
-        current = sessions.selectExpr("*", "false AS absorbed")
-        self.sessions.upsert(current.unionByName(absorbed, allowMissingColumns=True), label)
+        changed = ScratchTable(self._in_changed_sessions(spans))
+        covered = days_between("start_sec", "end_sec")
+        slots = self.slots.read_buckets(buckets_of(changed.rows, covered))
+        sessions = self._with_movies(_combine(changed.rows, "session"), slots)
+        # A stored session that now starts earlier loses its old key.
+        absorbed = changed.rows.where("NOT is_new AND start_sec != session")
+        current, old = (rows.selectExpr("*", f"{covered} AS day") for rows in (sessions, absorbed))
+        self.sessions.upsert(with_removals(current, old.select(self.sessions.key)), label)
         changed.discard()
 
     def result(self) -> DataFrame:
-        return self.sessions.read().where("NOT absorbed").drop("absorbed")
+        return self.sessions.read().where(f"day = {day_of('start_sec')}").drop("day")
 
     def _in_changed_sessions(self, spans: DataFrame) -> DataFrame:
         """The spans of sessions that hold a new one, each with its ``session``'s first second."""
@@ -67,13 +69,12 @@ class UserSessions(StreamJob):
             .drop("reached", "changed")
         )
 
-    def _with_movies(self, sessions: DataFrame, earliest: int) -> DataFrame:
+    def _with_movies(self, sessions: DataFrame, slots: DataFrame) -> DataFrame:
         """Add each session's number of distinct movies, from the slots that it covers."""
         covered = f"sequence(floor(start_sec / {self.pause}), floor(end_sec / {self.pause}))"
         by_slot = sessions.selectExpr("*", f"explode({covered}) AS slot")
-        seen = self.slots.read().where(f"slot >= {earliest // self.pause}")
         return (
-            join_lookup(seen.select("user_id", "slot", "movie_id"), by_slot, ["user_id", "slot"])
+            join_lookup(slots.select("user_id", "slot", "movie_id"), by_slot, ["user_id", "slot"])
             .groupBy(sessions.columns)
             .agg(F.expr("count(DISTINCT movie_id) AS movies"))
         )

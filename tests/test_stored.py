@@ -5,11 +5,11 @@ from types import SimpleNamespace
 
 import pytest
 
-from reelmart.sources import scratch, stored
+from reelmart.sources import bucketed, scratch, stored
 from reelmart.sources.reports import Reports
 from reelmart.sources.stored import StoredTable
 from tests.stops import Stopped, stop_at_write
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
 
 
 @pytest.fixture
@@ -52,16 +52,39 @@ def test_a_labelled_write_happens_once(table, pairs):
 
 
 def test_many_upserts_are_folded_into_a_snapshot(table, pairs, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_OPEN_UPSERTS", 1)
+    monkeypatch.setattr(stored, "MERGED_AT_ONCE", 3)
     for number in range(3):
         table.upsert(pairs((0, str(number)), (number + 1, "new")), f"load-{number}")
     assert [version.kind for version in table.versions.live()] == [stored.SNAPSHOT]
     for_a_retry = {version.folder for version in table.versions.live(before="load-2")}
-    assert len(for_a_retry) == 2 and for_a_retry.isdisjoint(table.versions.superseded())
+    assert len(for_a_retry) == 2 and table.versions.superseded() == []
     table.upsert(pairs((0, "offered again")), "load-1")
     assert rows_of(table.read()) == [(0, "2"), (1, "new"), (2, "new"), (3, "new")]
 
 
+def test_a_removed_key_stays_away_and_its_marker_ends_with_a_snapshot(table, pairs, monkeypatch):
+    monkeypatch.setattr(stored, "MERGED_AT_ONCE", 2)
+    for number in range(8):
+        removed = pairs((number - 3, None)).select("key")
+        table.upsert(stored.with_removals(pairs((number, "new")), removed))
+        assert rows_of(table.read()) == [(key, "new") for key in range(number + 1)][-3:]
+    (snapshot,) = table.versions.live()
+    assert table.versions.reader().parquet(snapshot.folder).count() == 3
+
+
+def test_fifty_batches_leave_few_folders_of_which_one_day_can_be_read(spark, tmp_path, monkeypatch):
+    log = bucketed.BucketedTable(spark, str(tmp_path), bucketed.day_of("id"))
+    for day in range(50):
+        log.append(spark.range(day * 86_400, (day + 1) * 86_400, 8_640, 1), f"batch-{day}")
+        assert len(log.versions.live()) <= 9
+    assert log.read().count() == 500
+    two_days = log.read_buckets([7, 30])
+    assert len(two_days.collect()) == 20
+    assert "GreaterThanOrEqual(state_bucket,7)" in plan_of(two_days)
+    monkeypatch.setattr(bucketed, "MAX_RANGES", 2)
+    assert log.read_buckets([7, 9, 30]).count() == 40 and log.read_buckets([]).isEmpty()
+
+
 def test_a_write_that_breaks_off_is_not_seen(table, pairs):
     table.replace(pairs((1, "a")))
     with stop_at_write(), pytest.raises(Stopped):

@@ -10,8 +10,12 @@ from pyspark.errors import StreamingQueryException
 
 from reelmart import cli
 from reelmart.plain_sql import plain_sql
+from reelmart.settings import PruneRules
 from reelmart.sources import stored
+from reelmart.sources.bucketed import BucketedTable
 from reelmart.sources.raw import RawInputs
+from reelmart.streaming.landing import DistinctRatings
+from reelmart.streaming.qualification import MovieQualification
 from reelmart.streaming.replay import replay
 from reelmart.streaming.rollups import MonthlyFact
 from reelmart.streaming.sessions import UserSessions
@@ -53,7 +57,7 @@ def deliver(inputs: str, inbox: Path, names: tuple[str, ...], load: int, in_orde
 
 @pytest.mark.parametrize("name", cli.STREAMS)
 def test_a_stream_survives_disorder_and_stops(spark, awkward_inputs, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(stored, "MAX_OPEN_UPSERTS", 1)
+    monkeypatch.setattr(stored, "MERGED_AT_ONCE", 2)
     inbox, output = tmp_path / "inbox", str(tmp_path / "output")
     needs_catalog = name in ("genre_activity", "movie_qualification")
     catalog = [RawInputs(spark, awkward_inputs)["movies"]] if needs_catalog else []
@@ -95,6 +99,40 @@ def test_a_late_event_joins_two_sessions(spark, tmp_path):
     assert rows_of(sessions) == [(1, 8_200, 13_600, 4, 0, 2), (1, 15_401, 15_401, 1, 0, 1)]
 
 
+def test_a_session_of_several_days_is_found_from_either_end(spark, tmp_path):
+    days = [(1, 7, 4.0, second, 1) for second in range(100_000, 400_001, 1_500)]
+    ends = [(1, 8, 4.0, 401_000, 2)] * 200 + [(1, 9, 4.0, 99_000, 3)] * 200
+    raw = RawInputs(spark, write_inputs(tmp_path, movie_ratings=days + ends))
+    sessions = replay(UserSessions(spark, str(tmp_path / "output")), raw, loads=5)
+    assert rows_of(sessions) == [(1, 99_000, 401_000, 601, 0, 3)]
+
+
+def test_a_stopped_backfill_resumes_and_reads_only_its_own_days(spark, tmp_path, monkeypatch):
+    ratings = [(user, 7, 4.0, day * 86_400, day) for day in range(30) for user in range(5)]
+    raw = RawInputs(spark, write_inputs(tmp_path, movie_ratings=[*ratings, (0, 7, 4.0, 0, 29)]))
+    job, writes, read = DistinctRatings(spark, str(tmp_path / "output")), iter(range(9)), []
+    with stop_at_write(lambda _: next(writes) == 1), pytest.raises(StreamingQueryException):
+        replay(job, raw)
+
+    def read_and_count(*arguments):
+        rows = BucketedTable.read_buckets(job.ratings, *arguments)
+        read.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(job.ratings, "read_buckets", read_and_count)
+    assert replay(job, raw).count() == len(ratings)
+    assert read == [0, 5]
+
+
+def test_an_announced_movie_is_no_longer_tracked(spark, tmp_path):
+    ratings = [(user, 1, 4.0, 0, user) for user in range(6)] + [(0, 2, 4.0, 0, 0)]
+    movies = [(1, "One", None), (2, "Two", None)]
+    raw = RawInputs(spark, write_inputs(tmp_path, movie_ratings=ratings, movies=movies))
+    job = MovieQualification(spark, str(tmp_path / "output"), raw["movies"], PruneRules(3, 1))
+    assert rows_of(replay(job, raw)) == [(1, 2, 3, 1)]
+    assert rows_of(job.waiting.read(), "movie_key") == [(2,)]
+
+
 def test_history_is_not_replayed_twice(spark, empty_inputs, tmp_path):
     (tmp_path / "inbox").mkdir()
     with pytest.raises(FileExistsError):
