@@ -13,7 +13,7 @@ from reelmart.operators.events import landed_between, touched_months
 from reelmart.plans.build import STAGE_NAMES, Build, StageFailed
 from reelmart.plans.incremental import MergedFact, PartitionedFact
 from reelmart.plans.views import Views
-from reelmart.plans.warehouse import Warehouse
+from reelmart.plans.warehouse import WORKING_STARS, CsvWarehouse, Warehouse
 from reelmart.schemas import RAW_SCHEMAS, Star
 from reelmart.session import open_session
 from reelmart.settings import DEFAULT_MIN_RELEASE_YEAR, BuildSettings, PruneRules
@@ -54,11 +54,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _build(options: argparse.Namespace) -> dict:
     spark = open_session()
     rules = PruneRules(options.min_ratings, options.min_months, options.min_release_year)
-    build = Build(
-        RawInputs(spark, options.input, dict(options.source)),
-        Warehouse(spark, options.output),
-        BuildSettings(rules, options.force_refresh, options.single_file),
+    settings = BuildSettings(
+        rules, options.force_refresh, options.single_file, options.staging_csv, options.load
     )
+    warehouse = (CsvWarehouse if options.working_csv else Warehouse)(spark, options.output)
+    build = Build(RawInputs(spark, options.input, dict(options.source)), warehouse, settings)
     return build.run_stage(options.stage) if options.stage else build.run(options.resume)
 
 
@@ -89,13 +89,13 @@ def _restate(options: argparse.Namespace) -> dict:
     events, months = Views(spark, options.input).events, None
     if options.landed_since:
         months = touched_months(landed_between(events, epoch_seconds(options.landed_since), None))
-    PartitionedFact(spark, options.output).rebuild(events, months)
-    return {"rebuilt_months": "all" if months is None else months}
+    partly = PartitionedFact(spark, options.output).rebuild(events, months)
+    return {"rebuilt_months": months if partly else "all"}
 
 
 def _reload(options: argparse.Namespace) -> dict | None:
     warehouse = Warehouse(open_session(), options.output)
-    warehouse.adopt_export(options.table, options.csv)
+    warehouse.adopt_export(options.table, options.csv, options.state)
     return warehouse.reports.latest(f"reloaded_{options.table}")
 
 
@@ -153,6 +153,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     build.add_argument("--force-refresh", action="store_true", help="prefer newly fetched details")
     build.add_argument("--single-file", action="store_true", help="one CSV file per export")
+    build.add_argument("--staging-csv", action="store_true", help="export staging tables too")
+    build.add_argument("--working-csv", action="store_true", help="hand the star on as CSV")
+    build.add_argument("--load", type=int, help="add the events, once, to those of earlier loads")
 
     query = commands.add_parser("query", help="run a query and store its result as Parquet")
     query.set_defaults(command=_query)
@@ -185,10 +188,16 @@ def _parser() -> argparse.ArgumentParser:
         help="rebuild only the months of events that landed from this UTC date on",
     )
 
-    reload = commands.add_parser("reload", help="conform and check an earlier CSV export")
+    reload = commands.add_parser("reload", help="make a CSV export a working table")
     reload.set_defaults(command=_reload)
     reload.add_argument("table", choices=Star._fields)
     reload.add_argument("--csv", required=True, help="the exported file or folder")
+    reload.add_argument(
+        "--state",
+        choices=WORKING_STARS,
+        default="detailed",
+        help="how far the table has come (default: %(default)s, ready to be published)",
+    )
     reload.add_argument("--output", required=True, help="folder of the warehouse")
 
     commands.add_parser("list", help="name and describe every query").set_defaults(command=_list)

@@ -1,10 +1,15 @@
 """Strict checking and lenient reading of JSON documents."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelmart.functions.text import null_if_empty, strip
 
+# A list whose elements come as text, unread, so that none can spoil another.
+LIST = "array<string>"
+
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _ENVELOPE = "body struct<unread: string>, seal bigint, _corrupt_record string"
 
@@ -25,25 +30,44 @@ def is_json_object(text: str) -> Column:
     )
 
 
-def json_fields(text: str, scalars: tuple[str, ...], variants: tuple[str, ...] = ()) -> Column:
-    """A generator of one row with the named top-level fields of a JSON object.
+def json_fields(text: str, **types: str) -> Column:
+    """A generator of one row with top-level fields of a JSON object, each of a type of its own.
 
-    ``scalars`` come as text and ``variants`` keep their JSON type, so a field of an unexpected type
-    never spoils another. A generator parses once, however many filters and columns use the fields.
+    As a ``string`` or :data:`LIST`, a field of an unexpected type never spoils another. A generator
+    parses once, however many filters and columns use the fields.
     """
-    fields = [f"{name} string" for name in scalars] + [f"{name} variant" for name in variants]
-    return F.expr(f"inline_outer(array(from_json({text}, '{', '.join(fields)}', {_STRICT})))")
+    fields = ", ".join(f"{name} {data_type}" for name, data_type in types.items())
+    return F.expr(f"inline_outer(array(from_json({text}, '{fields}', {_STRICT})))")
+
+
+def with_exact_numbers(text: str, names: Sequence[str]) -> str:
+    """The JSON with the named fields' decimals in quotes, so the parser does not round them."""
+    number = r"(-?\d++[.eE][-+.eE\d]*+)"
+    return _after_keys(text, names, "", number, '"$2"')
+
+
+def with_marked_lists(text: str, names: Sequence[str]) -> str:
+    """The JSON with a space in front of any text that begins one of the named lists.
+
+    A :data:`LIST` gives objects as text too; this tells them from a text that looks like one.
+    """
+    return _after_keys(text, names, r'\[\s*+"', "", " ")
 
 
 def first_name(items: str) -> Column:
-    """The unchanged name of a list's first element, if that is an object with a name."""
-    return F.expr(f"try_variant_get({items}, '$[0].name', 'string')")
+    """The unchanged name of a marked list's first element, if that is an object with a name."""
+    first = f"get({items}, 0)"
+    name = f"from_json({first}, 'name string', {_STRICT}).name"
+    return F.expr(f"if(startswith({first}, '{{'), {name}, NULL)")
 
 
 def first_name_or_text(items: str) -> Column:
     """Like :func:`first_name`, but a plain first element counts too, and padding is removed."""
-    plain = F.expr(
-        f"""if(schema_of_variant(try_variant_get({items}, '$[0]')) RLIKE '^(OBJECT|ARRAY)',
-               NULL, try_variant_get({items}, '$[0]', 'string'))"""
-    )
+    plain = F.expr(f"if(left(get({items}, 0), 1) IN ('{{', '['), NULL, get({items}, 0))")
     return null_if_empty(strip(F.coalesce(first_name(items), plain)))
+
+
+def _after_keys(text: str, names: Sequence[str], kept: str, found: str, written: str) -> str:
+    # In well-formed JSON, a quote mark between a letter and a colon can only end a key.
+    pattern = rf'("(?:{"|".join(names)})"\s*+:\s*+{kept}){found}'
+    return f"regexp_replace({text}, r'{pattern}', '$1{written}')" if names else text

@@ -8,8 +8,8 @@ too, so that the id is never asked for again.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.functions import documents as json
 from reelmart.functions.dates import year_of_iso_date
-from reelmart.functions.documents import first_name, first_name_or_text, is_json_object, json_fields
 from reelmart.functions.numeric import typed
 from reelmart.scaling.joins import join_lookup
 from reelmart.scaling.ranking import first_per_group
@@ -48,7 +48,7 @@ def classify(responses: DataFrame) -> DataFrame:
 
 def usable_responses(responses: DataFrame) -> DataFrame:
     """The calls that settled something, as documents with their ``fetched_sec``."""
-    return responses.where(_is_usable()).selectExpr(
+    return _where_last(responses, _is_usable()).selectExpr(
         "tmdb_id",
         f"{_USABLE_STATUS} AS fetch_status",
         "response_id",
@@ -71,8 +71,8 @@ def one_response_per_id(usable: DataFrame, latest: bool = False) -> DataFrame:
 
 def readable_documents(files: DataFrame) -> DataFrame:
     """The documents among rows of ``tmdb_id`` and ``payload``; broken text counts as absent."""
-    readable = files.where(is_json_object("payload"))
-    parsed = readable.select("tmdb_id", "payload", json_fields("payload", ("fetch_status",)))
+    readable = _where_last(files.select("tmdb_id", "payload"), json.is_json_object("payload"))
+    parsed = readable.select("*", json.json_fields("payload", fetch_status="string"))
     return parsed.selectExpr(
         "tmdb_id",
         "coalesce(fetch_status, 'ok') AS fetch_status",
@@ -81,14 +81,10 @@ def readable_documents(files: DataFrame) -> DataFrame:
     )
 
 
-def merge_documents(cached: DataFrame, responses: DataFrame, refresh: bool = False) -> DataFrame:
-    """One document per id: the cached one, else the earliest fetched.
-
-    On a ``refresh`` the latest fetched one wins instead.
-    """
-    fetched = one_response_per_id(usable_responses(responses), refresh).select(DOCUMENT_COLUMNS)
-    winners, others = (fetched, cached) if refresh else (cached, fetched)
-    return winners.unionByName(others.join(winners, "tmdb_id", "anti"))
+def merge_documents(cached: DataFrame, responses: DataFrame) -> DataFrame:
+    """One document per id: the cached one, else the earliest fetched."""
+    both = cached.unionByName(usable_responses(responses), allowMissingColumns=True)
+    return one_response_per_id(both).select(DOCUMENT_COLUMNS)
 
 
 def linked_movies(dim_movie: DataFrame) -> DataFrame:
@@ -107,7 +103,7 @@ def wanted_ids(dim_movie: DataFrame) -> DataFrame:
 
 def pending_ids(wanted: DataFrame, files: DataFrame, refresh: bool = False) -> DataFrame:
     """The wanted ids that must be fetched, and why. A ``refresh`` lists them all."""
-    held = files.select("tmdb_id", is_json_object("payload").alias("readable"))
+    held = files.select("tmdb_id", json.is_json_object("payload").alias("readable"))
     reason = "if(readable IS NULL, 'missing', if(readable, 'refresh', 'unreadable'))"
     listed = wanted.join(held, "tmdb_id", "left").selectExpr(
         "tmdb_id", f"{reason} AS reason", "movies"
@@ -120,11 +116,14 @@ def with_fields(documents: DataFrame, *names: str, lenient: bool = False) -> Dat
 
     With ``lenient``, first names are stripped and may be plain list elements.
     """
-    scalars = tuple(name for name in names if name not in FIRST_NAMES)
+    scalars = [name for name in names if name not in FIRST_NAMES]
     lists = {name: FIRST_NAMES[name] for name in names if name in FIRST_NAMES}
-    name_of = first_name_or_text if lenient else first_name
+    name_of = json.first_name_or_text if lenient else json.first_name
     kept = [column for column in documents.columns if column != "payload"]
-    parsed = documents.select(*kept, json_fields("payload", scalars, tuple(lists.values())))
+    text = json.with_exact_numbers("payload", [n for n in scalars if FIELDS[n] == "bigint"])
+    text = json.with_marked_lists(text, list(lists.values()))
+    types = dict.fromkeys(scalars, "string") | dict.fromkeys(lists.values(), json.LIST)
+    parsed = documents.select(*kept, json.json_fields(text, **types))
     return parsed.withColumns(
         {name: typed(name, FIELDS[name]) for name in scalars}
         | {name: name_of(field) for name, field in lists.items()}
@@ -148,4 +147,9 @@ def with_details(dim_movie: DataFrame, flat: DataFrame) -> DataFrame:
 
 def _is_usable() -> Column:
     succeeded = F.expr("coalesce(http_status BETWEEN 200 AND 399, false)")
-    return F.expr("http_status <=> 404") | (succeeded & is_json_object("body"))
+    return F.expr("http_status <=> 404") | (succeeded & json.is_json_object("body"))
+
+
+def _where_last(rows: DataFrame, costly: Column) -> DataFrame:
+    """A filter that Spark cannot move ahead of the joins which narrow ``rows`` down."""
+    return rows.withColumn("passes", F.explode(F.array(costly))).where("passes").drop("passes")

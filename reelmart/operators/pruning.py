@@ -63,9 +63,7 @@ def films_only(dim_movie: DataFrame) -> DataFrame:
 def kept_movies(dim_movie: DataFrame, stats: DataFrame, rules: PruneRules) -> DataFrame:
     """The dimension rows that pass all rules, unchanged."""
     kept = with_activity(films_only(dim_movie), stats).where(is_active(rules))
-    if rules.min_release_year is not None and "release_year" in dim_movie.columns:
-        kept = kept.where(f"coalesce(release_year, 0) >= {rules.min_release_year:d}")
-    return kept.drop(*ACTIVITY_COLUMNS)
+    return kept.where(_is_recent(dim_movie, rules)).drop(*ACTIVITY_COLUMNS)
 
 
 def fact_of_movies(fact: DataFrame, dim_movie: DataFrame) -> DataFrame:
@@ -85,13 +83,14 @@ def prune(star: Star, rules: PruneRules = PruneRules()) -> Star:
     return Star(dim_movie, months_in_use(star.dim_date, fact), fact)
 
 
-def with_pruning_flags(fact: DataFrame, movies: DataFrame, rules: PruneRules) -> DataFrame:
-    """Mark each row of a freshly built fact as ``in_catalog`` and, by activity alone, ``kept``.
+def with_pruning_flags(fact: DataFrame, dim_movie: DataFrame, rules: PruneRules) -> DataFrame:
+    """Mark each row of a freshly built fact as ``in_catalog`` and, by the rules, ``kept``.
 
     This reads the fact once. The window is safe at any scale: a movie has one row per month.
     """
     lifetime = Window.partitionBy("movie_key")
-    catalog = movies.selectExpr("movie_id AS movie_key", "true AS listed").distinct()
+    is_recent = F.expr(f"any({_is_recent(dim_movie, rules)}) AS is_recent")
+    catalog = dim_movie.groupBy("movie_key").agg(is_recent)
     measured = fact.withColumns(
         {
             "total_ratings": F.sum("rating_count").over(lifetime),
@@ -100,6 +99,12 @@ def with_pruning_flags(fact: DataFrame, movies: DataFrame, rules: PruneRules) ->
     )
     return measured.join(catalog, "movie_key", "left").selectExpr(
         *fact.columns,
-        "listed IS NOT NULL AS in_catalog",
-        f"listed IS NOT NULL AND {is_active(rules)} AS kept",
+        "is_recent IS NOT NULL AS in_catalog",
+        f"is_recent IS TRUE AND {is_active(rules)} AS kept",
     )
+
+
+def _is_recent(dim_movie: DataFrame, rules: PruneRules) -> str:
+    if rules.min_release_year is None or "release_year" not in dim_movie.columns:
+        return "true"
+    return f"coalesce(release_year, 0) >= {rules.min_release_year:d}"

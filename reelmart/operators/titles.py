@@ -52,8 +52,7 @@ def with_director_names(rows: DataFrame, name_basics: DataFrame, key: str) -> Da
 
 def with_basics(dim_movie: DataFrame, title_basics: DataFrame) -> DataFrame:
     """Add the linked film's basics; its year fills a missing release year."""
-    joined = _with_title_columns(dim_movie, film_basics(title_basics))
-    return joined.withColumn("release_year", F.coalesce("release_year", "imdb_start_year"))
+    return _with_filled_year(_with_title_columns(dim_movie, film_basics(title_basics)))
 
 
 def with_scores(dim_movie: DataFrame, title_ratings: DataFrame) -> DataFrame:
@@ -89,9 +88,21 @@ def enrich(
     title_crew: DataFrame,
     name_basics: DataFrame,
 ) -> DataFrame:
-    """Add everything that the four dumps say about each movie. No row is added or lost."""
-    scored = with_scores(with_basics(dim_movie, title_basics), title_ratings)
-    return with_effective_genres(with_directors(scored, title_crew, name_basics))
+    """Add everything that the four dumps say about each movie. No row is added or lost.
+
+    Most titles belong to no movie, so each dump is first reduced to the linked ones. They meet on
+    their unique key, and the dimension, where a key may be frequent, is joined only once.
+    """
+    key = "imdb_tconst"
+    by_title = linked = dim_movie.select(title_key("imdbId").alias(key)).dropna().distinct()
+    for dump in film_basics(title_basics), title_scores(title_ratings), first_directors(title_crew):
+        by_title = by_title.join(dump.join(linked, key, "semi"), key, "left")
+    named = with_director_names(by_title, name_basics, "director_ids")
+    return with_effective_genres(_with_filled_year(_with_title_columns(dim_movie, named)))
+
+
+def _with_filled_year(dim_movie: DataFrame) -> DataFrame:
+    return dim_movie.withColumn("release_year", F.coalesce("release_year", "imdb_start_year"))
 
 
 def _with_title_columns(dim_movie: DataFrame, by_title: DataFrame) -> DataFrame:

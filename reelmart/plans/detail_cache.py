@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.functions.documents import is_json_object
 from reelmart.operators import details
+from reelmart.scaling.joins import join_lookup
 from reelmart.sources.stored import StoredTable
 
 
@@ -23,21 +24,23 @@ class DetailCache:
 
     def adopt(self, files: DataFrame) -> None:
         """Take over the readable ones of earlier saved files, for ids not yet held."""
-        self._insert(details.readable_documents(files))
+        self.table.append(details.readable_documents(self._not_held(files)))
 
     def merge(self, responses: DataFrame) -> None:
         """Give each id not yet held its earliest usable response."""
-        self._insert(details.one_response_per_id(details.usable_responses(responses)))
+        earliest = details.one_response_per_id(details.usable_responses(self._not_held(responses)))
+        self.table.append(earliest.select(details.DOCUMENT_COLUMNS))
 
     def refresh(self, responses: DataFrame) -> None:
         """Give each id that has a usable response the latest one, whatever it held."""
         latest = details.one_response_per_id(details.usable_responses(responses), latest=True)
         self.table.upsert(latest.select(details.DOCUMENT_COLUMNS))
 
-    def _insert(self, documents: DataFrame) -> None:
-        if self.table.exists():
-            documents = documents.join(self.read().select("tmdb_id"), "tmdb_id", "anti")
-        self.table.append(documents.select(details.DOCUMENT_COLUMNS))
+    def _not_held(self, rows: DataFrame) -> DataFrame:
+        """The rows of other ids, found before any of their text is parsed."""
+        if not self.table.exists():
+            return rows
+        return join_lookup(rows, self.read().select("tmdb_id"), "tmdb_id", "anti")
 
 
 def with_actions(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from reelmart.functions.numeric import one_of
 from reelmart.operators import activity
 from reelmart.operators.events import in_months, touched_months
 from reelmart.schemas import FACT_KEY, FACT_MOVIE_MONTH
+from reelmart.sources.bucketed import BucketedTable
 from reelmart.sources.stored import PartitionedTable, StoredTable
 
 
@@ -18,7 +19,7 @@ class MergedFact:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, key=FACT_KEY)
+        self.table = BucketedTable(spark, path, "month_key", FACT_KEY)
 
     def merge(self, load: int, events: DataFrame) -> bool:
         """Add a numbered load. Returns false, having changed nothing, if it is already in."""
@@ -29,7 +30,7 @@ class MergedFact:
             {"first_load": F.lit(load), "last_load": F.lit(load)}
         )
         if self.table.exists():
-            stored = self.table.read().where(one_of("month_key", touched_months(events)))
+            stored = self.table.read_buckets(touched_months(events))
             both = tallies.alias("new").join(stored.alias("old"), FACT_KEY, "left")
             tallies = both.selectExpr(
                 *FACT_KEY,
@@ -37,8 +38,7 @@ class MergedFact:
                 "least(new.first_load, old.first_load) AS first_load",
                 "greatest(new.last_load, old.last_load) AS last_load",
             )
-        # Files in month order let the next load skip the months that it does not touch.
-        self.table.upsert(tallies.sortWithinPartitions("month_key"), label)
+        self.table.upsert(tallies, label)
         return True
 
     def read(self) -> DataFrame:
@@ -53,18 +53,20 @@ class PartitionedFact:
         self.table = PartitionedTable(spark, f"{output_dir}/fact_movie_month", "month_key")
         self.dim_date = StoredTable(spark, f"{output_dir}/dim_date", key=["month_key"])
 
-    def rebuild(self, events: DataFrame, months: list[int] | None = None) -> None:
-        """Recompute ``months``, or else every month, from ``events``. Others are left alone.
+    def rebuild(self, events: DataFrame, months: list[int] | None = None) -> bool:
+        """Recompute ``months`` from ``events`` and leave the others alone; return whether it did.
 
+        Without ``months``, or without a stored fact to take the others from, all are computed.
         The dimension goes first, so that a stop in between leaves no fact row without its month.
         """
-        partly = months is not None
+        partly = months is not None and bool(self.table.versions.live())
         if partly:
             events = in_months(events, months)
         dated = events.select(month_key("event_sec").alias("month_key"))
         store_months = self.dim_date.upsert if partly else self.dim_date.replace
         store_months(activity.month_dimension(dated))
         self.table.write(activity.monthly_fact(events), keep_others=partly)
+        return partly
 
     def read(self) -> DataFrame:
         """The fact."""

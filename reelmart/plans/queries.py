@@ -4,6 +4,7 @@ A job that stores tables does so under ``output_dir``, by default a new folder i
 """
 
 from datetime import date
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +15,12 @@ from reelmart.functions.documents import is_json_object
 from reelmart.operators import activity, audit, conform, details, pruning, titles
 from reelmart.operators.detail_history import change_history
 from reelmart.operators.events import landed_between, touched_months
-from reelmart.plans import detail_cache, incremental
-from reelmart.plans.build import Build
+from reelmart.plans import detail_cache, incremental, releases
+from reelmart.plans.build import STAGE_NAMES, Build
 from reelmart.plans.drill import stop_and_resume
 from reelmart.plans.views import Views
-from reelmart.plans.warehouse import Warehouse
+from reelmart.plans.warehouse import STAGING_TABLES, Warehouse
 from reelmart.scaling.concurrent import run_together
-from reelmart.scaling.joins import join_lookup
 from reelmart.schemas import FACT_KEY, Star
 from reelmart.settings import DEFAULT_MIN_RELEASE_YEAR, BuildSettings, PruneRules
 from reelmart.sources.raw import RawInputs
@@ -90,19 +90,54 @@ def build_warehouse(
     """Run all five stages, and return the three exports joined as a BI tool sees them."""
     warehouse = _warehouse(spark, output_dir)
     Build(RawInputs(spark, data_dir), warehouse, settings).run()
-    movies, months, fact = warehouse.published_star()
-    dated = join_lookup(fact, months.select("month_key", "year_month", "quarter"), "month_key")
-    shown = movies.select(
-        "movie_key",
-        "title",
-        "primary_genre",
-        "release_year",
-        "runtime_minutes",
-        "director_name",
-        "tmdb_original_language",
-        "tmdb_primary_company",
+    return warehouse.published_view(
+        *("year_month", "quarter", "title", "primary_genre", "release_year", "runtime_minutes"),
+        *("director_name", "tmdb_original_language", "tmdb_primary_company"),
     )
-    return dated.join(shown, "movie_key")
+
+
+def republish_star(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: PruneRules = PruneRules(min_total_ratings=10, min_active_months=12),
+) -> DataFrame:
+    """Publish the star, publish it again under other rules, and list what entered and left.
+
+    The second release starts from the stored unpruned star and takes the place of the first.
+    """
+    raw, warehouse = RawInputs(spark, data_dir), _warehouse(spark, output_dir)
+    Build(raw, warehouse).run()
+    before = materialize(releases.published_keys(warehouse.published_star()))
+    second = Build(raw, warehouse, BuildSettings(rules))
+    for stage in STAGE_NAMES[STAGE_NAMES.index("prune_star") :]:
+        second.run_stage(stage)
+    return releases.key_changes(before, releases.published_keys(warehouse.published_star()))
+
+
+def refresh_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    new_load_start: date = LOAD_STARTS[0],
+) -> DataFrame:
+    """Publish the star, bring it up to date with a later load, and say what each row underwent.
+
+    That load has the events landed since a date, and all responses. It is offered twice, as after
+    a retry, and counts once. Earlier events are not read again.
+    """
+    warehouse, events = _warehouse(spark, output_dir), ("movie_ratings", "movie_tags")
+    is_new = f"landed_sec >= {epoch_seconds(new_load_start)}"
+    first = dict.fromkeys(events, f"NOT {is_new}") | {"detail_responses": "false"}
+    Build(RawInputs(spark, data_dir, conditions=first), warehouse, BuildSettings(load=1)).run()
+    before = materialize(warehouse.export("fact_movie_month").read())
+    second = RawInputs(spark, data_dir, conditions=dict.fromkeys(events, is_new))
+    for _ in range(2):
+        Build(second, warehouse, BuildSettings(load=2)).run(resume=True)
+    after = warehouse.published_view(
+        "year_month", "title", "release_year", "director_name", "tmdb_original_language"
+    )
+    return releases.with_fact_changes(after, before)
 
 
 def resume_warehouse_build(
@@ -137,7 +172,7 @@ def monthly_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_stage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace only the wide monthly table of the staging layer, and return it as stored."""
-    table = _warehouse(spark, output_dir).staging("monthly_activity")
+    table = _warehouse(spark, output_dir).staging("monthly_staging")
     table.replace(monthly_staging(spark, data_dir))
     return table.read()
 
@@ -157,8 +192,19 @@ def lookup_directors(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of the kept movies as 13 typed columns."""
     views = Views(spark, data_dir)
-    wanted = details.wanted_ids(views.kept(views.base_movies))
-    return details.flatten(views.documents.join(wanted, "tmdb_id", "semi"))
+    return details.flatten(views.documents(views.kept(views.base_movies)))
+
+
+def export_staging_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export the three staging tables as CSV for inspection, and return them as read back."""
+    exports = list(map(_warehouse(spark, output_dir).staging_export, STAGING_TABLES))
+    queries = monthly_staging, movie_activity_stats, flatten_details
+    tables = materialize_all(*[query(spark, data_dir) for query in queries])
+    run_together(spark, **{e.table: partial(e.replace, rows) for e, rows in zip(exports, tables)})
+    named = [export.read().selectExpr(f"'{export.table}' AS table_name", "*") for export in exports]
+    return releases.stacked(named)
 
 
 def imdb_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,18 +8,20 @@ from pyspark.sql import DataFrame
 
 from reelmart.operators import activity, audit, catalog, conform, details, pruning, titles
 from reelmart.operators.events import stack_events
-from reelmart.plans.warehouse import Warehouse
+from reelmart.plans.warehouse import STAGING_TABLES, Warehouse
 from reelmart.scaling.concurrent import run_together
 from reelmart.scaling.joins import join_lookup
+from reelmart.schemas import FACT_MOVIE_MONTH
 from reelmart.settings import BuildSettings
 from reelmart.sources.raw import RawInputs
+from reelmart.sources.scratch import ScratchTable
 from reelmart.sources.title_dumps import DUMPS
 
 
 def build_base(raw: RawInputs, warehouse: Warehouse, settings: BuildSettings) -> dict:
     """Roll events up to the monthly fact, and derive both dimensions and the wide table."""
     table = partial(warehouse.working, "base")
-    fact = activity.monthly_fact(stack_events(raw["movie_ratings"], raw["movie_tags"]))
+    fact = _whole_fact(stack_events(raw["movie_ratings"], raw["movie_tags"]), warehouse, settings)
     dim_movie = catalog.base_dimension(raw["movies"], raw["movie_links"])
     written = run_together(
         raw.spark,
@@ -31,11 +33,27 @@ def build_base(raw: RawInputs, warehouse: Warehouse, settings: BuildSettings) ->
     written |= run_together(
         raw.spark,
         dim_date=lambda: table("dim_date").replace(activity.month_dimension(stored_fact)),
-        monthly_activity=lambda: warehouse.staging("monthly_activity").replace(wide),
+        monthly_staging=lambda: warehouse.staging("monthly_staging").replace(wide),
     )
     return {"rows": {name: figures["rows"] for name, figures in written.items()}}
 
 
+def _whole_fact(events: DataFrame, warehouse: Warehouse, settings: BuildSettings) -> DataFrame:
+    """The fact of these events alone or, if they are a load, of all loads so far.
+
+    Only a warehouse built from loads keeps the exact sums that a further load needs.
+    """
+    from_loads = warehouse.loads.table.exists()
+    if settings.load is None and not from_loads:
+        return activity.monthly_fact(events)
+    if settings.load is None:
+        raise ValueError("this warehouse is built from loads, so the events need a load number")
+    if not from_loads and warehouse.staging("monthly_staging").exists():
+        raise ValueError("this warehouse was built without a load number, so it can take no load")
+    warehouse.loads.merge(settings.load, events)
+    return warehouse.loads.read().select(*FACT_MOVIE_MONTH)
+
+
 def add_titles(raw: RawInputs, warehouse: Warehouse, settings: BuildSettings) -> dict:
     """Widen the movie dimension from the title dumps."""
     base = warehouse.working("base", "dim_movie").read()
@@ -96,12 +114,19 @@ def add_details(raw: RawInputs, warehouse: Warehouse, settings: BuildSettings) -
 def publish(raw: RawInputs, warehouse: Warehouse, settings: BuildSettings) -> dict:
     """Conform and export the star, then audit it. Findings never hold the export back."""
     star = conform.conform_star(warehouse.working_star("detailed"))
-    exports = {
-        name: partial(warehouse.export(name).replace, rows, settings.single_file_exports)
-        for name, rows in star._asdict().items()
+    movies = ScratchTable(star.dim_movie)
+    star = star._replace(dim_movie=movies.rows)
+    exports = {name: (warehouse.export(name), rows) for name, rows in star._asdict().items()}
+    for name in STAGING_TABLES if settings.staging_csv else ():
+        if warehouse.staging(name).exists():
+            exports[name] = warehouse.staging_export(name), warehouse.staging(name).read()
+    writes = {
+        name: partial(export.replace, rows, settings.single_file_exports)
+        for name, (export, rows) in exports.items()
     }
-    folders = run_together(raw.spark, **exports)
+    folders = run_together(raw.spark, **writes)
     counters = audit.audit_star(star).first().asDict()
+    movies.discard()
     sizes = (counters["movie_rows"], counters["month_rows"], counters["fact_rows"])
     return {"rows": dict(zip(star._fields, sizes)), "audit": counters, "folders": folders}
 
@@ -116,7 +141,12 @@ class Stage(NamedTuple):
 
 
 STAGES = (
-    Stage("build_star", build_base, ("movie_ratings", "movie_tags", "movies", "movie_links")),
+    Stage(
+        "build_star",
+        build_base,
+        inputs=("movie_ratings", "movie_tags", "movies", "movie_links"),
+        settings=("load",),
+    ),
     Stage("enrich_with_imdb", add_titles, DUMPS),
     Stage("prune_star", remove_inactive, settings=("pruning",)),
     Stage(
@@ -125,5 +155,5 @@ STAGES = (
         inputs=("detail_documents", "detail_responses"),
         settings=("force_refresh",),
     ),
-    Stage("finalize_star", publish, settings=("single_file_exports",)),
+    Stage("finalize_star", publish, settings=("single_file_exports", "staging_csv")),
 )

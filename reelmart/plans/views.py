@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.operators import activity, catalog, conform, details, pruning, titles
 from reelmart.operators.events import stack_events
+from reelmart.scaling.joins import join_lookup
 from reelmart.schemas import DIM_MOVIE, FACT_MOVIE_MONTH, Star
 from reelmart.settings import PruneRules
 from reelmart.sources.raw import RawInputs
+from reelmart.sources.scratch import materialize
 from reelmart.sources.title_dumps import DUMPS
 
 # The columns of the published movie dimension that depend on each lookup.
@@ -27,7 +29,7 @@ _FROM_DETAILS = {"release_year", *(name for name in DIM_MOVIE if name.startswith
 
 
 class Views:
-    """Nothing here is stored or computed until a caller acts on it."""
+    """Only the lookup of documents computes anything before a caller acts on it."""
 
     def __init__(self, spark: SparkSession, data_dir: str, rules: PruneRules = PruneRules()):
         self.raw = RawInputs(spark, data_dir)
@@ -51,7 +53,11 @@ class Views:
     @cached_property
     def flagged_fact(self) -> DataFrame:
         """The monthly fact with ``in_catalog`` and ``kept``."""
-        return pruning.with_pruning_flags(self.fact, self.raw["movies"], self.rules)
+        if self.rules.min_release_year is None:
+            movies = self.raw["movies"].selectExpr("movie_id AS movie_key")
+        else:
+            movies = titles.with_basics(self.base_movies, self.raw["title_basics"])
+        return pruning.with_pruning_flags(self.fact, movies, self.rules)
 
     @cached_property
     def kept_fact(self) -> DataFrame:
@@ -73,11 +79,18 @@ class Views:
         """The star as first built."""
         return Star(self.base_movies, activity.month_dimension(self.fact), self.fact)
 
-    @cached_property
-    def documents(self) -> DataFrame:
-        """Each id's cached document, else its earliest usable response."""
-        cached = details.readable_documents(self.raw["detail_documents"])
-        return details.merge_documents(cached, self.raw["detail_responses"])
+    def documents(self, dim_movie: DataFrame) -> DataFrame:
+        """For each id that movies link to, its cached document or earliest usable response.
+
+        The ids are stored, and the text of all others is never parsed.
+        """
+        linked = details.linked_movies(dim_movie).selectExpr("tmdbId AS tmdb_id")
+        wanted = materialize(linked.distinct())
+        files, responses = (
+            join_lookup(self.raw[name], wanted, "tmdb_id", "semi")
+            for name in ("detail_documents", "detail_responses")
+        )
+        return details.merge_documents(details.readable_documents(files), responses)
 
     def kept(self, dim_movie: DataFrame) -> DataFrame:
         """Those rows of a movie dimension that survive pruning."""
@@ -86,7 +99,8 @@ class Views:
 
     def detailed(self, dim_movie: DataFrame) -> DataFrame:
         """A movie dimension enriched from the documents."""
-        return details.with_details(dim_movie, details.flatten(self.documents))
+        dim_movie = materialize(dim_movie)
+        return details.with_details(dim_movie, details.flatten(self.documents(dim_movie)))
 
     def attributes(self, *columns: str) -> DataFrame:
         """``movie_key`` and the named published columns, for every catalog movie, kept or not.

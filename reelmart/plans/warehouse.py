@@ -1,12 +1,16 @@
 """The folders of a stored warehouse."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmart.operators import audit, conform
 from reelmart.plans.detail_cache import DetailCache
-from reelmart.schemas import Star
-from reelmart.sources.exports import CsvExport, read_loose_export
+from reelmart.plans.incremental import MergedFact
+from reelmart.scaling.joins import join_lookup
+from reelmart.schemas import WORKING_SCHEMAS, Star
+from reelmart.sources.exports import EXPORT_ORDER, CsvExport, read_loose_export
 from reelmart.sources.reports import Reports
+from reelmart.sources.scratch import ScratchTable
 from reelmart.sources.stored import StoredTable
 
 # For each state of the star, the states that last changed its movies, its months and its fact.
@@ -16,6 +20,7 @@ WORKING_STARS = {
     "pruned": ("pruned", "pruned", "pruned"),
     "detailed": ("detailed", "pruned", "pruned"),
 }
+STAGING_TABLES = ("monthly_staging", "movie_activity_stats", "tmdb_movies")
 
 
 class Warehouse:
@@ -28,6 +33,7 @@ class Warehouse:
         self.spark = spark
         self.root = root
         self.cache = DetailCache(spark, f"{root}/cache/detail_documents")
+        self.loads = MergedFact(spark, f"{root}/working/loads")
         self.reports = Reports(spark, root)
 
     def staging(self, table: str) -> StoredTable:
@@ -42,6 +48,10 @@ class Warehouse:
         """A published star table."""
         return CsvExport(self.spark, f"{self.root}/final", table)
 
+    def staging_export(self, table: str) -> CsvExport:
+        """One of the :data:`STAGING_TABLES` as CSV."""
+        return CsvExport(self.spark, f"{self.root}/staging_csv", table)
+
     def working_tables(self, state: str) -> list[StoredTable]:
         """The three tables that make up one of the states of :data:`WORKING_STARS`."""
         return [self.working(*place) for place in zip(WORKING_STARS[state], Star._fields)]
@@ -54,15 +64,50 @@ class Warehouse:
         """The exports, read back."""
         return Star(*[self.export(table).read() for table in Star._fields])
 
-    def adopt_export(self, table: str, path: str) -> DataFrame:
-        """Conform a loosely typed CSV export of a star table, keep it in staging and return it.
+    def published_view(self, *attributes: str) -> DataFrame:
+        """The exported fact with some attributes of its months and movies, as a BI tool sees it."""
+        movies, months, fact = self.published_star()
+        joined = join_lookup(fact, months, "month_key").join(movies, "movie_key")
+        return joined.select(*fact.columns, *attributes)
+
+    def adopt_export(self, table: str, path: str, state: str = "detailed") -> DataFrame:
+        """Conform a loosely typed CSV export, make it that table of a working star, and return it.
 
-        Repeated and null keys of a fact are reported and left as they are.
+        The stages after ``state`` can then run on it. Repeated and null keys of a fact are
+        reported and left as they are.
         """
-        reloaded = self.staging(f"reloaded_{table}")
+        reloaded = self.working_tables(state)[Star._fields.index(table)]
         loose = read_loose_export(self.spark, path, table)
         report = reloaded.replace(conform.CONFORMERS[table](loose))
         if table == "fact_movie_month":
             report |= audit.grain_faults(reloaded.read()).first().asDict()
         self.reports.add(f"reloaded_{table}", report)
         return reloaded.read()
+
+
+class CsvWorkingTable:
+    """A working table as CSV files, which may come from another tool and be loosely typed."""
+
+    def __init__(self, export: CsvExport):
+        self.export = export
+
+    def read(self) -> DataFrame:
+        """The known columns, picked by header name and typed."""
+        table = self.export.table
+        text = read_loose_export(self.export.spark, self.export.folder(), table)
+        return conform.conform_columns(text, WORKING_SCHEMAS[table], EXPORT_ORDER[table])
+
+    def replace(self, rows: DataFrame, *figures: Column) -> dict:
+        """Like :meth:`StoredTable.replace`."""
+        computed = ScratchTable(rows)
+        self.export.replace(computed.rows)
+        measured = computed.rows.agg(F.expr("count(*) AS rows"), *figures).first().asDict()
+        computed.discard()
+        return measured
+
+
+class CsvWarehouse(Warehouse):
+    """A warehouse whose stages hand the star on as CSV, in ``working/<state>/<table>``."""
+
+    def working(self, state: str, table: str) -> CsvWorkingTable:
+        return CsvWorkingTable(CsvExport(self.spark, f"{self.root}/working/{state}", table))

@@ -128,3 +128,14 @@ STAR_SCHEMAS: Mapping[str, Schema] = {
     "dim_date": DIM_DATE,
     "fact_movie_month": FACT_MOVIE_MONTH,
 }
+
+# Between the stages, the movie dimension also has a few columns that are not published.
+WORKING_SCHEMAS: Mapping[str, Schema] = {
+    **STAR_SCHEMAS,
+    "dim_movie": {
+        **DIM_MOVIE,
+        "director_ids": "string",
+        "tmdb_id": "bigint",
+        "tmdb_fetch_status": "string",
+    },
+}

@@ -29,8 +29,12 @@ class BuildSettings:
 
     ``force_refresh`` lets newly fetched details replace cached ones. ``single_file_exports``
     sends each export through one task, so it suits only a warehouse that fits one machine.
+    ``staging_csv`` exports the staging tables too. With a ``load`` number, the events are not the
+    whole history but are added, once, to those of the earlier loads.
     """
 
     pruning: PruneRules = PruneRules()
     force_refresh: bool = False
     single_file_exports: bool = False
+    staging_csv: bool = False
+    load: int | None = None

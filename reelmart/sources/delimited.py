@@ -5,14 +5,20 @@ columns when the order differs. Here each file is read by its own header.
 """
 
 import csv
-from collections.abc import Mapping, Sequence
+import io
+import re
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.numeric import real_number, whole_number
+from reelmart.scaling.joins import join_lookup
 from reelmart.sources.folders import Place
+from reelmart.sources.scratch import materialize
 
 Dialect = Mapping[str, str | bool]
 
@@ -26,13 +32,15 @@ UNQUOTED_TSV: Dialect = {"sep": "\t", "quote": ""}
 
 # Spellings of "no value" that a number column may hold, in lower case.
 NO_NUMBER = ("na", "n/a", "nan", "null")
+_MAX_HEADER_CHARS = 1 << 20
 
 
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Rating events. A malformed id, time or rating fails the job."""
     text = read_by_header(spark, path, NUMERIC_CSV, ["userId", "movieId", "rating", "timestamp"])
     absent = F.expr(f"rating IS NULL OR lower(rating) IN {NO_NUMBER}")
-    return text.select(
+    return _checked(
+        text,
         _required_integer("userId").alias("user_id"),
         _required_integer("movieId").alias("movie_id"),
         F.when(~absent, F.coalesce(real_number("rating"), _failure("rating"))).alias("rating"),
@@ -43,7 +51,8 @@ def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_tags_csv(spark: SparkSession, path: str) -> DataFrame:
     """Tag events, their text unchanged. A malformed id or time fails the job."""
     text = read_by_header(spark, path, FREE_TEXT_CSV, ["userId", "movieId", "tag", "timestamp"])
-    return text.select(
+    return _checked(
+        text,
         _required_integer("userId").alias("user_id"),
         _required_integer("movieId").alias("movie_id"),
         "tag",
@@ -54,13 +63,14 @@ def read_tags_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_movies_csv(spark: SparkSession, path: str) -> DataFrame:
     """The movie catalog. A malformed id fails the job."""
     text = read_by_header(spark, path, FREE_TEXT_CSV, ["movieId", "title", "genres"])
-    return text.select(_required_integer("movieId").alias("movie_id"), "title", "genres")
+    return _checked(text, _required_integer("movieId").alias("movie_id"), "title", "genres")
 
 
 def read_links_csv(spark: SparkSession, path: str) -> DataFrame:
     """Each movie's outside ids. Only a malformed movie id fails the job."""
     text = read_by_header(spark, path, FREE_TEXT_CSV, ["movieId", "imdbId", "tmdbId"])
-    return text.select(
+    return _checked(
+        text,
         _required_integer("movieId").alias("movie_id"),
         F.expr("imdbId AS imdb_id"),
         whole_number("tmdbId").alias("tmdb_id"),
@@ -77,48 +87,74 @@ def read_by_header(
     """The named columns of a file or folder as text, with empty fields as null.
 
     Raises ``ValueError`` if a file lacks a required column. An optional column is null for the
-    files that lack it, and left out if all do.
+    files that lack it, and left out if all do. A line with more or fewer fields than its header
+    fails the job. All files with equally many columns are read in one scan.
     """
-    layouts = [
-        (next(csv.reader([line or ""], delimiter=dialect["sep"])), files)
-        for line, files in _files_by_header(spark, path, required[0])
-    ]
-    for header, files in layouts or [([], [path])]:
-        if missing := [name for name in required if name not in header]:
-            raise ValueError(f"the header of {files[0]} lacks {', '.join(missing)}")
-    known = {name for header, _ in layouts for name in header}
-    names = [name for name in (*required, *optional) if name in known]
+    headers = _headers(spark, path, required[0])
+    examples = headers.groupBy("header").agg(F.min("file")).collect() or [(None, path)]
+    layouts = {}
+    for line, file in examples:
+        layouts[line] = next(csv.reader([line or ""], delimiter=dialect["sep"]))
+        if missing := [name for name in required if name not in layouts[line]]:
+            raise ValueError(f"the header of {file} lacks {', '.join(missing)}")
+    names = [n for n in (*required, *optional) if any(n in own for own in layouts.values())]
+
+    def pick(name: str, lines: list[str]) -> Column:
+        places = {line: layouts[line].index(name) for line in lines if name in layouts[line]}
+        fields = [F.when(F.col("header") == h, F.col(f"field{at}")) for h, at in places.items()]
+        return F.coalesce(*fields, F.lit(None).cast("string")).alias(name)
 
     parts = []
-    for header, files in layouts:
-        schema = ", ".join(f"field{position} string" for position in range(len(header)))
-        fields = spark.read.schema(schema).options(header=True, **dialect).csv(path)
-        if len(layouts) > 1:
-            fields = fields.where(F.col("_metadata.file_path").isin(files))
-        picks = [f"field{header.index(n)}" if n in header else "string(NULL)" for n in names]
-        parts.append(fields.selectExpr(*picks).toDF(*names))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _files_by_header(spark: SparkSession, path: str, name: str) -> list[tuple[str, list[str]]]:
-    """Each different first line, or null if it lacks ``name``, with the files that start so."""
-    lines = spark.read.text(path)
+    for width in {len(header) for header in layouts.values()}:
+        lines = [line for line, header in layouts.items() if len(header) == width]
+        rows = _records(spark, path, dialect, width)
+        if len(layouts) == 1:
+            rows = rows.withColumn("header", F.lit(lines[0]))
+        else:
+            rows = join_lookup(rows, headers.where(F.col("header").isin(lines)), "file")
+        failure = "raise_error(concat('malformed line in ', file, ': ', misfit))"
+        fits = F.expr(f"if(misfit IS NULL, true, {failure}) AS _fits")
+        parts.append(_checked(rows, fits, *[pick(name, lines) for name in names]).drop("_fits"))
+    return reduce(DataFrame.union, parts)
+
+
+def _records(spark: SparkSession, path: str, dialect: Dialect, width: int) -> DataFrame:
+    """Each record's ``file`` and fields, and a ``misfit`` unless it has ``width`` of them."""
+    fields = [f"field{position}" for position in range(width)]
+    schema = ", ".join(f"{name} string" for name in (*fields, "corrupt"))
+    options = {"header": True, "columnNameOfCorruptRecord": "corrupt", **dialect}
+    # The parser counts fields only if it is asked for all of them.
+    misfit = f"nvl2(corrupt, concat_ws(' | ', {', '.join(fields)}), NULL) AS misfit"
+    scan = spark.read.schema(schema).options(**options).csv(path)
+    return scan.selectExpr("_metadata.file_path AS file", *fields, misfit)
+
+
+def _headers(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Each ``file`` with its first line as ``header``, or null if that lacks ``name``."""
     if Place(spark, path).is_file():
-        return [(line.value, [path]) for line in lines.take(1)]
-    candidates = lines.where("_metadata.file_block_start = 0").select(
-        F.expr("_metadata.file_path AS file"),
-        F.when(F.contains("value", F.lit(name)), F.col("value")).alias("line"),
-        F.monotonically_increasing_id().alias("position"),
-    )
-    return (
-        candidates.groupBy("file", "line")
-        .agg(F.expr("min(position) AS position"))
-        .groupBy("file")
-        .agg(F.expr("min_by(line, position) AS header"))
-        .groupBy("header")
-        .agg(F.collect_list("file"))
-        .collect()
-    )
+        first = spark.read.text(path).take(1)
+        line = F.lit(first[0].value if first else "")
+        return spark.sql("VALUES (0)").select(F.lit(path).alias("file"), line.alias("header"))
+
+    # A closure, so executors do not need this package.
+    def first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = []
+            for uri in batch["file"].to_pylist():
+                file_system, file = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+                stream = file_system.open_input_stream(file)
+                with io.TextIOWrapper(stream, "utf-8-sig", "replace") as text:
+                    line = text.readline(_MAX_HEADER_CHARS).rstrip("\n")
+                lines.append(line if name in line else None)
+            yield batch.append_column("header", pa.array(lines, pa.string()))
+
+    files = spark.read.format("binaryFile").load(path).selectExpr("_metadata.file_path AS file")
+    return materialize(files.mapInArrow(first_lines, "file string, header string"))
+
+
+def _checked(text: DataFrame, *columns: Column | str) -> DataFrame:
+    """The columns, all computed for every row, so that no check goes with an unused one."""
+    return text.select(F.inline(F.array(F.struct(*columns))))
 
 
 def _required_integer(name: str) -> Column:

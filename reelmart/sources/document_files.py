@@ -15,21 +15,23 @@ _FILE_ID = r"try_cast(regexp_extract(path, r'/(-?\d+)\.json\z') AS bigint) AS fi
 def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_id`` and the whole text, ``payload``, of each such file. Other files are ignored."""
     scan = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(folder)
-    listed_files = len(scan._jdf.inputFiles())
-    tasks = max(spark.sparkContext.defaultParallelism, listed_files // FILES_PER_TASK)
+    listing = scan._jdf.inputFiles()
+    tasks = max(spark.sparkContext.defaultParallelism, len(listing) // FILES_PER_TASK)
     files = scan.coalesce(tasks).selectExpr(_FILE_ID, "string(content) AS payload")
-    # Spark lists empty files but does not scan them.
-    if files.count() < listed_files:
-        listed = spark.createDataFrame(zip(scan.inputFiles()), "path string").selectExpr(_FILE_ID)
-        empty = listed.join(files, "file_id", "anti").withColumn("payload", F.lit(""))
-        files = files.unionByName(empty)
-    return files.where("file_id IS NOT NULL")
+    # Spark lists empty files but does not scan them. Its list becomes a table inside the JVM, and
+    # is compared with the scanned names, for which no file is opened.
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    names = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(listing)
+    paths = spark._jsparkSession.createDataset(names, strings)
+    listed = DataFrame(paths.toDF(), spark).toDF("path").selectExpr(_FILE_ID)
+    empty = listed.join(files, "file_id", "anti").withColumn("payload", F.lit(""))
+    return files.unionByName(empty).where("file_id IS NOT NULL")
 
 
 def describe_document_files(files: DataFrame) -> DataFrame:
     """Say of each file whether it is readable, and which id and fetch status it declares."""
     checked = files.withColumn("readable", is_json_object("payload"))
-    parsed = checked.select("*", json_fields("payload", ("fetch_status",), ("tmdb_id",)))
+    parsed = checked.select("*", json_fields("payload", fetch_status="string", tmdb_id="variant"))
     return parsed.selectExpr(
         "file_id",
         """if(readable AND schema_of_variant(tmdb_id) = 'BIGINT',

@@ -1,19 +1,24 @@
-"""The star as ordered CSV files for a BI tool."""
+"""Tables as ordered CSV files at fixed paths, for a BI tool or an analyst."""
 
+import uuid
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmart.schemas import STAR_SCHEMAS
+from reelmart.schemas import WORKING_SCHEMAS
 from reelmart.sources.delimited import FREE_TEXT_CSV, NUMERIC_CSV, Dialect, read_by_header
-from reelmart.sources.stored import SNAPSHOT, Versions
+from reelmart.sources.folders import Place
 
 EXPORT_ORDER = {
     "dim_movie": ["movie_key"],
     "dim_date": ["month_key"],
     "fact_movie_month": ["month_key", "movie_key"],
+    "monthly_staging": ["month_start", "movie_key"],
+    "movie_activity_stats": ["movie_key"],
+    "tmdb_movies": ["tmdb_id"],
 }
+_WITH_FREE_TEXT = ("dim_movie", "monthly_staging", "tmdb_movies")
 
 # Without these, Spark trims values, escapes quotes with a backslash and quotes empty text.
 VERBATIM_CSV = {
@@ -27,42 +32,57 @@ VERBATIM_CSV = {
 
 
 def in_export_order(rows: DataFrame, table: str) -> DataFrame:
-    """Dimensions by key and the fact by month, then movie; null keys come last."""
+    """Monthly tables by month, then movie, and the others by key; null keys come last."""
     return rows.orderBy(*[F.asc_nulls_last(key) for key in EXPORT_ORDER[table]])
 
 
 def read_loose_export(spark: SparkSession, path: str, table: str) -> DataFrame:
     """The known columns, as text, of a star table that an earlier run or another tool wrote."""
     keys = EXPORT_ORDER[table]
-    others = [name for name in STAR_SCHEMAS[table] if name not in keys]
+    others = [name for name in WORKING_SCHEMAS[table] if name not in keys]
     return read_by_header(spark, path, _dialect(table), keys, others)
 
 
 class CsvExport:
-    """The export of one star table. A new export takes over only once all its files exist."""
+    """The files of one table in ``<output_dir>/<table>``, and nothing else below that path.
+
+    A new export is written in ``<output_dir>_releases`` and moved into place when it is complete.
+    The one that it replaces is kept there. After a stop between those two moves there is no export
+    until the next one; readers never find a mixture.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str, table: str):
         self.spark = spark
         self.table = table
-        self.versions = Versions(spark, f"{output_dir}/{table}")
+        self.place = Place(spark, output_dir) / table
+        self.releases = Place(spark, f"{output_dir.rstrip('/')}_releases") / table
 
     def replace(self, rows: DataFrame, single_file: bool = False) -> str:
         """Write files that, read in name order, hold the rows in order. Returns their folder."""
-        ordered = in_export_order(rows, self.table)
+        if self.place.exists() and not (self.place / "_release").exists():
+            raise FileExistsError(f"{self.place.path} is not an export of this library")
+        name = f"{self.releases.entry_count() + self.place.exists() + 1:08d}-{uuid.uuid4().hex[:8]}"
+        draft, ordered = self.releases / name, in_export_order(rows, self.table)
         files = ordered.coalesce(1) if single_file else ordered
-        return self.versions.add(SNAPSHOT, files, format="csv", **VERBATIM_CSV)
+        files.write.options(**VERBATIM_CSV).csv(draft.path)
+        (draft / "_schema").create(rows.schema.toNullable().toDDL())
+        (draft / "_release").create(name)
+        if self.place.exists():
+            self.place.move_to(self.releases / (self.place / "_release").read_text())
+        draft.move_to(self.place)
+        return self.place.path
 
     def folder(self) -> str:
-        """Where the current files are."""
-        live = self.versions.live()
-        if not live:
-            raise FileNotFoundError(f"no finished export in {self.versions.place.path}")
-        return live[0].folder
+        """Where the files are."""
+        if not self.place.exists():
+            raise FileNotFoundError(f"no finished export in {self.place.path}")
+        return self.place.path
 
     def read(self) -> DataFrame:
         """The exported rows, with the types they were written from."""
         options = {"header": True, "mode": "FAILFAST", **_dialect(self.table)}
-        return self.versions.reader().options(**options).csv(self.folder())
+        folder, schema = self.folder(), (self.place / "_schema").read_text()
+        return self.spark.read.schema(schema).options(**options).csv(folder)
 
     def read_ranked(self) -> DataFrame:
         """The rows with ``line_rank``, their place in the files taken in name order.
@@ -87,4 +107,4 @@ class CsvExport:
 
 
 def _dialect(table: str) -> Dialect:
-    return FREE_TEXT_CSV if table == "dim_movie" else NUMERIC_CSV
+    return FREE_TEXT_CSV if table in _WITH_FREE_TEXT else NUMERIC_CSV

@@ -58,14 +58,16 @@ class RawInputs:
 
     An input is taken from ``places`` if named there, else from ``<folder>/<name>.parquet``, else
     from its published file in ``folder``. A place that ends in ``.parquet`` is read as Parquet.
+    An input named in ``conditions`` has only the rows that meet that SQL condition.
     """
 
     spark: SparkSession
     folder: str
     places: Mapping[str, str] = field(default_factory=dict)
+    conditions: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        if unknown := sorted(set(self.places) - set(RAW_SCHEMAS)):
+        if unknown := sorted({*self.places, *self.conditions} - set(RAW_SCHEMAS)):
             raise ValueError(f"unknown inputs: {', '.join(unknown)}")
 
     def place(self, name: str) -> Place:
@@ -77,6 +79,10 @@ class RawInputs:
         return table if table.exists() else folder / PUBLISHED_FILES[name][0]
 
     def __getitem__(self, name: str) -> DataFrame:
+        rows = self._read(name)
+        return rows.where(self.conditions[name]) if name in self.conditions else rows
+
+    def _read(self, name: str) -> DataFrame:
         place, schema = self.place(name), ddl(RAW_SCHEMAS[name])
         if place.path.endswith(".parquet"):
             return self.spark.read.schema(schema).parquet(place.path)

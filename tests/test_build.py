@@ -11,6 +11,7 @@ import pytest
 from reelmart import cli
 from reelmart.plans.build import STAGE_NAMES, Build, StageFailed
 from reelmart.plans.warehouse import Warehouse
+from reelmart.schemas import Star
 from reelmart.settings import BuildSettings, PruneRules
 from reelmart.sources.raw import RawInputs
 from tests.support import assert_same_table, rows_of
@@ -85,7 +86,7 @@ def warehouse(spark, built, tmp_path):
 
 
 def exported(warehouse: Warehouse, table: str, *columns: str) -> list[tuple]:
-    files = sorted(Path(warehouse.export(table).folder()).glob("*.csv"))
+    files = sorted(Path(warehouse.root, "final", table).rglob("*.csv"))
     rows = [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
     return [tuple(row[name] for name in columns or row) for row in rows]
 
@@ -153,6 +154,30 @@ def test_new_settings_redo_only_the_stages_from_theirs_on(spark, published, ware
     assert languages == [("1", "en"), ("2", ""), ("3", ""), ("4", ""), ("5", "")]
 
 
+def test_a_new_export_replaces_the_old_one_which_is_kept_aside(spark, published, warehouse):
+    stricter = BuildSettings(PruneRules(4, 2), staging_csv=True)
+    Build(RawInputs(spark, published), warehouse, stricter).run(resume=True)
+    assert exported(warehouse, "fact_movie_month", "month_key") == [("199912",), ("200001",)]
+    (earlier,) = Path(warehouse.root, "final_releases", "fact_movie_month").glob("*/*.csv")
+    assert len(earlier.read_text().splitlines()) == 1 + 6
+    assert warehouse.staging_export("movie_activity_stats").read().count() == 5
+
+
+def test_reloaded_exports_are_published_again(spark, built, tmp_path):
+    for table in Star._fields:
+        files = built.export(table).folder()
+        cli.main(["reload", table, "--csv", files, "--output", str(tmp_path)])
+    places = ["--input", str(tmp_path), "--output", str(tmp_path)]
+    assert cli.main(["build", *places, "--stage", "finalize_star"]) == 0
+    for table in Star._fields:
+        assert exported(Warehouse(spark, str(tmp_path)), table) == exported(built, table)
+
+
+def test_a_load_needs_the_sums_of_earlier_events(spark, published, warehouse):
+    with pytest.raises(StageFailed, match="can take no load"):
+        Build(RawInputs(spark, published), warehouse, BuildSettings(load=2)).run()
+
+
 def test_a_failed_stage_is_named_and_then_redone(spark, published, built, warehouse, capsys):
     command = ["build", "--input", published, "--output", warehouse.root, "--min-ratings", "2"]
     assert cli.main([*command, "--resume", "--source", f"title_crew={published}/tags.csv"]) == 1

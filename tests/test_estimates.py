@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from reelmart.analytics import queries
+from reelmart.analytics import queries, sketches
 from reelmart.analytics.audience import sample_users
 from reelmart.plans.views import Views
 from tests.support import rows_of, stated
@@ -61,6 +61,13 @@ def test_frequent_tag_estimates(spark, inputs):
     assert common and common <= {row[:2] for row in estimates}
 
 
+def test_frequent_tags_are_found_among_far_more_tags_than_counters(spark):
+    tag = "if(id % 100 < 3, 'common' || id % 100, if(id % 1000 = 5, 'rare', 'once' || id)) AS tag"
+    tags = spark.range(0, 10 * sketches.TRACKED_TAGS, 1, 2).selectExpr(tag, "0L AS event_sec")
+    found = dict(rows_of(sketches.frequent_tags(tags), "tag", "uses"))
+    assert found == pytest.approx({f"common{number}": 1_000 for number in range(3)}, abs=100)
+
+
 def test_the_extract_holds_whole_histories_of_a_tenth_of_the_users(spark, inputs):
     events = stated("stacked_events", inputs)
     extract = queries.sample_user_extract(spark, inputs).toPandas()

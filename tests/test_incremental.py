@@ -60,8 +60,10 @@ def test_loads_are_applied_from_the_command_line(spark, tmp_path, capsys):
     ratings = [(1, 7, 4.0, 0, 0), (1, 7, 3.0, at("2000-02-01"), at("2024-03-01"))]
     inputs = write_inputs(tmp_path, movie_ratings=ratings)
     assert [run("merge", "1")["merged"] for _ in range(2)] == [True, False]
-    assert run("restate", "--landed-since", "2024-03-01") == {"rebuilt_months": [200002]}
-    assert rows_of(PartitionedFact(spark, f"{inputs}/restate").read()) == [(7, 200002, 1, 3.0, 0)]
+    both_months = [(7, 197001, 1, 4.0, 0), (7, 200002, 1, 3.0, 0)]
+    for rebuilt in ("all", [200002]):
+        assert run("restate", "--landed-since", "2024-03-01") == {"rebuilt_months": rebuilt}
+        assert rows_of(PartitionedFact(spark, f"{inputs}/restate").read()) == both_months
 
 
 @pytest.mark.parametrize(

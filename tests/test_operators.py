@@ -1,8 +1,11 @@
 """Laws of the build's steps, and the audit on a star with every kind of fault."""
 
+import re
+
 import pytest
 
 from reelmart.operators import audit, conform, details, pruning, titles
+from reelmart.plans.detail_cache import DetailCache
 from reelmart.plans.views import Views
 from reelmart.quality.events import FAULTS, screen_events
 from reelmart.schemas import DIM_MOVIE, FACT_MOVIE_MONTH, Star
@@ -10,7 +13,7 @@ from reelmart.settings import PruneRules
 from reelmart.sources.reports import Reports
 from reelmart.sources.stored import StoredTable
 from reelmart.sources.title_dumps import DUMPS, type_dump
-from tests.support import assert_same_table, frame, rows_of
+from tests.support import assert_same_table, frame, plan_of, rows_of, settings, written_plans
 
 FACT = ", ".join(map(" ".join, FACT_MOVIE_MONTH.items()))
 
@@ -79,11 +82,55 @@ def test_attributes_on_demand_equal_the_published_dimension(views):
     assert_same_table(views.attributes(*DIM_MOVIE), published)
 
 
-@pytest.mark.parametrize("rules", [PruneRules(25, 2), PruneRules(1, 12), PruneRules(0, 0)])
+def test_the_dimension_is_shuffled_once_on_the_title_key(spark, views):
+    movies = spark.createDataFrame(views.base_movies.toArrow())
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        enriched = titles.enrich(movies, *[views.raw[dump] for dump in DUMPS])
+        plan = spark._jvm.PythonSQLUtils.explainString(enriched._jdf.queryExecution(), "formatted")
+    assert len(re.findall(r"Exchange\nInput .*movie_key", plan)) == 1
+
+
+def test_documents_are_parsed_only_after_their_ids_are_filtered(spark, views, tmp_path):
+    cache = DetailCache(spark, str(tmp_path))
+    cache.adopt(views.raw["detail_documents"])
+    with written_plans() as plans:
+        cache.adopt(views.raw["detail_documents"])
+        cache.merge(views.raw["detail_responses"])
+    for plan in [*plans, plan_of(views.documents(views.base_movies))]:
+        steps = " ".join(re.findall(r"from_json|Left(?:Semi|Anti)|FileScan", plan))
+        assert "from_json Left" in steps and "from_json FileScan" not in steps
+
+
+def test_awkward_json_fields(spark):
+    # Made-up documents: the company list, the budget, and what the two readings must give.
+    cases = [
+        ('[{"name":"A"},{"id":1,"id":2}]', "9007199254740993.0", "A", "A", 9007199254740993),
+        ('[ {"id":1,"id":2,"name":" B "}, 5]', "12.0000000000000000001", " B ", "B", None),
+        ('[ "{\\"name\\": \\"C\\"}"]', "9.007199254740993E15", None, '{"name": "C"}', 2**53 + 1),
+        ('"[{\\"name\\": \\"D\\"}]"', '{"a":{"b":1,"b":2}}', None, None, None),
+        ('{"name":"E","budget":1}', '"12.0"', None, None, 12),
+        ('[[{"name":"F"}]]', "-0.0", None, None, 0),
+        ('[7, {"name":"G"}]', "1e19", None, "7", None),
+        ('[{"name":8}]', "[1.5]", "8", "8", None),
+        ('[null, "H"]', "null", None, None, None),
+        ('""', "1", None, None, 1),
+    ]
+    layout = '{{"production_companies": {}, "budget" : {}, "title": "budget\\": 1.5"}}'
+    texts = frame(spark, "detail_documents", enumerate(layout.format(*case) for case in cases))
+    strict = details.with_fields(texts, "primary_company", "budget", "title")
+    assert rows_of(strict) == [(n, c[2], c[4], 'budget": 1.5') for n, c in enumerate(cases)]
+    lenient = details.with_fields(texts, "primary_company", lenient=True)
+    assert rows_of(lenient) == [(number, case[3]) for number, case in enumerate(cases)]
+
+
+@pytest.mark.parametrize(
+    "rules", [PruneRules(25, 2), PruneRules(1, 12), PruneRules(0, 0), PruneRules(1, 1, 2000)]
+)
 def test_all_ways_of_pruning_agree(spark, awkward_inputs, rules):
     views = Views(spark, awkward_inputs, rules)
-    once = pruning.prune(views.star, rules)
-    assert_same_table(views.kept(views.base_movies), once.dim_movie)
+    dated = titles.with_basics(views.base_movies, views.raw["title_basics"])
+    once = pruning.prune(views.star._replace(dim_movie=dated), rules)
+    assert_same_table(views.kept(dated), once.dim_movie)
     assert_same_table(views.kept_fact, once.fact_movie_month)
 
 

@@ -1,12 +1,12 @@
 """Every query against its plain SQL, on sample data, on odd rows and on empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 
 from reelmart.directory import QUERIES, TOPICS
 from reelmart.plain_sql import plain_sql, sql_files
-from tests.support import assert_same_table, plan_of, run_sql, sample_dir
+from tests.support import assert_same_table, plan_of, run_sql, sample_dir, written_plans
 
 STATED = sql_files()
 # Single steps are parts of the other queries, so the odd rows are enough for them.
@@ -17,16 +17,26 @@ CASES = [
     if name not in TOPICS["single steps"] or inputs == "awkward"
     if name in STATED or inputs == "empty"
 ]
+# Between them, these read every raw table of the odd sample.
+ON_ODD_SAMPLE = ("build_warehouse", "ingest_rating_drops", "user_profiles", *TOPICS["quality"])
+CASES += [(name, "odd") for name in ON_ODD_SAMPLE]
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
 @pytest.fixture(scope="module")
 def folders(awkward_inputs, empty_inputs):
-    return {"sample": sample_dir("sf0.001"), "awkward": awkward_inputs, "empty": empty_inputs}
+    samples = {"sample": sample_dir("sf0.001"), "odd": sample_dir("odd")}
+    return {**samples, "awkward": awkward_inputs, "empty": empty_inputs}
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, folders):
+def stored_plans():
+    with written_plans() as plans:
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, folders, stored_plans):
     """The selected cases, run a few at a time, since small Spark jobs mostly wait."""
 
     def run(name, inputs):
@@ -51,3 +61,10 @@ def test_query_gives_the_stated_result(outcomes, folders, name, inputs):
         assert_same_table(rows, run_sql(plain_sql(name), folders[inputs]))
     else:
         assert rows.num_rows == 0
+
+
+def test_what_the_queries_stored_was_planned_to_scale_too(spark, outcomes, stored_plans, folders):
+    QUERIES["build_star"](spark, folders["awkward"])
+    wait(outcomes.values())
+    assert any("Exchange" in plan for plan in stored_plans)
+    assert not [plan for plan in stored_plans for step in UNSCALABLE_STEPS if step in plan]

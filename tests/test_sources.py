@@ -16,7 +16,7 @@ from reelmart.sources.queries import ingest_rating_drops
 from reelmart.sources.raw import RawInputs
 from reelmart.sources.stored import StoredTable
 from reelmart.sources.title_dumps import land_dumps
-from tests.support import frame, rows_of, settings
+from tests.support import frame, plan_of, rows_of, settings
 
 ODD_TEXTS = [" x ", 'a "b", c', '"', "back\\", '\\"', "two\nlines", "NA", "null", "\\N", "#é🎬"]
 
@@ -50,11 +50,22 @@ def test_a_missing_column_names_the_file(spark, tmp_path):
         delimited.read_tags_csv(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize("line", ["x,2,3,4", "1,,3,4", "1,2,good,4", "1,2,3,4.5", "1,2,3"])
-def test_a_malformed_rating_line_fails_the_job(spark, tmp_path, line):
+@pytest.mark.parametrize(
+    "line", ["x,2,3,4", "1,,3,4", "1,2,good,4", "1,2,3,4.5", "1,2,3", "1,2,3,4,5", "1,2,3,4,"]
+)
+def test_a_malformed_rating_line_fails_the_job_whichever_columns_it_uses(spark, tmp_path, line):
     (tmp_path / "ratings.csv").write_text(f"userId,movieId,rating,timestamp\n{line}\n")
     with pytest.raises(PySparkException, match="malformed"):
-        delimited.read_ratings_csv(spark, str(tmp_path / "ratings.csv")).collect()
+        delimited.read_ratings_csv(spark, str(tmp_path / "ratings.csv")).count()
+
+
+def test_an_unquoted_comma_fails_the_job_and_mixed_layouts_share_a_scan(spark, tmp_path):
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b"tag,userId,movieId,timestamp\nok,1,2,3\n"))
+    (tmp_path / "b.csv").write_text("userId,movieId,tag,timestamp\n1,3,best of,2001,1600000000\n")
+    tags = delimited.read_tags_csv(spark, str(tmp_path))
+    assert plan_of(tags).count("FileScan csv") == 1 and "b.csv" not in plan_of(tags)
+    with pytest.raises(PySparkException, match="malformed line in .*b.csv"):
+        tags.select("movie_id").collect()
 
 
 def test_an_unclosed_quote_stays_text_in_a_dump(spark, tmp_path):
@@ -109,7 +120,7 @@ def test_exported_text_survives_to_the_character(spark, tmp_path):
     draw = random.Random(3)
     noise = ["".join(draw.choices('ab ,"\\\r\n\t#\0é', k=draw.randint(1, 6))) for _ in range(500)]
     rows = list(enumerate([*ODD_TEXTS, *noise, "long" * 5_000, None]))
-    export = CsvExport(spark, str(tmp_path), "dim_movie")
+    export = CsvExport(spark, f"{tmp_path}/final", "dim_movie")
     export.replace(frame(spark, "movie_key bigint, title string", rows))
     assert rows_of(export.read()) == rows
 
@@ -117,7 +128,7 @@ def test_exported_text_survives_to_the_character(spark, tmp_path):
 @pytest.mark.parametrize("single_file", [False, True])
 def test_export_files_hold_the_rows_in_one_order(spark, tmp_path, single_file):
     fact = spark.range(3_000).selectExpr("id * 7919 % 3001 AS movie_key", "id % 9 AS month_key")
-    export = CsvExport(spark, str(tmp_path), "fact_movie_month")
+    export = CsvExport(spark, f"{tmp_path}/final", "fact_movie_month")
     export.replace(fact.limit(5))
     many_splits = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -133,6 +144,12 @@ def test_export_files_hold_the_rows_in_one_order(spark, tmp_path, single_file):
     assert ranked == [(rank, *row) for rank, row in enumerate(expected, start=1)]
 
 
+def test_an_export_does_not_take_the_place_of_other_files(spark, tmp_path):
+    (tmp_path / "final" / "dim_date").mkdir(parents=True)
+    with pytest.raises(FileExistsError):
+        CsvExport(spark, f"{tmp_path}/final", "dim_date").replace(frame(spark, "month_key int", []))
+
+
 def test_a_loose_export_is_conformed_and_its_keys_reported(spark, tmp_path):
     (tmp_path / "fact.csv").write_text(
         "note,tag_count,avg_rating,rating_count,month_key,movie_key\n"
