@@ -2,7 +2,7 @@
 
 Most movies have only a few tags. On such short texts this gives better separated and more even
 themes than latent Dirichlet allocation, and in fewer passes. The factors of movies and of tags are
-both tables; only a matrix of themes by themes reaches the driver.
+both tables; only a matrix of themes by themes is ever collected.
 """
 
 from collections.abc import Iterator

@@ -1,4 +1,4 @@
-"""Single steps of the build, each run from a folder of raw inputs without storing anything.
+"""Single steps of the build, each run from a folder of raw inputs without a warehouse.
 
 They answer "where did this value come from?": each shows one step's result, most of them beside
 the columns that it was derived from.
