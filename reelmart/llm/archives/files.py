@@ -29,7 +29,7 @@ class MemberWriter:
 
 
 class SharedFolder:
-    """A folder that the driver names and tasks use."""
+    """A folder by its full address, which any task can open."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._uri = re.sub(r"^s3[an]:", "s3:", Place(spark, path).uri())

@@ -1,6 +1,6 @@
 """Balanced label propagation (Ugander and Backstrom, 2013), in DataFrame operations alone.
 
-In each round every node asks for the shard that holds most of its links. Requests are summed into
+In each turn every node asks for the shard that holds most of its links. Requests are summed into
 *tickets* by origin, destination and gain, and the most rewarding tickets are granted as far as the
 shards' quotas allow. Opposite moves make room for each other.
 """
@@ -41,7 +41,7 @@ def propagate(
 
     ``edges`` (``node``, ``other``, ``weight``) has every link in both directions, and ``loads``
     also counts nodes without links. No load leaves the range ``quota`` or moves away from it.
-    Rounds end once two of them lower the weight of cut links by less than the share ``min_gain``.
+    Turns end once two of them lower the weight of cut links by less than the share ``min_gain``.
     """
     state, loads, cuts, stored = placed.rows, list(loads), [], placed
     for turn in count():

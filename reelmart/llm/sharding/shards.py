@@ -25,7 +25,7 @@ _SLOT_ORDER = ["text_hash", "id_order"]
 class Sharding:
     """The number of shards, by what share their bytes may miss the mean, and when to stop moving.
 
-    Quotas are settled on the driver from sums per pair of shards, which suits some hundred shards.
+    Quotas are settled from collected sums per pair of shards, which suits up to a few hundred.
     """
 
     shards: int = 8

@@ -36,7 +36,7 @@ def odd_documents() -> list[tuple[int | None, str | None]]:
         (9002, ""),
         (9003, " \t\r\n\v\f "),
         (9004, "one"),
-        (9005, "Ünï çödé joined   😀 漢字 İ\x00nul\x1c it's  \n\n 12,5 <|endoftext|> " * 9),
+        (9005, "Ünï çödé\u00a0joined \u2003 😀 漢字 İ\x00nul\x1c it's  \n\n 12,5 <|endoftext|> " * 9),
         (9006, twice),
         (9006, twice),
         (9007, prose(3, 50)),

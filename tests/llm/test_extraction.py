@@ -93,7 +93,7 @@ def test_odd_pages(spark):
         f"<article title='a>b'>{FIRST}<br> <br>{SECOND}</article>": f"{FIRST}\n\n{SECOND}",
         "<div>" * 50_000 + f"<article><p>{FIRST}": FIRST,
         "<article><p>" + "<p>".join(long): "\n\n".join(long),
-        f"<article><p>&#{'9' * 5000}; {FIRST}": f"� {FIRST}",
+        f"<article><p>&#{'9' * 5000}; {FIRST}": f"\ufffd {FIRST}",
     }
     assert extracted(spark, list(cases)) == list(cases.values())
     assert extracted(spark, []) == []

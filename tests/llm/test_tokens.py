@@ -20,7 +20,7 @@ from tests.support import frame, plan_of, rows_of, sample_dir
 
 TOKENIZER = Path(os.environ["TOKENIZER_DIR"], encoding.DEFAULT_TOKENIZER)
 EDITS = "doc_id bigint, edit_id bigint, start bigint, length bigint, replacement string"
-TRICKY = "ab st'1.é漢😀 \n\t\r\v\x00\x1c\x85\xa0 ᠎  　﻿"
+TRICKY = "ab st'1.é漢😀 \n\t\r\v\x00\x1c\x85\xa0\u1680\u180e\u2003\u2028\u3000\ufeff"
 
 
 @cache
@@ -107,7 +107,7 @@ def random_edits(draw, rows, first_id):
 
 
 @pytest.mark.parametrize("edits_per_pass", [100, 6])
-def test_counts_follow_two_rounds_of_edits(spark, edits_per_pass):
+def test_counts_follow_two_logs_of_edits(spark, edits_per_pass):
     draw = random.Random(edits_per_pass)
     rows = [(n, "".join(draw.choices(TRICKY, k=draw.randrange(900)))) for n in range(80)]
     rows += corpus.odd_documents()
