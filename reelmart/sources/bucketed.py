@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import SECONDS_PER_DAY
+from reelmart.functions.numeric import one_of
 from reelmart.sources.stored import StoredTable
 
 KEY_BUCKETS = 1 << 16
-# A filter names at most this many ranges; beyond that it also covers the narrowest gaps.
+# Parquet is given at most this many ranges to skip by; beyond that they span the narrowest gaps.
 MAX_RANGES = 128
 
 _BUCKET = "state_bucket"
@@ -53,8 +54,13 @@ class BucketedTable(StoredTable):
         return super().written(label).drop(_BUCKET)
 
     def read_buckets(self, buckets: Iterable[int], before: str | None = None) -> DataFrame:
-        """All rows of those buckets, and perhaps of a few others."""
-        return super().read(before).where(_in_any(_as_ranges(sorted(buckets)))).drop(_BUCKET)
+        """The rows of those buckets."""
+        wanted = sorted(buckets)
+        ranges = _as_ranges(wanted)
+        rows = super().read(before).where(_in_any(ranges))
+        if len(ranges) == MAX_RANGES:
+            rows = rows.where(one_of(_BUCKET, wanted))
+        return rows.drop(_BUCKET)
 
     def read_near(self, rows: DataFrame, before: str | None = None) -> DataFrame:
         """The buckets into which ``rows`` would go."""

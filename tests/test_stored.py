@@ -82,7 +82,7 @@ def test_fifty_batches_leave_few_folders_of_which_one_day_can_be_read(spark, tmp
     assert len(two_days.collect()) == 20
     assert "GreaterThanOrEqual(state_bucket,7)" in plan_of(two_days)
     monkeypatch.setattr(bucketed, "MAX_RANGES", 2)
-    assert log.read_buckets([7, 9, 30]).count() == 40 and log.read_buckets([]).isEmpty()
+    assert log.read_buckets([7, 9, 30]).count() == 30 and log.read_buckets([]).isEmpty()
 
 
 def test_a_write_that_breaks_off_is_not_seen(table, pairs):
