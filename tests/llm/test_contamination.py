@@ -74,7 +74,7 @@ def test_odd_rows_and_items(spark, search):
     # The benchmark items are made up for this test.
     question = "Which of the twelve rivers runs north, and why does it do so?"
     items = [
-        *[(2, question), (10, question.upper()), (10, question), (None, "çödé joined")],
+        *[(2, question), (10, question.upper()), (10, question), (None, "çödé\u00a0joined")],
         *[(3, "Again, again!"), (4, None), (5, " ?! "), (6, corpus.prose(1, 60)), (7, "ONE")],
     ]
     rows = [
