@@ -6,7 +6,6 @@ out a second. A set must spend one such unit more than it may have differences,
 where the lists are shortest.
 """
 
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -20,91 +19,80 @@ from reelmart.scaling.joins import join_lookup
 from reelmart.sources.scratch import ScratchTable
 
 # ``spare`` is the number of a placement's units, two per segment, that it need not spend.
-_PLACE = ["node", "size", "band", "at_home", "spare", "segment"]
+_PLACE = ["node", "size", "band", "spare", "segment"]
 _SEGMENTS = """
-    node bigint, size int, band int, at_home boolean, spare int, segment int,
-    key bigint, deletions array<bigint>
+    node bigint, size int, band int, spare int, segment int, key bigint, deletions array<bigint>
 """
 
 
-def index_entries(texts: DataFrame, similarity: Similarity) -> ScratchTable:
-    """The keys of every subset, and of those deletions that equal a subset.
-
-    Two deletions are never compared with each other, so the others would not be looked up.
-    """
-    segments = tasks.map_chunks(texts, partial(_segment_rows, similarity), _SEGMENTS)
-    subsets = segments.selectExpr(*_PLACE, "key", "true AS is_subset")
-    deletions = segments.selectExpr(*_PLACE, "explode(deletions) AS key", "false AS is_subset")
-    matching = join_lookup(deletions, subsets.select("key").distinct(), "key", "semi")
-    return ScratchTable(subsets.union(matching))
-
-
-@dataclass(frozen=True)
 class SegmentIndex:
-    """The :func:`index_entries`, each with the ``component`` in which its set is known to be.
+    """The stored index of some texts.
 
-    Sets of one component need not meet again. A list is named by its key if it holds subsets, and
-    by the key's complement if it holds deletions.
-    """
+    Its ``entries`` are all subsets, and those deletions that equal a subset: two deletions are
+    never compared with each other. A list is named by its key if it holds subsets, and by the
+    key's complement if it holds deletions.
 
-    entries: DataFrame
-
-    def cheapest_lookups(self, seed: int) -> DataFrame:
-        """The lists that each set has to read, without those where it would meet no stranger.
+    Its ``lookups`` are the lists in which each set meets every partner that it has. Its
+    ``crowding`` is the number of other sets in the longest of them or, if that is more, in the
+    typical list of its subsets.
+    """
 
-        ``cost`` bounds the strangers in a list. Its ``delegate`` is a member, drawn by ``seed``,
-        of the component that has most of it.
-        """
-        draw = F.struct(F.xxhash64(F.lit(seed), "node").alias("draw"), "node", "size")
-        cells = self._postings().groupBy("list", "component")
-        cells = cells.agg(F.count("*").alias("members"), F.max(draw).alias("delegate"))
-        lists = cells.groupBy("list").agg(
-            F.expr("sum(members) AS length"),
-            F.expr("max(struct(members, delegate, component)) AS top"),
-        )
-        offered = self.entries.selectExpr(
-            "*",
-            "inline(if(is_subset, array((1 AS unit, key AS list), (2 AS unit, ~key AS list)),"
-            " array((2 AS unit, key AS list))))",
-        )
-        priced = (
-            join_lookup(offered, lists, "list")
-            .withColumn("cost", F.expr("length - if(component = top.component, top.members, 0)"))
-            .where("cost > 0")
-            .select(*_PLACE, "component", "unit", "list", "cost", "top.delegate")
+    def __init__(self, texts: DataFrame, similarity: Similarity):
+        self._similarity = similarity
+        segments = tasks.map_chunks(texts, partial(_segment_rows, similarity), _SEGMENTS)
+        subsets = segments.selectExpr(*_PLACE, "key", "true AS is_subset")
+        deletions = segments.selectExpr(*_PLACE, "explode(deletions) AS key", "false AS is_subset")
+        matching = join_lookup(deletions, subsets.select("key").distinct(), "key", "semi")
+        self.entries = ScratchTable(subsets.union(matching))
+        self.lookups = ScratchTable(_allocated(self.entries.rows), crowding="nvl(max(crowding), 0)")
+
+    def candidates(self, lookups: DataFrame) -> DataFrame:
+        """Each set of some lookups with the other sets in those lists whose size allows a link."""
+        postings = self.entries.rows.selectExpr(
+            "if(is_subset, key, ~key) AS list", "node AS other", "size AS other_size"
         )
-        # A second unit needs the first, so it ranks no better, even if its own lists are empty.
-        # The dearest units are left out, as many as can be spared.
-        segment = "OVER (PARTITION BY node, band, segment)"
-        sums = {f"cost_{n}": F.expr(f"sum(if(unit = {n}, cost, 0)) {segment}") for n in (1, 2)}
-        price = F.expr("if(ranked_unit = 1, cost_1, greatest(cost_1, cost_2))")
-        dearest_first = Window.partitionBy("node", "band").orderBy(
-            price.desc(), F.desc("segment"), F.desc("ranked_unit")
-        )
-        return (
-            priced.repartition("node")
-            .withColumns(sums)
-            .withColumn("ranked_unit", F.expr("explode(sequence(unit, 2))"))
-            .withColumn("place", F.dense_rank().over(dearest_first))
-            .where("place > spare AND ranked_unit = unit")
-            .select("node", "size", "component", "list", "cost", "delegate")
-        )
-
-    def candidates(self, lookups: DataFrame, similarity: Similarity) -> DataFrame:
-        """Each set with the strangers in its lists that are smaller, but not by too much."""
-        postings = self._postings().toDF("list", "other_component", "other", "other_size")
-        cells = postings.select("list", "other_component").distinct()
-        strange = join_lookup(lookups, cells, "list").where("component != other_component")
+        smaller, larger = "least(size, other_size)", "greatest(size, other_size)"
         return (
-            join_lookup(strange, postings, ["list", "other_component"])
-            .where("other_size < size OR other_size = size AND other < node")
-            .where(f"100L * other_size >= {similarity.percent}L * size")
+            join_lookup(lookups, postings, "list")
+            .where(f"node != other AND 100L * {smaller} >= {self._similarity.percent}L * {larger}")
             .select("node", "size", "other", "other_size")
         )
 
-    def _postings(self) -> DataFrame:
-        name = "if(is_subset, key, ~key) AS list"
-        return self.entries.where("at_home").selectExpr(name, "component", "node", "size")
+    def discard(self) -> None:
+        """Free the space."""
+        self.entries.discard()
+        self.lookups.discard()
+
+
+def _allocated(entries: DataFrame) -> DataFrame:
+    """Price every unit by its lists, and leave out the dearest as far as they can be spared.
+
+    A second unit needs the first, so it ranks no better, even if its own lists are empty.
+    """
+    lengths = entries.groupBy("key").agg(
+        F.expr("count_if(is_subset) AS subsets"), F.expr("count_if(NOT is_subset) AS deletions")
+    )
+    offers = """if(is_subset,
+        array((1 AS unit, key AS list, subsets - 1 AS cost), (2 unit, ~key list, deletions cost)),
+        array((2 AS unit, key AS list, subsets AS cost)))"""
+    node, segment = "OVER (PARTITION BY node)", "OVER (PARTITION BY node, band, segment)"
+    sums = {f"cost_{n}": F.expr(f"sum(if(unit = {n}, cost, 0)) {segment}") for n in (1, 2)}
+    price = F.expr("if(ranked_unit = 1, cost_1, greatest(cost_1, cost_2))")
+    dearest_first = Window.partitionBy("node", "band").orderBy(
+        price.desc(), F.desc("segment"), F.desc("ranked_unit")
+    )
+    return (
+        join_lookup(entries, lengths.where("subsets + deletions > 1"), "key")
+        .selectExpr(*_PLACE, f"inline({offers})")
+        .where("cost > 0")
+        .repartition("node")
+        .withColumns(sums)
+        .withColumn("typical", F.expr(f"exp(avg(if(unit = 1, ln(cost), NULL)) {node})"))
+        .withColumn("ranked_unit", F.expr("explode(sequence(unit, 2))"))
+        .withColumn("place", F.dense_rank().over(dearest_first))
+        .where("place > spare AND ranked_unit = unit")
+        .selectExpr("node", "size", "list", f"greatest(max(cost) {node}, typical) AS crowding")
+    )
 
 
 def _segment_rows(similarity: Similarity, chunk: pa.RecordBatch) -> tasks.Columns:
@@ -113,8 +101,7 @@ def _segment_rows(similarity: Similarity, chunk: pa.RecordBatch) -> tasks.Column
         "node": chunk["node"].to_numpy()[segments.texts],
         "size": segments.sizes,
         "band": segments.bands,
-        "at_home": segments.at_home,
-        "spare": 2 * segments.counts - (segments.reach + 1),
+        "spare": 2 * segments.counts - (segments.tolerance + 1),
     }
     return {name: values[segments.placement] for name, values in by_placement.items()} | {
         "segment": segments.number,

@@ -6,7 +6,6 @@ and every link is verified on the words.
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,17 +13,17 @@ from pyspark.sql import functions as F
 from reelmart.llm.core import tasks
 from reelmart.llm.core.documents import IDENTITY, identity, unwrapped, without_listed, wrapped
 from reelmart.llm.jaccard.components import component_labels
-from reelmart.llm.jaccard.index import SegmentIndex, index_entries
+from reelmart.llm.jaccard.crowds import Crowds
+from reelmart.llm.jaccard.index import SegmentIndex
 from reelmart.llm.jaccard.screening import suspects
 from reelmart.llm.jaccard.segments import Similarity
 from reelmart.llm.jaccard.verification import verified_links
 from reelmart.scaling.joins import join_counted, join_lookup
-from reelmart.scaling.ranking import first_per_group, top_per_group
+from reelmart.scaling.ranking import first_per_group
 from reelmart.sources.scratch import ScratchTable, materialize
 
-# A set that would meet more strangers than this in one list first tries a few delegates.
-CROWD = 4
-DELEGATES_PER_ROUND = 3
+# A set is crowded if its lists hold more other sets than this. No result depends on it.
+CROWD = 64
 
 
 def similar_pairs(
@@ -35,10 +34,8 @@ def similar_pairs(
     Links are (``node``, ``other``, ``n_shared``, ``n_union``). A large group of near copies has
     quadratically many; :func:`similarity_groups` finds the groups without listing them.
     """
-    with _indexed(docs, similarity) as (members, texts, entries):
-        index = SegmentIndex(entries.rows.selectExpr("*", "node AS component"))
-        candidates = index.candidates(index.cheapest_lookups(seed=0), similarity)
-        links = verified_links(candidates, texts, similarity)
+    with _indexed(docs, similarity) as (members, texts, index):
+        links = verified_links(index.candidates(index.lookups.rows), texts, similarity)
     return links.rows, members.select("doc_id", "node", "n_shingles")
 
 
@@ -68,7 +65,7 @@ def keep_one_per_group(docs: DataFrame, similarity: Similarity = Similarity()) -
 @contextmanager
 def _indexed(
     docs: DataFrame, similarity: Similarity
-) -> Iterator[tuple[DataFrame, DataFrame, ScratchTable]]:
+) -> Iterator[tuple[DataFrame, DataFrame, SegmentIndex]]:
     """Every row's node and size, and while the block lasts the suspects' texts and index."""
     spark = docs.sparkSession
     measured = tasks.per_row(spark, lambda t: {"n": similarity.hashed_sets(t)[0]}, "n bigint")
@@ -80,15 +77,15 @@ def _indexed(
         wanted = ScratchTable(suspects(every_text, members.figures["shingles"], similarity))
         copies = join_counted(every_text, wanted.rows, wanted.size, "node", "semi")
         texts = ScratchTable(copies.dropDuplicates(["node"]))
-        entries = index_entries(texts.rows, similarity)
-        yield members.rows, texts.rows, entries
-    for table in (wanted, texts, entries):
-        table.discard()
+        index = SegmentIndex(texts.rows, similarity)
+        yield members.rows, texts.rows, index
+    for stored in (wanted, texts, index):
+        stored.discard()
 
 
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    with _indexed(docs, similarity) as (members, texts, entries):
-        labels = _connect(texts, entries, similarity)
+    with _indexed(docs, similarity) as (members, texts, index):
+        labels = _connect(texts, index, similarity)
     rows = join_lookup(members, labels, "node", "left").withColumn(
         "component", F.expr("if(n_shingles > 0, nvl(component, node), NULL)")
     )
@@ -105,39 +102,24 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _connect(texts: DataFrame, entries: ScratchTable, similarity: Similarity) -> DataFrame:
+def _connect(texts: DataFrame, index: SegmentIndex, similarity: Similarity) -> DataFrame:
     """The ``component`` of every linked node.
 
-    While the lookups would yield more rows than the index has, sets in crowded lists are compared
-    with the lists' delegates. That unites a large group with a few comparisons per member, and its
-    members no longer count as strangers. Then all strangers that remain are compared.
+    A set with short lists finds all its partners in the index, crowded or not. That leaves only
+    the links between two crowded sets.
     """
-    index = SegmentIndex(entries.rows.selectExpr("*", "node AS component"))
-    links: list[ScratchTable] = []
-    earlier_cost = float("inf")
-    while True:
-        lookups = ScratchTable(index.cheapest_lookups(len(links)), cost="nvl(sum(cost), 0)")
-        cost = lookups.figures["cost"]
-        is_last = cost <= entries.size or cost > 0.75 * earlier_cost
-        pairs = index.candidates(lookups.rows, similarity) if is_last else _delegates(lookups.rows)
-        links.append(verified_links(pairs, texts, similarity))
-        lookups.discard()
-        labels = component_labels(reduce(DataFrame.union, [found.rows for found in links]))
-        if is_last:
-            break
-        known = join_counted(entries.rows, labels.rows, labels.size, "node", "left")
-        index = SegmentIndex(known.withColumn("component", F.coalesce("component", "node")))
-        earlier_cost = cost
-    for found in links:
-        found.discard()
+    lookups = index.lookups.rows
+    pairs, crowds = index.candidates(lookups.where(f"crowding <= {CROWD}")), None
+    if index.lookups.figures["crowding"] > CROWD:
+        crowded = lookups.where(f"crowding > {CROWD}").select("node").distinct()
+        crowds = Crowds(texts.join(crowded, "node", "semi"), similarity)
+        pairs = pairs.union(crowds.delegates())
+    links = verified_links(pairs, texts, similarity)
+    labels, used = component_labels(links.rows), [links]
+    if crowds:
+        more = verified_links(crowds.strangers(labels.rows), texts, similarity)
+        used += [crowds.rarest, more, labels]
+        labels = component_labels(links.rows.union(more.rows))
+    for table in used:
+        table.discard()
     return labels.rows
-
-
-def _delegates(lookups: DataFrame) -> DataFrame:
-    met = lookups.where(f"cost > {CROWD} AND delegate.node != node").selectExpr(
-        "node", "size", "delegate.node AS other", "delegate.size AS other_size"
-    )
-    often = met.groupBy(met.columns).count()
-    return top_per_group(often, ["node"], [F.desc("count"), "other"], DELEGATES_PER_ROUND).select(
-        met.columns
-    )

@@ -58,9 +58,8 @@ class Similarity:
 class Segments:
     """Some sets, each *placed* in every band where it can have a partner, and cut up there.
 
-    By placement: ``texts`` (whose set it is), ``sizes``, ``bands``, ``at_home``, the ``counts`` of
-    segments, and the most differences from any partner (``tolerance``) and from one no larger than
-    itself (``reach``).
+    By placement: ``texts`` (whose set it is), ``sizes``, ``bands``, the ``counts`` of segments, and
+    as ``tolerance`` the most differences from a partner that is looked for there.
 
     By segment: its ``placement``, its ``number`` there, how many ``members`` it has, and a ``key``
     that is equal for equal subsets in the same segment of the same band.
@@ -71,10 +70,12 @@ class Segments:
         home, lowest = _band(set_sizes), _band(-(-set_sizes * similarity.percent // 100))
         placements = np.where(set_sizes > 0, home - lowest + 1, 0)
         self.texts, self.bands = arrays.owners_of(placements), arrays.ranges(lowest, placements)
-        self.sizes, self.at_home = set_sizes[self.texts], self.bands == home[self.texts]
-        largest = _BAND_STARTS[self.bands + 1] - 1
-        self.reach = similarity.differences(self.sizes, np.minimum(self.sizes, largest))
-        self.tolerance = np.where(self.at_home, similarity.differences(self.sizes), self.reach)
+        self.sizes, largest = set_sizes[self.texts], _BAND_STARTS[self.bands + 1] - 1
+        self.tolerance = np.where(
+            self.bands == home[self.texts],
+            similarity.differences(self.sizes),
+            similarity.differences(self.sizes, largest),
+        )
         self.counts = (similarity.differences(largest) * _SEGMENTS_PER_DIFFERENCE).astype(int) + 3
 
         self.placement = arrays.owners_of(self.counts)

@@ -22,7 +22,10 @@ def verified_links(candidates: DataFrame, texts: DataFrame, similarity: Similari
     Pairs are dealt to tiles by the hashes of both sides. A text travels once per tile instead of
     once per pair, and there are as many tiles as keep the work of each one bounded.
     """
-    pairs = ScratchTable(candidates.distinct(), shingles="nvl(sum(size + other_size), 0)")
+    undirected = candidates.selectExpr(
+        "least(node, other) AS node", "greatest(node, other) AS other", "size + other_size AS work"
+    )
+    pairs = ScratchTable(undirected.distinct(), shingles="nvl(sum(work), 0)")
     tiles = tasks.task_count(texts.sparkSession, pairs.figures["shingles"], TILE_SHINGLES)
     side = math.isqrt(tiles - 1) + 1
     tile = F.expr(f"pmod(node, {side}) * {side} + pmod(other, {side}) AS tile")

@@ -54,14 +54,24 @@ def test_the_sample(spark):
     assert rows_of(queries.near_duplicate_groups(spark, sample_dir("odd"))) == plain_groups(rows)
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(shingle_words=1, percent=55)])
-def test_no_pair_near_the_threshold_is_lost(spark, similarity):
+def texts_near_the_threshold():
     draw, texts = random.Random(1), []
     for size in (*range(1, 30), *range(30, 400, 17)):
         original = corpus.prose(size, size)
         texts += [changed(draw, original, draw.randrange(2 + size // 20)) for _ in range(4)]
         texts += [" ".join(original.split()[: size * kept // 20]) for kept in range(11, 21)]
-    texts = sorted(set(texts))
+    return sorted(set(texts))
+
+
+def test_groups_stay_exact_when_many_sets_count_as_crowded(spark, monkeypatch):
+    monkeypatch.setattr(join, "CROWD", 1)
+    rows = random.Random(3).sample(list(enumerate(texts_near_the_threshold())), 250)
+    assert rows_of(join.similarity_groups(corpus.documents(spark, rows))) == plain_groups(rows)
+
+
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(shingle_words=1, percent=55)])
+def test_no_pair_near_the_threshold_is_lost(spark, similarity):
+    texts = texts_near_the_threshold()
     links, members = join.similar_pairs(corpus.documents(spark, enumerate(texts)), similarity)
     ids = dict(rows_of(members, "node", "doc_id"))
     found = sorted((*sorted((ids[a], ids[b])), *sizes) for a, b, *sizes in rows_of(links))
@@ -73,7 +83,7 @@ def test_no_pair_near_the_threshold_is_lost(spark, similarity):
 def test_a_large_group_and_a_chain_take_few_comparisons(spark, monkeypatch):
     draw, original = random.Random(2), corpus.prose(0, 150)
     texts = [f"{changed(draw, original, 1)} copy{number}" for number in range(600)]
-    texts += [changed(draw, original, 6) for _ in range(8)]
+    texts += [changed(draw, original, draw.randrange(12)) for _ in range(400)]
     chain = corpus.prose(1, 500).split()
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 400, 9)]
     rows, compared, verify = list(enumerate(texts)), [], join.verified_links
