@@ -11,16 +11,21 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.core import tasks
+from reelmart.llm.core import arrays, tasks
 from reelmart.llm.jaccard.segments import Similarity
 from reelmart.scaling.joins import join_lookup
 from reelmart.scaling.ranking import top_per_group
 from reelmart.sources.scratch import ScratchTable
 
 DELEGATES = 3
+BLOCK_SHINGLES = 1_000_000
+
+_HOLDERS = np.dtype([("shingle", "<i8"), ("block", "<i4"), ("holders", "<i8")])
+_RAREST = "node bigint, size bigint, shingle bigint, left bigint, typicality double"
 
 
 class Crowds:
@@ -28,19 +33,26 @@ class Crowds:
 
     ``left`` counts a shingle and those after it, and so bounds the overlap of two sets that share
     none before it. ``typicality`` grows with a set's likeness to the mean of its group.
+
+    The texts, of ``shingles`` in all, are dealt to blocks. A block sends each different shingle
+    once to be counted, and hears back only of the shared ones.
     """
 
-    def __init__(self, texts: DataFrame, similarity: Similarity):
+    def __init__(self, texts: DataFrame, shingles: int, similarity: Similarity):
         self._percent = similarity.percent
-        schema = "node bigint, size int, shingle bigint"
-        shingles = tasks.map_chunks(texts, partial(_shingle_rows, similarity), schema)
-        shared = shingles.groupBy("shingle").count().where("count > 1")
-        ordered = join_lookup(shingles, shared, "shingle").selectExpr(
-            *shingles.columns,
-            "row_number() OVER (PARTITION BY node ORDER BY count DESC, shingle) AS left",
-            "sum(count) OVER (PARTITION BY node) / sqrt(size) AS typicality",
-        )
-        self.rarest = ScratchTable(ordered.where(f"100L * left >= {self._percent}L * size"))
+        blocks = tasks.task_count(texts.sparkSession, shingles, BLOCK_SHINGLES)
+        dealt = texts.selectExpr(f"int(pmod(node, {blocks})) AS block", "node", "text")
+        send = partial(_send_holders, similarity, blocks)
+        by_block = dealt.repartitionById(blocks, "block")
+        sent = tasks.map_chunks(by_block, send, tasks.PARCELS, tasks.LARGE_CHUNK_BYTES)
+        schema = "block int, shingle bigint, holders bigint"
+        shared = tasks.map_groups(sent, blocks, _HOLDERS, _shared_shingles, schema)
+
+        def in_block(own_texts: pa.Table, own_shared: pa.Table) -> pa.Table:
+            return _rarest_shingles(similarity, own_texts, own_shared)
+
+        together = dealt.groupBy("block").cogroup(shared.groupBy("block"))
+        self.rarest = ScratchTable(together.applyInArrow(in_block, _RAREST))
 
     def delegates(self) -> DataFrame:
         """Each set with the few that most often are the most typical holder of its shingles."""
@@ -80,7 +92,36 @@ class Crowds:
         return f"{100 + self._percent}L * {overlap} >= {self._percent}L * {both_sizes}"
 
 
-def _shingle_rows(similarity: Similarity, chunk: pa.RecordBatch) -> tasks.Columns:
-    sizes, shingles = similarity.hashed_sets(chunk["text"])
-    nodes = np.repeat(chunk["node"].to_numpy(), sizes)
-    return {"node": nodes, "size": np.repeat(sizes, sizes), "shingle": shingles.view(np.int64)}
+def _send_holders(similarity: Similarity, groups: int, chunk: pa.RecordBatch) -> tasks.Columns:
+    shingles, holders = np.unique(similarity.hashed_sets(chunk["text"])[1], return_counts=True)
+    records = np.empty(len(shingles), _HOLDERS)
+    records["shingle"], records["holders"] = shingles, holders
+    records["block"] = chunk["block"][0].as_py()
+    return tasks.parcels(records, shingles % groups)
+
+
+def _shared_shingles(records: np.ndarray) -> tasks.Columns:
+    distinct, shingle = np.unique(records["shingle"], return_inverse=True)
+    records["holders"] = arrays.totals(shingle, records["holders"].copy(), len(distinct))[shingle]
+    return {name: records[name][records["holders"] > 1] for name in _HOLDERS.names}
+
+
+def _rarest_shingles(similarity: Similarity, texts: pa.Table, shared: pa.Table) -> pa.Table:
+    sizes, hashes = similarity.hashed_sets(texts["text"])
+    owners, shingles = arrays.owners_of(sizes), hashes.view(np.int64)
+    holders = shared["holders"].take(pc.index_in(shingles, shared["shingle"]))
+    holders = holders.fill_null(0).to_numpy()
+    typicality = arrays.totals(owners, holders, len(sizes)) / np.sqrt(sizes)
+    left = np.empty_like(owners)
+    left[np.lexsort((shingles, -holders, owners))] = arrays.ranges(np.ones_like(sizes), sizes)
+    kept = (holders > 0) & (100 * left >= similarity.percent * sizes[owners])
+    owners = owners[kept]
+    return pa.table(
+        {
+            "node": texts["node"].take(owners),
+            "size": sizes[owners],
+            "shingle": shingles[kept],
+            "left": left[kept],
+            "typicality": typicality[owners],
+        }
+    )

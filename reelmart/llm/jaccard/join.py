@@ -111,8 +111,11 @@ def _connect(texts: DataFrame, index: SegmentIndex, similarity: Similarity) -> D
     lookups = index.lookups.rows
     pairs, crowds = index.candidates(lookups.where(f"crowding <= {CROWD}")), None
     if index.lookups.figures["crowding"] > CROWD:
-        crowded = lookups.where(f"crowding > {CROWD}").select("node").distinct()
-        crowds = Crowds(texts.join(crowded, "node", "semi"), similarity)
+        crowded = lookups.where(f"crowding > {CROWD}").select("node", "size").distinct()
+        listed = ScratchTable(crowded, shingles="sum(size)")
+        own_texts = join_counted(texts, listed.rows, listed.size, "node", "semi")
+        crowds = Crowds(own_texts, listed.figures["shingles"], similarity)
+        listed.discard()
         pairs = pairs.union(crowds.delegates())
     links = verified_links(pairs, texts, similarity)
     labels, used = component_labels(links.rows), [links]
