@@ -8,4 +8,7 @@ A document is a row with an integer ``doc_id`` and a ``text``. Unless an operato
 * rows equal in id and text are one document, and each of them gets its result;
 * a result column replaces an input column of the same name, and no other name matters;
 * an empty table gives an empty result.
+
+Operators that look across documents read their input several times, and again when an executor is
+lost. Give them a stored table.
 """
