@@ -10,10 +10,16 @@ from reelmart.llm.extraction.dom import BIT, parse_page
 _SHUNNED = ("navigation", "footer", "aside", "form", "named_boilerplate", "named_comments")
 # Text counts this many bits less for each shunned element around it, up to two.
 _DISCOUNT_BITS = 6
+_THREAD_DISCOUNT_BITS = 3
+
+Cues = dict[str, np.ndarray]
 
 
 class Forest:
-    """The nodes of some pages in one numbering. A root's ``parent`` is -1."""
+    """The nodes of some pages in one numbering.
+
+    A root's ``parent`` is -1, and its ``container`` is the root itself.
+    """
 
     def __init__(self, pages: Sequence[str]):
         trees = [parse_page(html) for html in pages]
@@ -29,6 +35,7 @@ class Forest:
             np.array(fields, np.int64).reshape(-1, 7).T
         )
         self.parent = np.where(parent < 0, -1, parent + offsets[self.page])
+        self.container = np.where(parent < 0, self.number, self.parent)
         self.first = first + offsets[self.page]
 
     def below(self, values: np.ndarray) -> np.ndarray:
@@ -57,7 +64,7 @@ def node_features(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
     *headline*, and the *core*, the element that most directly holds the most prose.
     """
     cue = {name: forest.cues & bit != 0 for name, bit in BIT.items()}
-    is_leaf, parent = forest.height == 0, np.where(forest.parent < 0, forest.number, forest.parent)
+    is_leaf, parent = forest.height == 0, forest.container
     own_prose = forest.chars - forest.link_chars
     chars, prose, blocks = map(forest.below, (forest.chars, own_prose, is_leaf))
     share = prose / np.maximum(prose[forest.root], 1)
@@ -75,20 +82,11 @@ def node_features(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
     weight = own_prose << _DISCOUNT_BITS * (2 - warnings)
     clean_prose = forest.below(own_prose * (warnings == 0))
 
-    # A run of short entries, each in a box of its own or under a name, looks like a discussion.
-    children = np.bincount(parent, minlength=len(parent))
-    is_entry = (blocks == 2) & (forest.chars[forest.first] < 60) & ~cue["heading"][forest.first]
-    is_entry |= cue["article"] | cue["attribution"] | (is_leaf & (own_prose == 0))
-    entries = totals(parent, is_entry.astype(int), len(parent))
-    is_thread = (entries >= 2) & (5 * entries >= 2 * children) & ~has_top_heading
+    is_thread = _has_many_entries(forest, cue, blocks) & ~has_top_heading
     in_thread = forest.above(is_thread) > 0
-
-    rank = 200 * cue["headline"] + 300 * (cue["in_title"] & (cue["headline"] | cue["heading"]))
-    rank = (rank + cue["title_like"]) * np.minimum(own_prose, 1 + 40 * rank) * (warnings == 0)
-    headline = forest.best_of_page(rank)
-    has_headline = rank[headline] > 0
-    landmark = np.where(has_headline, headline, -1)
-    core = _core(forest, weight >> 3 * in_thread, cue, in_marked, landmark)
+    headline = _headline(forest, cue, own_prose * (warnings == 0))
+    has_headline = headline >= 0
+    core = _core(forest, weight >> _THREAD_DISCOUNT_BITS * in_thread, cue, in_marked, headline)
     holds_core, holds_headline = forest.holds(core), forest.holds(headline) & has_headline
     in_core = (forest.first[core] <= forest.number) & (forest.number < core)
     spans_both = holds_core & holds_headline
@@ -127,16 +125,29 @@ def node_features(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack(features), forest.chars / chars[forest.root]
 
 
+def _has_many_entries(forest: Forest, cue: Cues, blocks: np.ndarray) -> np.ndarray:
+    """Whether a node looks like a discussion: entries in boxes of their own, or under names."""
+    is_entry = (blocks == 2) & (forest.chars[forest.first] < 60) & ~cue["heading"][forest.first]
+    is_link = (forest.height == 0) & (forest.chars == forest.link_chars)
+    is_entry |= cue["article"] | cue["attribution"] | is_link
+    entries = totals(forest.container, is_entry.astype(int), len(blocks))
+    return (entries >= 2) & (entries >= 0.4 * np.bincount(forest.container, minlength=len(blocks)))
+
+
+def _headline(forest: Forest, cue: Cues, prose: np.ndarray) -> np.ndarray:
+    """A long top heading, best one that the title repeats; else the first ``h2``; else -1."""
+    rank = 2 * cue["headline"] + 3 * (cue["in_title"] & (cue["headline"] | cue["heading"]))
+    scores = 2 * rank * prose + (cue["title_like"] & (prose > 0))
+    best = forest.best_of_page(scores)
+    return np.where(scores[best] > 0, best, -1)
+
+
 def _core(
-    forest: Forest,
-    weight: np.ndarray,
-    cue: dict[str, np.ndarray],
-    in_marked: np.ndarray,
-    headline: np.ndarray,
+    forest: Forest, weight: np.ndarray, cue: Cues, in_marked: np.ndarray, headline: np.ndarray
 ) -> np.ndarray:
     """Each block credits its box, and by half the box around that. Boxes count more if they are
     marked as content, and if their text follows right on the headline."""
-    parent = np.where(forest.parent < 0, forest.number, forest.parent)
+    parent = forest.container
     box = np.where(cue["box"] | cue["article"] | cue["main"], forest.number, parent)
     credit = totals(box, 2 * weight, len(box)) + totals(parent[box], weight, len(box))
     before = offsets_of(weight >> 2 * _DISCOUNT_BITS)
