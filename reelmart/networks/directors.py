@@ -77,15 +77,22 @@ def distances_from(start: DataFrame, members: DataFrame) -> DataFrame:
     """The fewest steps from the people in ``start`` to everyone whom they can reach.
 
     The search goes outward one level at a time. A level's neighbours lie in the level before it,
-    in itself or in the next, so only two levels are needed to tell who is new.
+    in itself or in the next, so only two levels are needed to tell who is new. Whenever the people
+    left behind have become many, their memberships are dropped.
     """
-    levels = [start]
+    levels, memberships, first_listed, left_behind = [start], members.count(), 0, 0
     while True:
         teams = join_lookup(members, levels[-1], "nconst", "semi").select("team")
         reached = join_lookup(members, teams.distinct(), "team", "semi").select("nconst").distinct()
         level = ScratchTable(reached.join(reduce(DataFrame.union, levels[-2:]), "nconst", "anti"))
         if not level.size:
             break
+        if 8 * left_behind > memberships:
+            passed = reduce(DataFrame.union, levels[first_listed:])
+            others = ScratchTable(join_lookup(members, passed, "nconst", "anti"))
+            members, memberships = others.rows, others.size
+            first_listed, left_behind = len(levels), 0
         levels.append(level.rows)
+        left_behind += level.size
     numbered = [level.selectExpr("nconst", f"{n} AS distance") for n, level in enumerate(levels)]
     return reduce(DataFrame.union, numbered)

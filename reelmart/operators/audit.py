@@ -87,8 +87,17 @@ def row_counts(star: Star) -> DataFrame:
 
 def audit_star(star: Star) -> DataFrame:
     """One row: faults of grain, keys, ranges and attributes, and the size of each table."""
-    dim_movie, dim_date, fact = star
-    per_key = fact.groupBy(FACT_KEY).agg(F.expr("count(*) AS copies"), *range_faults(fact))
+    return audit_summed(star._replace(fact_movie_month=summed_by_key(star.fact_movie_month)))
+
+
+def summed_by_key(fact: DataFrame, *flags: str) -> DataFrame:
+    """The ``copies`` and range faults of each fact key, apart for each value of the ``flags``."""
+    return fact.groupBy(*FACT_KEY, *flags).agg(F.expr("count(*) AS copies"), *range_faults(fact))
+
+
+def audit_summed(star: Star) -> DataFrame:
+    """Like :func:`audit_star`, for a star whose fact is :func:`summed_by_key`."""
+    dim_movie, dim_date, per_key = star
     fact_counters = {
         **_GRAIN_FAULTS,
         "orphan_movie_rows": "if(missing_movie, copies, 0)",

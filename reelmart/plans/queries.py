@@ -229,15 +229,16 @@ def pruning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit counters of the star as first built and as finally exported."""
     views = Views(spark, data_dir)
-    built_movies, built_fact = materialize_all(views.base_movies, views.flagged_fact)
+    summed = audit.summed_by_key(views.flagged_fact, "kept")
+    built_movies, built_fact = materialize_all(views.base_movies, summed)
     kept_fact = built_fact.where("kept")
     kept = built_movies.join(kept_fact.select("movie_key").distinct(), "movie_key", "semi")
 
     def audited(stage: str, movies: DataFrame, fact: DataFrame) -> DataFrame:
-        counters = audit.audit_star(Star(movies, activity.month_dimension(fact), fact))
+        counters = audit.audit_summed(Star(movies, activity.month_dimension(fact), fact))
         return counters.select(F.lit(stage).alias("stage"), "*")
 
-    final = audited("final", conform.conform_movies(kept), conform.conform_facts(kept_fact))
+    final = audited("final", conform.conform_movies(kept), kept_fact)
     return audited("built", built_movies, built_fact).union(final)
 
 
