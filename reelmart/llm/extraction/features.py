@@ -109,6 +109,7 @@ def node_features(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
         *(is_thread, in_thread, is_thread & ~holds_core),
         holds_headline & cue["headline"][headline],
         holds_core & (clean_prose > 0),
+        holds_core & (clean_prose[core] > 0) & (link_density[core] < 0.5),
         holds_core & in_marked[core] & (warnings[core] == 0),
         is_plain & holds_headline[parent] & (forest.first == headline + 1),
         holds_core & ~has_headline & ~in_marked & (clean_prose < 200),
@@ -130,7 +131,7 @@ def _has_many_entries(forest: Forest, cue: Cues, blocks: np.ndarray) -> np.ndarr
     is_entry = (blocks == 2) & (forest.chars[forest.first] < 60) & ~cue["heading"][forest.first]
     is_link = (forest.height == 0) & (forest.chars == forest.link_chars)
     is_entry |= cue["article"] | cue["attribution"] | is_link
-    entries = totals(forest.container, is_entry.astype(int), len(blocks))
+    entries = totals(forest.container, (is_entry & ~cue["table"]).astype(int), len(blocks))
     return (entries >= 2) & (entries >= 0.4 * np.bincount(forest.container, minlength=len(blocks)))
 
 

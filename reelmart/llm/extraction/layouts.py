@@ -25,6 +25,12 @@ class _Page:
         self.paragraph_words = draw.choice([8, 30, 80, 150])
 
     def html(self) -> str:
+        if self.chance(0.05):
+            return self.article()
+        if self.chance(0.03):
+            return self.part(self.main("p", self.prose(1, 40)), "article", "post")
+        if self.chance(0.03):
+            return self.draw.choice([self.menu, self.footer, self.form, self.notice])()
         before = self.some(0.5, self.header, self.menu, self.notice, self.advert, self.form)
         after = self.some(0.4, self.comments, self.related, self.form, self.advert)
         middle = self.article() + after if "none" in self.markings or self.chance(0.9) else ""
@@ -34,6 +40,9 @@ class _Page:
         self.draw.shuffle(columns)
         row = self.draw.choice(["{}{}", "{}{}", "<div>{}{}</div>", "<table><td>{}<td>{}</table>"])
         body = before + row.format(*columns) + self.some(0.6, self.footer, self.notice)
+        if self.chance(0.08):
+            rows = before, "<td>".join(columns), self.small_print()
+            body = f"<table>{''.join(f'<tr><td>{cells}' for cells in rows)}</table>"
         frame = self.draw.choice(["{}"] * 6 + ["<div id=page>{}</div>", "<form>{}</form>"])
         return f"<title>{self.title if self.chance(0.7) else ''} - Site</title>{frame.format(body)}"
 
@@ -66,7 +75,7 @@ class _Page:
             if self.chance(0.08):
                 text = self.draw.choice([self.words(1, 6), f"{text} said", f"{text} {_NOTICES[3]}"])
             blocks.append(self.main(tag, text))
-            blocks.append(self.some(0.04, self.subheading, self.listing, self.quote, self.inset))
+            blocks.append(self.some(0.06, self.subheading, self.listing, self.quote, self.inset))
         return "".join(blocks)
 
     def main(self, tag: str, text: str) -> str:
@@ -82,9 +91,15 @@ class _Page:
         return self.main("h2", self.words(1, 7))
 
     def listing(self) -> str:
-        frame, tag = self.draw.choice([("<ul>{}</ul>", "li"), ("<table><tr>{}</table>", "td")])
-        items = range(self.draw.randint(2, 6))
-        return frame.format("".join(self.main(tag, self.words(1, 12)) for _ in items))
+        count, longest = self.draw.randint(2, 6), self.draw.choice([3, 12])
+
+        def items(tag: str, number: int) -> str:
+            return "".join(self.main(tag, self.words(1, longest)) for _ in range(number))
+
+        if self.chance(0.5):
+            return f"<ul>{items('li', count)}</ul>"
+        columns = self.draw.randint(2, 4)
+        return f"<table>{''.join('<tr>' + items('td', columns) for _ in range(count))}</table>"
 
     def quote(self) -> str:
         return self.main(self.draw.choice(["blockquote", "pre", "figcaption"]), self.prose(3, 40))
@@ -127,8 +142,10 @@ class _Page:
         return f"<form><p>{self.prose(2, 25)}</p><input><button>Go</button></form>"
 
     def footer(self) -> str:
-        line = f"<p>{self.draw.choice(_NOTICES[3:])} {self.prose(2, 25)}</p>"
-        return self.part(self.some(0.5, self.menu) + line, "footer", "footer")
+        return self.part(f"{self.some(0.5, self.menu)}<p>{self.small_print()}", "footer", "footer")
+
+    def small_print(self) -> str:
+        return f"{self.draw.choice(_NOTICES[3:])} {self.prose(2, 25)}"
 
     def comments(self, marked: bool = False) -> str:
         box = self.draw.choice(["div", "div", "li", "article"])

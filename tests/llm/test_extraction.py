@@ -87,6 +87,7 @@ def test_odd_pages(spark):
     cases = {
         None: "",
         "": "",
+        f"<nav>{MENU}</nav>": "",
         "<script>never closed <p>text": "",
         f"<nav>{MENU}</nav><footer>© Harbour Post</footer>": "",
         "<article><p>a &amp;lt; b&#x20AC; &copy\n\t c<br>d <i>e</i>f < g": "a &lt; b€ © c d ef < g",
