@@ -71,7 +71,7 @@ def test_two_movies_that_everyone_rates_are_counted_in_lanes(spark, monkeypatch)
     assert rows_of(pairs := tiles.overlaps(3_000)) == [(0, 1, 6_000, 0)]
     with written_plans() as plans:
         assert tiles.holders(pairs).count() == 6_000
-    assert not re.search(r"Exchange hashpartitioning\(block_a.*movie_a", plans[0])
+    assert not re.search(r"Exchange hashpartitioning\(lane.*movie_a", plans[0])
 
 
 def test_a_long_chain_is_one_component(spark):
