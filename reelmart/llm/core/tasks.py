@@ -163,4 +163,6 @@ def _chunks(texts: pa.Array, chunk_bytes: int) -> list[slice]:
 
 
 def _batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
+    # NumPy cannot reuse what Arrow's allocator holds on to, so a worker would keep both peaks.
+    pa.default_memory_pool().release_unused()
     return pa.record_batch([columns[name] for name in fields.names], schema=fields)

@@ -119,9 +119,8 @@ def _send_leaves(
 
 def _later_occurrences(tree: SuffixTree, groups: int, leaves: np.ndarray) -> tasks.Columns:
     is_repeat = leaves["is_repeat"].copy()
-    undecided = np.flatnonzero(~is_repeat)
-    later, _ = tree.occurrences(leaves.take(undecided))
-    is_repeat[undecided[later]] = True
+    later, _ = tree.occurrences(leaves)
+    is_repeat[later] = True
     positions = leaves.compress(is_repeat)[list(_POSITION.names)].astype(_POSITION)
     return tasks.parcels(positions, _document_group(positions, groups))
 

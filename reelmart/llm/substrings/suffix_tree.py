@@ -56,6 +56,10 @@ class SuffixTree:
 
     def leaves(self, docs: pa.RecordBatch, lowest: int = 0, highest: int = 2**64 - 1) -> np.ndarray:
         """A leaf for every suffix of full depth whose path lies in the given range."""
+        chunks = tasks.text_chunks([docs], tasks.CHUNK_BYTES // 2)
+        return np.concatenate([self._leaves_of_chunk(chunk, lowest, highest) for chunk in chunks])
+
+    def _leaves_of_chunk(self, docs: pa.RecordBatch, lowest: int, highest: int) -> np.ndarray:
         words = Words(utf8_texts(docs["text"]))
         hashes = words.hashes()
         starts, per_text = words.windows(self.depth)
@@ -83,8 +87,10 @@ class SuffixTree:
         internal node is a run of leaves that part no higher. Under a node of full depth, every
         leaf but the first in the corpus is a later occurrence of the node's passage. Returned are
         the numbers of those leaves, and of leaves that merely name another one's position again.
+        Leaves that are known to be repeats take no part.
         """
-        in_order = np.argsort(leaves["path"])
+        in_order = np.flatnonzero(~leaves["is_repeat"])
+        in_order = in_order[np.argsort(leaves["path"][in_order])]
         spelled = leaves["path"][in_order] >> (64 - LETTER_BITS)
         _, differing_bits = np.frexp(spelled ^ np.roll(spelled, 1))
         parting_depth = (LETTER_BITS - differing_bits) // self.letter_width
