@@ -1,7 +1,7 @@
 """Similar pairs of documents, and the groups that chains of them form.
 
-Copies of a text are one *node*, named by a 64-bit hash of it. The pigeonhole filters lose no pair,
-and every link is verified on the words.
+Copies of a text are one *node*. The pigeonhole filters lose no pair of nodes, and every link is
+verified on the words.
 """
 
 from collections.abc import Iterator
@@ -15,6 +15,7 @@ from reelmart.llm.core.documents import IDENTITY, identity, unwrapped, without_l
 from reelmart.llm.jaccard.components import component_labels
 from reelmart.llm.jaccard.crowds import Crowds
 from reelmart.llm.jaccard.index import SegmentIndex
+from reelmart.llm.jaccard.nodes import Nodes
 from reelmart.llm.jaccard.screening import suspects
 from reelmart.llm.jaccard.segments import Similarity
 from reelmart.llm.jaccard.verification import verified_links
@@ -67,18 +68,13 @@ def _indexed(
     docs: DataFrame, similarity: Similarity
 ) -> Iterator[tuple[DataFrame, DataFrame, SegmentIndex]]:
     """Every row's node and size, and while the block lasts the suspects' texts and index."""
-    spark = docs.sparkSession
-    measured = tasks.per_row(spark, lambda t: {"n": similarity.hashed_sets(t)[0]}, "n bigint")
-    nodes = docs.select("doc_id", *identity(), "text").withColumn("node", F.col("text_hash"))
-    with tasks.shuffles_freed(spark):
-        sized = nodes.withColumn("n_shingles", measured("text")["n"]).drop("text")
-        members = ScratchTable(sized, shingles="nvl(sum(n_shingles), 0)")
-        every_text = nodes.select("node", "text")
-        wanted = ScratchTable(suspects(every_text, members.figures["shingles"], similarity))
-        copies = join_counted(every_text, wanted.rows, wanted.size, "node", "semi")
+    with tasks.shuffles_freed(docs.sparkSession):
+        nodes = Nodes(docs, similarity)
+        wanted = ScratchTable(suspects(nodes.texts, nodes.shingles, similarity))
+        copies = join_counted(nodes.texts, wanted.rows, wanted.size, "node", "semi")
         texts = ScratchTable(copies.dropDuplicates(["node"]))
         index = SegmentIndex(texts.rows, similarity)
-        yield members.rows, texts.rows, index
+        yield nodes.members, texts.rows, index
     for stored in (wanted, texts, index):
         stored.discard()
 

@@ -6,7 +6,8 @@ from itertools import combinations
 import pytest
 
 from reelmart.llm import queries
-from reelmart.llm.jaccard import join
+from reelmart.llm.core.documents import identity
+from reelmart.llm.jaccard import join, nodes
 from reelmart.llm.jaccard.components import component_labels
 from reelmart.llm.jaccard.segments import Similarity
 from tests.llm import corpus
@@ -108,6 +109,14 @@ def test_odd_rows_leave_one_row_per_group(spark):
     assert rows_of(kept, "doc_id", "text") == corpus.ordered(left)
 
 
+def test_texts_that_share_a_hash_are_not_taken_for_copies(spark, monkeypatch):
+    id_order, text_hash = identity()
+    monkeypatch.setattr(nodes, "identity", lambda: [id_order, (text_hash % 9).alias("text_hash")])
+    rows = [(n, corpus.prose(n % 12, 80) + " end" * (n // 24)) for n in range(36)]
+    rows += [(36, None), (37, "")]
+    assert rows_of(join.similarity_groups(corpus.documents(spark, rows))) == plain_groups(rows)
+
+
 def test_components_that_span_many_tasks(spark):
     edges = [(node, node + 1) for node in range(300) if node % 100 != 99]
     edges += [(1000, leaf) for leaf in range(1001, 1100)]
