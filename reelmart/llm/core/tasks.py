@@ -8,6 +8,8 @@ import os
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 from typing import Any
 
@@ -28,6 +30,8 @@ from reelmart.session import defaults_applied
 CHUNK_BYTES = 2 << 20
 LARGE_CHUNK_BYTES = 8 << 20
 PARCELS = "group int, records binary"
+# A shuffle has a block for every sender and receiver, so more groups than this share their tasks.
+MAX_RECEIVING_TASKS = 20_000
 
 Columns = Mapping[str, Any]
 
@@ -69,9 +73,8 @@ def map_rows(
     names = StructType.fromDDL(schema).names
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        given = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         held, size = [], 0
-        for row in work(given):
+        for row in work(_tuples(batches)):
             held.append(row)
             size += sum(map(sys.getsizeof, row))
             if size >= CHUNK_BYTES:
@@ -116,19 +119,24 @@ def map_groups(
     work: Callable[[np.ndarray], Columns],
     schema: str,
 ) -> DataFrame:
-    """Deliver :func:`parcels` to one task per group, where ``work`` gets all their records.
+    """Deliver :func:`parcels`, and give ``work`` all records of one group at a time.
 
-    The sender is responsible for keeping every group within the memory of a task.
+    The sender is responsible for keeping every group within the memory of a task. Groups that
+    share a task wait for their turn in Spark's sort, which spills to disk.
     """
 
-    def on_group(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        received = bytearray()
-        for batch in batches:
-            received += b"".join(batch["records"].to_pylist())
-        if received:
+    def on_task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for _, own_parcels in groupby(_tuples(batches), itemgetter(0)):
+            received = bytearray()
+            for _, records in own_parcels:
+                received += records
             yield work(np.frombuffer(received, record))
 
-    return map_partitions(sent.repartitionById(groups, "group"), on_group, schema)
+    receivers = min(groups, MAX_RECEIVING_TASKS)
+    delivered = sent.repartitionById(receivers, F.col("group") % receivers)
+    if receivers < groups:
+        delivered = delivered.sortWithinPartitions("group")
+    return map_partitions(delivered, on_task, schema)
 
 
 def task_count(spark: SparkSession, amount: int, per_task: int) -> int:
@@ -158,6 +166,10 @@ def _prepared(spark: SparkSession, schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
+def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    return (row for batch in batches for row in zip(*batch.to_pydict().values()))
+
+
 def _chunks(texts: pa.Array, chunk_bytes: int) -> list[slice]:
     return slices_by_size(pc.binary_length(texts).fill_null(0).to_numpy(), chunk_bytes)
 

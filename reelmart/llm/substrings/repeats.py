@@ -24,8 +24,9 @@ _POSITION = np.dtype([("start", "<i4"), ("id_order", "<i8"), ("text_hash", "<i8"
 class Repeats:
     """The shortest passage that counts, and the sizes that bound resources but change no result.
 
-    A task holds about ``group_leaves`` suffixes, at some 100 bytes each. The groups are built in
-    ``waves``; each reads the corpus again and needs only its share of the shuffle space.
+    A task holds about ``group_leaves`` suffixes at a time, at some 100 bytes each. About two
+    million groups can be planned, so a corpus of over three trillion words needs larger ones. They
+    are built in ``waves``; each reads the corpus again and needs only its share of shuffle space.
     """
 
     min_words: int = 20
