@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.archives.capture_index import BLOCK_LINES, CAPTURES, CaptureIndex
 from reelmart.llm.archives.files import SharedFolder, read_member
-from reelmart.llm.archives.records import Record
+from reelmart.llm.archives.records import Record, file_description
 from reelmart.llm.core.tasks import map_rows
 from reelmart.scaling.joins import join_lookup
 from reelmart.scaling.ranking import first_per_group
@@ -72,14 +72,21 @@ class WebArchive:
         return map_rows(places, partial(_read_files, self._records), _RECORDS)
 
     def fetch(self, captures: DataFrame) -> DataFrame:
-        """Like :meth:`read`, but a revisit comes with the payload of its response."""
+        """Like :meth:`read`, but a revisit comes with the payload of its response.
+
+        Each such response is read once, however many revisit it. It is an error if one is missing.
+        """
         captures = materialize(captures)
         revisits = materialize(self.read(captures.where("record_type = 'revisit'")).drop("payload"))
         offered = self.index.of_urls(revisits.selectExpr("refers_to_url AS url"))
         needed = revisits.selectExpr("payload_digest AS digest").distinct()
         responses = join_lookup(offered.where("record_type = 'response'"), needed, "digest", "semi")
         stored = self.read(first_per_group(responses, ["digest"], ["file", "offset"]))
-        filled = join_lookup(revisits, stored.select("payload_digest", "payload"), "payload_digest")
+        payloads = stored.select("payload_digest", "payload")
+        missing = F.expr("raise_error('no response has the digest ' || payload_digest)")
+        filled = join_lookup(revisits, payloads, "payload_digest", "left").withColumn(
+            "payload", F.coalesce("payload", missing)
+        )
         return self.read(captures.where("record_type = 'response'")).unionByName(filled)
 
 
@@ -110,13 +117,14 @@ def _write_files(
     folder: SharedFolder, date: str, layout: Layout, rows: Iterator[tuple]
 ) -> Iterator[tuple]:
     records = map(Record._make, rows)
-    record = next(records, None)
-    while record:
+    for first in records:
         with folder.new_file(".warc.gz") as file:
-            while record and file.size < layout.file_bytes:
+            file.append(file_description(file.name, date))
+            for record in chain([first], records):
                 place = file.append(record.serialized(date))
                 yield record.url, record.record_type, record.payload_digest, file.name, *place
-                record = next(records, None)
+                if file.size >= layout.file_bytes:
+                    break
 
 
 def _read_files(folder: SharedFolder, places: Iterator[tuple]) -> Iterator[Record]:

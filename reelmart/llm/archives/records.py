@@ -1,4 +1,4 @@
-"""Response and revisit records in the format of WARC 1.1."""
+"""Response, revisit and warcinfo records in the format of WARC 1.1."""
 
 import base64
 import hashlib
@@ -32,9 +32,6 @@ class Record(NamedTuple):
         )
         digest = base64.b32encode(bytes.fromhex(self.payload_digest)).decode()
         fields = {
-            "WARC-Type": self.record_type,
-            "WARC-Record-ID": f"<{uuid.uuid4().urn}>",
-            "WARC-Date": date,
             "WARC-Target-URI": _as_uri(self.url),
             "WARC-Payload-Digest": f"sha1:{digest}",
             "Page-ID": self.page_id,
@@ -47,9 +44,7 @@ class Record(NamedTuple):
                 "Refers-To-Page-ID": self.refers_to,
             }
         fields["Content-Type"] = "application/http; msgtype=response"
-        fields["Content-Length"] = len(block)
-        lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
-        return _END_OF_FIELDS.join(["\r\n".join(["WARC/1.1", *lines]).encode(), block, b""])
+        return _framed(self.record_type, date, fields, block)
 
     @classmethod
     def parsed(cls, content: bytes) -> "Record":
@@ -74,6 +69,25 @@ class Record(NamedTuple):
         )
 
 
+def file_description(name: str, date: str) -> bytes:
+    """The warcinfo record that opens a file, and tells other readers what follows."""
+    fields = {"WARC-Filename": name, "Content-Type": "application/warc-fields"}
+    block = b"software: reelmart\r\nformat: WARC File Format 1.1\r\n"
+    return _framed("warcinfo", date, fields, block)
+
+
+def _framed(record_type: str, date: str, own_fields: dict[str, object], block: bytes) -> bytes:
+    fields = {
+        "WARC-Type": record_type,
+        "WARC-Record-ID": f"<{uuid.uuid4().urn}>",
+        "WARC-Date": date,
+        **own_fields,
+        "Content-Length": len(block),
+    }
+    lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
+    return _END_OF_FIELDS.join(["\r\n".join(["WARC/1.1", *lines]).encode(), block, b""])
+
+
 def _as_uri(url: str | None) -> str:
     return _NOT_IN_URIS.sub("%20", url or NO_URL)
 

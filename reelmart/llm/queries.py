@@ -85,12 +85,17 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Archive the pages, look all their URLs up in the index, and describe the records read."""
+    """Archive the pages, look all their URLs up in the index, and describe the payloads fetched."""
     pages = corpus_table(spark, folder, "pages")
     archive = WebArchive(spark, output or new_folder(spark, "archive"))
     archive.write(pages)
-    records = archive.read(archive.index.of_urls(pages))
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return archive.fetch(archive.index.of_urls(pages)).selectExpr(
+        "page_id",
+        "bigint(length(payload)) AS payload_bytes",
+        "sha1(payload) AS payload_digest",
+        "record_type",
+        "refers_to",
+    )
 
 
 def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:

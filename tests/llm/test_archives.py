@@ -5,6 +5,7 @@ import hashlib
 from collections import defaultdict
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from reelmart.llm import queries
 from reelmart.llm.archives.archive import Layout, WebArchive
@@ -61,12 +62,27 @@ def test_odd_pages_come_back_exactly(spark, folder):
 
 def test_the_files_are_plain_gzip_and_are_never_overwritten(spark, folder):
     contents = [gzip.decompress(file.read_bytes()) for file in folder.glob("records/*.warc.gz")]
-    assert len(contents) > 3 and all(content.startswith(b"WARC/1.1\r\n") for content in contents)
-    assert sum(content.count(b"\r\nWARC-Record-ID: ") for content in contents) == len(ROWS)
+    assert len(contents) > 3
+    assert all(content.startswith(b"WARC/1.1\r\nWARC-Type: warcinfo\r\n") for content in contents)
+    assert sum(content.count(b"\r\nWARC-Record-ID: ") - 1 for content in contents) == len(ROWS)
     with pytest.raises(FileExistsError):
         WebArchive(spark, str(folder)).write(frame(spark, PAGES, []))
 
 
+def test_a_file_takes_one_record_however_small_its_limit(spark, tmp_path):
+    archive, pages = WebArchive(spark, str(tmp_path)), frame(spark, PAGES, ROWS[:5]).coalesce(1)
+    archive.write(pages, layout=Layout(file_bytes=1))
+    assert len(list(tmp_path.glob("records/*.warc.gz"))) == 5
+
+
+def test_a_revisit_without_its_response_is_an_error(spark, folder, monkeypatch):
+    archive = WebArchive(spark, str(folder))
+    captures = archive.index.of_urls(frame(spark, "url string", [("http://hot.test/",)]))
+    monkeypatch.setattr(archive.index, "of_urls", lambda urls: captures.limit(0))
+    with pytest.raises(SparkRuntimeException, match="no response has the digest"):
+        archive.fetch(captures).collect()
+
+
 def test_lookups_by_url_and_by_domain(spark, folder):
     index = WebArchive(spark, str(folder)).index
     urls = [("HTTPS://www.hot.test:443#top",), ("http://hot.test/absent",), ("zz.zz",)]
