@@ -112,6 +112,16 @@ def parcels(records: np.ndarray, groups: np.ndarray) -> Columns:
     return {"group": groups[firsts], "records": content}
 
 
+def by_group(rows: DataFrame, column: str, groups: int) -> DataFrame:
+    """The rows, shuffled so that each group, numbered from 0 in ``column``, is one run of a task.
+
+    Groups that share a task wait for their turn in Spark's sort, which spills to disk.
+    """
+    receivers = min(groups, MAX_RECEIVING_TASKS)
+    delivered = rows.repartitionById(receivers, F.col(column) % receivers)
+    return delivered.sortWithinPartitions(column) if receivers < groups else delivered
+
+
 def map_groups(
     sent: DataFrame,
     groups: int,
@@ -121,8 +131,7 @@ def map_groups(
 ) -> DataFrame:
     """Deliver :func:`parcels`, and give ``work`` all records of one group at a time.
 
-    The sender is responsible for keeping every group within the memory of a task. Groups that
-    share a task wait for their turn in Spark's sort, which spills to disk.
+    The sender is responsible for keeping every group within the memory of a task.
     """
 
     def on_task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -132,11 +141,7 @@ def map_groups(
                 received += records
             yield work(np.frombuffer(received, record))
 
-    receivers = min(groups, MAX_RECEIVING_TASKS)
-    delivered = sent.repartitionById(receivers, F.col("group") % receivers)
-    if receivers < groups:
-        delivered = delivered.sortWithinPartitions("group")
-    return map_partitions(delivered, on_task, schema)
+    return map_partitions(by_group(sent, "group", groups), on_task, schema)
 
 
 def task_count(spark: SparkSession, amount: int, per_task: int) -> int:

@@ -7,6 +7,7 @@ share one of their first few (Xiao et al., "Efficient similarity joins for near
 detection", 2008). Sets that are connected already are not compared again.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -43,8 +44,7 @@ class Crowds:
         blocks = tasks.task_count(texts.sparkSession, shingles, BLOCK_SHINGLES)
         dealt = texts.selectExpr(f"int(pmod(node, {blocks})) AS block", "node", "text")
         send = partial(_send_holders, similarity, blocks)
-        by_block = dealt.repartitionById(blocks, "block")
-        sent = tasks.map_chunks(by_block, send, tasks.PARCELS, tasks.LARGE_CHUNK_BYTES)
+        sent = tasks.map_partitions(tasks.by_group(dealt, "block", blocks), send, tasks.PARCELS)
         schema = "block int, shingle bigint, holders bigint"
         shared = tasks.map_groups(sent, blocks, _HOLDERS, _shared_shingles, schema)
 
@@ -92,11 +92,21 @@ class Crowds:
         return f"{100 + self._percent}L * {overlap} >= {self._percent}L * {both_sizes}"
 
 
-def _send_holders(similarity: Similarity, groups: int, chunk: pa.RecordBatch) -> tasks.Columns:
-    shingles, holders = np.unique(similarity.hashed_sets(chunk["text"])[1], return_counts=True)
+def _send_holders(
+    similarity: Similarity, groups: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tasks.Columns]:
+    for chunk in tasks.text_chunks(batches, tasks.LARGE_CHUNK_BYTES):
+        for block in pc.unique(chunk["block"]).to_pylist():
+            texts = chunk["text"].filter(pc.equal(chunk["block"], block))
+            yield _holders_in_block(similarity, groups, block, texts)
+
+
+def _holders_in_block(
+    similarity: Similarity, groups: int, block: int, texts: pa.Array
+) -> tasks.Columns:
+    shingles, holders = np.unique(similarity.hashed_sets(texts)[1], return_counts=True)
     records = np.empty(len(shingles), _HOLDERS)
-    records["shingle"], records["holders"] = shingles, holders
-    records["block"] = chunk["block"][0].as_py()
+    records["shingle"], records["block"], records["holders"] = shingles, block, holders
     return tasks.parcels(records, shingles % groups)
 
 

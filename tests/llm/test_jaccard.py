@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 
 from reelmart.llm import queries
+from reelmart.llm.core import tasks
 from reelmart.llm.core.documents import identity
 from reelmart.llm.jaccard import join, nodes
 from reelmart.llm.jaccard.components import component_labels
@@ -66,6 +67,7 @@ def texts_near_the_threshold():
 
 def test_groups_stay_exact_when_many_sets_count_as_crowded(spark, monkeypatch):
     monkeypatch.setattr(join, "CROWD", 1)
+    monkeypatch.setattr(tasks, "MAX_RECEIVING_TASKS", 3)
     rows = random.Random(3).sample(list(enumerate(texts_near_the_threshold())), 250)
     assert rows_of(join.similarity_groups(corpus.documents(spark, rows))) == plain_groups(rows)
 
