@@ -11,7 +11,8 @@ from reelmart.networks import identity, overlap, queries
 from reelmart.plain_sql import plain_sql
 from reelmart.scaling import running
 from reelmart.sources.raw import RawInputs
-from tests.support import assert_same_table, rows_of, run_sql, write_inputs, written_plans
+from tests.shuffles import shuffled_rows
+from tests.support import assert_same_table, plan_of, rows_of, run_sql, write_inputs, written_plans
 
 
 def ratings_with_robots(robots: int) -> list[tuple]:
@@ -74,6 +75,25 @@ def test_two_movies_that_everyone_rates_are_counted_in_lanes(spark, monkeypatch)
     assert not re.search(r"Exchange hashpartitioning\(lane.*movie_a", plans[0])
 
 
+def test_short_histories_are_not_shuffled_pair_by_pair(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "PAIRS_PER_TASK", 10_000)
+    ratings = spark.range(30_000).selectExpr("id div 30 user_id", "id % 300 movie_id", "1 rating")
+    with shuffled_rows(spark) as shuffles:
+        counted = rows_of(overlap.Tiles(ratings).overlaps(3), "shared")
+    assert counted == [(100,)] * 4_350
+    assert 0 < sum(shuffles) < 2 * 30_000
+
+
+def test_counts_add_up_over_the_lanes_of_a_crowded_tile(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "RATINGS_PER_BLOCK", 2_000)
+    ratings = spark.range(12_000).selectExpr(
+        "id div 2 user_id", "(id % 2 * 2 - 1) * 9000000000000000000 movie_id", "id % 2 / 2 rating"
+    )
+    counted = overlap.Tiles(ratings).overlaps(6_000)
+    assert rows_of(counted) == [(-9 * 10**18, 9 * 10**18, 6_000, 3_000)]
+    assert "hashpartitioning(movie_a" in plan_of(counted)
+
+
 def test_a_long_chain_is_one_component(spark):
     edges = spark.range(3_000).where("id != 1999").selectExpr("id", "id + 1")
     components = identity.connected_components(edges).groupBy("leader").count()
