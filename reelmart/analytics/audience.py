@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from reelmart.functions.dates import month_index, month_key
 from reelmart.operators.events import KIND
 from reelmart.scaling.joins import join_lookup
+from reelmart.scaling.spreading import spread
+from reelmart.sources.scratch import materialize
 
 
 def user_months(events: DataFrame) -> DataFrame:
@@ -56,7 +58,7 @@ def retention_by_cohort(events: DataFrame) -> DataFrame:
 def user_dimension(events: DataFrame, current: DataFrame, genres: DataFrame) -> DataFrame:
     """Each user's activity, favourite genre, and mean rating beside the crowd's."""
     activity = (
-        user_months(events)
+        user_months(spread(events, "user_id"))
         .groupBy("user_id")
         .agg(
             F.expr("sum(ratings) AS rating_rows"),
@@ -66,14 +68,15 @@ def user_dimension(events: DataFrame, current: DataFrame, genres: DataFrame) ->
             F.expr("max(last_sec) AS last_sec"),
         )
     )
-    movies = (
+    current = materialize(current.select("user_id", "movie_id", "rating"))
+    movies = materialize(
         current.groupBy("movie_id")
         .agg(F.expr("avg(rating) AS crowd"))
         .join(genres, "movie_id", "left")
     )
     liking = "if(primary_genre IS NULL, NULL, struct(-movies, primary_genre))"
     tastes = (
-        join_lookup(current, movies, "movie_id")
+        spread(join_lookup(current, movies, "movie_id"), "user_id")
         .groupBy("user_id", "primary_genre")
         .agg(
             F.expr("count(*) AS movies"),
