@@ -2,11 +2,13 @@
 
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.models.holdout import Split
 from reelmart.scaling.joins import join_counted, join_lookup
+from reelmart.scaling.spreading import spread
 from reelmart.settings import MAX_RATING, MIN_RATING
 from reelmart.sources.scratch import ScratchTable
 
@@ -26,48 +28,49 @@ def fit_offsets(ratings: DataFrame, penalty: float, tolerance: float) -> Offsets
     once every movie's offset is proven to lie within ``tolerance`` stars of the minimum: the error
     is at most the largest ratio of a movie's remaining gradient to its ``anchor``, the force with
     which the penalty holds it directly and through its raters.
+
+    Ratings are kept partitioned by user, so a sweep that can broadcast the movies shuffles only
+    one sum per movie and task.
     """
     rated = ratings.select("user_id", "movie_id", "rating")
     table = ScratchTable(rated, mean="nvl(avg(rating), 0)")
     mean = table.figures["mean"]
-    deviations = table.rows.selectExpr("user_id", "movie_id", f"rating - {mean}d AS deviation")
+    own = "OVER (PARTITION BY user_id)"
+    deviations = spread(table.rows, "user_id", growth=0.25).selectExpr(
+        "user_id", "movie_id", f"rating - {mean}d AS deviation", f"count(*) {own} AS rated"
+    )
+    deviations.persist(StorageLevel.DISK_ONLY)
     movies = ScratchTable(
         deviations.groupBy("movie_id").agg(
-            F.expr(f"sum(deviation) / (count(*) + {penalty}d) AS movie_offset")
+            F.expr("count(*) AS raters"),
+            F.expr(f"{mean}d + sum(deviation) / count(*) AS mean_rating"),
+            F.expr(f"sum(deviation) / (count(*) + {penalty}d) AS movie_offset"),
+            F.expr(f"{penalty}d + sum({penalty}d / (rated + {penalty}d)) AS anchor"),
         )
     )
+    user_offset = f"sum(deviation - guess) {own} / (rated + {penalty}d) AS user_offset"
     shift = 0.0
     while True:
-        guess = movies.rows.selectExpr("movie_id", f"movie_offset + {shift}d AS guess")
-        users = ScratchTable(
-            join_counted(deviations, guess, movies.size, "movie_id")
-            .groupBy("user_id")
-            .agg(
-                F.expr(f"sum(deviation - guess) / (count(*) + {penalty}d) AS user_offset"),
-                F.expr(f"{penalty}d / (count(*) + {penalty}d) AS hold"),
-            )
-        )
+        guess = movies.rows.withColumn("guess", F.expr(f"movie_offset + {shift}d"))
+        fitted = join_counted(
+            deviations, guess.select("movie_id", "guess"), movies.size, "movie_id"
+        ).selectExpr("*", user_offset)
+        merits = fitted.groupBy("movie_id").agg(F.expr("sum(deviation - user_offset) AS merit"))
         refitted = ScratchTable(
-            join_counted(deviations, users.rows, users.size, "user_id")
-            .groupBy("movie_id")
-            .agg(
-                F.expr("count(*) AS raters"),
-                F.expr(f"{mean}d + avg(deviation) AS mean_rating"),
-                F.expr(f"sum(deviation - user_offset) / (count(*) + {penalty}d) AS movie_offset"),
-                F.expr(f"{penalty}d + sum(hold) AS anchor"),
-            )
-            .join(guess, "movie_id"),
+            guess.join(merits, "movie_id")
+            .withColumn("movie_offset", F.expr(f"merit / (raters + {penalty}d)"))
+            .drop("merit"),
             error=f"nvl(max(abs(movie_offset - guess) * (raters + {penalty}d) / anchor), 0)",
             # Sweeps are slowest at raising all movies while lowering all users, so the best such
             # move is computed outright.
             shift=f"sum((movie_offset - guess) * (raters + {penalty}d - anchor)) / sum(anchor)",
         )
-        movies.discard()
-        movies, shift = refitted, refitted.figures["shift"]
+        used, movies, shift = movies, refitted, refitted.figures["shift"]
         if movies.figures["error"] <= tolerance:
-            table.discard()
-            return Offsets(mean, users.rows.drop("hold"), movies.rows.drop("anchor", "guess"))
-        users.discard()
+            deviations.unpersist()
+            users = fitted.groupBy("user_id").agg(F.expr("max(user_offset) AS user_offset"))
+            return Offsets(mean, users, movies.rows.drop("anchor", "guess"))
+        used.discard()
 
 
 def debiased_scores(current: DataFrame, penalty: float = 10) -> DataFrame:
