@@ -17,7 +17,7 @@ from reelmart.operators.events import clean_tags, current_ratings
 from reelmart.plans.views import Views
 from reelmart.sources.raw import RawInputs
 from reelmart.sources.reports import Reports
-from reelmart.sources.scratch import new_folder
+from reelmart.sources.scratch import materialize, new_folder
 from reelmart.sources.stored import store
 
 FORECAST_CUTOFF = date(2023, 10, 1)
@@ -104,8 +104,10 @@ def suspicious_raters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trusted_movie_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's mean rating with and without the suspicious accounts."""
-    current = current_ratings(RawInputs(spark, data_dir)["movie_ratings"])
-    return suspicion.trusted_reception(current, suspicious_raters(spark, data_dir))
+    raw = RawInputs(spark, data_dir)
+    current = materialize(current_ratings(raw["movie_ratings"]).drop("event_sec"))
+    accounts = suspicion.score_accounts(raw["movie_ratings"], raw["movie_tags"], current)
+    return suspicion.trusted_reception(current, accounts)
 
 
 def _folder(spark: SparkSession, output_dir: str | None) -> str:
