@@ -56,7 +56,7 @@ def forecast_movie_activity(
 ) -> DataFrame:
     """Each established movie's ratings in the quarter after a cutoff, forecast from before it."""
     views = Views(spark, data_dir)
-    forecasts, errors = forecast.forecast_ratings(views.fact, views.raw["movies"], cutoff)
+    forecasts, errors = forecast.forecast_ratings(views.fact_by_movie, views.raw["movies"], cutoff)
     Reports(spark, _folder(spark, output_dir)).add("forecast_errors", errors)
     return forecasts
 
