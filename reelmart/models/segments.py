@@ -12,6 +12,7 @@ from reelmart.functions.text import UNKNOWN_GENRE
 from reelmart.scaling.concurrent import run_together
 from reelmart.scaling.joins import join_lookup
 from reelmart.scaling.running import in_even_blocks, with_running
+from reelmart.scaling.spreading import spread
 from reelmart.sources.scratch import ScratchTable, materialize
 
 # K-means can settle in a poor arrangement, so the best of several random starts is kept.
@@ -21,8 +22,10 @@ STARTS = 3
 def genre_profiles(ratings: DataFrame, genres: DataFrame, min_movies: int = 10) -> DataFrame:
     """For each user with enough movies of known genre, each genre's ``share`` of those movies."""
     known = genres.where(f"primary_genre != '{UNKNOWN_GENRE}'")
+    rated = join_lookup(ratings.select("user_id", "movie_id"), materialize(known), "movie_id")
     return (
-        join_lookup(ratings.select("user_id", "movie_id").distinct(), known, "movie_id")
+        spread(rated, "user_id")
+        .distinct()
         .groupBy("user_id", "primary_genre")
         .count()
         .selectExpr("*", "sum(count) OVER (PARTITION BY user_id) AS movies")
@@ -35,7 +38,7 @@ def segment_users(profiles: DataFrame, segments: int = 8) -> tuple[DataFrame, Da
     """Each user's segment and distance from its centre, and each segment's size and centre."""
     profiles = materialize(profiles)
     members = materialize(_cluster(profiles, segments))
-    placed = profiles.join(members, "user_id")
+    placed = spread(profiles, "user_id", growth=2).join(members, "user_id")
     centres = materialize(
         placed.groupBy("segment", "primary_genre")
         .agg(F.expr("sum(share) AS shares"))
@@ -46,7 +49,7 @@ def segment_users(profiles: DataFrame, segments: int = 8) -> tuple[DataFrame, Da
     measured = centres.selectExpr("*", "sum(centre * centre) OVER (PARTITION BY segment) AS empty")
     squared = "max(empty) + sum(share * (share - 2 * centre))"
     users = (
-        join_lookup(placed, measured, ["segment", "primary_genre"])
+        join_lookup(placed, materialize(measured), ["segment", "primary_genre"])
         .groupBy("user_id", "movies", "segment")
         .agg(F.expr(f"sqrt(greatest({squared}, 0)) AS distance"))
     )

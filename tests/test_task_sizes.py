@@ -11,6 +11,7 @@ from tests.support import plan_of, written_plans
 GROUPED_BY = {
     "user_profiles": "user_id",
     "forecast_movie_activity": "movie_key",
+    "audience_segments": "user_id",
 }
 
 
