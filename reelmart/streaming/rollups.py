@@ -9,6 +9,7 @@ from reelmart.functions.text import UNKNOWN_GENRE
 from reelmart.operators import activity
 from reelmart.operators.catalog import movie_genres
 from reelmart.scaling.ranking import top_per_group
+from reelmart.scaling.spreading import spread
 from reelmart.schemas import FACT_KEY
 from reelmart.sources.bucketed import buckets_of, hash_of
 from reelmart.streaming.job import RATINGS, StreamJob, add_to_totals
@@ -146,7 +147,7 @@ class TrendingMovies(StreamJob):
         windows = {week - back for week in touched for back in range(self.weeks)}
         needed = {first + ahead for first in windows for ahead in range(self.weeks)}
         figures = (
-            self.weekly.read_buckets(needed)
+            spread(self.weekly.read_buckets(needed), "movie_id", growth=self.weeks)
             .withColumn("first_week", F.expr(f"explode(sequence(week - {self.weeks - 1}, week))"))
             .where(one_of("first_week", windows))
             .groupBy(F.expr(f"first_week * {SECONDS_PER_WEEK} AS window_start_sec"), "movie_id")

@@ -12,6 +12,7 @@ GROUPED_BY = {
     "user_profiles": "user_id",
     "forecast_movie_activity": "movie_key",
     "audience_segments": "user_id",
+    "stream_trending_movies": "movie_id",
 }
 
 
