@@ -13,6 +13,7 @@ GROUPED_BY = {
     "forecast_movie_activity": "movie_key",
     "audience_segments": "user_id",
     "stream_trending_movies": "movie_id",
+    "validate_star": "movie_key",
 }
 
 
