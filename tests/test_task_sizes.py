@@ -14,6 +14,7 @@ GROUPED_BY = {
     "audience_segments": "user_id",
     "stream_trending_movies": "movie_id",
     "validate_star": "movie_key",
+    "export_staging_csv": "movie_key",
 }
 
 
