@@ -15,6 +15,7 @@ GROUPED_BY = {
     "stream_trending_movies": "movie_id",
     "validate_star": "movie_key",
     "export_staging_csv": "movie_key",
+    "filter_by_activity": "movie_key",
 }
 
 
