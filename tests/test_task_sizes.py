@@ -16,6 +16,7 @@ GROUPED_BY = {
     "validate_star": "movie_key",
     "export_staging_csv": "movie_key",
     "filter_by_activity": "movie_key",
+    "join_activity_stats": "movie_key",
 }
 
 
