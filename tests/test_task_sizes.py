@@ -17,6 +17,7 @@ GROUPED_BY = {
     "export_staging_csv": "movie_key",
     "filter_by_activity": "movie_key",
     "join_activity_stats": "movie_key",
+    "movie_activity_stats": "movie_key",
 }
 
 
