@@ -1,9 +1,9 @@
 """Users' visits: runs of events with no long pause between them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmart.scaling.joins import join_lookup
+from reelmart.scaling.spreading import spread
 from reelmart.sources.bucketed import buckets_of, day_of, days_between
 from reelmart.sources.scratch import ScratchTable
 from reelmart.sources.stored import with_removals
@@ -15,13 +15,14 @@ class UserSessions(StreamJob):
 
     Spark's session windows need a watermark, and send all events of a user to one task. Here time
     is cut into slots as long as the longest pause, so a user's events in one slot always share a
-    session. Events are summed by slot first, and only slots and stored sessions are put in order.
+    session. Events are summed by slot and movie first, and only sums and sessions are put in order.
     A session is stored under every day that it touches, so a batch finds it by its own days.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, longest_pause: int = 1_800):
         super().__init__(spark, output_dir)
         self.pause = longest_pause
+        self._slot = f"floor(start_sec / {longest_pause}) AS slot"
         self.slots = self.state("movies_by_slot", day_of("start_sec"))
         self.sessions = self.state("sessions", "day", ["user_id", "start_sec", "day"])
 
@@ -34,19 +35,20 @@ class UserSessions(StreamJob):
             F.expr("count_if(NOT is_rating) AS tags"),
         )
         self.slots.append(by_movie, label)
-        new = _combine(self.slots.written(label), "slot").selectExpr("*", "true AS is_new")
-        spans = new
+        written = self.slots.written(label)
+        spans = written.drop("movie_id").selectExpr("*", "true AS is_new")
         if self.sessions.exists(before=label):
             reached = days_between(f"start_sec - {self.pause}", f"end_sec + {self.pause}")
-            near = new.selectExpr("user_id", f"{reached} AS day").distinct()
+            near = written.selectExpr("user_id", f"{reached} AS day")
             stored = self.sessions.read_buckets(buckets_of(near, "day"), before=label)
-            own = stored.join(near, near.columns, "semi").drop("movies", "day").distinct()
-            spans = new.unionByName(own.selectExpr("*", "false AS is_new"))
+            own = stored.join(near.distinct(), near.columns, "semi").drop("movies", "day")
+            spans = spans.unionByName(own.distinct().selectExpr("*", self._slot, "false AS is_new"))
 
-        changed = ScratchTable(self._in_changed_sessions(spans))
+        by_slot = spread(spans, "user_id").groupBy("user_id", "slot", "is_new").agg(*_span_sums())
+        changed = ScratchTable(self._in_changed_sessions(by_slot.drop("slot")))
         covered = days_between("start_sec", "end_sec")
         slots = self.slots.read_buckets(buckets_of(changed.rows, covered))
-        sessions = self._with_movies(_combine(changed.rows, "session"), slots)
+        sessions = self._summed(changed.rows, slots)
         # A stored session that now starts earlier loses its old key.
         absorbed = changed.rows.where("NOT is_new AND start_sec != session")
         current, old = (rows.selectExpr("*", f"{covered} AS day") for rows in (sessions, absorbed))
@@ -69,25 +71,26 @@ class UserSessions(StreamJob):
             .drop("reached", "changed")
         )
 
-    def _with_movies(self, sessions: DataFrame, slots: DataFrame) -> DataFrame:
-        """Add each session's number of distinct movies, from the slots that it covers."""
-        covered = f"sequence(floor(start_sec / {self.pause}), floor(end_sec / {self.pause}))"
-        by_slot = sessions.selectExpr("*", f"explode({covered}) AS slot")
+    def _summed(self, spans: DataFrame, slots: DataFrame) -> DataFrame:
+        """The sessions of ``spans``, each with the distinct movies of the slots that it covers."""
+        movies = slots.select("user_id", "start_sec", "movie_id")
+        both = spread(spans.drop("is_new").unionByName(movies, allowMissingColumns=True), "user_id")
+        so_far = Window.partitionBy("user_id").orderBy("slot")
+        latest = {"session": F.max("session").over(so_far), "until": F.max("end_sec").over(so_far)}
         return (
-            join_lookup(slots.select("user_id", "slot", "movie_id"), by_slot, ["user_id", "slot"])
-            .groupBy(sessions.columns)
-            .agg(F.expr("count(DISTINCT movie_id) AS movies"))
+            both.selectExpr("*", self._slot)
+            .withColumns(latest)
+            .where("start_sec <= until")
+            .groupBy("user_id", "session")
+            .agg(*_span_sums(), F.expr("count(DISTINCT movie_id) AS movies"))
+            .drop("session")
         )
 
 
-def _combine(spans: DataFrame, part: str) -> DataFrame:
-    return (
-        spans.groupBy("user_id", part)
-        .agg(
-            F.expr("min(start_sec) AS start_sec"),
-            F.expr("max(end_sec) AS end_sec"),
-            F.expr("sum(ratings) AS ratings"),
-            F.expr("sum(tags) AS tags"),
-        )
-        .drop(part)
-    )
+def _span_sums() -> list[Column]:
+    return [
+        F.expr("min(start_sec) AS start_sec"),
+        F.expr("max(end_sec) AS end_sec"),
+        F.expr("sum(ratings) AS ratings"),
+        F.expr("sum(tags) AS tags"),
+    ]
