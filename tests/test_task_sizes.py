@@ -18,6 +18,7 @@ GROUPED_BY = {
     "filter_by_activity": "movie_key",
     "join_activity_stats": "movie_key",
     "movie_activity_stats": "movie_key",
+    "suspicious_raters": "user_id",
 }
 
 
