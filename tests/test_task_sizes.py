@@ -19,6 +19,7 @@ GROUPED_BY = {
     "join_activity_stats": "movie_key",
     "movie_activity_stats": "movie_key",
     "suspicious_raters": "user_id",
+    "export_final_csv": "movie_key",
 }
 
 
