@@ -20,6 +20,7 @@ GROUPED_BY = {
     "movie_activity_stats": "movie_key",
     "suspicious_raters": "user_id",
     "export_final_csv": "movie_key",
+    "movie_momentum": "movie_key",
 }
 
 
