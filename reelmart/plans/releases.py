@@ -35,8 +35,8 @@ def with_fact_changes(after: DataFrame, before: DataFrame) -> DataFrame:
     known = before.selectExpr("movie_key", "true AS known").distinct()
     change = f"if(earlier IS NULL, 'inserted', if(earlier = {counts}, 'unchanged', 'updated'))"
     return (
-        after.join(known, "movie_key", "left")
-        .join(earlier, FACT_KEY, "left")
+        after.join(earlier, FACT_KEY, "left")
+        .join(known, "movie_key", "left")
         .selectExpr(*after.columns, f"{change} AS change", "known IS NULL AS new_movie")
     )
 

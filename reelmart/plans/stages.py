@@ -11,6 +11,7 @@ from reelmart.operators.events import stack_events
 from reelmart.plans.warehouse import STAGING_TABLES, Warehouse
 from reelmart.scaling.concurrent import run_together
 from reelmart.scaling.joins import join_lookup
+from reelmart.scaling.spreading import spread
 from reelmart.schemas import FACT_MOVIE_MONTH
 from reelmart.settings import BuildSettings
 from reelmart.sources.raw import RawInputs
@@ -69,7 +70,7 @@ def remove_inactive(raw: RawInputs, warehouse: Warehouse, settings: BuildSetting
     star, table = warehouse.working_star("titled"), partial(warehouse.working, "pruned")
     stats = warehouse.staging("movie_activity_stats")
     # A movie has one row per month, so this is balanced, and distinct months need no other shuffle.
-    by_movie = star.fact_movie_month.repartition("movie_key")
+    by_movie = spread(star.fact_movie_month, "movie_key")
     before = run_together(
         raw.spark,
         stats=lambda: stats.replace(pruning.activity_stats(by_movie)),
