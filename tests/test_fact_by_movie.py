@@ -13,6 +13,7 @@ from tests.support import assert_same_table, plan_of, run_sql, written_plans
 
 BY_MOVIE = [
     "filter_by_activity",
+    "join_activity_stats",
 ]
 
 
