@@ -12,6 +12,7 @@ from tests.shuffles import shuffled_rows
 from tests.support import assert_same_table, plan_of, run_sql, written_plans
 
 BY_MOVIE = [
+    "movie_activity_stats",
     "filter_by_activity",
     "join_activity_stats",
 ]
