@@ -15,6 +15,7 @@ BY_MOVIE = [
     "movie_activity_stats",
     "filter_by_activity",
     "join_activity_stats",
+    "export_final_csv",
 ]
 
 
