@@ -16,6 +16,7 @@ BY_MOVIE = [
     "filter_by_activity",
     "join_activity_stats",
     "export_final_csv",
+    "movie_momentum",
 ]
 
 
