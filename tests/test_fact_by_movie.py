@@ -5,11 +5,20 @@ import re
 import pytest
 
 from reelmart.directory import QUERIES
-from reelmart.operators import activity
+from reelmart.operators import activity, pruning
 from reelmart.plain_sql import plain_sql
 from reelmart.scaling import spreading
 from tests.shuffles import shuffled_rows
-from tests.support import assert_same_table, plan_of, run_sql, written_plans
+from tests.support import (
+    assert_same_table,
+    frame,
+    plan_of,
+    rows_of,
+    run_sql,
+    settings,
+    write_inputs,
+    written_plans,
+)
 
 BY_MOVIE = [
     "movie_activity_stats",
@@ -18,6 +27,7 @@ BY_MOVIE = [
     "export_final_csv",
     "movie_momentum",
 ]
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.mark.parametrize("name", BY_MOVIE)
@@ -46,3 +56,35 @@ def test_a_popular_movie_is_summed_before_it_is_shuffled(spark, monkeypatch):
         tallies = activity.tallies_by_movie(events).toArrow()
     assert sum(counts) < 1_000
     assert_same_table(tallies, activity.monthly_tallies(events))
+
+
+@pytest.mark.parametrize("name", ["join_activity_stats", "movie_activity_stats", "movie_momentum"])
+def test_a_popular_movie_stays_unshuffled_without_broadcasts(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(spreading, "POPULAR_FROM_ROWS", 1_000)
+    ratings = [(n, 1 if n % 100 else n, n % 9 / 2, n * 500, n * 500) for n in range(20_000)]
+    inputs = write_inputs(tmp_path, movie_ratings=ratings, movies=[(1, "Hit (1970)", "Drama")])
+    with settings(spark, NO_BROADCASTS), shuffled_rows(spark) as counts:
+        result = QUERIES[name](spark, inputs).toArrow()
+    assert sum(counts) < 1_000
+    assert_same_table(result, run_sql(plain_sql(name), inputs))
+
+
+def test_months_of_a_fresh_fact_are_not_grouped_again(spark, awkward_inputs):
+    assert "count(distinct" not in plan_of(QUERIES["movie_activity_stats"](spark, awkward_inputs))
+
+
+def test_a_month_that_a_stored_fact_repeats_is_active_once(spark):
+    schema = "movie_key int, month_key int, rating_count int, avg_rating double, tag_count int"
+    fact = frame(spark, schema, [(1, 200001, 2, 3.0, 0), (1, 200001, 1, 4.0, 1)])
+    assert rows_of(pruning.activity_stats(fact)) == [(1, 3, 1, 1, 3.5)]
+
+
+def test_the_catalog_is_brought_to_the_tasks_of_the_fact(spark, tmp_path):
+    ratings = [(n, n % 100, n % 9 / 2, n * 30_000, n * 30_000) for n in range(10_000)]
+    movies = [(n, f"Film {n} (1970)", "Drama") for n in range(90)]
+    inputs = write_inputs(tmp_path, movie_ratings=ratings, movies=movies)
+    many = {"spark.sql.shuffle.partitions": str(4 * spark.sparkContext.defaultParallelism)}
+    with settings(spark, NO_BROADCASTS | many), shuffled_rows(spark) as counts:
+        series = QUERIES["movie_momentum"](spark, inputs).toArrow()
+    assert sum(counts) < 1.1 * len(ratings)
+    assert_same_table(series, run_sql(plain_sql("movie_momentum"), inputs))
