@@ -88,3 +88,8 @@ def test_the_catalog_is_brought_to_the_tasks_of_the_fact(spark, tmp_path):
         series = QUERIES["movie_momentum"](spark, inputs).toArrow()
     assert sum(counts) < 1.1 * len(ratings)
     assert_same_table(series, run_sql(plain_sql("movie_momentum"), inputs))
+
+
+def test_scanning_tasks_buffer_four_numbers_per_event(spark, awkward_inputs, capsys):
+    QUERIES["movie_activity_stats"](spark, awkward_inputs).explain("formatted")
+    assert re.findall(r"Exchange\nInput \[(\d+)\]", capsys.readouterr().out) == ["4"]
