@@ -154,13 +154,13 @@ def backfill_year_from_imdb(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_activity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base dimension with each movie's lifetime figures."""
     views = Views(spark, data_dir)
-    return pruning.with_activity(views.base_movies, views.stats)
+    return views.with_activity(views.base_movies)
 
 
 def zero_fill_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lifetime counts of every catalog movie, zero for those without events."""
     views = Views(spark, data_dir)
-    counted = pruning.with_activity(catalog.describe_movies(views.raw["movies"]), views.stats)
+    counted = views.with_activity(catalog.describe_movies(views.raw["movies"]))
     return counted.select("movie_key", *pruning.ACTIVITY_COUNTS)
 
 

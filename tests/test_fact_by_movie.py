@@ -93,3 +93,13 @@ def test_the_catalog_is_brought_to_the_tasks_of_the_fact(spark, tmp_path):
 def test_scanning_tasks_buffer_four_numbers_per_event(spark, awkward_inputs, capsys):
     QUERIES["movie_activity_stats"](spark, awkward_inputs).explain("formatted")
     assert re.findall(r"Exchange\nInput \[(\d+)\]", capsys.readouterr().out) == ["4"]
+
+
+@pytest.mark.parametrize("name", ["join_activity_stats", "filter_by_activity", "zero_fill_counts"])
+def test_figures_are_joined_in_the_tasks_that_sum_them(spark, awkward_inputs, monkeypatch, name):
+    monkeypatch.setattr(spreading, "INPUT_BYTES_PER_TASK", 200)
+    tasks = QUERIES["movie_activity_stats"](spark, awkward_inputs).rdd.getNumPartitions()
+    with settings(spark, NO_BROADCASTS | {"spark.sql.shuffle.partitions": str(2 * tasks)}):
+        joined = QUERIES[name](spark, awkward_inputs)
+        assert joined.rdd.getNumPartitions() == tasks
+        assert_same_table(joined, run_sql(plain_sql(name), awkward_inputs))
