@@ -54,9 +54,11 @@ def monthly_chart(fact: DataFrame, dim_movie: DataFrame, places: int = 10) -> Da
 def momentum(fact: DataFrame) -> DataFrame:
     """Each movie's months without gaps, with change, trailing-year and cumulative figures."""
     timeline = Window.partitionBy("movie_key").orderBy("month")
-    active = fact.select(
-        "movie_key", month_index("month_key").alias("month"), "rating_count", "avg_rating"
-    ).withColumn("next_month", F.lead("month").over(timeline))
+    # A freshly pruned fact is in this order already, so only the gapless series is sorted.
+    fact_order = Window.partitionBy("movie_key").orderBy("month_key")
+    active = fact.withColumn("month", month_index("month_key")).withColumn(
+        "next_month", F.lead("month").over(fact_order)
+    )
     gapless = active.selectExpr(
         "*", "explode(sequence(0L, coalesce(next_month - month - 1, 0))) AS idle"
     ).selectExpr(

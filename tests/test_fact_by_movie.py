@@ -103,3 +103,11 @@ def test_figures_are_joined_in_the_tasks_that_sum_them(spark, awkward_inputs, mo
         joined = QUERIES[name](spark, awkward_inputs)
         assert joined.rdd.getNumPartitions() == tasks
         assert_same_table(joined, run_sql(plain_sql(name), awkward_inputs))
+
+
+@pytest.mark.parametrize("session", [{}, NO_BROADCASTS])
+def test_series_take_two_sorts_and_no_copy_of_the_catalog(spark, awkward_inputs, session):
+    with settings(spark, session):
+        plan = plan_of(QUERIES["movie_momentum"](spark, awkward_inputs))
+    assert plan.count("Sort [") == 2
+    assert "BroadcastExchange" not in plan
