refresh_warehouse: stop scanning the fact just for its size and keys

Symptom: Each build read the monthly fact again only to count it or list its months, and the refresh read it once more to list its movies.
Evidence: At ten times sf0.1 these were seven scans of about 3 million rows each, among 92.7 million rows read.
Fix: Size and months are noted during passes that already run, and the earlier movies come from their dimension.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2523 -> 2215 s, shuffle 7.12 -> 6.20 GB, spill 0.00 -> 0.00 GB, read 7.76 -> 7.11 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 13976 -> 10816 s, shuffle 64.10 -> 57.58 GB, spill 9.75 -> 9.74 GB, read 42.10 -> 37.61 GB, longest task 34 -> 36 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2723 -> 1884 s, shuffle 6.44 -> 5.53 GB, spill 0.00 -> 0.00 GB, read 7.04 -> 6.40 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -130,11 +130,14 @@ def refresh_warehouse(
     is_new = f"landed_sec >= {epoch_seconds(new_load_start)}"
     first = dict.fromkeys(events, f"NOT {is_new}") | {"detail_responses": "false"}
     Build(RawInputs(spark, data_dir, conditions=first), warehouse, BuildSettings(load=1)).run()
-    before = materialize(warehouse.export("fact_movie_month").read())
+    fact = warehouse.export("fact_movie_month")
+    before = materialize(fact.read().drop("avg_rating"))
+    # A stored table keeps its earlier folders, so this stays readable without a copy.
+    movies_before = warehouse.working("pruned", "dim_movie").read()
     second = RawInputs(spark, data_dir, conditions=dict.fromkeys(events, is_new))
     for _ in range(2):
         Build(second, warehouse, BuildSettings(load=2)).run(resume=True)
-    changes = releases.with_fact_changes(warehouse.export("fact_movie_month").read(), before)
+    changes = releases.with_fact_changes(fact.read(), before, movies_before)
     return warehouse.with_published(
         changes, "year_month", "title", "release_year", "director_name", "tmdb_original_language"
     ).selectExpr("* EXCEPT (change, new_movie)", "change", "new_movie")

@@ -28,11 +28,14 @@ def key_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def with_fact_changes(after: DataFrame, before: DataFrame) -> DataFrame:
-    """Fact rows with their ``change`` since an earlier fact, and whether of a ``new_movie``."""
+def with_fact_changes(after: DataFrame, before: DataFrame, movies_before: DataFrame) -> DataFrame:
+    """Fact rows with their ``change`` since an earlier fact, and whether of a ``new_movie``.
+
+    A movie is new if ``movies_before``, the dimension of the earlier fact, lacks it.
+    """
     counts = "struct(rating_count, tag_count)"
     earlier = before.selectExpr(*FACT_KEY, f"{counts} AS earlier")
-    known = before.selectExpr("movie_key", "true AS known").distinct()
+    known = movies_before.selectExpr("movie_key", "true AS known").distinct()
     change = f"if(earlier IS NULL, 'inserted', if(earlier = {counts}, 'unchanged', 'updated'))"
     return (
         after.join(earlier, FACT_KEY, "left")

@@ -4,18 +4,21 @@ from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from reelmart.operators import activity, audit, catalog, conform, details, pruning, titles
 from reelmart.operators.events import stack_events
-from reelmart.plans.warehouse import STAGING_TABLES, Warehouse
+from reelmart.plans.warehouse import STAGING_TABLES, CsvWorkingTable, Warehouse
 from reelmart.scaling.concurrent import run_together
 from reelmart.scaling.joins import join_lookup
 from reelmart.scaling.spreading import spread
-from reelmart.schemas import FACT_MOVIE_MONTH
+from reelmart.schemas import FACT_MOVIE_MONTH, Star
 from reelmart.settings import BuildSettings
 from reelmart.sources.raw import RawInputs
 from reelmart.sources.scratch import ScratchTable
+from reelmart.sources.stored import StoredTable
 from reelmart.sources.title_dumps import DUMPS
 
 
@@ -27,13 +30,13 @@ def build_base(raw: RawInputs, warehouse: Warehouse, settings: BuildSettings) ->
     written = run_together(
         raw.spark,
         dim_movie=lambda: table("dim_movie").replace(dim_movie),
-        fact_movie_month=lambda: table("fact_movie_month").replace(fact),
+        fact_movie_month=lambda: _store_fact(table("fact_movie_month"), fact),
     )
-    stored_fact = table("fact_movie_month").read()
+    stored_fact, months = table("fact_movie_month").read(), written["fact_movie_month"]["months"]
     wide = activity.wide_monthly_table(stored_fact, table("dim_movie").read())
     written |= run_together(
         raw.spark,
-        dim_date=lambda: table("dim_date").replace(activity.month_dimension(stored_fact)),
+        dim_date=lambda: table("dim_date").replace(activity.month_dimension(months)),
         monthly_staging=lambda: warehouse.staging("monthly_staging").replace(wide),
     )
     return {"rows": {name: figures["rows"] for name, figures in written.items()}}
@@ -55,6 +58,21 @@ def _whole_fact(events: DataFrame, warehouse: Warehouse, settings: BuildSettings
     return warehouse.loads.read().select(*FACT_MOVIE_MONTH)
 
 
+def _store_fact(table: StoredTable | CsvWorkingTable, fact: DataFrame) -> dict:
+    """Store a fact. Returns ``rows`` (the count) and ``months``, a table of its month keys.
+
+    Both are noted while the fact is written. The calendar bounds the number of months.
+    """
+    figures = table.replace(
+        fact, F.expr("collect_set(month_key) AS months"), F.expr("count(month_key) AS dated")
+    )
+    keys = sorted(figures["months"])
+    if figures["dated"] < figures["rows"]:
+        keys.append(None)
+    months = pa.table({"month_key": pa.array(keys, pa.int64())})
+    return {"rows": figures["rows"], "months": fact.sparkSession.createDataFrame(months)}
+
+
 def add_titles(raw: RawInputs, warehouse: Warehouse, settings: BuildSettings) -> dict:
     """Widen the movie dimension from the title dumps."""
     base = warehouse.working("base", "dim_movie").read()
@@ -67,31 +85,41 @@ def add_titles(raw: RawInputs, warehouse: Warehouse, settings: BuildSettings) ->
 
 def remove_inactive(raw: RawInputs, warehouse: Warehouse, settings: BuildSettings) -> dict:
     """Drop low-activity movies, then their fact rows, then the months no longer used."""
-    star, table = warehouse.working_star("titled"), partial(warehouse.working, "pruned")
-    stats = warehouse.staging("movie_activity_stats")
-    # A movie has one row per month, so this is balanced, and distinct months need no other shuffle.
-    by_movie = spread(star.fact_movie_month, "movie_key")
-    before = run_together(
-        raw.spark,
-        stats=lambda: stats.replace(pruning.activity_stats(by_movie)),
-        **{name: rows.count for name, rows in star._asdict().items()},
-    )
-    after: dict[str, int] = {}
+    star, stats = warehouse.working_star("titled"), warehouse.staging("movie_activity_stats")
+    before = _store_stats(stats, star)
 
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        after[name] = table(name).replace(rows)["rows"]
-        return table(name).read()
-
-    kept = store("dim_movie", pruning.kept_movies(star.dim_movie, stats.read(), settings.pruning))
-    fact = store("fact_movie_month", pruning.fact_of_movies(star.fact_movie_month, kept))
+    movies, months, facts = warehouse.working_tables("pruned")
+    kept = movies.replace(pruning.kept_movies(star.dim_movie, stats.read(), settings.pruning))
+    fact = _store_fact(facts, pruning.fact_of_movies(star.fact_movie_month, movies.read()))
     checked = run_together(
         raw.spark,
-        months=lambda: store("dim_date", pruning.months_in_use(star.dim_date, fact)),
-        grain=lambda: audit.grain_faults(fact).first().asDict(),
+        months=lambda: months.replace(pruning.months_in_use(star.dim_date, fact["months"])),
+        grain=lambda: audit.grain_faults(facts.read()).first().asDict(),
     )
+    written = {"dim_movie": kept, "fact_movie_month": fact, "dim_date": checked["months"]}
+    after = {name: figures["rows"] for name, figures in written.items()}
     return {"rows": after, "changes": audit.size_changes(before, after), "grain": checked["grain"]}
 
 
+def _store_stats(stats: StoredTable, star: Star) -> dict[str, int]:
+    """Store each movie's lifetime figures, and return the size of each table of the star."""
+    counted = Observation()
+    # A movie has one row per month, so this is balanced, and distinct months need no other shuffle.
+    by_movie = spread(star.fact_movie_month, "movie_key")
+    figures = pruning.activity_stats(by_movie.observe(counted, F.expr("count(*) AS rows")))
+
+    def store_and_count() -> int:
+        stats.replace(figures)
+        return counted.get["rows"]
+
+    return run_together(
+        figures.sparkSession,
+        dim_movie=star.dim_movie.count,
+        dim_date=star.dim_date.count,
+        fact_movie_month=store_and_count,
+    )
+
+
 def add_details(raw: RawInputs, warehouse: Warehouse, settings: BuildSettings) -> dict:
     """Bring the cache up to date for the kept movies, and widen their dimension from it."""
     pruned = warehouse.working("pruned", "dim_movie").read()

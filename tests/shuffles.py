@@ -1,15 +1,24 @@
-"""How many rows a piece of work sends through shuffles."""
+"""How many rows a piece of work reads, or sends through shuffles."""
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
 
-@contextmanager
-def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+def shuffled_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """After the block, the rows shuffled by each stage that this thread ran in it."""
+    return _stage_counts(spark, "shuffleWriteRecords")
+
+
+def scanned_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """After the block, the rows read from files by each stage that this thread ran in it."""
+    return _stage_counts(spark, "inputRecords")
+
+
+@contextmanager
+def _stage_counts(spark: SparkSession, metric: str) -> Iterator[list[int]]:
     context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -20,4 +29,4 @@ def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group)]
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    counts += [store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]
+    counts += [getattr(store.lastStageAttempt(stage), metric)() for stage in stages]
