@@ -4,6 +4,7 @@ import uuid
 
 from pyspark.sql import DataFrame
 
+from reelmart.plans.reuse import Steps
 from reelmart.plans.stages import STAGES, Stage
 from reelmart.plans.warehouse import Warehouse
 from reelmart.schemas import Star
@@ -41,16 +42,19 @@ class Build:
         """Run all stages and return their reports.
 
         With ``resume``, a finished stage is skipped unless its raw files, its settings or the
-        stage before it have changed since.
+        stage before it have changed since. Even then, it reuses the steps that are not affected.
         """
         for stage in STAGES:
             record = self.records[stage.name]
             if not (resume and record.get("finished") and record["basis"] == self._basis(stage)):
-                self.run_stage(stage.name)
+                self.run_stage(stage.name, reuse=resume)
         return {name: record["report"] for name, record in self.records.items()}
 
-    def run_stage(self, name: str) -> dict:
-        """Run one stage on the tables stored by those before it, and return its report."""
+    def run_stage(self, name: str, reuse: bool = False) -> dict:
+        """Run one stage on the tables stored by those before it, and return its report.
+
+        With ``reuse``, it keeps the stored results of steps whose sources have not changed.
+        """
         position = STAGE_NAMES.index(name)
         for earlier in STAGE_NAMES[:position]:
             if self.records[earlier].get("finished") is False:
@@ -60,7 +64,8 @@ class Build:
         self._record(name, started)
         try:
             basis = self._basis(stage)
-            report = stage.run(self.raw, self.warehouse, self.settings)
+            steps = Steps(self.raw, self.warehouse.reports, reuse)
+            report = stage.run(self.raw, self.warehouse, self.settings, steps)
         except Exception as error:
             raise StageFailed(name, error) from error
         self._record(name, {**started, "finished": True, "basis": basis, "report": report})

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelmart.operators import activity, audit, catalog, conform, details, pruning, titles
 from reelmart.operators.events import stack_events
+from reelmart.plans.reuse import Steps
 from reelmart.plans.warehouse import STAGING_TABLES, CsvWorkingTable, Warehouse
 from reelmart.scaling.concurrent import run_together
 from reelmart.scaling.joins import join_lookup
@@ -22,7 +23,7 @@ from reelmart.sources.stored import StoredTable
 from reelmart.sources.title_dumps import DUMPS
 
 
-def build_base(raw: RawInputs, warehouse: Warehouse, settings: BuildSettings) -> dict:
+def build_base(raw: RawInputs, warehouse: Warehouse, settings: BuildSettings, steps: Steps) -> dict:
     """Roll events up to the monthly fact, and derive both dimensions and the wide table."""
     table = partial(warehouse.working, "base")
     fact = _whole_fact(stack_events(raw["movie_ratings"], raw["movie_tags"]), warehouse, settings)
@@ -73,7 +74,7 @@ def _store_fact(table: StoredTable | CsvWorkingTable, fact: DataFrame) -> dict:
     return {"rows": figures["rows"], "months": fact.sparkSession.createDataFrame(months)}
 
 
-def add_titles(raw: RawInputs, warehouse: Warehouse, settings: BuildSettings) -> dict:
+def add_titles(raw: RawInputs, warehouse: Warehouse, settings: BuildSettings, steps: Steps) -> dict:
     """Widen the movie dimension from the title dumps."""
     base = warehouse.working("base", "dim_movie").read()
     titled = titles.enrich(base, *[raw[dump] for dump in DUMPS])
@@ -83,10 +84,16 @@ def add_titles(raw: RawInputs, warehouse: Warehouse, settings: BuildSettings) ->
     return {"rows": {"dim_movie": figures.pop("rows")}, "coverage": figures}
 
 
-def remove_inactive(raw: RawInputs, warehouse: Warehouse, settings: BuildSettings) -> dict:
+def remove_inactive(
+    raw: RawInputs, warehouse: Warehouse, settings: BuildSettings, steps: Steps
+) -> dict:
     """Drop low-activity movies, then their fact rows, then the months no longer used."""
     star, stats = warehouse.working_star("titled"), warehouse.staging("movie_activity_stats")
-    before = _store_stats(stats, star)
+    before = steps.run(
+        "measure_activity",
+        partial(_store_stats, stats, star),
+        tables=[*warehouse.working_tables("titled"), stats],
+    )
 
     movies, months, facts = warehouse.working_tables("pruned")
     kept = movies.replace(pruning.kept_movies(star.dim_movie, stats.read(), settings.pruning))
@@ -120,12 +127,19 @@ def _store_stats(stats: StoredTable, star: Star) -> dict[str, int]:
     )
 
 
-def add_details(raw: RawInputs, warehouse: Warehouse, settings: BuildSettings) -> dict:
+def add_details(
+    raw: RawInputs, warehouse: Warehouse, settings: BuildSettings, steps: Steps
+) -> dict:
     """Bring the cache up to date for the kept movies, and widen their dimension from it."""
     pruned = warehouse.working("pruned", "dim_movie").read()
     wanted = details.wanted_ids(pruned).select("tmdb_id")
     responses = join_lookup(raw["detail_responses"], wanted, "tmdb_id", "semi")
-    warehouse.cache.adopt(raw["detail_documents"])
+    steps.run(
+        "adopt_documents",
+        lambda: warehouse.cache.adopt(raw["detail_documents"]),
+        tables=[warehouse.cache],
+        inputs=["detail_documents"],
+    )
     if settings.force_refresh:
         warehouse.cache.refresh(responses)
     else:
@@ -140,7 +154,7 @@ def add_details(raw: RawInputs, warehouse: Warehouse, settings: BuildSettings) -
     return {"rows": {"dim_movie": figures.pop("rows")}, "coverage": figures}
 
 
-def publish(raw: RawInputs, warehouse: Warehouse, settings: BuildSettings) -> dict:
+def publish(raw: RawInputs, warehouse: Warehouse, settings: BuildSettings, steps: Steps) -> dict:
     """Conform and export the star, then audit it. Findings never hold the export back."""
     star = conform.conform_star(warehouse.working_star("detailed"))
     movies = ScratchTable(star.dim_movie)
@@ -164,7 +178,7 @@ class Stage(NamedTuple):
     """A stage's name and work, and the raw inputs and settings on which its result depends."""
 
     name: str
-    run: Callable[[RawInputs, Warehouse, BuildSettings], dict]
+    run: Callable[[RawInputs, Warehouse, BuildSettings, Steps], dict]
     inputs: tuple[str, ...] = ()
     settings: tuple[str, ...] = ()
 
