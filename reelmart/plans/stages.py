refresh_warehouse: keep the movie tables of an unchanged catalog

Symptom: Every new load of events rebuilt the movie dimension and joined all four title dumps again, even when none of those files had changed.
Evidence: At ten times sf0.1 the repeat took 14 stages, 1.6 million rows and 53 MB of shuffle to write the same two tables.
Fix: A resumed build keeps the base and titled movies while the catalog, links and dumps are unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2523 -> 2215 s, shuffle 7.12 -> 6.20 GB, spill 0.00 -> 0.00 GB, read 7.76 -> 7.11 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 13976 -> 10816 s, shuffle 64.10 -> 57.58 GB, spill 9.75 -> 9.74 GB, read 42.10 -> 37.61 GB, longest task 34 -> 36 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2723 -> 1884 s, shuffle 6.44 -> 5.53 GB, spill 0.00 -> 0.00 GB, read 7.04 -> 6.40 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -30,7 +30,12 @@ def build_base(raw: RawInputs, warehouse: Warehouse, settings: BuildSettings, st
     dim_movie = catalog.base_dimension(raw["movies"], raw["movie_links"])
     written = run_together(
         raw.spark,
-        dim_movie=lambda: table("dim_movie").replace(dim_movie),
+        dim_movie=lambda: steps.run(
+            "describe_movies",
+            lambda: table("dim_movie").replace(dim_movie),
+            tables=[table("dim_movie")],
+            inputs=["movies", "movie_links"],
+        ),
         fact_movie_month=lambda: _store_fact(table("fact_movie_month"), fact),
     )
     stored_fact, months = table("fact_movie_month").read(), written["fact_movie_month"]["months"]
@@ -76,10 +81,13 @@ def _store_fact(table: StoredTable | CsvWorkingTable, fact: DataFrame) -> dict:
 
 def add_titles(raw: RawInputs, warehouse: Warehouse, settings: BuildSettings, steps: Steps) -> dict:
     """Widen the movie dimension from the title dumps."""
-    base = warehouse.working("base", "dim_movie").read()
-    titled = titles.enrich(base, *[raw[dump] for dump in DUMPS])
-    figures = warehouse.working("titled", "dim_movie").replace(
-        titled, *audit.title_coverage(titled)
+    base, target = warehouse.working("base", "dim_movie"), warehouse.working("titled", "dim_movie")
+    titled = titles.enrich(base.read(), *[raw[dump] for dump in DUMPS])
+    figures = steps.run(
+        "look_up_titles",
+        lambda: target.replace(titled, *audit.title_coverage(titled)),
+        tables=[base, target],
+        inputs=DUMPS,
     )
     return {"rows": {"dim_movie": figures.pop("rows")}, "coverage": figures}
 

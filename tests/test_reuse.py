@@ -6,6 +6,7 @@ import pytest
 
 from reelmart.operators import details, pruning
 from reelmart.plans import queries
+from reelmart.plans.build import Build
 from reelmart.plans.reuse import Steps
 from reelmart.plans.warehouse import CsvWarehouse, Warehouse
 from reelmart.settings import PruneRules
@@ -37,6 +38,36 @@ def test_a_second_release_keeps_the_figures_and_documents_of_the_first(spark, tm
     assert rows_of(movies, "title", "tmdb_original_language") == [("Alpha", None), (None, "fr")]
 
 
+def test_a_refresh_keeps_the_movies_of_an_unchanged_catalog(spark, tmp_path):
+    inputs, warehouse = write_inputs(tmp_path, **TABLES), Warehouse(spark, f"{tmp_path}/out")
+    refreshed = queries.refresh_warehouse(spark, inputs, warehouse.root)
+    assert rows_of(refreshed, "month_key", "rating_count", "title", "new_movie") == [
+        (197001, 20, "Alpha", True),
+        (202306, 1, "Alpha", True),
+    ]
+    for state, stage in (("base", "build_star"), ("titled", "enrich_with_imdb")):
+        assert len(warehouse.working(state, "dim_movie").versions.finished()) == 1
+        assert warehouse.reports.latest(stage)["report"]["rows"]["dim_movie"] == 3
+
+
+def test_a_changed_catalog_or_dump_reaches_the_movies(spark, tmp_path):
+    inputs, warehouse = write_inputs(tmp_path, **TABLES), Warehouse(spark, f"{tmp_path}/out")
+    newer = {"movies": [(2, "Beta", None)], "title_ratings": [("tt0000002", "7.5", "9")]}
+    folder = write_inputs(tmp_path / "newer", **newer)
+
+    def titled(*changed):
+        places = {name: f"{folder}/{name}.parquet" for name in changed}
+        build = Build(RawInputs(spark, inputs, places), warehouse)
+        for stage in ("build_star", "enrich_with_imdb"):
+            build.run_stage(stage, reuse=True)
+        movies = warehouse.working("titled", "dim_movie").read()
+        return rows_of(movies.where("movie_key = 2"), "title", "imdb_avg_rating")
+
+    assert titled() == [(None, None)]
+    assert titled("movies") == [("Beta", None)]
+    assert titled("movies", "title_ratings") == [("Beta", 7.5)]
+
+
 @pytest.mark.parametrize("kind", [Warehouse, CsvWarehouse])
 def test_any_change_to_what_a_step_read_or_wrote_runs_it_again(spark, tmp_path, kind):
     inputs, warehouse = write_inputs(tmp_path), kind(spark, f"{tmp_path}/out")
